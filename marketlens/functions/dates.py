@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,8 +13,13 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
 
-def timestamp(moment: datetime) -> Column:
-    """A zoneless literal; ``lit`` would read the value in the machine's time zone."""
+def utc_now() -> datetime:
+    """The current time as jobs stamp it: UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+def timestamp(moment: date | datetime) -> Column:
+    """A zoneless literal, midnight for a date; ``lit`` would read the value in the machine's time zone."""
     return F.lit(moment.isoformat()).cast(TIMESTAMP)
 
 
