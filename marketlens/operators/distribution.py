@@ -117,22 +117,33 @@ class Distribution:
         share = (so_far / F.col("n")).alias("share")
         return self.steps.select(*self.by, "value", "weight", so_far.alias("cumulative_count"), share)
 
-    def box(self, cap: Column | None = None) -> DataFrame:
+    def capped(self, caps: DataFrame) -> Distribution:
+        """The distribution for a box plot or histogram after lowering high values to a ``cap``.
+
+        ``caps`` has one row, or one per group; a group without one is left out. Capping keeps the order of
+        the values, so nothing is sorted again. The result has quantiles but no moments.
+        """
+        key = [name for name in self.by if name in caps.columns]
+        counts, steps = (
+            attach(rows, caps, key).withColumn("x", F.least("x", "cap")) for rows in (self.counts, self.steps)
+        )
+        return Distribution(counts.drop("mass"), steps.drop("mass", "centre"), self.by)
+
+    def caps(self, pct: float) -> DataFrame:
+        """A stored table with each group's ``pct`` percent quantile as ``cap``."""
+        return materialize(self.summarize(cap=quantile(pct)))
+
+    def box(self) -> DataFrame:
         """Per group ``value_count``, quartiles, whiskers and the number of ``outliers`` beyond them.
 
-        A whisker ends at the last value within 1.5 interquartile ranges of the box. Values above ``cap``
-        are first lowered to it, which keeps their order.
+        A whisker ends at the last value within 1.5 interquartile ranges of the box.
         """
-        steps, counts = self.steps, self.counts
-        if cap is not None:
-            steps, counts = (frame.withColumn("x", F.least("x", cap)) for frame in (steps, counts))
         quartiles = {"q1": quantile(25), "median": quantile(50), "q3": quantile(75)}
-        boxes = steps.groupBy(*self.by).agg(*named(quartiles))
         q1, q3 = F.col("q1"), F.col("q3")
         reach = (q3 - q1) * WHISKER_REACH + (F.abs(q1) + F.abs(q3)) * ROUNDING_SLACK
         inside = F.col("x").between(q1 - reach, q3 + reach)
         return (
-            attach(counts, boxes, self.by)
+            attach(self.counts, self.summarize(**quartiles), self.by)
             .groupBy(*self.by)
             .agg(
                 count().alias("value_count"),
@@ -226,6 +237,6 @@ def quantile_bin(bins: int) -> Column:
 
 def with_cap(rows: DataFrame, value: str, pct: float, by: Sequence[str] = ()) -> DataFrame:
     """Add ``cap``, the group's ``pct`` percent quantile, and ``capped_<value>``. The rows are read twice."""
-    caps = Distribution.of(rows, value, by).summarize(cap=quantile(pct))
+    caps = Distribution.of(rows, value, by).caps(pct)
     capped = F.when(F.col(value) > F.col("cap"), F.col("cap")).otherwise(F.col(value))
-    return attach(rows, materialize(caps), by, "left").withColumn(f"capped_{value}", capped)
+    return attach(rows, caps, by, "left").withColumn(f"capped_{value}", capped)

@@ -29,6 +29,15 @@ def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "
     return rows.join(per_key.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def with_details(parents: DataFrame, details: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each parent once per detail row, or once with nulls if it has none: a left join from one to many.
+
+    It is written as a union because Spark cannot split a hot key on the optional side of an outer join.
+    """
+    childless = parents.join(details.select(*key).distinct(), list(key), "left_anti")
+    return attach(details, parents, key).unionByName(childless, allowMissingColumns=True)
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], keep: int = 1) -> DataFrame:
     """The first ``keep`` rows of each key.
 

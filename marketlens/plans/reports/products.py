@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from marketlens.functions.numbers import money_sum, quotient
 from marketlens.functions.text import or_unknown
 from marketlens.operators.baskets import co_occurrences
-from marketlens.operators.keys import attach
 from marketlens.plans.facts import CATEGORY, ENGLISH_CATEGORY, item_totals, product_categories, review_totals
 from marketlens.sources.tables import Source, Tables
 

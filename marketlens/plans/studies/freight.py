@@ -10,9 +10,8 @@ from marketlens.functions.text import or_unknown
 from marketlens.operators import distribution
 from marketlens.operators.association import linear_trend
 from marketlens.operators.curves import density_curve
-from marketlens.operators.distribution import Distribution, count_values, quantile, quantile_bin
+from marketlens.operators.distribution import Distribution, count_values, quantile_bin
 from marketlens.operators.frames import literal_table
-from marketlens.operators.keys import attach
 from marketlens.operators.report_tables import column_total
 from marketlens.operators.sampling import sample_rows
 from marketlens.plans.facts import CATEGORY
@@ -124,10 +123,9 @@ def freight_ratio_top_categories(
     counts = materialize(count_values(items.withColumn("category", or_unknown(CATEGORY)), "ratio", ["category"]))
     most_sold = counts.groupBy("category").sum("weight").orderBy(F.desc("sum(weight)"), "category").limit(size)
     ratios = Distribution.from_counts(counts.join(most_sold, "category", "left_semi"), by=["category"])
-    pooled = Distribution.of(ratios.counts, "value", weight="weight")
-    cap = F.lit(pooled.summarize(cap=quantile(cap_pct)).first().cap).cast("double")
-    boxes = ratios.box(cap).withColumnRenamed("value_count", "item_count")
-    return boxes.select("category", cap.alias("cap"), *boxes.columns[1:])
+    cap = Distribution.of(ratios.counts, "value", weight="weight").caps(cap_pct)
+    boxes = ratios.capped(cap).box().withColumnRenamed("value_count", "item_count")
+    return boxes.select("category", cap.scalar().alias("cap"), *boxes.columns[1:])
 
 
 def item_sample(spark: SparkSession, source: Source, size: int = 5000, seed: int = 42) -> DataFrame:

@@ -13,7 +13,7 @@ from marketlens.operators import distribution
 from marketlens.operators.association import kruskal_wallis
 from marketlens.operators.curves import density_curve
 from marketlens.operators.distribution import Distribution, count_values, quantile, with_cap
-from marketlens.operators.report_tables import column_total, min_max_scaled, place_by, row_shares
+from marketlens.operators.report_tables import column_total, leaders, min_max_scaled, place_by, row_shares
 from marketlens.plans.studies.freight import DENSITY_POINTS, RATIO_PERCENTILES, rated_items, sold_items
 from marketlens.schema import ITEMS
 from marketlens.sources.scratch import materialize
@@ -54,6 +54,10 @@ def _dearest_first() -> list:
     return [F.round("mean_ratio", 12).desc(), STATE]
 
 
+def _mean_ratios(ratios: Distribution) -> DataFrame:
+    return ratios.counts.groupBy(STATE).agg(distribution.mean().alias("mean_ratio"))
+
+
 def ratio_counts_by_state(tables: Tables) -> DataFrame:
     """A stored table of sold items per state and ratio (null included), with their amounts summed."""
     return materialize(
@@ -126,15 +130,21 @@ def freight_state_contrast(spark: SparkSession, source: Source, size: int = 5) -
     group = F.when(place <= size, f"Top {size} (High Ratio)").when(
         place > column_total(F.lit(1)) - size, f"Bottom {size} (Low Ratio)"
     )
-    extremes = (
-        ratios.counts.groupBy(STATE)
-        .agg(distribution.mean().alias("mean_ratio"))
-        .select(STATE, group.alias("state_group"))
-        .dropna(subset="state_group")
-    )
+    extremes = _mean_ratios(ratios).select(STATE, group.alias("state_group")).dropna(subset="state_group")
     return extremes.join(ratios.box(), STATE).withColumnRenamed("value_count", "item_count")
 
 
+def freight_capped_spread_by_state(
+    spark: SparkSession, source: Source, size: int = 15, cap_pct: float = 99
+) -> DataFrame:
+    """A box plot of the freight ratio for the dearest states, each capped at its own percentile."""
+    ratios = Distribution.of(rated_items(Tables(spark, source)), "ratio", by=[STATE])
+    dearest = leaders(_mean_ratios(ratios), _dearest_first(), size).select(STATE, "place")
+    caps = ratios.caps(cap_pct)
+    boxes = ratios.capped(caps).box().withColumnRenamed("value_count", "item_count")
+    return dearest.join(caps, STATE).join(boxes, STATE)
+
+
 def freight_state_rank_test(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the freight ratio differs between states, by the Kruskal-Wallis test over all items."""
     test = kruskal_wallis(rated_items(Tables(spark, source)), STATE, "ratio")

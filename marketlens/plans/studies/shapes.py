@@ -2,45 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.curves import histogram
-from marketlens.operators.distribution import Distribution, quantile
+from marketlens.operators.curves import density_curve, histogram
+from marketlens.operators.distribution import Distribution
 from marketlens.operators.frames import union_all
 from marketlens.plans.facts import order_values
 from marketlens.plans.studies.approval import approval_waits
-from marketlens.plans.studies.freight import rated_items
-from marketlens.sources.scratch import materialize
+from marketlens.plans.studies.freight import DENSITY_POINTS, rated_items
 from marketlens.sources.tables import Source, Tables
 
 CAP_PCT = 99
 
 
-def _measures(tables: Tables) -> Distribution:
-    """The distributions of ``ratio``, ``hours`` and ``value``, as three groups of one sort."""
-    sources = {
-        "ratio": rated_items(tables).select("ratio"),
-        "hours": approval_waits(tables).select("hours"),
-        "value": order_values(tables).select(F.col("order_gmv").cast("double")),
-    }
-    stacked = union_all(rows.toDF("value").withColumn("measure", F.lit(name)) for name, rows in sources.items())
+def _distributions(measures: Mapping[str, DataFrame]) -> Distribution:
+    """The distributions of one-column tables, as groups of a single sort."""
+    stacked = union_all(rows.toDF("value").withColumn("measure", F.lit(name)) for name, rows in measures.items())
     return Distribution.of(stacked, "value", by=["measure"])
 
 
+def _waits_and_ratios(tables: Tables) -> dict[str, DataFrame]:
+    return {"ratio": rated_items(tables).select("ratio"), "hours": approval_waits(tables).select("hours")}
+
+
+def _suffixed(scale: str) -> Column:
+    return F.concat("measure", F.lit(f"_{scale}")).alias("measure")
+
+
 def _charted_counts(tables: Tables) -> DataFrame:
-    """Value counts on the scales that make the long tails readable: capped, and logarithmic."""
-    measures = _measures(tables)
-    caps = materialize(measures.summarize(cap=quantile(CAP_PCT)).where(F.col("measure") != "value"))
-    capped = measures.counts.join(caps, "measure").select(
-        F.concat("measure", F.lit("_capped")).alias("measure"), F.least("value", "cap").alias("value"), "weight"
-    )
-    logged = measures.counts.where(F.col("value") > -1).select(
-        F.concat("measure", F.lit("_log")).alias("measure"), F.log1p("value").alias("value"), "weight"
-    )
+    """Value counts on the scales that make long tails readable: capped, and logarithmic."""
+    order_value = order_values(tables).select(F.col("order_gmv").cast("double"))
+    measures = _distributions({**_waits_and_ratios(tables), "value": order_value})
+    caps = measures.caps(CAP_PCT).where(F.col("measure") != "value")
+    capped = measures.capped(caps).counts.select(_suffixed("capped"), F.col("x").alias("value"), "weight")
+    logged = measures.counts.where(F.col("x") > -1).select(_suffixed("log"), F.log1p("x").alias("value"), "weight")
     return capped.unionByName(logged)
 
 
 def study_histograms(spark: SparkSession, source: Source, bins: int = 50) -> DataFrame:
-    """Histograms of freight ratio and approval time capped at the 99th percentile, and of log(1 + x)."""
+    """Histograms of freight ratio and approval hours capped at the 99th percentile, and of all log(1 + x)."""
     return histogram(_charted_counts(Tables(spark, source)), bins, by=["measure"])
+
+
+def study_density_curves(spark: SparkSession, source: Source) -> DataFrame:
+    """The smooth density curve to draw over each of the study's histograms."""
+    return density_curve(_charted_counts(Tables(spark, source)), DENSITY_POINTS, by=["measure"])
+
+
+def study_box_plots(spark: SparkSession, source: Source) -> DataFrame:
+    """Box plots of freight ratio and approval hours, each capped at its 99th percentile."""
+    measures = _distributions(_waits_and_ratios(Tables(spark, source)))
+    return measures.capped(measures.caps(CAP_PCT)).box().withColumn("measure", _suffixed("capped"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import date_of
 from marketlens.functions.numbers import MONEY, money_sum, money_total, quotient, rounded_quotient
-from marketlens.operators.keys import attach
+from marketlens.operators.keys import with_details
 from marketlens.operators.ranking import with_tiles
 from marketlens.operators.report_tables import column_total
 from marketlens.plans.facts import (
@@ -102,11 +102,8 @@ def refresh_seller_performance(
     """
     tables = Tables(spark, source)
     orders = delivered_orders(tables, drop_missing=True).join(review_totals(tables), "order_id", "left")
-    # Not one outer join, because Spark cannot split a hot order on the optional side of such a join.
-    with_items = attach(item_totals(tables.items, "order_id", "seller_id"), orders, ["order_id"])
-    without_items = orders.join(tables.items.select("order_id").distinct(), "order_id", "left_anti")
     summary = (
-        with_items.unionByName(without_items, allowMissingColumns=True)
+        with_details(orders, item_totals(tables.items, "order_id", "seller_id"), ["order_id"])
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("total_orders_fulfilled"),
