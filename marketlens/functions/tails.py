@@ -9,6 +9,9 @@ from itertools import count
 SMALLEST_P = 1e-300
 _TOLERANCE = 1e-15
 
+# From here on the continued fraction loses digits, while the normal expansion has all of them.
+_MANY_DEGREES = 100_000
+
 
 def chi_square_tail(statistic: float, degrees: int) -> float:
     """The chance of at least ``statistic`` under the chi-square distribution.
@@ -30,8 +33,11 @@ def student_two_sided_tail(statistic: float, degrees: int) -> float:
     odds = statistic * statistic / degrees
     if odds == 0:
         return 1.0
+    if degrees > _MANY_DEGREES:
+        return _probability(math.erfc(_normal_equivalent(odds, degrees) / math.sqrt(2)))
     a, b, x = degrees / 2, 0.5, 1 / (1 + odds)
-    log_scale = b * math.log(odds) - (a + b) * math.log1p(odds) + _log_gamma_half_step(a) - math.lgamma(b)
+    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    log_scale = b * math.log(odds) - (a + b) * math.log1p(odds) - log_beta
     if x < (a + 1) / (a + b + 2):
         return _probability(math.exp(log_scale) / (a * _beta_fraction(a, b, x)))
     return _probability(1 - math.exp(log_scale) / (b * _beta_fraction(b, a, odds * x)))
@@ -41,9 +47,11 @@ def _probability(value: float) -> float:
     return 0.0 if value < SMALLEST_P else min(value, 1.0)
 
 
-def _log_gamma_half_step(a: float) -> float:
-    """``lgamma(a + 1/2) - lgamma(a)``. With billions of rows the plain difference would lose its digits."""
-    return math.lgamma(a + 0.5) - math.lgamma(a) if a < 1e4 else math.log(a) / 2 - 1 / (8 * a)
+def _normal_equivalent(odds: float, degrees: int) -> float:
+    """The normal deviate with the same tail as a t statistic, by Hill's expansion (1970)."""
+    shifted = degrees - 0.5
+    deviate = math.sqrt(shifted * math.log1p(odds))
+    return deviate + (deviate**3 + 3 * deviate) / (48 * shifted**2)
 
 
 def _beta_numerators(a: float, b: float, x: float) -> Iterator[float]:

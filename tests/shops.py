@@ -211,3 +211,14 @@ def awkward_shop(seed: int = 7) -> dict[str, list]:
         **_awkward_drops(draw, exported),
         "removal_requests": [(number, *request) for number, request in enumerate(requests)],
     }
+
+
+def write_drop_folder(folder: Path, shop: dict[str, list]) -> str:
+    """Write a shop's landed files back out as the dated CSV files that they came as."""
+    for file_id, day, table_name, header in shop["drop_files"]:
+        records = [text for _, owner, text in sorted(shop["drop_records"]) if owner == file_id]
+        lines = [header or "", *records] if header or records else []
+        path = folder / str(day) / f"{table_name}.csv"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes("".join(line + "\r\n" for line in lines).encode())
+    return str(folder)
