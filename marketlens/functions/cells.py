@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
+from marketlens.functions.sql_text import Sql, literal, one_of, quoted
 from marketlens.functions.text import pad_zip
 from marketlens.schema import INT, STRING, TIMESTAMP, Field
 
@@ -13,6 +13,9 @@ QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 CELL = rf'(?:"{QUOTED_TEXT}"|[^",\r\n]*+)'
 RECORD = rf"{CELL}(?:,{CELL})*+"
 
+# What makes Spark's CSV writer keep to that grammar and leave outer white space alone.
+WRITER_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 # How typed cells are written. Spark's casts alone would also take blanks, exponents and bare dates.
 INT_FORMAT = r"-?[0-9]+"
 DECIMAL_FORMAT = r"-?[0-9]+(\.[0-9]+)?"
@@ -20,52 +23,64 @@ WHOLE_SECONDS_FORMAT = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0
 MICROSECONDS_FORMAT = WHOLE_SECONDS_FORMAT + r"(\.[0-9]{1,6})?"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Sql, pattern: str) -> Sql:
     """Whether the whole text matches. An anchoring ``$`` would let a trailing line break through."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+    return rf"rlike({text}, r'\A(?:{pattern})\z')"
 
 
-def header_names(header_line: Column | str) -> Column:
+def header_names(header_line: Sql) -> Sql:
     """The column names in a header. Product files spell ``length`` as ``lenght``."""
-    names = F.split(F.replace(header_line, F.lit("lenght"), F.lit("length")), ",")
-    return F.transform(names, lambda name: F.regexp_replace(name, r'\A"([^"]*)"\z', "$1"))
+    names = f"split(replace({header_line}, 'lenght', 'length'), ',')"
+    return rf"""transform({names}, name -> regexp_replace(name, r'\A"([^"]*)"\z', '$1'))"""
 
 
-def split_record(record: Column) -> Column:
+def split_record(record: Sql) -> Sql:
     """A record's cells, still quoted; null if the text is not one CSV record in UTF-8."""
-    plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
-    quoted_cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({CELL}),"), 1)
-    cells = F.when(plain, F.split(record, ",")).when(matches(record, RECORD), quoted_cells)
-    return F.when(F.is_valid_utf8(record), cells)
+    plain = rf"""NOT (contains({record}, '"') OR contains({record}, '\n') OR contains({record}, '\r'))"""
+    return f"""CASE
+        WHEN NOT is_valid_utf8({record}) THEN NULL
+        WHEN {plain} THEN split({record}, ',')
+        WHEN {matches(record, RECORD)} THEN regexp_extract_all({record} || ',', r'({CELL}),', 1)
+    END"""
+
+
+def joined_record(columns: Sequence[str]) -> Sql:
+    """The values of some columns as one CSV record."""
+    texts = ", ".join(f"string({quoted(name)})" for name in columns)
+    options = ", ".join(literal(word) for option in WRITER_OPTIONS.items() for word in option)
+    return f"to_csv(struct({texts}), map({options}))"
 
 
-def cell_text(cell: Column) -> Column:
+def cell_text(cell: Sql) -> Sql:
     """The text of a cell from ``split_record``. An empty cell, quoted or not, is null."""
-    unquoted = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), unquoted).otherwise(cell)
+    return f"""CASE
+        WHEN {cell} IN ('', '""') THEN NULL
+        WHEN startswith({cell}, '"') THEN replace(substr({cell}, 2, length({cell}) - 2), '""', '"')
+        ELSE {cell}
+    END"""
 
 
-def typed_value(text: Column, field: Field, time_format: str = WHOLE_SECONDS_FORMAT) -> Column:
+def typed_value(text: Sql, field: Field, time_format: str = WHOLE_SECONDS_FORMAT) -> Sql:
     """A cell's text as a value of the field's type; null if it does not parse or fit. Nothing is trimmed."""
     if field.type == STRING:
         return pad_zip(text) if field.is_zip else text
     written_as = {INT: INT_FORMAT, TIMESTAMP: time_format}.get(field.type, DECIMAL_FORMAT)
-    return F.when(matches(text, written_as), text.try_cast(field.type))
+    return f"if({matches(text, written_as)}, try_cast({text} AS {field.type}), NULL)"
 
 
-def broken_rule(value: Column, field: Field, empty: Column | None = None) -> Column:
-    """The first rule that a value breaks: ``required``, ``type``, ``value`` or ``length``; else null.
+def broken_rule(field: Field, text: Sql | None = None) -> Sql:
+    """The first rule that a field's column breaks: ``required``, ``type``, ``value`` or ``length``; else null.
 
-    For a parsed value, ``empty`` tells whether its cell was empty or merely failed to parse.
+    For a parsed column, the cell's ``text`` tells whether it was empty or merely failed to parse.
     """
-    rule = F.when(value.isNull() if empty is None else empty, "required" if field.required else None)
-    rule = rule.when(value.isNull(), "type")
+    value = quoted(field.name)
+    cases = [(f"{text or value} IS NULL", "'required'" if field.required else "NULL"), (f"{value} IS NULL", "'type'")]
     if field.pattern:
-        rule = rule.when(~matches(value, field.pattern), "value")
+        cases.append((f"NOT {matches(value, field.pattern)}", "'value'"))
     if field.allowed:
-        rule = rule.when(~value.isin(*field.allowed), "value")
+        cases.append((f"NOT {one_of(value, field.allowed)}", "'value'"))
     if field.minimum is not None:
-        rule = rule.when(value < field.minimum, "value")
+        cases.append((f"{value} < {field.minimum}", "'value'"))
     if field.max_length is not None:
-        rule = rule.when(F.length(value) > field.max_length, "length")
-    return rule
+        cases.append((f"length({value}) > {field.max_length}", "'length'"))
+    return "CASE " + " ".join(f"WHEN {broken} THEN {rule}" for broken, rule in cases) + " END"

@@ -7,7 +7,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketlens.schema import TIMESTAMP
+from marketlens.functions.sql_text import Sql, quoted
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
@@ -20,12 +20,12 @@ def utc_now() -> datetime:
 
 def timestamp(moment: date | datetime) -> Column:
     """A zoneless literal, midnight for a date; ``lit`` would read the value in the machine's time zone."""
-    return F.lit(moment.isoformat()).cast(TIMESTAMP)
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def date_of(moment: str) -> Column:
     """The calendar date of a timestamp column."""
-    return F.col(moment).cast("date")
+    return F.expr(f"date({quoted(moment)})")
 
 
 def month_of(moment: str) -> Column:
@@ -33,16 +33,20 @@ def month_of(moment: str) -> Column:
     return F.trunc(date_of(moment), "month")
 
 
+def _seconds(start: Sql, end: Sql) -> Sql:
+    return f"CAST({end} - {start} AS decimal(18,6))"
+
+
 def seconds_between(start: str, end: str) -> Column:
     """Exact seconds on the wall clock from one timestamp column to another, as a decimal."""
-    return (F.col(end) - F.col(start)).cast("decimal(18,6)")
+    return F.expr(_seconds(quoted(start), quoted(end)))
 
 
 def whole_days_between(start: str, end: str) -> Column:
     """24-hour days from one timestamp column to another, rounded down: six hours before is -1."""
-    return F.floor(F.floor(seconds_between(start, end)) / SECONDS_PER_DAY).cast("int")
+    return F.expr(f"int(floor(bigint(floor({_seconds(quoted(start), quoted(end))})) / {SECONDS_PER_DAY}))")
 
 
-def epoch_seconds(moment: Column) -> Column:
+def epoch_seconds(moment: Sql) -> Sql:
     """Fractional seconds since 1970-01-01 00:00:00 on the same zoneless clock."""
-    return (moment - timestamp(datetime(1970, 1, 1))).cast("decimal(18,6)").cast("double")
+    return _seconds("TIMESTAMP_NTZ '1970-01-01'", moment)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketlens.functions.sql_text import Sql, literal
 from marketlens.schema import ZIP_WIDTH
 
 UNKNOWN = "unknown"
@@ -19,14 +20,14 @@ WHITE_SPACE_CODES = (
 WHITE_SPACE = "".join(map(chr, WHITE_SPACE_CODES))
 
 
-def strip(text: Column | str) -> Column:
+def strip(text: Sql) -> Sql:
     """Remove outer white space of every kind; Spark's ``trim`` only removes blanks."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 
-def pad_zip(prefix: Column | str) -> Column:
+def pad_zip(prefix: Sql) -> Sql:
     """Give a short zip prefix back its leading zeros. A long one stays whole."""
-    return F.lpad(prefix, F.greatest(F.length(prefix), F.lit(ZIP_WIDTH)), F.lit("0"))
+    return f"lpad({prefix}, greatest(length({prefix}), {ZIP_WIDTH}), '0')"
 
 
 def or_unknown(*names: Column | str) -> Column:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.numbers import or_zero
 from marketlens.functions.tails import chi_square_tail, student_two_sided_tail
 from marketlens.operators.distribution import Distribution, count_values
+from marketlens.operators.frames import aggregated
 from marketlens.operators.keys import attach
 from marketlens.sources.scratch import materialize
 
@@ -36,19 +36,15 @@ def point_biserial(rows: DataFrame, flag: Column, value: Column) -> DataFrame:
     They are null below three rows or if a column is constant. A perfect correlation has no t and a p of 0.
     """
     pairs = rows.select(flag.cast("double").alias("flag"), value.cast("double").alias("value")).dropna()
-    n, r = F.col("row_count"), F.col("correlation")
-    testable = (F.count("*") > 2) & (F.min("flag") < F.max("flag")) & (F.min("value") < F.max("value"))
-    estimate = F.try_divide(F.covar_pop("flag", "value"), F.stddev_pop("flag") * F.stddev_pop("value"))
+    testable = "count(*) > 2 AND min(flag) < max(flag) AND min(value) < max(value)"
+    estimate = "try_divide(covar_pop(flag, value), stddev_pop(flag) * stddev_pop(value))"
     # Rounding would leave a perfect correlation just short of 1, so it is recognized from the values.
-    flagged, others = (F.when(F.col("flag") == side, F.col("value")) for side in (1, 0))
-    perfect = (F.min(flagged) == F.max(flagged)) & (F.min(others) == F.max(others))
-    correlation = F.when(testable, F.when(perfect, F.signum(estimate)).otherwise(estimate))
-    t_statistic = F.when(F.abs(r) < 1, r * F.sqrt((n - 2) / (1 - r * r)))
-    test = materialize(
-        pairs.agg(F.count("*").alias("row_count"), correlation.alias("correlation")).withColumn(
-            "t_statistic", t_statistic
-        )
-    )
+    sides = (f"if(flag = {side}, value, NULL)" for side in (0, 1))
+    perfect = " AND ".join(f"min({values}) = max({values})" for values in sides)
+    correlation = f"CASE WHEN {testable} THEN if({perfect}, signum({estimate}), {estimate}) END"
+    t_statistic = "correlation * sqrt((row_count - 2) / (1 - correlation * correlation))"
+    correlated = aggregated(pairs, [], row_count="count(*)", correlation=correlation)
+    test = materialize(correlated.selectExpr("*", f"if(abs(correlation) < 1, {t_statistic}, NULL) AS t_statistic"))
     result = test.first()
     if result.t_statistic is None:
         return _with_verdict(test, None if result.correlation is None else 0.0)
@@ -63,25 +59,18 @@ def kruskal_wallis(rows: DataFrame, group: str, value: str) -> DataFrame:
     between groups, a form that includes the correction for ties and subtracts no large numbers.
     """
     counts = materialize(count_values(rows, value, by=[group]))
-    centred_rank = F.col("below") + (F.col("weight") - F.col("n")) / 2
-    ranks = Distribution.of(counts, "value", weight="weight").steps.select("value", centred_rank.alias("rank"))
-    rank, weight = F.col("rank"), F.col("weight")
-    groups = (
-        attach(counts, ranks, ["value"])
-        .groupBy(group)
-        .agg(
-            F.sum(weight).alias("size"),
-            (F.pow(F.sum(rank * weight), 2) / F.sum(weight)).alias("between"),
-            F.sum(rank * rank * weight).alias("overall"),
-        )
+    pooled = Distribution.of(counts, "value", weight="weight")
+    ranks = pooled.steps.selectExpr("value", "below + (weight - n) / 2 AS centred_rank")
+    groups = aggregated(
+        attach(counts, ranks, ["value"]),
+        [group],
+        size="sum(weight)",
+        explained="pow(sum(centred_rank * weight), 2) / sum(weight)",
+        overall="sum(centred_rank * centred_rank * weight)",
     )
-    h_statistic = (F.sum("size") - 1) * F.try_divide(F.sum("between"), F.sum("overall"))
+    h_statistic = "if(count(*) > 1, (sum(size) - 1) * try_divide(sum(explained), sum(overall)), NULL)"
     test = materialize(
-        groups.agg(
-            or_zero(F.sum("size")).alias("row_count"),
-            F.count("*").alias("group_count"),
-            F.when(F.count("*") > 1, h_statistic).alias("h_statistic"),
-        )
+        aggregated(groups, [], row_count="zeroifnull(sum(size))", group_count="count(*)", h_statistic=h_statistic)
     )
     result = test.first()
     if result.h_statistic is None:

@@ -7,38 +7,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.numbers import MONEY, money_total, percent, quotient
+from marketlens.functions.numbers import MONEY, percent, quotient
+from marketlens.functions.sql_text import Sql
 from marketlens.operators import distribution
 from marketlens.operators.distribution import Distribution, count_values
 from marketlens.operators.ranking import SortedRows
 
+# The number of rows with a greater amount than a step's.
+_ABOVE = "(n - below - weight)"
+
 
 def top_shares(rows: DataFrame, amount: str, pcts: Sequence[int]) -> DataFrame:
     """Per ``top_pct``: the ``row_count``, ``amount`` and ``share_pct`` of the floor(n * pct / 100) largest.
 
     Only distinct amounts are ranked; of equal ones on the cut, as many count as there is room for.
     """
-    above = F.col("n") - F.col("below") - F.col("weight")
-    total = F.sum(F.col("value") * F.col("weight"))
-
-    def share(pct: int):
-        room = F.floor(F.col("n") * pct / 100) - above
-        held = money_total(F.when(room > 0, F.col("value") * F.least(room, "weight")))
-        return F.struct(
-            F.lit(pct).alias("top_pct"),
-            F.floor(distribution.count() * pct / 100).alias("row_count"),
-            held.alias("amount"),
-            percent(held, total).alias("share_pct"),
-        )
 
-    shares = Distribution.of(rows, amount).summarize(shares=F.array(*map(share, pcts)))
-    return shares.select(F.inline("shares"))
+    def share(pct: int) -> Sql:
+        room = f"n * {pct} div 100 - {_ABOVE}"
+        held = f"CAST(zeroifnull(sum(value * least({room}, weight)) FILTER (WHERE {room} > 0)) AS {MONEY})"
+        return f"struct({pct} AS top_pct, {distribution.count()} * {pct} div 100 AS row_count, {held} AS amount)"
+
+    return (
+        Distribution.of(rows, amount)
+        .summarize(total="sum(value * weight)", shares=f"array({', '.join(map(share, pcts))})")
+        .selectExpr("inline(shares)", "total")
+        .withColumn("share_pct", percent("amount", "total"))
+        .drop("total")
+    )
 
 
 def top_fraction(rows: DataFrame, amount: str, key: str, pct: int) -> DataFrame:
     """The floor(n * pct / 100) rows with the largest amounts; the lesser key wins a tie."""
     numbered = SortedRows(rows, [F.desc(amount), key]).numbered()
-    return numbered.where(F.col("place") * 100 <= F.col("row_count") * pct).select(rows.columns)
+    return numbered.where(f"place * 100 <= row_count * {pct}").select(rows.columns)
 
 
 def lorenz_curve(rows: DataFrame, amount: str, key: str) -> DataFrame:
@@ -59,23 +61,26 @@ def inequality(rows: DataFrame, amount: str, target_pct: int) -> DataFrame:
     ``pareto_pct`` is the least percentage of rows, largest first, that holds ``target_pct`` of the total.
     It and the Gini coefficient are null unless the total is positive.
     """
-    value, weight, below, n = (F.col(name) for name in ("value", "weight", "below", "n"))
-    counts = count_values(rows, amount).withColumn("held", (value * weight).cast(MONEY))
-    above = n - below - weight
+    counts = count_values(rows, amount).selectExpr("*", f"CAST(value * weight AS {MONEY}) AS held")
     # What the larger amounts leave to be covered, times 100, and how many rows of this amount cover it.
-    total_held, running_held = F.col("total_held").cast(MONEY), F.col("running_held").cast(MONEY)
-    lacking = running_held * 100 - total_held * (100 - target_pct)
-    needed = F.ceil(F.try_divide(lacking, value * 100))
-    pareto_rows = F.min(F.when((value > 0) & needed.between(1, weight), above + needed))
-    total = money_total("held")
-    gini = F.try_divide(F.sum(F.col("mass") * (below - above)), distribution.count() * total.cast("double"))
-    return Distribution.from_counts(counts, accumulate=["held"]).summarize(
+    lacking = f"CAST(running_held AS {MONEY}) * 100 - CAST(total_held AS {MONEY}) * {100 - target_pct}"
+    needed = f"ceil(try_divide({lacking}, value * 100))"
+    summary = Distribution.from_counts(counts, accumulate=["held"]).summarize(
         row_count=distribution.count(),
-        total=total,
-        mean=quotient(total, distribution.count()),
+        total=f"CAST(zeroifnull(sum(held)) AS {MONEY})",
         median=distribution.quantile(50),
-        pareto_pct=F.when(total > 0, percent(pareto_rows, distribution.count())),
-        gini=F.when(total > 0, gini),
+        pareto_rows=f"min({_ABOVE} + {needed}) FILTER (WHERE value > 0 AND {needed} >= 1 AND {needed} <= weight)",
+        differences=f"sum(mass * (below - {_ABOVE}))",
         skewness=distribution.skewness(),
         kurtosis=distribution.kurtosis(),
     )
+    return summary.withColumn("mean", quotient("total", "row_count")).selectExpr(
+        "row_count",
+        "total",
+        "mean",
+        "median",
+        "if(total > 0, double(pareto_rows) / row_count * 100, NULL) AS pareto_pct",
+        "if(total > 0, differences / (row_count * double(total)), NULL) AS gini",
+        "skewness",
+        "kurtosis",
+    )

@@ -5,14 +5,13 @@ Each function reads its counts more than once, so they should come from a stored
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from marketlens.functions.numbers import or_zero
+from marketlens.functions.sql_text import quoted
 from marketlens.operators.distribution import ROUNDING_SLACK
+from marketlens.operators.frames import aggregated
 from marketlens.operators.keys import attach
 from marketlens.sources.scratch import materialize
 
@@ -28,48 +27,41 @@ def histogram(counts: DataFrame, bins: int, by: Sequence[str] = ()) -> DataFrame
 
     A bin includes its lower edge, and the last one its upper edge too. A single value gets a range of 1.
     """
-    least, greatest = F.min("value"), F.max("value")
-    margin = F.when(least == greatest, 0.5).otherwise(0.0)
-    ranges = materialize(
-        counts.groupBy(*by).agg((least - margin).alias("low"), (greatest + margin).alias("high")).dropna(subset="low")
-    )
-    low, high = F.col("low"), F.col("high")
-    position = ((F.col("value") - low) / (high - low) + ROUNDING_SLACK) * bins
-    filled = (
-        attach(counts, ranges, by)
-        .groupBy(*by, F.least(F.floor(position) + 1, F.lit(bins)).cast("int").alias("bin"))
-        .agg(F.sum("weight").alias("value_count"))
-    )
-    every_bin = ranges.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
-    width = (high - low) / bins
-    return attach(every_bin, filled, [*by, "bin"], "left").select(
-        *by,
+    margin = "if(min(value) = max(value), 0.5D, 0D)"
+    ranges = aggregated(counts, by, low=f"min(value) - {margin}", high=f"max(value) + {margin}")
+    ranges = materialize(ranges.where("low IS NOT NULL"))
+    position = f"((value - low) / (high - low) + {ROUNDING_SLACK}) * {bins}"
+    binned = attach(counts, ranges, by).selectExpr("*", f"int(least(floor({position}) + 1, {bins})) AS bin")
+    filled = aggregated(binned, [*by, "bin"], value_count="sum(weight)")
+    every_bin = ranges.selectExpr("*", f"(high - low) / {bins} AS width", f"explode(sequence(1, {bins})) AS bin")
+    return attach(every_bin, filled, [*by, "bin"], "left").selectExpr(
+        *map(quoted, by),
         "bin",
-        (low + (F.col("bin") - 1) * width).alias("lower_edge"),
-        F.when(F.col("bin") == bins, high).otherwise(low + F.col("bin") * width).alias("upper_edge"),
-        or_zero("value_count").alias("value_count"),
+        "low + (bin - 1) * width AS lower_edge",
+        f"if(bin = {bins}, high, low + bin * width) AS upper_edge",
+        "zeroifnull(value_count) AS value_count",
     )
 
 
 def _density_grids(counts: DataFrame, points: int, by: Sequence[str]) -> DataFrame:
-    """Per group with two different values: ``n``, Scott's ``bandwidth``, and the grid's start and step."""
-    value, weight, n = F.col("value"), F.col("weight"), F.col("n")
-    centres = counts.groupBy(*by).agg((F.sum(value * weight) / F.sum(weight)).alias("centre"))
-    spreads = (
-        attach(counts, centres, by)
-        .groupBy(*by)
-        .agg(
-            F.sum(weight).alias("n"),
-            F.sum(F.pow(value - F.col("centre"), 2) * weight).alias("squares"),
-            F.min(value).alias("least"),
-            F.max(value).alias("greatest"),
+    """Per group with two different values: ``n``, Scott's ``bandwidth``, and the grid's origin and step."""
+    centres = aggregated(counts, by, centre="sum(value * weight) / sum(weight)")
+    spreads = aggregated(
+        attach(counts, centres, by),
+        by,
+        n="sum(weight)",
+        squares="sum(pow(value - centre, 2) * weight)",
+        low="min(value)",
+        high="max(value)",
+    )
+    origin, end = f"(low - bandwidth * {GRID_MARGIN})", f"(high + bandwidth * {GRID_MARGIN})"
+    return (
+        spreads.where("low < high")
+        .selectExpr("*", "sqrt(squares / (n - 1)) * pow(n, -0.2) AS bandwidth")
+        .selectExpr(
+            *map(quoted, by), "n", "bandwidth", f"{origin} AS origin", f"({end} - {origin}) / {points - 1} AS step"
         )
-        .where(F.col("least") < F.col("greatest"))
     )
-    bandwidth = F.sqrt(F.col("squares") / (n - 1)) * F.pow(n, -0.2)
-    start, end = F.col("least") - bandwidth * GRID_MARGIN, F.col("greatest") + bandwidth * GRID_MARGIN
-    step = (end - start) / (points - 1)
-    return spreads.select(*by, "n", bandwidth.alias("bandwidth"), start.alias("start"), step.alias("step"))
 
 
 def density_curve(counts: DataFrame, points: int, by: Sequence[str] = ()) -> DataFrame:
@@ -79,22 +71,24 @@ def density_curve(counts: DataFrame, points: int, by: Sequence[str] = ()) -> Dat
     within its reach; the bandwidth shrinks as the data grows, and with it the work per value.
     """
     grids = materialize(_density_grids(counts, points, by))
-    value, bandwidth, start, step = (F.col(name) for name in ("value", "bandwidth", "start", "step"))
-    first = F.greatest(F.ceil((value - bandwidth * KERNEL_REACH - start) / step) + 1, F.lit(1))
-    last = F.least(F.floor((value + bandwidth * KERNEL_REACH - start) / step) + 1, F.lit(points))
-    x = start + (F.col("grid_point") - 1) * step
-    heights = (
+    x = "(origin + (grid_point - 1) * step)"
+    reached = (
         attach(counts, grids, by)
-        .withColumn("grid_point", F.explode(F.when(first <= last, F.sequence(first.cast("int"), last.cast("int")))))
-        .groupBy(*by, "grid_point")
-        .agg(F.sum(F.exp(F.pow((x - value) / bandwidth, 2) / -2) * F.col("weight")).alias("height"))
+        .selectExpr(
+            "*",
+            f"int(greatest(ceil((value - bandwidth * {KERNEL_REACH} - origin) / step) + 1, 1)) AS first_point",
+            f"int(least(floor((value + bandwidth * {KERNEL_REACH} - origin) / step) + 1, {points})) AS last_point",
+        )
+        .selectExpr("*", "explode(if(first_point <= last_point, sequence(first_point, last_point), NULL)) grid_point")
     )
-    every_point = grids.withColumn("grid_point", F.explode(F.sequence(F.lit(1), F.lit(points))))
-    density = F.col("height") / (F.col("n") * bandwidth * math.sqrt(math.tau))
-    return attach(every_point, heights, [*by, "grid_point"], "left").select(
-        *by,
+    kernel = f"exp(pow(({x} - value) / bandwidth, 2) / -2)"
+    heights = aggregated(reached, [*by, "grid_point"], height=f"sum({kernel} * weight)")
+    every_point = grids.selectExpr("*", f"explode(sequence(1, {points})) AS grid_point")
+    density = "height / (n * bandwidth * sqrt(2 * pi()))"
+    return attach(every_point, heights, [*by, "grid_point"], "left").selectExpr(
+        *map(quoted, by),
         "grid_point",
         "bandwidth",
-        x.alias("x"),
-        F.when(density >= LEAST_DENSITY, density).otherwise(0.0).alias("density"),
+        f"{x} AS x",
+        f"if({density} >= {LEAST_DENSITY}, {density}, 0) AS density",
     )

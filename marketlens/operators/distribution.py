@@ -2,20 +2,20 @@
 
 Spark's ``percentile`` gathers all distinct values of a group in one task. A ``Distribution`` counts each
 value instead and ranks the counts across the cluster; every statistic is then an ordinary aggregate over
-its steps. The functions of this module build those aggregates for ``Distribution.summarize``.
+its steps. The functions of this module write those aggregates for ``Distribution.summarize``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.numbers import as_column, bin_number, or_zero
-from marketlens.operators.frames import named
+from marketlens.functions.sql_text import Sql, listed, quoted
+from marketlens.operators.frames import aggregated
 from marketlens.operators.keys import attach
 from marketlens.operators.ranking import SortedRows
 from marketlens.sources.scratch import materialize
@@ -25,30 +25,36 @@ WHISKER_REACH = 1.5
 # A value that equals a computed limit on paper may miss it by this relative amount in binary.
 ROUNDING_SLACK = 1e-13
 
+_SIZE = "double(sum(weight))"
+_VARIES = "min(x) < max(x)"
 
-def count_values(
-    rows: DataFrame, value: Column | str, by: Sequence[str] = (), weight: str | None = None
-) -> DataFrame:
+
+def count_values(rows: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Each group's distinct non-null ``value`` with its ``weight``, the number of rows that have it.
 
     If the rows are counts already, ``weight`` names the column that holds them.
     """
-    rows_with_value = F.sum(weight) if weight else F.count("*")
-    present = rows.withColumn("value", as_column(value)).where(F.col("value").isNotNull())
-    return present.groupBy(*by, "value").agg(rows_with_value.alias("weight"))
+    present = rows.withColumn("value", F.expr(quoted(value))).where("value IS NOT NULL")
+    return aggregated(present, [*by, "value"], weight=f"sum({quoted(weight)})" if weight else "count(*)")
+
+
+def _weighed(counts: DataFrame, number: Sql = "value") -> DataFrame:
+    return counts.selectExpr("*", f"double({number}) AS x").selectExpr("*", "x * weight AS mass")
 
 
-def _as_double(value: Column) -> Column:
-    return value.cast("double")
+def _steps(accumulated: DataFrame) -> DataFrame:
+    return accumulated.selectExpr(
+        "*", "running_weight - weight AS below", "total_weight AS n", "total_mass / total_weight AS centre"
+    )
 
 
 @dataclass(frozen=True)
 class Distribution:
     """The sorted values of each group.
 
-    ``counts`` has one row per group and value: ``value`` in its own type, ``x`` (the same as a double) and
-    ``weight``. ``steps`` adds ``below`` (the rows with a lesser value), ``n`` (the group's rows) and
-    ``centre`` (the group's mean).
+    ``counts`` has one row per group and value: ``value`` in its own type, ``x`` (the same as a double),
+    ``weight`` and ``mass`` (their product). ``steps`` adds ``below`` (the rows with a lesser value), ``n``
+    (the group's rows) and ``centre`` (the group's mean).
     """
 
     counts: DataFrame
@@ -56,66 +62,46 @@ class Distribution:
     by: Sequence[str]
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, value: Column | str, by: Sequence[str] = (), weight: str | None = None
-    ) -> Distribution:
+    def of(cls, rows: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None) -> Distribution:
         """The distribution of a numeric column. Nulls are skipped."""
         return cls.from_counts(count_values(rows, value, by, weight), by)
 
     @classmethod
     def from_counts(
-        cls,
-        counts: DataFrame,
-        by: Sequence[str] = (),
-        as_number: Callable[[Column], Column] = _as_double,
-        accumulate: Sequence[str] = (),
+        cls, counts: DataFrame, by: Sequence[str] = (), number: Sql = "value", accumulate: Sequence[str] = ()
     ) -> Distribution:
-        """Rank the result of ``count_values``.
+        """Rank the result of ``count_values``. ``number`` turns a ``value`` of another type into a number.
 
         Further columns are carried along, and those in ``accumulate`` get running and group totals.
         """
-        ordered = SortedRows(cls._weighed(counts, as_number), ["value"], by)
-        return cls(ordered.rows, cls._steps(ordered.accumulated("weight", "mass", *accumulate)), by)
+        ordered = SortedRows(_weighed(counts, number), ["value"], by)
+        return cls(ordered.rows, _steps(ordered.accumulated("weight", "mass", *accumulate)), by)
 
     @classmethod
-    def of_few_values(cls, rows: DataFrame, value: Column | str, by: Sequence[str]) -> Distribution:
+    def of_few_values(cls, rows: DataFrame, value: str, by: Sequence[str]) -> Distribution:
         """The distribution of a column with a bounded domain, such as whole days.
 
         However many rows a group has, its counts are few, so a window can rank them.
         """
-        counts = cls._weighed(count_values(rows, value, by), _as_double)
-        group = Window.partitionBy(*by)
-        sums = {
-            "running_weight": F.sum("weight").over(group.orderBy("value")),
-            "total_weight": F.sum("weight").over(group),
-            "total_mass": F.sum("mass").over(group),
-        }
-        return cls(counts, cls._steps(counts.withColumns(sums)), by)
-
-    @staticmethod
-    def _weighed(counts: DataFrame, as_number: Callable[[Column], Column]) -> DataFrame:
-        x = as_number(F.col("value"))
-        return counts.withColumns({"x": x, "mass": x * F.col("weight")})
-
-    @staticmethod
-    def _steps(accumulated: DataFrame) -> DataFrame:
-        return accumulated.withColumns(
-            {
-                "below": F.col("running_weight") - F.col("weight"),
-                "n": F.col("total_weight"),
-                "centre": F.col("total_mass") / F.col("total_weight"),
-            }
+        counts = _weighed(count_values(rows, value, by))
+        group = f"PARTITION BY {listed(by)}"
+        accumulated = counts.selectExpr(
+            "*",
+            f"sum(weight) OVER ({group} ORDER BY value) AS running_weight",
+            f"sum(weight) OVER ({group}) AS total_weight",
+            f"sum(mass) OVER ({group}) AS total_mass",
         )
+        return cls(counts, _steps(accumulated), by)
 
-    def summarize(self, **statistics: Column) -> DataFrame:
+    def summarize(self, **statistics: Sql | Column) -> DataFrame:
         """One row per group with the named statistics."""
-        return self.steps.groupBy(*self.by).agg(*named(statistics))
+        return aggregated(self.steps, self.by, **statistics)
 
     def cumulative(self) -> DataFrame:
         """The empirical distribution function: per value its ``cumulative_count`` and ``share`` of rows."""
-        so_far = F.col("below") + F.col("weight")
-        share = (so_far / F.col("n")).alias("share")
-        return self.steps.select(*self.by, "value", "weight", so_far.alias("cumulative_count"), share)
+        return self.steps.selectExpr(
+            *map(quoted, self.by), "value", "weight", "running_weight AS cumulative_count", "running_weight / n AS share"
+        )
 
     def capped(self, caps: DataFrame) -> Distribution:
         """The distribution for a box plot or histogram after lowering high values to a ``cap``.
@@ -139,91 +125,78 @@ class Distribution:
         A whisker ends at the last value within 1.5 interquartile ranges of the box.
         """
         quartiles = {"q1": quantile(25), "median": quantile(50), "q3": quantile(75)}
-        q1, q3 = F.col("q1"), F.col("q3")
-        reach = (q3 - q1) * WHISKER_REACH + (F.abs(q1) + F.abs(q3)) * ROUNDING_SLACK
-        inside = F.col("x").between(q1 - reach, q3 + reach)
-        return (
-            attach(self.counts, self.summarize(**quartiles), self.by)
-            .groupBy(*self.by)
-            .agg(
-                count().alias("value_count"),
-                *[F.max(name).alias(name) for name in quartiles],
-                F.min(F.when(inside, F.col("x"))).alias("whisker_low"),
-                F.max(F.when(inside, F.col("x"))).alias("whisker_high"),
-                count(~inside).alias("outliers"),
-            )
+        reach = f"((q3 - q1) * {WHISKER_REACH} + (abs(q1) + abs(q3)) * {ROUNDING_SLACK})"
+        inside = f"(x >= q1 - {reach} AND x <= q3 + {reach})"
+        return aggregated(
+            attach(self.counts, self.summarize(**quartiles), self.by),
+            self.by,
+            value_count=count(),
+            **{name: f"max({name})" for name in quartiles},
+            whisker_low=f"min(x) FILTER (WHERE {inside})",
+            whisker_high=f"max(x) FILTER (WHERE {inside})",
+            outliers=count(f"NOT {inside}"),
         )
 
 
-def _only(column: str, where: Column | None) -> Column:
-    return F.col(column) if where is None else F.when(where, F.col(column))
+def _sum(column: str, where: Sql | None) -> Sql:
+    return f"sum({column}) FILTER (WHERE {where})" if where else f"sum({column})"
 
 
-def count(where: Column | None = None) -> Column:
+def count(where: Sql | None = None) -> Sql:
     """The number of rows, or of those whose value ``x`` meets a condition."""
-    return or_zero(F.sum(_only("weight", where)))
+    return f"zeroifnull({_sum('weight', where)})"
 
 
-def mean(where: Column | None = None) -> Column:
+def mean(where: Sql | None = None) -> Sql:
     """The mean of all rows, or of those whose value ``x`` meets a condition."""
-    return F.sum(_only("mass", where)) / F.sum(_only("weight", where))
+    return f"({_sum('mass', where)} / {_sum('weight', where)})"
 
 
-def minimum() -> Column:
+def minimum() -> Sql:
     """The least value."""
-    return F.min("x")
+    return "min(x)"
 
 
-def maximum() -> Column:
+def maximum() -> Sql:
     """The greatest value."""
-    return F.max("x")
+    return "max(x)"
 
 
-def quantile(pct: float) -> Column:
+def quantile(pct: float) -> Sql:
     """The ``pct`` percent quantile, interpolated at position pct/100 * (n - 1) of the sorted values."""
     # Positions are scaled to whole numbers, so that no rounding decides which two values are neighbours.
     part, whole = (Fraction(str(pct)) / 100).as_integer_ratio()
-    distance = F.col("below") * whole - (F.col("n") - 1) * part
-    lower = F.max(F.when(distance <= 0, F.col("x")))
-    upper = F.max(F.when(distance < whole, F.col("x")))
-    return lower + (upper - lower) * ((F.max("n") - 1) * part % whole / whole)
+    distance = f"below * {whole} - (n - 1) * {part}"
+    lower = f"max(x) FILTER (WHERE {distance} <= 0)"
+    upper = f"max(x) FILTER (WHERE {distance} < {whole})"
+    return f"({lower} + ({upper} - {lower}) * ((max(n) - 1) * {part} % {whole} / {whole}))"
 
 
-def percentiles(pcts: Iterable[int]) -> dict[str, Column]:
+def percentiles(pcts: Iterable[int]) -> dict[str, Sql]:
     """Several quantiles, named ``p5``, ``p50`` and so on."""
     return {f"p{pct}": quantile(pct) for pct in pcts}
 
 
-def _size() -> Column:
-    return F.sum("weight").cast("double")
-
-
-def _varies() -> Column:
-    return minimum() < maximum()
-
-
-def _central_moment(order: int) -> Column:
-    return F.sum(F.pow(F.col("x") - F.col("centre"), order) * F.col("weight")) / _size()
+def _central_moment(order: int) -> Sql:
+    return f"(sum(pow(x - centre, {order}) * weight) / {_SIZE})"
 
 
-def std() -> Column:
+def std() -> Sql:
     """The sample standard deviation; null below two rows."""
-    n = _size()
-    return F.when(_varies(), F.sqrt(_central_moment(2) * n / (n - 1))).when(n > 1, 0.0)
+    n = _SIZE
+    return f"CASE WHEN {_VARIES} THEN sqrt({_central_moment(2)} * {n} / ({n} - 1)) WHEN {n} > 1 THEN 0 END"
 
 
-def skewness() -> Column:
+def skewness() -> Sql:
     """The bias-corrected sample skewness G1; null for constant values or fewer than three."""
-    n = _size()
-    plain = F.try_divide(_central_moment(3), F.pow(_central_moment(2), 1.5))
-    return F.when(_varies() & (n > 2), plain * F.sqrt(n * (n - 1)) / (n - 2))
+    n, plain = _SIZE, f"try_divide({_central_moment(3)}, pow({_central_moment(2)}, 1.5))"
+    return f"if({_VARIES} AND {n} > 2, {plain} * sqrt({n} * ({n} - 1)) / ({n} - 2), NULL)"
 
 
-def kurtosis() -> Column:
+def kurtosis() -> Sql:
     """The bias-corrected excess kurtosis G2; null for constant values or fewer than four."""
-    n = _size()
-    plain = F.try_divide(_central_moment(4), F.pow(_central_moment(2), 2)) - 3
-    return F.when(_varies() & (n > 3), ((n + 1) * plain + 6) * (n - 1) / ((n - 2) * (n - 3)))
+    n, plain = _SIZE, f"(try_divide({_central_moment(4)}, pow({_central_moment(2)}, 2)) - 3)"
+    return f"if({_VARIES} AND {n} > 3, (({n} + 1) * {plain} + 6) * ({n} - 1) / (({n} - 2) * ({n} - 3)), NULL)"
 
 
 def quantile_bin(bins: int) -> Column:
@@ -232,11 +205,11 @@ def quantile_bin(bins: int) -> Column:
     Equal values share a bin and a bin includes its upper edge. An edge lies strictly below a value exactly
     if its position does, so the edges themselves need not be computed.
     """
-    return bin_number(F.col("below") * bins, [(F.col("n") - 1) * edge for edge in range(1, bins)]) + 1
+    return F.expr(" + ".join(["1", *(f"int(below * {bins} > (n - 1) * {edge})" for edge in range(1, bins))]))
 
 
 def with_cap(rows: DataFrame, value: str, pct: float, by: Sequence[str] = ()) -> DataFrame:
     """Add ``cap``, the group's ``pct`` percent quantile, and ``capped_<value>``. The rows are read twice."""
     caps = Distribution.of(rows, value, by).caps(pct)
-    capped = F.when(F.col(value) > F.col("cap"), F.col("cap")).otherwise(F.col(value))
+    capped = F.expr(f"if({quoted(value)} > cap, cap, {quoted(value)})")
     return attach(rows, caps, by, "left").withColumn(f"capped_{value}", capped)

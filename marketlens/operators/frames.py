@@ -3,22 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketlens.functions.sql_text import Sql, quoted
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
 
+def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """The rows of all frames, with columns matched by name. With ``fill``, one that a frame lacks is null."""
+    first, *others = frames
+    for frame in others:
+        first = first.unionByName(frame, allowMissingColumns=fill)
+    return first
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
+
+def named(columns: Mapping[str, Column | Sql]) -> list[Column]:
     """Expressions under the names they are listed by."""
-    return [column.alias(name) for name, column in columns.items()]
+    return [
+        F.expr(f"{column} AS {quoted(name)}") if isinstance(column, str) else column.alias(name)
+        for name, column in columns.items()
+    ]
+
+
+def aggregated(rows: DataFrame, by: Sequence[Column | str], /, **figures: Column | Sql) -> DataFrame:
+    """One row per group with the named aggregates."""
+    return rows.groupBy(*by).agg(*named(figures))
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

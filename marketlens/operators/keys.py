@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.sql_text import Sql, listed, quoted
+from marketlens.operators.frames import aggregated
+
 
 class DuplicateKeyError(ValueError):
     """Rows share a key that must be unique."""
@@ -25,7 +28,7 @@ def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "
         only_row = per_key.select(F.struct("*")).scalar()
         return rows.withColumn("_only", only_row).select(*rows.columns, "_only.*")
     aliases = {name: f"_key_{name}" for name in key}
-    same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    same_key = F.expr(" AND ".join(f"{quoted(name)} <=> {quoted(alias)}" for name, alias in aliases.items()))
     return rows.join(per_key.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
@@ -38,18 +41,18 @@ def with_details(parents: DataFrame, details: DataFrame, key: Sequence[str]) ->
     return attach(details, parents, key).unionByName(childless, allowMissingColumns=True)
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], keep: int = 1) -> DataFrame:
-    """The first ``keep`` rows of each key.
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Sql], keep: int = 1) -> DataFrame:
+    """The first ``keep`` rows of each key, by sort terms such as ``answered NULLS LAST``.
 
     Spark applies a limit on a row number before the shuffle as well as after it, so each task sends at
     most ``keep`` rows of a key, however many copies it holds.
     """
-    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_position", position).where(F.col("_position") <= keep).drop("_position")
+    position = f"row_number() OVER (PARTITION BY {listed(key)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{position} AS _position").where(f"_position <= {keep}").drop("_position")
 
 
 def matching_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The distinct keys of a stored table that also occur in a batch.
+    """The distinct keys of a stored table that also occur in a batch, which should not repeat them.
 
     Probing in this direction lets Spark broadcast a small batch and merely scan the key columns of a
     large table. Joining the batch to the table would shuffle all of them.
@@ -64,14 +67,14 @@ def absent_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
 
 def replace_by_key(stored: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
     """All newer rows, and the stored rows whose key is not among them."""
-    both = stored.withColumn("_newer", F.lit(False)).unionByName(newer.withColumn("_newer", F.lit(True)))
-    age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_newer")))
-    return both.withColumn("_age", age).where(F.col("_age") == 1).drop("_newer", "_age")
+    both = stored.selectExpr("*", "false AS _newer").unionByName(newer.selectExpr("*", "true AS _newer"))
+    age = f"rank() OVER (PARTITION BY {listed(key)} ORDER BY _newer DESC)"
+    return both.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_newer", "_age")
 
 
 def repeated_rows(rows: DataFrame) -> DataFrame:
     """Each row that occurs more than once, with its number of ``copies``. Nulls equal each other."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    return aggregated(rows, rows.columns, copies="count(*)").where("copies > 1")
 
 
 def require_unique(rows: DataFrame, key: Sequence[str], name: str) -> None:

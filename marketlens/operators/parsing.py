@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from marketlens.functions import cells
+from marketlens.functions.sql_text import Sql, array_of, listed
 from marketlens.schema import Table
 
+# Stands in for a column's name where a rule concerns the record as a whole.
 WHOLE_RECORD = "*"
 
+HEADER_NAMES: Sql = cells.header_names("header_line")
 
-def missing_columns(header_line: Column | str, columns: Column) -> Column:
-    """The columns, sorted, that a header does not name; all of them if there is no header."""
-    return F.array_sort(F.coalesce(F.array_except(columns, cells.header_names(header_line)), columns))
+# Whether a parsed record keeps all rules of its table.
+IS_VALID: Sql = "violations = ''"
 
 
-def extra_columns(header_line: Column | str, columns: Column) -> Column:
-    """The distinct names, sorted, in a header that match none of the columns."""
-    return F.array_sort(F.array_except(F.coalesce(cells.header_names(header_line), columns), columns))
+def missing_columns(columns: Sql) -> Sql:
+    """Those of an array of columns, sorted, that ``header_line`` does not name; all if there is no header."""
+    return f"array_sort(coalesce(array_except({columns}, {HEADER_NAMES}), {columns}))"
 
 
-def violation(column_name: str, rule: Column) -> Column:
-    """An entry of ``violations``: column and rule, joined by a colon. It is null if the rule is."""
-    return F.concat(F.lit(f"{column_name}:"), rule)
+def extra_columns(columns: Sql) -> Sql:
+    """The distinct names, sorted, in ``header_line`` that match none of an array of columns."""
+    return f"array_sort(array_except(coalesce({HEADER_NAMES}, {columns}), {columns}))"
+
+
+def _violations(table: Table) -> Sql:
+    broken = ", ".join(f"'{field.name}:' || {cells.broken_rule(field, f'_text_{field.name}')}" for field in table.fields)
+    return f"if(_cells IS NULL, '{WHOLE_RECORD}:shape', concat_ws(',', {broken}))"
 
 
 def parse_records(
@@ -36,35 +42,20 @@ def parse_records(
     one record as wide as its header) and ``violations``, a comma-separated list such as
     ``price:type,seller_id:required`` that is empty for a valid record. Nothing raises on bad data.
     """
-    names = cells.header_names("header_line")
-    positions = F.transform(F.lit(table.columns), lambda column: (F.array_position(names, column) - 1).cast("int"))
-    layouts = files.withColumns({"_width": F.size(names), "_positions": positions}).drop("header_line")
-    split = records.join(layouts, "file_id").withColumn("_split", cells.split_record(F.col("record_text")))
-    kept = [name for name in split.columns if not name.startswith("_")]
+    positions = f"transform({array_of(table.columns)}, wanted -> int(array_position({HEADER_NAMES}, wanted)) - 1)"
+    layouts = files.selectExpr("* EXCEPT (header_line)", f"size({HEADER_NAMES}) AS _width", f"{positions} AS _at")
+    parsed = records.join(layouts, "file_id")
+    kept = [name for name in parsed.columns if not name.startswith("_")]
 
     # One projection per step, or Spark would split the record again for every use of a cell.
-    shaped = split.withColumn("_cells", F.when(F.array_size("_split") == F.col("_width"), F.col("_split")))
-    picked = shaped.select(
-        *kept,
-        F.isnull("_cells").alias("malformed"),
-        *[F.get("_cells", F.col("_positions")[i]).alias(f"_{name}") for i, name in enumerate(table.columns)],
-    )
-    texts = {field: F.col(f"_{field.name}") for field in table.fields}
-    unquoted = picked.withColumns({f"_{field.name}": cells.cell_text(text) for field, text in texts.items()})
-    typed = unquoted.withColumns(
-        {field.name: cells.typed_value(text, field, time_format) for field, text in texts.items()}
-    )
-    broken = [
-        violation(field.name, cells.broken_rule(F.col(field.name), field, empty=text.isNull()))
-        for field, text in texts.items()
-    ]
-    violations = F.when(F.col("malformed"), violation(WHOLE_RECORD, F.lit("shape"))).otherwise(
-        F.concat_ws(",", *broken)
-    )
+    for step in (
+        [f"{cells.split_record('record_text')} AS _split"],
+        ["if(array_size(_split) = _width, _split, NULL) AS _cells"],
+        [f"get(_cells, _at[{number}]) AS _cell_{name}" for number, name in enumerate(table.columns)],
+        [f"{cells.cell_text(f'_cell_{name}')} AS _text_{name}" for name in table.columns],
+        [f"{cells.typed_value(f'_text_{field.name}', field, time_format)} AS {field.name}" for field in table.fields],
+    ):
+        parsed = parsed.selectExpr("*", *step)
+    row = f"struct({listed(table.columns)}, _cells IS NULL AS malformed, {_violations(table)} AS violations)"
     # A generator stops later filters from being pushed down, each with its own copy of the steps above.
-    return typed.select(*kept, F.inline(F.array(F.struct(*table.columns, "malformed", violations.alias("violations")))))
-
-
-def is_valid() -> Column:
-    """Whether a parsed record keeps all rules of its table."""
-    return F.col("violations") == ""
+    return parsed.selectExpr(*kept, f"inline(array({row}))")

@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.numbers import or_zero
-from marketlens.operators.frames import named
+from marketlens.functions.sql_text import Sql, listed, literal, quoted
+from marketlens.operators.frames import aggregated, named
 from marketlens.operators.keys import attach
 from marketlens.sources.scratch import materialize
 
-_SLICE = "_slice"
-_SEQUENCE = "_sequence"
 _MEASURE_TYPE = "decimal(38,16)"
 
 
@@ -29,65 +27,56 @@ class SortedRows:
 
     def __init__(self, rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()):
         self._by = list(by)
-        self._columns = rows.columns
+        self._columns = [quoted(name) for name in rows.columns]
         ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
         self._slices = materialize(
-            ordered.withColumns({_SLICE: F.spark_partition_id(), _SEQUENCE: F.monotonically_increasing_id()})
+            ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial")
         )
 
     @property
     def rows(self) -> DataFrame:
         """The stored rows, for further passes that should not compute them again."""
-        return self._slices.select(self._columns)
+        return self._slices.selectExpr(self._columns)
 
     def numbered(self) -> DataFrame:
         """Add ``place``, which runs from 1 through all groups, and ``row_count``. No row is shuffled."""
-        sizes = self._slices.groupBy(_SLICE).agg(F.count("*").alias("size"), F.max(_SEQUENCE).alias("last"))
-        shifts = sizes.select(
-            _SLICE,
-            (F.sum("size").over(Window.orderBy(_SLICE)) - F.col("last")).alias("_shift"),
-            F.sum("size").over(Window.partitionBy()).alias("row_count"),
+        shifts = aggregated(self._slices, ["_slice"], size="count(*)", last_serial="max(_serial)").selectExpr(
+            "_slice", "sum(size) OVER (ORDER BY _slice) - last_serial AS _shift", "sum(size) OVER () AS row_count"
         )
-        place = (F.col(_SEQUENCE) + F.col("_shift")).alias("place")
         # One row per slice is broadcast.
-        return self._slices.join(F.broadcast(shifts), _SLICE).select(*self._columns, place, "row_count")
+        shifted = self._slices.join(F.broadcast(shifts), "_slice")
+        return shifted.selectExpr(*self._columns, "_serial + _shift AS place", "row_count")
 
     def accumulated(self, *columns: str) -> DataFrame:
         """Add for each column ``running_<column>``, up to and including the row, and ``total_<column>``.
 
         Both are taken within the row's group. The columns must not hold nulls.
         """
-        piece = [_SLICE, *self._by]
-        group = Window.partitionBy(*self._by)
-        earlier_slices = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        piece = ["_slice", *self._by]
+        group = f"PARTITION BY {listed(self._by)}" if self._by else ""
+        earlier_slices = f"({group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        own_piece = f"PARTITION BY {listed(piece)} ORDER BY _serial ROWS BETWEEN UNBOUNDED PRECEDING AND"
+        subtotals, from_others, sums = {}, [], {}
+        for number, name in enumerate(columns):
+            total = subtotals[name] = f"sum({quoted(name)})"
+            before, overall = f"_before_{number}", f"_overall_{number}"
+            from_others += [f"{total} OVER {earlier_slices} AS {before}", f"{total} OVER ({group}) AS {overall}"]
+            sums[f"running_{name}"] = f"zeroifnull({before}) + {total} OVER ({own_piece} CURRENT ROW)"
+            sums[f"total_{name}"] = f"coalesce({overall}, {total} OVER ({own_piece} UNBOUNDED FOLLOWING))"
         carried = (
-            self._slices.groupBy(piece)
-            .agg(*[F.sum(name).alias(name) for name in columns])
-            .select(
-                *piece,
-                F.count("*").over(group).alias("_slices"),
-                *[F.sum(name).over(earlier_slices).alias(f"_before_{name}") for name in columns],
-                *[F.sum(name).over(group).alias(f"_total_{name}") for name in columns],
-            )
-            .where(F.col("_slices") > 1)
+            aggregated(self._slices, piece, **subtotals)
+            .selectExpr(*map(quoted, piece), f"count(*) OVER ({group}) AS _pieces", *from_others)
+            .where("_pieces > 1")
         )
-        own_piece = Window.partitionBy(piece).orderBy(_SEQUENCE)
-        so_far = own_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = own_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        sums = {}
-        for name in columns:
-            sums[f"running_{name}"] = or_zero(f"_before_{name}") + F.sum(name).over(so_far)
-            sums[f"total_{name}"] = F.coalesce(f"_total_{name}", F.sum(name).over(whole))
         # Only a slice's first and last group can reach into another, so at most two rows per slice are
         # broadcast, however many groups there are.
         return attach(self._slices, F.broadcast(carried), piece, "left").select(*self._columns, *named(sums))
 
 
-def tile_of(place: Column, row_count: Column, tiles: int) -> Column:
+def tile_of(place: Sql, row_count: Sql, tiles: int) -> Sql:
     """The tile of a place counted from 1, as in ``ntile``: sizes differ by at most one, larger ones first."""
-    size, larger_tiles = F.floor(row_count / tiles), row_count % tiles
-    last_places = [size * tile + F.least(larger_tiles, F.lit(tile)) for tile in range(1, tiles)]
-    return sum(((place > last).cast("int") for last in last_places), F.lit(1))
+    ends = (f"({row_count}) div {tiles} * {tile} + least(({row_count}) % {tiles}, {tile})" for tile in range(1, tiles))
+    return " + ".join(["1", *(f"int({place} > {end})" for end in ends)])
 
 
 def _stacked(rows: DataFrame, keep: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
@@ -102,18 +91,18 @@ def with_tiles(rows: DataFrame, key: str, measures: Mapping[str, Column], tiles:
     """
     stacked = _stacked(rows, rows.columns, measures)
     numbered = SortedRows(stacked, ["_measure", F.asc_nulls_last("_value"), key]).numbered()
-    row_count = (F.col("row_count") / len(measures)).cast("long")
-    tiled = numbered.withColumn("_tile", tile_of((F.col("place") - 1) % row_count + 1, row_count, tiles))
-    return tiled.groupBy(rows.columns).agg(
-        *[F.max(F.when(F.col("_measure") == name, F.col("_tile"))).alias(name) for name in measures]
-    )
+    row_count = f"(row_count div {len(measures)})"
+    tiled = numbered.selectExpr("*", f"{tile_of(f'(place - 1) % {row_count} + 1', row_count, tiles)} AS _tile")
+    own_tiles = {name: f"max(_tile) FILTER (WHERE _measure = {literal(name)})" for name in measures}
+    return aggregated(tiled, rows.columns, **own_tiles)
 
 
 def with_dense_ranks(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     """Add one dense rank per exact numeric measure: ascending, nulls last. The rows are read twice."""
-    values = _stacked(rows, [], measures).distinct().withColumn("step", F.lit(1))
+    values = _stacked(rows, [], measures).distinct().selectExpr("*", "1 AS step")
     ranks = SortedRows(values, [F.asc_nulls_last("_value")], by=["_measure"]).accumulated("step")
+    ranks = materialize(ranks.select("_measure", "_value", "running_step"))
     for name, measure in measures.items():
-        own = ranks.where(F.col("_measure") == name).select("_value", F.col("running_step").alias(name))
+        own = ranks.where(f"_measure = {literal(name)}").selectExpr("_value", f"running_step AS {quoted(name)}")
         rows = attach(rows.withColumn("_value", measure.cast(_MEASURE_TYPE)), own, ["_value"]).drop("_value")
     return rows

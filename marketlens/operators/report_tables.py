@@ -7,13 +7,14 @@ and totalled with ``marketlens.operators.ranking`` instead.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import money_total, quotient
-from marketlens.operators.frames import literal_table
+from marketlens.functions.sql_text import literal, quoted
+from marketlens.operators.frames import aggregated, literal_table, union_all
 
 
 def column_total(value: Column | str) -> Column:
@@ -48,6 +49,20 @@ def leaders_and_rest(rows: DataFrame, name: str, amount: str, size: int, rest_na
     )
 
 
+def tally(parts: Mapping[str, Iterable[DataFrame]], label: str) -> DataFrame:
+    """One row per name, as ``label``, with the sum of each count column over the frames listed under it.
+
+    The frames may have different columns and any number of rows. All are added up in a single aggregation.
+    """
+    rows = union_all(
+        (part.selectExpr(f"{literal(name)} AS {quoted(label)}", "*") for name in parts for part in parts[name]),
+        fill=True,
+    )
+    every_name = literal_table(rows.sparkSession, [(name,) for name in parts], f"{quoted(label)} string")
+    sums = {column: f"zeroifnull(sum({quoted(column)}))" for column in rows.columns[1:]}
+    return aggregated(union_all([rows, every_name], fill=True), [label], **sums)
+
+
 def row_shares(column: str, cells: Mapping[str, object]) -> list[Column]:
     """Aggregates for a cross table: per named value, its share of the group's rows with any of them."""
     counted = F.count_if(F.col(column).isin(*cells.values()))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.dates import date_of, whole_days_between
+from marketlens.functions.dates import whole_days_between
 from marketlens.functions.geo import great_circle_km
 from marketlens.functions.numbers import exact_mean
+from marketlens.functions.sql_text import all_present, one_of
 from marketlens.functions.text import or_unknown, pad_zip, strip
-from marketlens.operators.frames import named
+from marketlens.operators.frames import aggregated, named
 from marketlens.operators.keys import attach, with_details
 from marketlens.plans.facts import CATEGORY, DELIVERED, HANDED_OVER, PROMISED, PURCHASED, delivered_orders
 from marketlens.schema import ITEMS
@@ -34,15 +35,17 @@ CATEGORICAL = (CATEGORY, "seller_state", "customer_state")
 FEATURES = (*SCALED, *UNSCALED, *CATEGORICAL)
 
 
+def _zip_prefix(column: str) -> Column:
+    return F.expr(pad_zip(strip(column)))
+
+
 def _centroids(tables: Tables) -> DataFrame:
-    return (
-        tables.geolocation.distinct()
-        .groupBy(pad_zip(strip("geolocation_zip_code_prefix")).alias("zip_prefix"))
-        .agg(
-            F.count("*").alias("point_count"),
-            exact_mean("geolocation_lat").alias("lat"),
-            exact_mean("geolocation_lng").alias("lng"),
-        )
+    return aggregated(
+        tables.geolocation.distinct().withColumn("zip_prefix", _zip_prefix("geolocation_zip_code_prefix")),
+        ["zip_prefix"],
+        point_count="count(*)",
+        lat=exact_mean("geolocation_lat"),
+        lng=exact_mean("geolocation_lng"),
     )
 
 
@@ -51,11 +54,14 @@ def zip_centroids(spark: SparkSession, source: Source) -> DataFrame:
     return _centroids(Tables(spark, source))
 
 
-def _located(parties: DataFrame, role: str, centroids: DataFrame) -> DataFrame:
-    """Sellers or customers with ``<role>_lat`` and ``<role>_lng``, null for a zip without a location."""
-    places = centroids.select("zip_prefix", F.col("lat").alias(f"{role}_lat"), F.col("lng").alias(f"{role}_lng"))
-    prefix = pad_zip(strip(f"{role}_zip_code_prefix"))
-    return parties.withColumn("zip_prefix", prefix).join(places, "zip_prefix", "left").drop("zip_prefix")
+def _with_party(rows: DataFrame, role: str, parties: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Add each row's seller or customer, and the ``<role>_lat`` and ``<role>_lng`` of their zip.
+
+    The locations come last: there are few zips, so they need not travel through the join with the parties.
+    """
+    prefix = f"{role}_zip_code_prefix"
+    places = centroids.selectExpr(f"zip_prefix AS {prefix}", f"lat AS {role}_lat", f"lng AS {role}_lng")
+    return rows.join(parties.withColumn(prefix, _zip_prefix(prefix)), f"{role}_id", "left").join(places, prefix, "left")
 
 
 def _both_ends(tables: Tables, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -65,9 +71,8 @@ def _both_ends(tables: Tables, orders: DataFrame) -> tuple[DataFrame, DataFrame]
     """
     centroids = materialize(_centroids(tables))
     products = tables.products.withColumn(CATEGORY, or_unknown(CATEGORY))
-    sellers = _located(tables.sellers, "seller", centroids)
-    items = tables.items.join(sellers, "seller_id", "left").join(products, "product_id", "left")
-    return items, orders.join(_located(tables.customers, "customer", centroids), "customer_id", "left")
+    items = _with_party(tables.items, "seller", tables.sellers, centroids).join(products, "product_id", "left")
+    return items, _with_party(orders, "customer", tables.customers, centroids)
 
 
 def shipment_facts(spark: SparkSession, source: Source) -> DataFrame:
@@ -91,24 +96,22 @@ def shipment_facts(spark: SparkSession, source: Source) -> DataFrame:
 
 def _feature_columns() -> list[Column]:
     """The features, all of which are known when the carrier takes the parcel."""
-    length, height, width = (F.col(size).cast("double") for size in SIZES)
-    month = F.month(date_of(PURCHASED))
     derived = {
-        **{amount: F.col(amount).cast("double") for amount in AMOUNTS},
+        **{amount: f"double({amount})" for amount in AMOUNTS},
         "distance_km": great_circle_km(*COORDINATES),
-        "product_volume_cm3": length * height * width,
+        "product_volume_cm3": " * ".join(f"double({size})" for size in SIZES),
         "seller_handling_days": whole_days_between(PURCHASED, HANDED_OVER),
-        "purchase_dow": F.weekday(date_of(PURCHASED)),
-        "purchase_month": month,
-        "same_state": (F.col("seller_state") == F.col("customer_state")).cast("int"),
-        "is_peak_season": month.isin(*PEAK_MONTHS).cast("int"),
+        "purchase_dow": f"weekday(date({PURCHASED}))",
+        "purchase_month": f"month(date({PURCHASED}))",
+        "same_state": "int(seller_state = customer_state)",
+        "is_peak_season": f"int({one_of(f'month(date({PURCHASED}))', PEAK_MONTHS)})",
     }
-    return named({name: derived.get(name, F.col(name)) for name in FEATURES})
+    return named({name: derived.get(name, name) for name in FEATURES})
 
 
 def _with_orders(items: DataFrame, orders: DataFrame, counted: DataFrame) -> DataFrame:
     """Join items to their orders, and to ``order_item_count``, the order's number of ``counted`` rows."""
-    sizes = counted.groupBy("order_id").agg(F.count("*").alias("order_item_count"))
+    sizes = aggregated(counted, ["order_id"], order_item_count="count(*)")
     return attach(items, orders.join(sizes, "order_id"), ["order_id"])
 
 
@@ -118,7 +121,7 @@ def labelled_rows(tables: Tables) -> DataFrame:
     A null anywhere in an item, its order, product, seller or customer disqualifies it, even in a column
     that feeds no feature.
     """
-    items, orders = (end.dropna() for end in _both_ends(tables, delivered_orders(tables)))
+    items, orders = (end.where(all_present(end.columns)) for end in _both_ends(tables, delivered_orders(tables)))
     return _with_orders(items, orders, counted=items).select(
         *KEY,
         *_feature_columns(),

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from marketlens.functions.sql_text import all_present
 from marketlens.plans.delivery_time.features import FEATURES, KEY, in_transit_rows
 from marketlens.plans.delivery_time.models import DEFAULT_FOREST, ForestSettings, fit_forest
 from marketlens.plans.delivery_time.preparation import Experiment
@@ -29,10 +29,9 @@ def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """
     if absent := [name for name in FEATURES if name not in rows.columns]:
         raise ValueError(f"cannot score without the features {', '.join(absent)}")
-    complete = ~F.array_contains(F.array(*map(F.isnull, FEATURES)), True)
-    marked = materialize(rows.select(*KEY, *FEATURES, complete.alias("scorable")))
+    marked = materialize(rows.selectExpr(*KEY, *FEATURES, f"{all_present(FEATURES)} AS scorable"))
     scored = model.transform(marked.where("scorable")).withColumnRenamed("prediction", "predicted_days")
-    unscored = marked.where(~F.col("scorable")).select(*KEY, "scorable")
+    unscored = marked.where("NOT scorable").select(*KEY, "scorable")
     return scored.select(*KEY, "scorable", "predicted_days").unionByName(unscored, allowMissingColumns=True)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import date_of, month_of
 from marketlens.functions.numbers import money_sum, money_total
+from marketlens.operators.frames import aggregated
 from marketlens.operators.keys import first_per_key
 from marketlens.sources.tables import Tables
 
@@ -48,12 +49,14 @@ def delivered_orders(tables: Tables, drop_missing: bool = False) -> DataFrame:
 
 def item_totals(items: DataFrame, *by: Column | str) -> DataFrame:
     """Per group of items: ``item_count``, ``priced_items`` and the sums ``revenue``, ``freight`` and ``gmv``."""
-    return items.groupBy(*by).agg(
-        F.count("*").alias("item_count"),
-        F.count("price").alias("priced_items"),
-        money_sum("price").alias("revenue"),
-        money_sum("freight_value").alias("freight"),
-        money_sum(item_value()).alias("gmv"),
+    return aggregated(
+        items,
+        by,
+        item_count="count(*)",
+        priced_items="count(price)",
+        revenue="sum(price)",
+        freight="sum(freight_value)",
+        gmv=money_sum(item_value()),
     )
 
 
@@ -68,11 +71,12 @@ def review_totals(tables: Tables) -> DataFrame:
     Review ids repeat in the export. Each counts once, for its least order id and then its least score.
     """
     reviews = first_per_key(tables.reviews, ["review_id"], ["order_id", "review_score"])
-    return reviews.groupBy("order_id").agg(F.count("*").alias("reviews"), F.sum("review_score").alias("score_sum"))
+    return aggregated(reviews, ["order_id"], reviews="count(*)", score_sum="sum(review_score)")
 
 
-def product_categories(tables: Tables) -> DataFrame:
-    """Each product with the local and the English name of its category."""
-    return tables.products.join(tables.translations, CATEGORY, "left").select(
-        "product_id", CATEGORY, ENGLISH_CATEGORY
+def with_categories(rows: DataFrame, tables: Tables, known_only: bool = False) -> DataFrame:
+    """Add the local and English category name of each row's product. ``known_only`` drops unknown products."""
+    products = tables.products.select("product_id", CATEGORY)
+    return rows.join(products, "product_id", "inner" if known_only else "left").join(
+        tables.translations, CATEGORY, "left"
     )

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.numbers import or_zero
-from marketlens.operators.frames import literal_table, union_all
+from marketlens.functions.sql_text import array_of, one_of
+from marketlens.operators.frames import aggregated, literal_table, union_all
 from marketlens.operators.keys import attach
-from marketlens.operators.parsing import WHOLE_RECORD, extra_columns, is_valid, missing_columns, parse_records
+from marketlens.operators.parsing import IS_VALID, WHOLE_RECORD, extra_columns, missing_columns, parse_records
 from marketlens.schema import DROP_FILES, DROP_RECORDS, EXPORT_TABLES, ORDER_TABLES, ORDERS, Table
 from marketlens.sources.scratch import materialize
 from marketlens.sources.tables import Source, Tables
@@ -16,11 +16,31 @@ from marketlens.sources.tables import Source, Tables
 FILE = ["drop_date", "table_name"]
 
 
-def dropped_records(tables: Tables, table: Table) -> DataFrame:
-    """The parsed records of a table's files that have a complete header."""
-    complete = F.size(missing_columns("header_line", F.lit(table.columns))) == 0
-    files = tables.read(DROP_FILES).where((F.col("table_name") == table.name) & complete)
-    return parse_records(tables.read(DROP_RECORDS), files, table)
+class LandedDrops:
+    """The landed files that feed one of the shop's tables, and their records.
+
+    ``files`` adds to each file the arrays of its header's ``missing`` and ``extra`` columns. There is at most
+    one file per table and day, so their ids can be collected: as a filter they let each table's parser skip
+    the stretches of records that belong to the others.
+    """
+
+    def __init__(self, tables: Tables):
+        declared = literal_table(
+            tables.spark,
+            [(table.name, table.columns) for table in EXPORT_TABLES],
+            "table_name string, declared array<string>",
+        )
+        self._listing = tables.read(DROP_FILES)
+        self.files = self._listing.join(declared, "table_name").selectExpr(
+            "file_id", *FILE, f"{missing_columns('declared')} AS missing", f"{extra_columns('declared')} AS extra"
+        )
+        self.records = tables.read(DROP_RECORDS)
+        self._complete = self.files.where("size(missing) = 0").select("table_name", "file_id").collect()
+
+    def parsed(self, table: Table) -> DataFrame:
+        """The parsed records of a table's files that have a complete header."""
+        own = one_of("file_id", [file_id for name, file_id in self._complete if name == table.name])
+        return parse_records(self.records.where(own), self._listing, table)
 
 
 def parse_dropped_orders(spark: SparkSession, source: Source) -> DataFrame:
@@ -28,9 +48,9 @@ def parse_dropped_orders(spark: SparkSession, source: Source) -> DataFrame:
 
     A time that does not parse becomes null and counts in ``bad_cells``. No other rule is applied.
     """
-    bad_cells = F.regexp_count("violations", F.lit(":type")).alias("bad_cells")
-    parsed = dropped_records(Tables(spark, source), ORDERS)
-    return parsed.select("record_id", "drop_date", *ORDERS.columns, "malformed", bad_cells)
+    parsed = LandedDrops(Tables(spark, source)).parsed(ORDERS)
+    bad_cells = "regexp_count(violations, ':type') AS bad_cells"
+    return parsed.selectExpr("record_id", "drop_date", *ORDERS.columns, "malformed", bad_cells)
 
 
 def drop_file_verdicts(spark: SparkSession, source: Source) -> DataFrame:
@@ -39,38 +59,31 @@ def drop_file_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     One invalid record rejects a file. The four order files are expected on every date that has any file.
     """
     tables = Tables(spark, source)
-    files = tables.read(DROP_FILES)
-    counts = (
-        union_all(dropped_records(tables, table).select("file_id", "violations") for table in EXPORT_TABLES)
-        .groupBy("file_id")
-        .agg(F.count_if(~is_valid()).alias("invalid"))
-    )
-    declared = literal_table(
-        spark, [(table.name, table.columns) for table in EXPORT_TABLES], "table_name string, columns array<string>"
-    )
-    missing = missing_columns("header_line", F.col("columns"))
-    present = (
-        files.join(declared, "table_name")
-        .join(tables.read(DROP_RECORDS).groupBy("file_id").count(), "file_id", "left")
-        .join(counts, "file_id", "left")
-        .select(
-            *FILE,
-            or_zero("count").alias("records"),
-            F.array_join(missing, ",").alias("missing_columns"),
-            F.array_join(extra_columns("header_line", F.col("columns")), ",").alias("extra_columns"),
-            F.when(F.size(missing) == 0, or_zero("invalid")).alias("invalid_records"),
-        )
+    drops = LandedDrops(tables)
+    verdicts = (drops.parsed(table).selectExpr("file_id", f"NOT {IS_VALID} AS invalid") for table in EXPORT_TABLES)
+    counts = aggregated(
+        union_all([drops.records.selectExpr("file_id", "true AS listed"), *verdicts], fill=True),
+        ["file_id"],
+        records="count(listed)",
+        invalid="count_if(invalid)",
     )
-    daily_tables = F.explode(F.lit([table.name for table in ORDER_TABLES]))
-    expected = files.select("drop_date").distinct().withColumn("table_name", daily_tables)
-    verdict = (
-        F.when(F.isnull("records"), "absent")
-        .when(F.col("missing_columns") != "", "bad_header")
-        .when(F.col("records") == 0, "empty")
-        .when(F.col("invalid_records") > 0, "rejected")
-        .otherwise("accepted")
+    present = drops.files.join(counts, "file_id", "left").selectExpr(
+        *FILE,
+        "zeroifnull(records) AS records",
+        "array_join(missing, ',') AS missing_columns",
+        "array_join(extra, ',') AS extra_columns",
+        "if(size(missing) = 0, zeroifnull(invalid), NULL) AS invalid_records",
     )
-    return present.join(expected, FILE, "full").withColumn("verdict", verdict)
+    daily_tables = array_of(table.name for table in ORDER_TABLES)
+    expected = tables.read(DROP_FILES).selectExpr("drop_date", f"explode({daily_tables}) AS table_name").distinct()
+    verdict = """CASE
+        WHEN records IS NULL THEN 'absent'
+        WHEN missing_columns != '' THEN 'bad_header'
+        WHEN records = 0 THEN 'empty'
+        WHEN invalid_records > 0 THEN 'rejected'
+        ELSE 'accepted'
+    END"""
+    return present.join(expected, FILE, "full").withColumn("verdict", F.expr(verdict))
 
 
 def constraint_violations(spark: SparkSession, source: Source) -> DataFrame:
@@ -78,35 +91,22 @@ def constraint_violations(spark: SparkSession, source: Source) -> DataFrame:
 
     A valid record that repeats the key of an earlier one in its file breaks the rule ``key``.
     """
-    tables = Tables(spark, source)
-    checked = materialize(
-        union_all(
-            dropped_records(tables, table).select(
-                "table_name",
-                "file_id",
-                "record_id",
-                "violations",
-                F.array([F.col(name).cast("string") for name in table.key]).alias("key"),
-            )
-            for table in EXPORT_TABLES
-        )
-    )
-    valid = checked.where(is_valid())
-    repeated_keys = (
-        valid.groupBy("file_id", "key")
-        .agg(F.min("record_id").alias("original"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    repeats = attach(valid, repeated_keys, ["file_id", "key"]).where(F.col("record_id") > F.col("original"))
-    offenders = checked.where(~is_valid()).unionByName(
-        repeats.select(checked.columns).withColumn("violations", F.lit(f"{WHOLE_RECORD}:key"))
+    drops = LandedDrops(Tables(spark, source))
+
+    def keyed(table: Table) -> DataFrame:
+        key = ", ".join(f"string({name})" for name in table.key)
+        return drops.parsed(table).selectExpr("table_name", "file_id", "record_id", "violations", f"array({key}) AS key")
+
+    checked = materialize(union_all(map(keyed, EXPORT_TABLES)))
+    valid = checked.where(IS_VALID)
+    keys = aggregated(valid, ["file_id", "key"], original="min(record_id)", copies="count(*)")
+    repeats = attach(valid, keys.where("copies > 1"), ["file_id", "key"]).where("record_id > original")
+    offences = (
+        checked.where(f"NOT {IS_VALID}")
+        .selectExpr("table_name", "record_id", "explode(split(violations, ',')) AS violation")
+        .union(repeats.selectExpr("table_name", "record_id", f"'{WHOLE_RECORD}:key'"))
+        .selectExpr("*", "split_part(violation, ':', 1) AS column_name", "split_part(violation, ':', 2) AS rule")
     )
-    return (
-        offenders.withColumn("violation", F.explode(F.split("violations", ",")))
-        .groupBy(
-            "table_name",
-            F.substring_index("violation", ":", 1).alias("column_name"),
-            F.substring_index("violation", ":", -1).alias("rule"),
-        )
-        .agg(F.count("*").alias("violations"), F.min("record_id").alias("first_record_id"))
+    return aggregated(
+        offences, ["table_name", "column_name", "rule"], violations="count(*)", first_record_id="min(record_id)"
     )

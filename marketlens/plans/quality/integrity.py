@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.functions.cells import broken_rule
-from marketlens.functions.numbers import or_zero
-from marketlens.operators.frames import union_all
+from marketlens.operators.frames import aggregated, union_all
 from marketlens.operators.keys import repeated_rows
 from marketlens.operators.parsing import WHOLE_RECORD
 from marketlens.schema import EXPORT_TABLES, Table
@@ -16,21 +16,18 @@ from marketlens.sources.tables import Source, Tables
 
 def _orphans(tables: Tables, child: Table, parent: Table) -> DataFrame:
     (column,) = parent.key
-    known = tables.read(parent).select(column, F.lit(True).alias("known"))
-    missing = F.when(F.isnull("known"), F.col(column))
+    known = tables.read(parent).selectExpr(column, "true AS known")
     return (
-        tables.read(child)
-        .groupBy(column)
-        .count()
+        aggregated(tables.read(child), [column], children="count(*)")
         .join(known, column, "left")
-        .agg(
-            F.lit(child.name).alias("child_table"),
-            F.lit(column).alias("child_column"),
-            F.lit(parent.name).alias("parent_table"),
-            or_zero(F.sum("count")).alias("child_rows"),
-            or_zero(F.sum(F.when(missing.isNotNull(), F.col("count")))).alias("orphan_rows"),
-            F.count(missing).alias("missing_keys"),
-            F.min(missing).alias("first_missing_key"),
+        .selectExpr(
+            f"'{child.name}' AS child_table",
+            f"'{column}' AS child_column",
+            f"'{parent.name}' AS parent_table",
+            "zeroifnull(sum(children)) AS child_rows",
+            "zeroifnull(sum(children) FILTER (WHERE known IS NULL)) AS orphan_rows",
+            "count_if(known IS NULL) AS missing_keys",
+            f"min({column}) FILTER (WHERE known IS NULL) AS first_missing_key",
         )
     )
 
@@ -44,24 +41,16 @@ def foreign_key_orphans(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(_orphans(tables, child, parent) for child in EXPORT_TABLES for parent in child.parents)
 
 
-def rule_violations(rows: DataFrame, table: Table) -> DataFrame:
-    """Count the cells of a typed table by the first rule they break, and the rows that repeat a key."""
-    rules = rows.select([broken_rule(F.col(field.name), field).alias(field.name) for field in table.fields])
-    cells = (
-        rules.unpivot([], table.columns, "column_name", "rule")
-        .dropna(subset="rule")
-        .groupBy("column_name", "rule")
-        .agg(F.count("*").alias("violations"))
-    )
-    keys = (
-        repeated_rows(rows.select(*table.key))
-        .groupBy(F.lit(WHOLE_RECORD).alias("column_name"), F.lit("key").alias("rule"))
-        .agg(F.sum(F.col("copies") - 1).alias("violations"))
-    )
-    return cells.unionByName(keys).select(F.lit(table.name).alias("table_name"), "*")
+def _offences(rows: DataFrame, table: Table) -> DataFrame:
+    """Each cell with the first rule it breaks, and each repeated key with its surplus rows as ``violations``."""
+    rules = ", ".join(f"'{field.name}', {broken_rule(field)}" for field in table.fields)
+    cells = rows.selectExpr(f"stack({len(table.fields)}, {rules}) AS (column_name, rule)", "1L AS violations")
+    keys = repeated_rows(rows.select(*table.key)).selectExpr(f"'{WHOLE_RECORD}'", "'key'", "copies - 1")
+    return cells.where("rule IS NOT NULL").union(keys).selectExpr(f"'{table.name}' AS table_name", "*")
 
 
-def stored_rule_violations(spark: SparkSession, source: Source) -> DataFrame:
+def stored_rule_violations(spark: SparkSession, source: Source, checked: Sequence[Table] = EXPORT_TABLES) -> DataFrame:
     """Which rules the stored tables break, by column: what to check before adopting them as a warehouse."""
     tables = Tables(spark, source)
-    return union_all(rule_violations(tables.read(table), table) for table in EXPORT_TABLES)
+    offences = union_all(_offences(tables.read(table), table) for table in checked)
+    return aggregated(offences, ["table_name", "column_name", "rule"], violations="sum(violations)")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import money_sum, rounded_quotient
+from marketlens.functions.sql_text import Sql
+from marketlens.operators.frames import aggregated
+from marketlens.operators.keys import attach, repeated_rows
 from marketlens.sources.scratch import materialize
 from marketlens.sources.tables import Source, Tables
 
@@ -27,38 +30,37 @@ def payment_method_mix(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _joined_in_order(text: str, position: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(position, text)))[text], SEPARATOR)
+def _joined_in_order(text: str, position: str) -> Sql:
+    return f"array_join(sort_array(collect_list(struct({position}, {text}))).{text}, '{SEPARATOR}')"
 
 
 def multi_payment_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Orders paid with more than one method: the methods, their sequence, the total and the most instalments.
 
-    A long chain of payments is summarized in stretches on different tasks, so the task that finishes an
-    order receives little more than the text it has to return.
+    Lists are built only for the few orders with several payments. A long chain is summarized in stretches on
+    different tasks, so the task that finishes an order receives little more than the text it has to return.
     """
-    stretch = F.floor(F.col("payment_sequential") / PAYMENTS_PER_STRETCH).alias("stretch")
-    stretches = (
-        Tables(spark, source)
-        .payments.groupBy("order_id", stretch)
-        .agg(
-            F.collect_set("payment_type").alias("methods"),
-            _joined_in_order("payment_type", "payment_sequential").alias("sequence"),
-            F.count("*").alias("payments"),
-            F.sum("payment_value").alias("paid"),
-            F.max("payment_installments").alias("installments"),
-        )
+    payments = Tables(spark, source).payments
+    chained = attach(payments, repeated_rows(payments.select("order_id")), ["order_id"], "left_semi")
+    stretches = aggregated(
+        chained.selectExpr("*", f"floor(payment_sequential / {PAYMENTS_PER_STRETCH}) AS stretch"),
+        ["order_id", "stretch"],
+        methods="collect_set(payment_type)",
+        chain=_joined_in_order("payment_type", "payment_sequential"),
+        payments="count(*)",
+        paid="sum(payment_value)",
+        installments="max(payment_installments)",
     )
-    orders = materialize(
-        stretches.groupBy("order_id")
-        .agg(
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("methods")))).alias("payment_types"),
-            _joined_in_order("sequence", "stretch").alias("payment_sequence"),
-            F.sum("payments").alias("payment_count"),
-            money_sum("paid").alias("total_payment_value"),
-            F.max("installments").alias("maximum_installment_count"),
-        )
-        .where(F.size("payment_types") > 1)
-        .withColumn("payment_types", F.array_join("payment_types", SEPARATOR))
+    orders = aggregated(
+        stretches,
+        ["order_id"],
+        payment_types="sort_array(array_distinct(flatten(collect_set(methods))))",
+        payment_sequence=_joined_in_order("chain", "stretch"),
+        payment_count="sum(payments)",
+        total_payment_value=money_sum("paid"),
+        maximum_installment_count="max(installments)",
+    )
+    mixed = materialize(
+        orders.where("size(payment_types) > 1").withColumn("payment_types", F.array_join("payment_types", SEPARATOR))
     )
-    return orders.withColumn("total_orders", orders.agg(F.count("*")).scalar())
+    return mixed.withColumn("total_orders", mixed.agg(F.count("*")).scalar())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.numbers import money_sum, quotient
 from marketlens.functions.text import or_unknown
 from marketlens.operators.baskets import co_occurrences
-from marketlens.plans.facts import CATEGORY, ENGLISH_CATEGORY, item_totals, product_categories, review_totals
+from marketlens.plans.facts import CATEGORY, ENGLISH_CATEGORY, item_totals, review_totals, with_categories
 from marketlens.sources.tables import Source, Tables
 
 # The statuses of orders for which freight has been charged.
@@ -19,8 +19,7 @@ def top_categories(spark: SparkSession, source: Source, size: int = 10) -> DataF
     """The categories with the most revenue, by English name where there is one."""
     tables = Tables(spark, source)
     return (
-        item_totals(tables.items, "product_id")
-        .join(product_categories(tables), "product_id", "left")
+        with_categories(item_totals(tables.items, "product_id"), tables)
         .groupBy(or_unknown(ENGLISH_CATEGORY, CATEGORY).alias("category_name"))
         .agg(
             money_sum("revenue").alias("total_revenue"),

@@ -49,7 +49,7 @@ def seller_delay_percentiles(spark: SparkSession, source: Source, min_orders: in
     delays = Distribution.of_few_values(_delays(Tables(spark, source)), "delay", by=["seller_id"])
     return delays.summarize(
         delivered_orders=distribution.count(),
-        avg_delay_days=rounded_quotient(F.sum(F.col("value") * F.col("weight")), distribution.count()),
+        avg_delay_days=rounded_quotient(F.sum(F.col("value") * F.col("weight")), F.sum("weight")),
         median_delay_days=quantile(50),
         p90_delay_days=quantile(90),
         p95_delay_days=quantile(95),

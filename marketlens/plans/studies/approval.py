@@ -29,8 +29,8 @@ def approval_time_distribution(spark: SparkSession, source: Source) -> DataFrame
     return Distribution.of(approval_waits(Tables(spark, source)), "hours").summarize(
         order_count=distribution.count(),
         mean_hours=distribution.mean(),
-        mean_days=distribution.mean() / 24,
-        mean_minutes=distribution.mean() * 60,
+        mean_days=f"{distribution.mean()} / 24",
+        mean_minutes=f"{distribution.mean()} * 60",
         std=distribution.std(),
         min_value=distribution.minimum(),
         max_value=distribution.maximum(),

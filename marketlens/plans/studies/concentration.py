@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import money_sum, money_total, percent, quotient
 from marketlens.functions.text import or_unknown
-from marketlens.operators import distribution
 from marketlens.operators.concentration import inequality, lorenz_curve, top_fraction, top_shares
 from marketlens.operators.distribution import Distribution, quantile_bin
 from marketlens.operators.report_tables import column_total, leaders_and_rest
-from marketlens.plans.facts import ENGLISH_CATEGORY, item_value, order_values, product_categories
+from marketlens.plans.facts import ENGLISH_CATEGORY, item_value, order_values, with_categories
 from marketlens.sources.tables import Source, Tables
 
 TOP_PCTS = (1, 5, 10, 20, 30, 50)
@@ -52,7 +51,7 @@ def gmv_by_decile(spark: SparkSession, source: Source) -> DataFrame:
     return (
         Distribution.of(order_values(Tables(spark, source)), "order_gmv")
         .steps.groupBy(quantile_bin(10).alias("decile"))
-        .agg(distribution.count().alias("order_count"), money_sum(F.col("value") * F.col("weight")).alias("gmv"))
+        .agg(F.sum("weight").alias("order_count"), money_sum(F.col("value") * F.col("weight")).alias("gmv"))
         .withColumn("share_pct", percent("gmv", column_total("gmv")))
     )
 
@@ -67,7 +66,7 @@ def _top_order_categories(tables: Tables) -> DataFrame:
         .agg(money_total(item_value()).alias("gmv"))
     )
     return (
-        products.join(product_categories(tables), "product_id", "left")
+        with_categories(products, tables)
         .groupBy(or_unknown(ENGLISH_CATEGORY).alias("category"))
         .agg(money_sum(F.when(F.col("in_top"), F.col("gmv"))).alias("gmv_top"), money_sum("gmv").alias("gmv_all"))
         .dropna(subset="gmv_top")

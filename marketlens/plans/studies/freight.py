@@ -54,7 +54,6 @@ def rated_items(tables: Tables) -> DataFrame:
 
 def describe_ratios(ratios: Distribution) -> DataFrame:
     """Summarize a distribution of freight ratios, with free and paid shipping apart."""
-    free = F.col("x") == 0
     return ratios.summarize(
         item_count=distribution.count(),
         mean=distribution.mean(),
@@ -63,9 +62,9 @@ def describe_ratios(ratios: Distribution) -> DataFrame:
         max_value=distribution.maximum(),
         **distribution.percentiles(RATIO_PERCENTILES),
         skewness=distribution.skewness(),
-        free_items=distribution.count(free),
-        mean_free=or_zero(distribution.mean(free)),
-        mean_paid=or_zero(distribution.mean(~free)),
+        free_items=distribution.count("x = 0"),
+        mean_free=f"zeroifnull({distribution.mean('x = 0')})",
+        mean_paid=f"zeroifnull({distribution.mean('x != 0')})",
     )
 
 

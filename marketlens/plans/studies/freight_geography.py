@@ -13,6 +13,7 @@ from marketlens.operators import distribution
 from marketlens.operators.association import kruskal_wallis
 from marketlens.operators.curves import density_curve
 from marketlens.operators.distribution import Distribution, count_values, quantile, with_cap
+from marketlens.operators.frames import aggregated
 from marketlens.operators.report_tables import column_total, leaders, min_max_scaled, place_by, row_shares
 from marketlens.plans.studies.freight import DENSITY_POINTS, RATIO_PERCENTILES, rated_items, sold_items
 from marketlens.schema import ITEMS
@@ -55,7 +56,7 @@ def _dearest_first() -> list:
 
 
 def _mean_ratios(ratios: Distribution) -> DataFrame:
-    return ratios.counts.groupBy(STATE).agg(distribution.mean().alias("mean_ratio"))
+    return aggregated(ratios.counts, [STATE], mean_ratio=distribution.mean())
 
 
 def ratio_counts_by_state(tables: Tables) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.keys import first_per_key
-from marketlens.operators.parsing import is_valid
-from marketlens.plans.quality.dropped_files import dropped_records
+from marketlens.operators.parsing import IS_VALID
+from marketlens.plans.quality.dropped_files import LandedDrops
 from marketlens.schema import ITEMS, Table
 from marketlens.sources.scratch import scratch_path
 from marketlens.sources.tables import Source, Tables
@@ -18,7 +18,7 @@ def merge_backlog(warehouse: Warehouse, landed: Tables, table: Table) -> DataFra
 
     Returns the inserted rows with the ``record_id`` that supplied them.
     """
-    records = dropped_records(landed, table).where(is_valid())
+    records = LandedDrops(landed).parsed(table).where(IS_VALID)
     firsts = first_per_key(records, table.key, ["drop_date", "record_id"])
     return warehouse.insert_absent(table, firsts.select(*table.columns, "record_id"))
 

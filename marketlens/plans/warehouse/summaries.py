@@ -24,9 +24,9 @@ from marketlens.plans.facts import (
     days_early,
     delivered_orders,
     item_totals,
-    product_categories,
     purchase_month,
     review_totals,
+    with_categories,
 )
 from marketlens.sources.files import join_path
 from marketlens.sources.scratch import application_folder
@@ -127,7 +127,7 @@ def refresh_category_monthly_revenue(
     """
     tables = Tables(spark, source)
     category = F.coalesce(F.nullif(F.col(ENGLISH_CATEGORY), F.lit("")), CATEGORY).alias("category")
-    bought = item_totals(tables.items.join(product_categories(tables), "product_id"), "order_id", category)
+    bought = item_totals(with_categories(tables.items, tables, known_only=True), "order_id", category)
     score = _order_score(mean_per_order)
     weight = F.when(score.isNotNull(), F.coalesce("item_count", F.lit(1)))
     summary = (

@@ -219,3 +219,7 @@ DIMENSION_TABLES = (CUSTOMERS, SELLERS, PRODUCTS, TRANSLATIONS, GEOLOCATION)
 ORDER_CHILD_TABLES = (ITEMS, PAYMENTS, REVIEWS)
 ORDER_TABLES = (ORDERS, *ORDER_CHILD_TABLES)
 EXPORT_TABLES = (*DIMENSION_TABLES, *ORDER_TABLES)
+SHOP_TABLES = {table.name: table for table in EXPORT_TABLES}
+
+# Parents before children. Tables of one generation do not refer to each other and can be written side by side.
+GENERATIONS = (DIMENSION_TABLES, (ORDERS,), ORDER_CHILD_TABLES)

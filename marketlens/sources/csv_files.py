@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.cells import CELL, MICROSECONDS_FORMAT, QUOTED_TEXT, matches
-from marketlens.functions.numbers import or_zero
+from marketlens.functions.cells import CELL, MICROSECONDS_FORMAT, QUOTED_TEXT, WRITER_OPTIONS, matches
+from marketlens.functions.sql_text import array_of, listed
+from marketlens.operators.frames import aggregated
 from marketlens.operators.parsing import missing_columns, parse_records
 from marketlens.schema import Table
 from marketlens.sources.files import escape_glob
@@ -27,6 +28,12 @@ OPENING_LINE = rf'(?:{CELL},)*+"{QUOTED_TEXT}'
 CLOSING_LINE = rf'{QUOTED_TEXT}"(?:,{CELL})*+\r?'
 
 _BLOCK = ["file_id", "block"]
+_IN_BLOCK = "(PARTITION BY file_id, block ORDER BY line)"
+_EARLIER_BLOCKS = "(PARTITION BY file_id ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_ODD_QUOTES = """(octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1"""
+
+# A CRLF line end leaves its carriage return behind.
+_WITHOUT_RETURN = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
 
 
 class MissingColumnsError(ValueError):
@@ -35,23 +42,13 @@ class MissingColumnsError(ValueError):
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write headed RFC 4180 part files that keep outer white space and microseconds."""
-    rows.write.options(
-        header=True,
-        escape='"',
-        lineSep=LINE_END,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-    ).csv(path)
+    writer = rows.write.options(**WRITER_OPTIONS, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    writer.csv(path, header=True, lineSep=LINE_END)
 
 
 def located_lines(text: DataFrame) -> DataFrame:
     """The lines of a batch or streaming text source, with the ``file_id`` and ``block`` they come from."""
-    return text.select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("text"),
-    )
+    return text.selectExpr("_metadata.file_path AS file_id", "_metadata.file_block_start AS block", "value AS text")
 
 
 @dataclass(frozen=True)
@@ -73,18 +70,16 @@ class CsvFiles:
     @classmethod
     def from_lines(cls, lines: DataFrame) -> CsvFiles:
         """Assemble the result of ``located_lines``, which must not have been shuffled or filtered."""
-        text = F.col("text")
-        quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
         # Stored, because a second scan could cut the files into other blocks after the cluster changed size.
-        lines = materialize(lines.withColumns({"sequence": F.monotonically_increasing_id(), "odd": quotes % 2 == 1}))
+        lines = materialize(lines.selectExpr("*", "monotonically_increasing_id() AS serial", f"{_ODD_QUOTES} AS odd"))
         blocks = materialize(_blocks(lines))
-        numbered = lines.join(blocks, _BLOCK).withColumn("line", F.col("sequence") + F.col("shift"))
-        body = numbered.where(F.col("line") > 1).select(*_BLOCK, "line", "odd", "text")
+        numbered = lines.join(blocks, _BLOCK).selectExpr(*_BLOCK, "serial + shift AS line", "odd", "text")
+        body = numbered.where("line > 1")
         if not blocks.where("has_odd_line").isEmpty():
-            body = _join_lines(body, materialize(_continued_lines(body)))
+            body = _join_lines(body, materialize(_long_records(body)))
         return cls(
-            blocks.where(F.col("block") == 0).select("file_id", _without_return("first_text").alias("header_line")),
-            body.select("file_id", F.col("line").alias("record_id"), _without_return("text").alias("record_text")),
+            numbered.where("block = 0 AND line = 1").selectExpr("file_id", f"{_WITHOUT_RETURN} AS header_line"),
+            body.selectExpr("file_id", "line AS record_id", f"{_WITHOUT_RETURN} AS record_text"),
         )
 
 
@@ -94,85 +89,66 @@ def read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     A missing column raises at once. A record that does not fit the types fails the query that reads it.
     """
     files = CsvFiles.read(spark, [path])
-    lacking = files.headers.withColumn("missing", missing_columns("header_line", F.lit(table.columns)))
-    incomplete = lacking.where(F.size("missing") > 0).first()
-    if incomplete:
+    headers = materialize(files.headers)
+    lacking = headers.selectExpr("file_id", f"{missing_columns(array_of(table.columns))} AS missing")
+    if incomplete := lacking.where("size(missing) > 0").first():
         raise MissingColumnsError(f"{incomplete.file_id} lacks {', '.join(incomplete.missing)}")
-    unreadable = F.col("malformed") | F.col("violations").contains(":type")
-    complaint = F.format_string("line %d of %s is unreadable: %s", "record_id", "file_id", "violations")
-    parsed = parse_records(files.records, files.headers, table, MICROSECONDS_FORMAT)
-    checked = parsed.select(F.when(unreadable, F.raise_error(complaint)).otherwise(F.struct(table.columns)).alias("row"))
-    return checked.select("row.*")
-
-
-def _without_return(name: str):
-    """Text without the carriage return that a CRLF line end leaves behind."""
-    text = F.col(name)
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-
-
-def _earlier_blocks():
-    return Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    unreadable = "malformed OR contains(violations, ':type')"
+    complaint = "format_string('line %d of %s is unreadable: %s', record_id, file_id, violations)"
+    return (
+        parse_records(files.records, headers, table, MICROSECONDS_FORMAT)
+        .selectExpr(f"if({unreadable}, raise_error({complaint}), struct({listed(table.columns)})) AS checked")
+        .select("checked.*")
+    )
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
-    """Per block its first line, and the ``shift`` that turns its sequence numbers into line numbers."""
-    blocks = lines.groupBy(_BLOCK).agg(
-        F.count("*").alias("lines"), F.min("sequence").alias("sequence"), F.max("odd").alias("has_odd_line")
-    )
-    firsts = lines.where(F.col("block") == 0).groupBy(_BLOCK).agg(F.min_by("text", "sequence").alias("first_text"))
-    shift = or_zero(F.sum("lines").over(_earlier_blocks())) - F.col("sequence") + 1
-    return blocks.select(*_BLOCK, shift.alias("shift"), "has_odd_line").join(firsts, _BLOCK, "left")
+    """Per block, the ``shift`` that turns the serial numbers of its lines into line numbers."""
+    blocks = aggregated(lines, _BLOCK, size="count(*)", serial="min(serial)", has_odd_line="max(odd)")
+    shift = f"zeroifnull(sum(size) OVER {_EARLIER_BLOCKS}) - serial + 1"
+    return blocks.selectExpr(*_BLOCK, f"{shift} AS shift", "has_odd_line")
 
 
-def _continued_lines(lines: DataFrame) -> DataFrame:
-    """Every line of a multi-line record, with the ``first_line`` of that record.
+def _spans(lines: DataFrame) -> DataFrame:
+    """The ``first_line`` and ``last_line`` of every multi-line record.
 
     Only a line with an odd number of quotes can open or close such a record, and most can do just one of
     the two, which settles whether a cell is open after them. The rest flip the state before them, so it
     follows from counting them since the last settled line. Blocks are counted apart and then chained.
     An opening that nothing closes stays a record of its own: a stray quote spoils one line, not the file.
     """
-    opens, closes = F.col("opens"), F.col("closes")
-    in_block = Window.partitionBy(_BLOCK).orderBy("line")
+    opens, closes = matches("text", OPENING_LINE), matches("text", CLOSING_LINE)
     turns = (
         lines.where("odd")
-        .select(
-            *_BLOCK,
-            "line",
-            matches(F.col("text"), OPENING_LINE).alias("opens"),
-            matches(F.col("text"), CLOSING_LINE).alias("closes"),
-        )
-        .where(opens | closes)
-        .withColumn("turn", F.row_number().over(in_block))
+        .selectExpr(*_BLOCK, "line", f"{opens} AS opens", f"{closes} AS closes")
+        .where("opens OR closes")
+        .selectExpr("*", f"row_number() OVER {_IN_BLOCK} AS turn")
         # A cell is open after a turn if turn + phase is odd. A settled line fixes the phase.
-        .withColumn("settled", F.when(opens != closes, F.col("turn") + opens.cast("int")))
-        .withColumn("phase", F.last("settled", ignorenulls=True).over(in_block))
+        .selectExpr("*", f"last(if(opens != closes, turn + int(opens), NULL)) IGNORE NULLS OVER {_IN_BLOCK} AS phase")
     )
+    file_phase = f"zeroifnull(last(phase + earlier) IGNORE NULLS OVER {_EARLIER_BLOCKS})"
     inherited = (
-        turns.groupBy(_BLOCK)
-        .agg(F.count("*").alias("turns"), F.max_by("phase", "turn").alias("phase"))
-        .withColumn("before", or_zero(F.sum("turns").over(_earlier_blocks())))
-        .withColumn("file_phase", F.last(F.col("phase") + F.col("before"), ignorenulls=True).over(_earlier_blocks()))
-        .select(*_BLOCK, "before", (or_zero("file_phase") + F.col("before")).alias("inherited"))
+        aggregated(turns, _BLOCK, turns="count(*)", phase="max_by(phase, turn)")
+        .selectExpr("*", f"zeroifnull(sum(turns) OVER {_EARLIER_BLOCKS}) AS earlier")
+        .selectExpr(*_BLOCK, "earlier", f"{file_phase} + earlier AS inherited")
     )
-    left_open = (F.col("turn") + F.coalesce("phase", "inherited")) % 2 == 1
-    opening_turn = F.col("before") + F.col("turn") - (~left_open).cast("int")
-    return (
-        turns.join(inherited, _BLOCK)
-        .groupBy("file_id", opening_turn)
-        .agg(F.min("line").alias("first_line"), F.max("line").alias("last_line"))
-        .where(F.col("first_line") < F.col("last_line"))
-        .select("file_id", "first_line", F.explode(F.sequence("first_line", "last_line")).alias("line"))
+    left_open = "(turn + coalesce(phase, inherited)) % 2 = 1"
+    paired = turns.join(inherited, _BLOCK).selectExpr("*", f"earlier + turn - int(NOT {left_open}) AS opening_turn")
+    spans = aggregated(paired, ["file_id", "opening_turn"], first_line="min(line)", last_line="max(line)")
+    return spans.where("first_line < last_line")
+
+
+def _long_records(lines: DataFrame) -> DataFrame:
+    """Every multi-line record with its span and its whole ``text``."""
+    continued = _spans(lines).withColumn("line", F.expr("explode(sequence(first_line, last_line))"))
+    return aggregated(
+        lines.join(materialize(continued), ["file_id", "line"]),
+        ["file_id", "first_line", "last_line"],
+        text=r"array_join(sort_array(collect_list(struct(line, text))).text, '\n')",
     )
 
 
-def _join_lines(lines: DataFrame, continued: DataFrame) -> DataFrame:
-    single = lines.join(continued, ["file_id", "line"], "left_anti")
-    joined = (
-        lines.join(continued, ["file_id", "line"])
-        .groupBy("file_id", "first_line")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line", "text")))["text"], LINE_END).alias("text"))
-        .withColumnRenamed("first_line", "line")
-    )
-    return single.select(joined.columns).unionByName(joined)
+def _join_lines(lines: DataFrame, long_records: DataFrame) -> DataFrame:
+    continued = long_records.selectExpr("file_id", "explode(sequence(first_line, last_line)) AS line")
+    single = lines.join(continued, ["file_id", "line"], "left_anti").select("file_id", "line", "text")
+    return single.union(long_records.select("file_id", "first_line", "text"))

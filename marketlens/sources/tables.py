@@ -8,17 +8,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens import schema
-from marketlens.sources.files import Files, escape_glob, join_path
+from marketlens.sources.folders import TableFolder
 from marketlens.sources.snapshots import SnapshotTable
 
 Source = str | os.PathLike | Mapping[str, DataFrame]
 
 
-def table_path(folder: str, name: str) -> str:
-    """Where a folder keeps a plain Parquet table, as one file or as a folder of files."""
-    return join_path(folder, f"{name}.parquet")
-
-
 class Tables:
     """The tables of a source, each opened only when a query asks for it.
 
@@ -33,12 +28,10 @@ class Tables:
     def read(self, table: schema.Table) -> DataFrame:
         """The declared columns of one table."""
         if isinstance(self.source, Mapping):
-            return self.source[table.name].select(table.columns)
+            return self.source[table.name].selectExpr(table.columns)
         folder = os.fspath(self.source)
-        path = table_path(folder, table.name)
-        if Files(self.spark).exists(path):
-            return self.spark.read.schema(table.ddl).parquet(escape_glob(path))
-        return SnapshotTable(self.spark, folder, table.name).read()
+        stored = TableFolder(self.spark, folder, table)
+        return stored.read() if stored.exists() else SnapshotTable(self.spark, folder, table.name).read()
 
     @property
     def orders(self) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.dates import date_of, timestamp, utc_now
-from marketlens.operators.keys import absent_rows, first_per_key
+from marketlens.functions.sql_text import one_of
+from marketlens.operators.keys import first_per_key
 from marketlens.plans.facts import PERSON, PURCHASED, item_totals
 from marketlens.plans.warehouse.kpis import KPI_DATE, kpi_table, new_customers_per_day, paid_per_day
 from marketlens.plans.warehouse.summaries import DAILY_ORDER_KEY, DAILY_ORDER_SUMMARY, order_buyers, summarize_days
@@ -47,11 +48,11 @@ ITEM_LEDGER = Table(
 def _record(store: Warehouse, ledger: Table, batch: DataFrame, day: str) -> DataFrame:
     """Add a batch's unseen rows to a ledger, and return all its rows of the days that the batch touches."""
     entries = materialize(first_per_key(batch.select(ledger.columns), ledger.key, ledger.columns))
-    in_span = F.col(day).between(*entries.agg(F.min(day), F.max(day)).first())
-    unseen = absent_rows(entries, store.read(ledger).where(in_span), ledger.key)
-    store.append(ledger, unseen.sortWithinPartitions(day))
     # The distinct days are bounded by the calendar.
-    return store.read(ledger).where(in_span).join(F.broadcast(entries.select(day).distinct()), day, "left_semi")
+    touched = one_of(day, [row[day] for row in entries.select(day).distinct().collect()])
+    unseen = entries.join(store.read(ledger).where(touched), list(ledger.key), "left_anti")
+    store.append(ledger, unseen.sortWithinPartitions(day))
+    return store.read(ledger).where(touched)
 
 
 def maintain_daily_kpis(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators.keys import absent_rows, first_per_key
@@ -12,10 +11,8 @@ from marketlens.sources.scratch import materialize
 from marketlens.sources.warehouse import Warehouse
 from marketlens.streaming.batches import start
 
-
-def arrival_order() -> list:
-    """The order in which answers count as having arrived within one batch."""
-    return [F.asc_nulls_last("review_answer_timestamp"), "order_id", "review_score"]
+# The order in which answers count as having arrived within one batch.
+ARRIVAL_ORDER = ("review_answer_timestamp NULLS LAST", "order_id", "review_score")
 
 
 def store_first_reviews(
@@ -24,7 +21,7 @@ def store_first_reviews(
     """Append the first row of each review id in a stream; later ones are dropped, however much later."""
 
     def store(batch: DataFrame) -> None:
-        firsts = materialize(first_per_key(batch, REVIEWS.key, arrival_order()))
+        firsts = materialize(first_per_key(batch, REVIEWS.key, ARRIVAL_ORDER))
         warehouse.append(REVIEWS, absent_rows(firsts, warehouse.read(REVIEWS), REVIEWS.key))
 
     return start(reviews, store, checkpoint_dir, interval)

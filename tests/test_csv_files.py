@@ -95,5 +95,5 @@ PARSED = {
 @pytest.mark.parametrize("kind", PARSED)
 def test_cells_parse_only_in_their_exact_format(spark, kind):
     cells = literal_table(spark, [(text,) for text in PARSED[kind]], "text string")
-    parsed = cells.withColumn("value", typed_value(F.col("text"), Field("value", kind)))
+    parsed = cells.withColumn("value", F.expr(typed_value("text", Field("value", kind))))
     assert dict(rows_of(parsed)) == PARSED[kind]
