@@ -18,11 +18,13 @@ from marketlens.plans.quality.cleaning import clean_export_tables
 from marketlens.plans.studies.revenue_study import revenue_study_run
 from marketlens.plans.warehouse import summaries
 from marketlens.plans.warehouse.kpis import KpiRun, upsert_daily_kpis
+from marketlens.plans.warehouse.load_log import rejection_reasons
 from marketlens.plans.warehouse.loads import LoadResult, load_dimension_drops, load_export, load_order_drops
 from marketlens.plans.warehouse.nightly import run_nightly
 from marketlens.plans.warehouse.removals import cascade_delete
 from marketlens.schema import ITEMS, PAYMENTS, REVIEWS
 from marketlens.session import build_session
+from marketlens.sources.database import Database
 from marketlens.sources.snapshots import SnapshotTable
 from marketlens.sources.tables import Source, Tables
 from marketlens.sources.warehouse import Warehouse
@@ -44,9 +46,11 @@ SUMMARIES = {
 OPTIONS = {
     "query": {"choices": all_queries(), "metavar": "QUERY", "help": "a name from the list command"},
     "summary": {"choices": SUMMARIES},
-    "--source": {"required": True, "help": "folder of tables: an export, a warehouse or a job's output"},
+    "--source": {"required": True, "help": "folder of tables (an export, a warehouse, a job's output) or JDBC URL"},
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
     "--base": {"help": "folder of existing tables that the warehouse adopts without copying"},
+    "--buckets": {"required": True, "type": int, "help": "buckets per table; aim at 1 GB of items in each"},
+    "--url": {"required": True, "help": "JDBC URL of a database that has the shop's tables"},
     "--input": {"required": True, "help": "folder in which the files arrive"},
     "--archive": {"required": True, "help": "folder that loaded files are moved to"},
     "--output": {"required": True, "help": "folder that the results are published in"},
@@ -64,6 +68,8 @@ OPTIONS = {
 
 
 def _source(spark: SparkSession, given: Namespace) -> Source:
+    if given.source.startswith("jdbc:"):
+        return Database(spark, given.source)
     return Warehouse(spark, given.source, given.base) if given.base else given.source
 
 
@@ -77,6 +83,11 @@ def _query(spark: SparkSession, given: Namespace) -> DataFrame:
     return SnapshotTable(spark, given.publish, given.query).publish(rows) if given.publish else rows
 
 
+def _create_warehouse(spark: SparkSession, given: Namespace) -> None:
+    """Start an empty warehouse that is bucketed by id, so that order joins need no shuffle."""
+    Warehouse.create_bucketed(spark, given.warehouse, given.buckets)
+
+
 def _load_export(spark: SparkSession, given: Namespace) -> LoadResult:
     """Fill a warehouse from the nine exported CSV files."""
     return load_export(_warehouse(spark, given), given.input, given.archive)
@@ -97,6 +108,18 @@ def _nightly(spark: SparkSession, given: Namespace) -> LoadResult:
     return run_nightly(_warehouse(spark, given), given.input, given.archive, given.run_time).load
 
 
+def _rejects(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Count the records that the loads kept out, by file and reason, latest first."""
+    reasons = rejection_reasons(Warehouse(spark, given.warehouse))
+    return reasons.orderBy("drop_date", "records", ascending=False)
+
+
+def _to_database(spark: SparkSession, given: Namespace) -> None:
+    """Insert the rows that a relational database lacks."""
+    for name, count in Database(spark, given.url).insert_absent(Tables(spark, _source(spark, given))).items():
+        print(f"{name}: {count} inserted")
+
+
 def _refresh(spark: SparkSession, given: Namespace) -> DataFrame:
     """Refresh a stored summary."""
     return SUMMARIES[given.summary](spark, _source(spark, given), given.output)
@@ -164,10 +187,13 @@ _STREAMS = ("--checkpoint", "--interval")
 
 COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "query": (_query, ("query", *_READS, "--publish")),
+    "create-warehouse": (_create_warehouse, ("--warehouse", "--buckets")),
     "load-export": (_load_export, _LOADS),
     "load-orders": (_load_orders, _LOADS),
     "load-dimensions": (_load_dimensions, _LOADS),
     "nightly": (_nightly, (*_LOADS, "--run-time")),
+    "rejects": (_rejects, ("--warehouse",)),
+    "to-database": (_to_database, (*_READS, "--url")),
     "refresh": (_refresh, ("summary", *_READS, "--output")),
     "kpis": (_kpis, (*_READS, "--output", "--date", "--first", "--last", "--run-time")),
     "clean": (_clean, (*_READS, "--output")),

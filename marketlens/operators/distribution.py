@@ -99,9 +99,8 @@ class Distribution:
 
     def cumulative(self) -> DataFrame:
         """The empirical distribution function: per value its ``cumulative_count`` and ``share`` of rows."""
-        return self.steps.selectExpr(
-            *map(quoted, self.by), "value", "weight", "running_weight AS cumulative_count", "running_weight / n AS share"
-        )
+        so_far = ["running_weight AS cumulative_count", "running_weight / n AS share"]
+        return self.steps.selectExpr(*map(quoted, self.by), "value", "weight", *so_far)
 
     def capped(self, caps: DataFrame) -> Distribution:
         """The distribution for a box plot or histogram after lowering high values to a ``cap``.

@@ -54,10 +54,10 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Sql], kee
 def matching_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct keys of a stored table that also occur in a batch, which should not repeat them.
 
-    Probing in this direction lets Spark broadcast a small batch and merely scan the key columns of a
-    large table. Joining the batch to the table would shuffle all of them.
+    If the batch is small enough to broadcast, Spark moves the join below the ``distinct`` and merely scans the
+    stored keys. Otherwise their repeats are dropped before the shuffle, which a bucketed table skips.
     """
-    return stored.select(*key).join(batch.select(*key), list(key), "left_semi").distinct()
+    return stored.select(*key).distinct().join(batch.select(*key), list(key), "left_semi")
 
 
 def absent_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -28,7 +28,8 @@ def extra_columns(columns: Sql) -> Sql:
 
 
 def _violations(table: Table) -> Sql:
-    broken = ", ".join(f"'{field.name}:' || {cells.broken_rule(field, f'_text_{field.name}')}" for field in table.fields)
+    rules = {field.name: cells.broken_rule(field, f"_text_{field.name}") for field in table.fields}
+    broken = ", ".join(f"'{name}:' || {rule}" for name, rule in rules.items())
     return f"if(_cells IS NULL, '{WHOLE_RECORD}:shape', concat_ws(',', {broken}))"
 
 
@@ -59,3 +60,10 @@ def parse_records(
     row = f"struct({listed(table.columns)}, _cells IS NULL AS malformed, {_violations(table)} AS violations)"
     # A generator stops later filters from being pushed down, each with its own copy of the steps above.
     return parsed.selectExpr(*kept, f"inline(array({row}))")
+
+
+def each_violation(records: DataFrame) -> DataFrame:
+    """A record once for every entry of its ``violations``, with that entry's ``column_name`` and ``rule``."""
+    entry = "struct(split_part(entry, ':', 1) AS column_name, split_part(entry, ':', 2) AS rule)"
+    entries = f"transform(split(violations, ','), entry -> {entry})"
+    return records.where(f"NOT {IS_VALID}").selectExpr("* EXCEPT (violations)", f"inline({entries})")

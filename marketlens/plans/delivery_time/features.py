@@ -75,14 +75,17 @@ def _both_ends(tables: Tables, orders: DataFrame) -> tuple[DataFrame, DataFrame]
     return items, _with_party(orders, "customer", tables.customers, centroids)
 
 
+def _shipments(tables: Tables) -> DataFrame:
+    items, orders = _both_ends(tables, delivered_orders(tables))
+    return with_details(orders, items, ["order_id"])
+
+
 def shipment_facts(spark: SparkSession, source: Source) -> DataFrame:
     """Each delivered item with its product, both parties' locations and the distance between them.
 
     A delivered order without items keeps one row.
     """
-    tables = Tables(spark, source)
-    items, orders = _both_ends(tables, delivered_orders(tables))
-    return with_details(orders, items, ["order_id"]).select(
+    return _shipments(Tables(spark, source)).select(
         *KEY,
         "product_id",
         "seller_id",
@@ -94,6 +97,20 @@ def shipment_facts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def shipment_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """Which missing values keep delivered items out of the training rows.
+
+    One row per column of the joined shipments that has nulls. ``only_gap`` counts the shipments that lack
+    nothing else, and would be won back by filling this column alone.
+    """
+    shipments = _shipments(Tables(spark, source))
+    gaps = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in shipments.columns)
+    incomplete = shipments.where(f"NOT ({all_present(shipments.columns)})")
+    lacking = incomplete.selectExpr(f"array_compact(array({gaps})) AS gaps")
+    each_gap = lacking.selectExpr("explode(gaps) AS column_name", "size(gaps) = 1 AS alone")
+    return aggregated(each_gap, ["column_name"], null_count="count(*)", only_gap="count_if(alone)")
+
+
 def _feature_columns() -> list[Column]:
     """The features, all of which are known when the carrier takes the parcel."""
     derived = {

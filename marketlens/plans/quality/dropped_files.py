@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from marketlens.functions.sql_text import array_of, one_of
 from marketlens.operators.frames import aggregated, literal_table, union_all
 from marketlens.operators.keys import attach
-from marketlens.operators.parsing import IS_VALID, WHOLE_RECORD, extra_columns, missing_columns, parse_records
+from marketlens.operators.parsing import (
+    IS_VALID,
+    WHOLE_RECORD,
+    each_violation,
+    extra_columns,
+    missing_columns,
+    parse_records,
+)
 from marketlens.schema import DROP_FILES, DROP_RECORDS, EXPORT_TABLES, ORDER_TABLES, ORDERS, Table
 from marketlens.sources.scratch import materialize
 from marketlens.sources.tables import Source, Tables
@@ -94,19 +101,15 @@ def constraint_violations(spark: SparkSession, source: Source) -> DataFrame:
     drops = LandedDrops(Tables(spark, source))
 
     def keyed(table: Table) -> DataFrame:
-        key = ", ".join(f"string({name})" for name in table.key)
-        return drops.parsed(table).selectExpr("table_name", "file_id", "record_id", "violations", f"array({key}) AS key")
+        parts = ", ".join(f"string({name})" for name in table.key)
+        return drops.parsed(table).selectExpr("table_name", "file_id", "record_id", "violations", f"array({parts}) key")
 
     checked = materialize(union_all(map(keyed, EXPORT_TABLES)))
     valid = checked.where(IS_VALID)
     keys = aggregated(valid, ["file_id", "key"], original="min(record_id)", copies="count(*)")
     repeats = attach(valid, keys.where("copies > 1"), ["file_id", "key"]).where("record_id > original")
-    offences = (
-        checked.where(f"NOT {IS_VALID}")
-        .selectExpr("table_name", "record_id", "explode(split(violations, ',')) AS violation")
-        .union(repeats.selectExpr("table_name", "record_id", f"'{WHOLE_RECORD}:key'"))
-        .selectExpr("*", "split_part(violation, ':', 1) AS column_name", "split_part(violation, ':', 2) AS rule")
-    )
+    repeats = repeats.select(checked.columns).withColumn("violations", F.lit(f"{WHOLE_RECORD}:key"))
+    offences = each_violation(checked.unionByName(repeats))
     return aggregated(
         offences, ["table_name", "column_name", "rule"], violations="count(*)", first_record_id="min(record_id)"
     )

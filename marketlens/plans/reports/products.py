@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.numbers import money_sum, quotient
 from marketlens.functions.text import or_unknown
 from marketlens.operators.baskets import co_occurrences
+from marketlens.operators.keys import attach
 from marketlens.plans.facts import CATEGORY, ENGLISH_CATEGORY, item_totals, review_totals, with_categories
 from marketlens.sources.tables import Source, Tables
 
@@ -57,7 +58,7 @@ def product_pairs(spark: SparkSession, source: Source, distinct_orders: bool = F
     An order of A, A and B counts twice for the pair, or once with ``distinct_orders``.
     """
     tables = Tables(spark, source)
-    bought = tables.items.join(tables.products, "product_id", "left").select(
+    bought = attach(tables.items, tables.products, ["product_id"], "left").select(
         "order_id", F.col("product_id").alias("product"), F.col(CATEGORY).alias("name")
     )
     pairs = co_occurrences(bought.distinct() if distinct_orders else bought, "order_id", "product", ["name"])

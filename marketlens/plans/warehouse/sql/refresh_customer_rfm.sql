@@ -1,6 +1,7 @@
 WITH people AS (
     SELECT customer_unique_id,
-           ((SELECT max(order_purchase_timestamp)::DATE FROM shop_orders) - max(order_purchase_timestamp)::DATE)::INTEGER
+           ((SELECT max(order_purchase_timestamp)::DATE FROM shop_orders)
+            - max(order_purchase_timestamp)::DATE)::INTEGER
                AS recency_days,
            count(DISTINCT order_id) AS frequency,
            sum(coalesce(price, 0) + coalesce(freight_value, 0))::DECIMAL(20, 2) AS monetary

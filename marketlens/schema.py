@@ -33,10 +33,6 @@ class Field:
     def is_zip(self) -> bool:
         return self.pattern == ZIP_PATTERN
 
-    @property
-    def is_number(self) -> bool:
-        return self.type == INT or self.type.startswith("decimal")
-
 
 @dataclass(frozen=True)
 class Table:
@@ -60,6 +56,11 @@ class Table:
     def zip_columns(self) -> list[str]:
         return [field.name for field in self.fields if field.is_zip]
 
+    @property
+    def least_first(self) -> list[str]:
+        """Sort terms that settle which of several unordered rows with one key counts."""
+        return [f"{name} NULLS LAST" for name in self.columns]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,7 +16,15 @@ Result = TypeVar("Result")
 # These only affect speed. Every job gives the same result in a session that lacks them.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Joins: split hot keys even at the cost of a shuffle, hash partitions that are measured to be small
+    # instead of sorting them, and use buckets on the order id for composite keys too.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Planning: reuse generated code, also across streams, and skip descriptions that nothing displays.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -31,8 +40,8 @@ def run_concurrently(
 ) -> list[Result]:
     """Run one Spark action per item side by side, so that small tables do not queue behind large ones.
 
-    The actions inherit the caller's job group and tags, and so are cancelled with it.
+    The actions inherit the caller's scratch scope, job group and tags, and so are cancelled with it.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 
@@ -11,14 +11,19 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators.keys import absent_rows
-from marketlens.sources.scratch import materialize
+from marketlens.operators.keys import absent_rows, first_per_key
+from marketlens.schema import EXPORT_TABLES, SHOP_TABLES, Table
+from marketlens.sources.scratch import materialize, scratch_scope
+from marketlens.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
 # Ids are hexadecimal, so these cut a key index into sixteen similar ranges. Other text is still covered.
 HEX_BOUNDARIES = tuple("123456789abcdef")
 
+# Spark settings that start like this are passed on as JDBC options, which keeps passwords off command lines.
+OPTION_PREFIX = "spark.marketlens.jdbc.option."
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
@@ -48,7 +53,7 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """All rows, with lower-case column names whatever case the database folds them to."""
-        properties = {"fetchsize": "10000", **self.options}
+        properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
         rows = self.spark.read.jdbc(self.url, self.name, predicates=self._ranges(), properties=properties)
         return rows.toDF(*[name.lower() for name in rows.columns])
 
@@ -75,3 +80,44 @@ class DatabaseTable:
         # Each connection fills its own stretch of the key index in order, so writers do not block each other.
         stretches = rows.repartitionByRange(self.writers, *self.key).sortWithinPartitions(*self.key)
         stretches.write.jdbc(self.url, self.name, "append", {"batchsize": "10000", **self.options})
+
+
+class Database(Mapping[str, DataFrame]):
+    """The shop's tables in a database. As a mapping by table name, it can be the source of any query.
+
+    The tables must exist. ``names`` lists those that the database calls something else.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, names: Mapping[str, str] | None = None):
+        self._spark = spark
+        self._url = url
+        self._names = names or {}
+        self._options = {
+            setting.removeprefix(OPTION_PREFIX): value
+            for setting, value in spark.conf.getAll.items()
+            if setting.startswith(OPTION_PREFIX)
+        }
+
+    def __getitem__(self, name: str) -> DataFrame:
+        table = SHOP_TABLES[name]
+        declared = [f"CAST({each.name} AS {each.type}) AS {each.name}" for each in table.fields]
+        return self.table(table).read().selectExpr(declared)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(SHOP_TABLES)
+
+    def __len__(self) -> int:
+        return len(SHOP_TABLES)
+
+    def table(self, table: Table) -> DatabaseTable:
+        """One of the shop's tables."""
+        return DatabaseTable(self._spark, self._url, self._names.get(table.name, table.name), table.key, self._options)
+
+    def insert_absent(self, source: Tables, wanted: Sequence[Table] = EXPORT_TABLES) -> dict[str, int]:
+        """Bring the database up to date with a source, parents first, and count each table's new rows."""
+        inserted = {}
+        for table in sorted(wanted, key=EXPORT_TABLES.index):
+            with scratch_scope(self._spark):
+                rows = first_per_key(source.read(table), table.key, table.least_first)
+                inserted[table.name] = self.table(table).insert_absent(rows)
+        return inserted

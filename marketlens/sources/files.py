@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import posixpath
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -76,12 +79,27 @@ class Files:
         if not system.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
-    def make_temporary_folder(self, parent: str, name: str) -> str:
-        """Create a folder that did not exist before, to be removed when the Spark application ends."""
-        path = join_path(parent, name)
+    def _new_folder(self, parent: str) -> str:
+        path = join_path(parent, f"marketlens-{uuid4().hex}")
         system, location = self._locate(path)
         if system.exists(location):
             raise FileExistsError(path)
         system.mkdirs(location)
+        return path
+
+    def folder_until_exit(self, parent: str) -> str:
+        """Create a folder that did not exist before, to be removed when the Spark application ends."""
+        path = self._new_folder(parent)
+        system, location = self._locate(path)
         system.deleteOnExit(location)
         return path
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Create a folder that did not exist before, to be removed when the block ends."""
+        path = self._new_folder(parent)
+        system, location = self._locate(path)
+        try:
+            yield path
+        finally:
+            system.delete(location, True)

@@ -7,6 +7,7 @@ bucket is read by one task, so they suit shops in which no single order holds a
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -20,6 +21,10 @@ from marketlens.sources.files import Entry, Files, escape_glob, join_path
 # A bucketed folder holds an empty file of this name, followed by the number of buckets.
 BUCKETS_MARKER = "_BUCKETS_"
 
+# An append publishes whatever finished tasks have left in the work folder of this number. It is 0 unless
+# set, so the files of an append that was killed would come out with the next one, and their rows twice.
+_WORK_FOLDER_OPTION = "mapreduce.job.application.attempt.id"
+
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """A table's columns without any row."""
@@ -27,6 +32,10 @@ def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     return spark.sql(f"SELECT {columns} WHERE false")
 
 
+def _unused_work_folder() -> int:
+    return secrets.randbits(31)
+
+
 def _bucket_count(marker: Entry) -> int:
     return int(marker.name.removeprefix(BUCKETS_MARKER))
 
@@ -67,7 +76,7 @@ class TableFolder:
             with self._in_catalog(marker) as name:
                 complete.hint("rebalance", _bucket_count(marker), self._table.key[0]).write.insertInto(name)
         else:
-            rows.write.mode("append").parquet(self._path)
+            rows.write.mode("append").option(_WORK_FOLDER_OPTION, _unused_work_folder()).parquet(self._path)
 
     def _marker(self) -> Entry | None:
         return next(iter(self._files.find(self._path, f"{BUCKETS_MARKER}*")), None)
@@ -77,8 +86,10 @@ class TableFolder:
         """Spark knows of buckets only through its catalog. The entry is external: dropping it keeps the files."""
         name = f"{self._table.name}_{uuid4().hex}"
         self._spark.sql(
-            f"CREATE TABLE {name} ({self._table.ddl}) USING parquet CLUSTERED BY ({self._table.key[0]}) "
-            f"INTO {_bucket_count(marker)} BUCKETS LOCATION {literal(marker.folder)}"
+            f"CREATE TABLE {name} ({self._table.ddl}) USING parquet "
+            f"OPTIONS ('{_WORK_FOLDER_OPTION}' = '{_unused_work_folder()}') "
+            f"CLUSTERED BY ({self._table.key[0]}) INTO {_bucket_count(marker)} BUCKETS "
+            f"LOCATION {literal(marker.folder)}"
         )
         try:
             yield name

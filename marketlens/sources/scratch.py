@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -34,13 +38,24 @@ def application_folder(spark: SparkSession) -> str:
         shared = _shared_folder(spark)
         owner = (spark.sparkContext.applicationId, shared)
         if owner not in _application_folders:
-            _application_folders[owner] = Files(spark).make_temporary_folder(shared, f"marketlens-{uuid4().hex}")
+            _application_folders[owner] = Files(spark).folder_until_exit(shared)
         return _application_folders[owner]
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables that a block makes as soon as it ends. No DataFrame over them may outlive it."""
+    with Files(spark).temporary_folder(application_folder(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the application's folder that nothing has used yet."""
-    return join_path(application_folder(spark), f"{purpose}-{uuid4().hex}")
+    return join_path(_scope.get() or application_folder(spark), f"{purpose}-{uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from marketlens.schema import Table
 from marketlens.sources.files import escape_glob
+from marketlens.sources.scratch import scratch_scope
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -30,8 +31,13 @@ def start(
     """Handle each batch, with progress saved in ``checkpoint_dir``.
 
     With an ``interval`` such as ``5 minutes`` the query keeps watching. Without one it works off what has
-    arrived and stops.
+    arrived and stops. A batch's scratch tables end with it, so a query can run for good.
     """
-    writer = stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
+
+    def handle_batch(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            handle(batch)
+
+    writer = stream.writeStream.foreachBatch(handle_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", checkpoint_dir).start()

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,13 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """A result as sorted tuples, nulls first."""
     return _in_order(map(tuple, frame.select(*columns or "*").collect()))

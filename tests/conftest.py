@@ -16,6 +16,8 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "8g",
+            # The tests run thousands of tiny stages, which the optimizing compiler only slows down.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.ui.showConsoleProgress": "false",

@@ -107,7 +107,8 @@ def _awkward_exports(draw: random.Random, prefix: str, orders: int) -> dict[str,
 
     def an_order(number: int):
         # The first two days begin with a change of the clocks in the session's time zone.
-        day = datetime.fromisoformat(draw.choice(["2017-10-15", "2018-02-18", "2017-11-30", "2018-06-30", "2018-07-02"]))
+        days = ["2017-10-15", "2018-02-18", "2017-11-30", "2018-06-30", "2018-07-02"]
+        day = datetime.fromisoformat(draw.choice(days))
         start = day + timedelta(minutes=draw.choice([-30, 0, 30, 600]))
         promised = start + timedelta(days=10)
         return order(
@@ -190,7 +191,8 @@ def _awkward_drops(draw: random.Random, exported: dict[str, list]) -> dict[str,
                 continue
             names = draw.sample(table.columns, len(table.columns)) + draw.choice([[], ["channel"], table.columns[:1]])
             header = ",".join(names).replace("name_length", "name_lenght")
-            files.append((len(files), f"2018-09-0{day}", table.name, draw.choice([header] * 12 + [header.title(), None])))
+            header_line = draw.choice([header] * 12 + [header.title(), None])
+            files.append((len(files), f"2018-09-0{day}", table.name, header_line))
             pool = fresh[table.name] * 3 + exported[table.name][:10]
             for row in draw.choices(pool, k=draw.choice([0, 25, 25, 25, 25, 25])):
                 cells = dict(zip(table.columns, row, strict=True))

@@ -54,7 +54,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
 
 def test_text_and_times_survive_a_round_trip(spark, tmp_path):
     draw = random.Random(1)
-    texts = [troublesome_text(draw) for _ in range(300)] + ["NA", "null", "\\N", "\0", "\N{PACKAGE}" * 9000, '""' * 9000]
+    texts = [troublesome_text(draw) for _ in range(300)]
+    texts += ["NA", "null", "\\N", "\0", "\N{PACKAGE}" * 9000, '""' * 9000]
     skipped_hour, early = datetime(2017, 10, 15, 0, 30, 0, 1), datetime(1, 1, 1)
     rows = [(f"#{n}", "o1", -n, text, None, skipped_hour, early) for n, text in enumerate(texts)] * 2
     write_csv(literal_table(spark, rows, REVIEWS.ddl), str(tmp_path / "reviews"))

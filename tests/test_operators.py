@@ -107,7 +107,8 @@ def test_quantile_bins_keep_equal_values_together(scores, observed):
 
 
 def test_a_value_on_the_whisker_limit_is_no_outlier(spark):
-    box = Distribution.of(pairs(spark, [(1, x) for x in (-9.0, 0.1, 0.1, 0.2, 0.2, 0.2, 0.3, 0.6, 0.61)]), "value").box()
+    rows = pairs(spark, [(1, x) for x in (-9.0, 0.1, 0.1, 0.2, 0.2, 0.2, 0.3, 0.6, 0.61)])
+    box = Distribution.of(rows, "value").box()
     assert_rows(box, [(9, 0.1, 0.2, 0.3, 0.1, 0.6, 2)])
 
 
@@ -188,7 +189,8 @@ def test_co_occurrences_equal_a_count_of_row_pairs(spark, block_size):
     expected = Counter(
         (min(a, b), max(a, b)) for (one, a), (other, b) in combinations(rows, 2) if one == other and a != b
     )
-    counted = co_occurrences(literal_table(spark, rows, "basket int, good int"), "basket", "good", block_size=block_size)
+    bought = literal_table(spark, rows, "basket int, good int")
+    counted = co_occurrences(bought, "basket", "good", block_size=block_size)
     assert {(a, b): times for a, b, times in counted.collect()} == expected
 
 

@@ -1,28 +1,25 @@
-"""Published tables, the jobs that maintain them, scratch space and the database."""
+"""Published tables, the jobs that maintain them, and scratch space."""
 
-import os
 from datetime import date, datetime
-from pathlib import Path
-from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators.frames import literal_table
 from marketlens.operators.keys import DuplicateKeyError
+from marketlens.plans.catalog import all_queries
 from marketlens.plans.quality.cleaning import clean_export_tables
 from marketlens.plans.quality.integrity import foreign_key_orphans
 from marketlens.plans.quality.profiles import duplicate_row_report
-from marketlens.plans.catalog import all_queries
 from marketlens.plans.statements import statement_for
 from marketlens.plans.studies.revenue_study import revenue_study_run
 from marketlens.plans.warehouse.backlog import merge_backlog
 from marketlens.plans.warehouse.kpis import KpiRun, upsert_daily_kpis
 from marketlens.plans.warehouse.removals import cascade_delete
 from marketlens.plans.warehouse.summaries import refresh_order_status_summary
-from marketlens.schema import ITEMS, ORDER_TABLES, ORDERS, REMOVAL_REQUESTS
-from marketlens.sources.database import DatabaseTable
-from marketlens.sources.scratch import materialize
+from marketlens.schema import ITEMS, ORDERS, REMOVAL_REQUESTS
+from marketlens.session import run_concurrently
+from marketlens.sources.files import Files
+from marketlens.sources.scratch import materialize, scratch_scope
 from marketlens.sources.snapshots import SnapshotTable
 from marketlens.sources.tables import Tables
 from marketlens.sources.warehouse import Warehouse
@@ -81,16 +78,17 @@ def test_a_kpi_run_touches_only_its_own_dates(spark, tmp_path):
 def test_cleaning_again_replaces_the_cleaned_tables(spark, odd_shop, tmp_path):
     output = str(tmp_path / "cleaned")
     clean_export_tables(spark, odd_shop, output)
-    export = write_shop(
-        tmp_path / "export",
-        customers=[customer("c1", zip_prefix=" 1037", city="\N{NO-BREAK SPACE}Rio  Alto\n"), customer("c2", zip_prefix="123456", city=" ")],
-        products=[product("p1", category=None)],
-    )
+    customers = [
+        customer("c1", zip_prefix=" 1037", city="\N{NO-BREAK SPACE}Rio  Alto\n"),
+        customer("c2", zip_prefix="123456", city=" "),
+    ]
+    export = write_shop(tmp_path / "export", customers=customers, products=[product("p1", category=None)])
 
     clean_export_tables(spark, export, output)
 
     cleaned = Tables(spark, output)
-    assert rows_of(cleaned.customers, "customer_zip_code_prefix", "customer_city") == [("01037", "Rio  Alto"), ("123456", "")]
+    places = rows_of(cleaned.customers, "customer_zip_code_prefix", "customer_city")
+    assert places == [("01037", "Rio  Alto"), ("123456", "")]
     assert rows_of(cleaned.products, "product_category_name") == [("unknown",)]
     assert cleaned.products.dtypes == Tables(spark, export).products.dtypes
 
@@ -134,36 +132,15 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(named.removeprefix("file:") in path for path in stored.inputFiles())
 
 
-@pytest.fixture
-def database_table(spark) -> DatabaseTable:
-    """A table in a database that lives in the memory of Spark's own process."""
-    url, name = "jdbc:derby:memory:tests;create=true", f"stock_{uuid4().hex[:8]}"
-    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
-    connection = spark._jvm.java.sql.DriverManager.getConnection(url)
-    connection.createStatement().execute(f"CREATE TABLE {name} (code VARCHAR(9) PRIMARY KEY, units INTEGER)")
-    connection.close()
-    return DatabaseTable(spark, url, name, key=["code"])
-
-
-def stock(spark, codes, units):
-    return literal_table(spark, [(code, units) for code in codes], "code string, units int")
-
-
-def test_stored_database_rows_win(spark, database_table):
-    assert database_table.insert_absent(stock(spark, ["", "1", "A", "f"], 1)) == 4
-    assert database_table.insert_absent(stock(spark, ["1", "a", "z'"], 2)) == 2
-    assert database_table.insert_absent(stock(spark, ["1", "a", "z'"], 3)) == 0
-    assert rows_of(database_table.read()) == [("", 1), ("1", 1), ("A", 1), ("a", 2), ("f", 1), ("z'", 2)]
-
-
-def test_a_database_load_survives_a_task_that_commits_twice(spark, database_table, monkeypatch):
-    append = DatabaseTable._append
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    def exists(rows) -> bool:
+        return all(map(Files(spark).exists, rows.inputFiles()))
 
-    def append_after_a_lost_task(table, rows):
-        monkeypatch.setattr(DatabaseTable, "_append", append)
-        append(table, rows.where("code = '3'"))
-        append(table, rows)
+    earlier = materialize(spark.range(3))
+    with pytest.raises(ZeroDivisionError), scratch_scope(spark):
+        inside = run_concurrently(spark, materialize, [spark.range(1), spark.range(2)])
+        assert all(map(exists, inside))
+        raise ZeroDivisionError
 
-    monkeypatch.setattr(DatabaseTable, "_append", append_after_a_lost_task)
-    assert database_table.insert_absent(stock(spark, "123456", 1)) == 6
-    assert rows_of(database_table.read()) == [(code, 1) for code in "123456"]
+    assert not any(map(exists, inside))
+    assert exists(earlier) and exists(materialize(spark.range(3)))

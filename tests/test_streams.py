@@ -36,7 +36,8 @@ def test_dropped_orders_are_loaded_once_across_restarts(spark, tmp_path, monkeyp
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), base)
 
     def run():
-        drop_folder.ingest_order_drops(warehouse, str(drops), str(archive), str(tmp_path / "progress")).awaitTermination()
+        folders = map(str, (drops, archive, tmp_path / "progress"))
+        drop_folder.ingest_order_drops(warehouse, *folders).awaitTermination()
 
     first = [order("o1"), order("o2", status="created"), order("o2"), order("o3", "nobody")]
     write_csv_file(drops / "2018-09-01/shop_orders.csv", ORDERS, first)

@@ -34,7 +34,8 @@ def shop(request) -> str:
 
 
 def test_basket_correlation_equals_that_of_numpy(spark, shop):
-    baskets = "SELECT count(*) > 1, sum(coalesce(price, 0) + coalesce(freight_value, 0)) FROM order_items GROUP BY order_id"
+    value = "sum(coalesce(price, 0) + coalesce(freight_value, 0))"
+    baskets = f"SELECT count(*) > 1, {value} FROM order_items GROUP BY order_id"
     flags, values = np.array(duck(shop).execute(baskets).fetchall(), dtype=float).T
     r, n = np.corrcoef(flags, values)[0, 1], len(flags)
     result = basket_value_correlation(spark, shop).select("order_count", "correlation", "t_statistic")
@@ -129,7 +130,8 @@ def test_the_four_meanings_of_late(spark, tmp_path, delivered, by_instant, round
 
 
 def test_an_order_without_items(spark, tmp_path):
-    shop, january = write_shop(tmp_path, shop_orders=[order("o1")], order_reviews=[review("r1", "o1")]), date(2018, 1, 1)
+    shop = write_shop(tmp_path, shop_orders=[order("o1")], order_reviews=[review("r1", "o1")])
+    january = date(2018, 1, 1)
     assert rows_of(monthly_gmv(spark, shop)) == [(january, 1, 0, 0, 0)]
     assert rows_of(refresh_category_monthly_revenue(spark, shop)) == [(january, None, 0, None, None, 5)]
 
@@ -176,7 +178,8 @@ def test_groups_exactly_on_a_threshold(spark, tmp_path):
 
 def test_a_mean_of_recurring_fractions_that_is_exactly_a_half_rounds_up(spark, tmp_path):
     thirds = [item("o1", position, price="3", freight="1") for position in (1, 2, 3)]
-    shop = write_shop(tmp_path, shop_orders=[order("o1")], order_items=[*thirds, item("o1", 4, price="50", freight="0.01")])
+    items = [*thirds, item("o1", 4, price="50", freight="0.01")]
+    shop = write_shop(tmp_path, shop_orders=[order("o1")], order_items=items)
     assert str(freight_share_by_category_state(spark, shop, min_orders=1).first()[2]) == "25.01"
 
 
@@ -184,4 +187,5 @@ def test_ratios_on_the_edge_of_a_band(spark, tmp_path):
     amounts = [("10", "0"), ("5.80", "0.29"), ("1.40", "0.07"), ("10", "0.51")]
     items = [item("o1", n, price=price, freight=freight) for n, (price, freight) in enumerate(amounts)]
     shop = write_shop(tmp_path, shop_orders=[order("o1")], customers=[customer("c1")], order_items=items)
-    assert rows_of(freight_ratio_bands(spark, shop).where("item_count > 0"), "band_number", "item_count") == [(1, 2), (2, 1)]
+    filled = freight_ratio_bands(spark, shop).where("item_count > 0")
+    assert rows_of(filled, "band_number", "item_count") == [(1, 2), (2, 1)]
