@@ -50,16 +50,10 @@ def exact_mean(amount: Column | str) -> Column:
     return quotient(F.sum(amount), F.count(amount))
 
 
-def decimal_quotient(numerator: Column | str, denominator: Column | str) -> Column:
-    """A quotient of counts or amounts as a decimal with 16 places."""
-    return F.try_divide(as_column(numerator).cast("decimal(22,2)"), as_column(denominator).cast(MONEY))
-
-
-def rounded_quotient(
-    numerator: Column | str, denominator: Column | str, digits: int = 18, places: int = 2
-) -> Column:
+def rounded_quotient(numerator: Column | str, denominator: Column | str, digits: int = 18, places: int = 2) -> Column:
     """A quotient of counts or amounts, with halves rounded away from zero and no binary error."""
-    return decimal_quotient(numerator, denominator).cast(f"decimal({digits},{places})")
+    to_16_places = F.try_divide(as_column(numerator).cast("decimal(22,2)"), as_column(denominator).cast(MONEY))
+    return to_16_places.cast(f"decimal({digits},{places})")
 
 
 def amount_ratio(numerator: str, denominator: str) -> Column:

@@ -7,6 +7,7 @@ for every column of a table, are therefore written as text; ``Sql`` marks it in
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from datetime import date
 
@@ -23,13 +24,13 @@ def listed(names: Iterable[str]) -> Sql:
     return ", ".join(map(quoted, names))
 
 
-def literal(value: str | int | date) -> Sql:
-    """A constant."""
+def literal(value: str | float | date) -> Sql:
+    """A constant. Dollar signs are escaped too, or Spark would fill in text such as ``${env:HOME}``."""
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return str(value)
+        return "'" + re.sub(r"['\\$]", lambda sign: f"\\u{ord(sign[0]):04x}", value) + "'"
+    return f"double('{value}')" if isinstance(value, float) else str(value)
 
 
 def array_of(values: Iterable[str]) -> Sql:

@@ -32,13 +32,14 @@ def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "
     return rows.join(per_key.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def with_details(parents: DataFrame, details: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each parent once per detail row, or once with nulls if it has none: a left join from one to many.
+def with_placeholders(details: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The detail rows, and for each parent without any a row that holds only its key.
 
-    It is written as a union because Spark cannot split a hot key on the optional side of an outer join.
+    An inner join to the parents then gives what a left join from them would. Spark can split a hot key in
+    the former, but not on the optional side of the latter.
     """
-    childless = parents.join(details.select(*key).distinct(), list(key), "left_anti")
-    return attach(details, parents, key).unionByName(childless, allowMissingColumns=True)
+    childless = parents.select(*key).join(details.select(*key).distinct(), list(key), "left_anti")
+    return details.unionByName(childless, allowMissingColumns=True)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Sql], keep: int = 1) -> DataFrame:

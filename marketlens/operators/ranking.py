@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.sql_text import Sql, listed, literal, quoted
+from marketlens.functions.sql_text import listed, literal, quoted
 from marketlens.operators.frames import aggregated, named
 from marketlens.operators.keys import attach
 from marketlens.sources.scratch import materialize
 
-_MEASURE_TYPE = "decimal(38,16)"
-
 
 class SortedRows:
     """Rows sorted across the cluster into consecutive slices of similar size.
@@ -73,36 +72,39 @@ class SortedRows:
         return attach(self._slices, F.broadcast(carried), piece, "left").select(*self._columns, *named(sums))
 
 
-def tile_of(place: Sql, row_count: Sql, tiles: int) -> Sql:
-    """The tile of a place counted from 1, as in ``ntile``: sizes differ by at most one, larger ones first."""
-    ends = (f"({row_count}) div {tiles} * {tile} + least(({row_count}) % {tiles}, {tile})" for tile in range(1, tiles))
-    return " + ".join(["1", *(f"int({place} > {end})" for end in ends)])
+def _sort_value(measure: Column) -> Column:
+    return F.coalesce(measure.cast("double"), F.lit(math.inf))
 
 
 def _stacked(rows: DataFrame, keep: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
-    values = named({name: measure.cast(_MEASURE_TYPE) for name, measure in measures.items()})
-    return rows.select(*keep, *values).unpivot(list(keep), list(measures), "_measure", "_value")
+    """The ``_value`` of every measure, end to end and numbered by ``_measure``, so that all share one sort."""
+    return rows.select(*keep, F.posexplode(F.array(*map(_sort_value, measures.values()))).alias("_measure", "_value"))
 
 
 def with_tiles(rows: DataFrame, key: str, measures: Mapping[str, Column], tiles: int) -> DataFrame:
-    """Add one tile number per exact numeric measure: ascending, nulls last, ties by the unique ``key``.
+    """Add one tile number per numeric measure: ascending, nulls last, ties by the unique ``key``.
 
-    The measures are stacked end to end and share one sort.
+    As in ``ntile``, sizes differ by at most one and the larger tiles come first. The sort only has to find
+    the last row of each tile, with which every row is then compared. The rows are read twice.
     """
-    stacked = _stacked(rows, rows.columns, measures)
-    numbered = SortedRows(stacked, ["_measure", F.asc_nulls_last("_value"), key]).numbered()
-    row_count = f"(row_count div {len(measures)})"
-    tiled = numbered.selectExpr("*", f"{tile_of(f'(place - 1) % {row_count} + 1', row_count, tiles)} AS _tile")
-    own_tiles = {name: f"max(_tile) FILTER (WHERE _measure = {literal(name)})" for name in measures}
-    return aggregated(tiled, rows.columns, **own_tiles)
+    numbered = SortedRows(_stacked(rows, [key], measures), ["_measure", "_value", key]).numbered()
+    size = f"(row_count div {len(measures)})"
+    last_places = (f"{size} div {tiles} * {tile} + least({size} % {tiles}, {tile})" for tile in range(1, tiles + 1))
+    ends = numbered.where(f"place - _measure * {size} IN ({', '.join(last_places)})").collect()
+    for number, (name, measure) in enumerate(measures.items()):
+        limits = [(literal(end["_value"]), literal(end[key])) for end in ends if end["_measure"] == number]
+        passed = [f"int(_value > {value} OR _value = {value} AND {quoted(key)} > {last})" for value, last in limits]
+        rows = rows.withColumn("_value", _sort_value(measure)).withColumn(name, F.expr(" + ".join(["1", *passed])))
+    return rows.drop("_value")
 
 
 def with_dense_ranks(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
-    """Add one dense rank per exact numeric measure: ascending, nulls last. The rows are read twice."""
-    values = _stacked(rows, [], measures).distinct().selectExpr("*", "1 AS step")
-    ranks = SortedRows(values, [F.asc_nulls_last("_value")], by=["_measure"]).accumulated("step")
-    ranks = materialize(ranks.select("_measure", "_value", "running_step"))
-    for name, measure in measures.items():
-        own = ranks.where(f"_measure = {literal(name)}").selectExpr("_value", f"running_step AS {quoted(name)}")
-        rows = attach(rows.withColumn("_value", measure.cast(_MEASURE_TYPE)), own, ["_value"]).drop("_value")
+    """Add one dense rank per numeric measure: ascending, nulls last. The rows are read twice."""
+    values = _stacked(rows, [], measures).distinct()
+    numbered = SortedRows(values, ["_measure", "_value"]).numbered()
+    firsts = dict(aggregated(numbered, ["_measure"], first_place="min(place)").collect())
+    for number, (name, measure) in enumerate(measures.items()):
+        rank = f"place - {firsts.get(number, 1)} + 1 AS {quoted(name)}"
+        ranks = numbered.where(f"_measure = {number}").selectExpr("_value", rank)
+        rows = attach(rows.withColumn("_value", _sort_value(measure)), ranks, ["_value"]).drop("_value")
     return rows

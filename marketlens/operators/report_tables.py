@@ -49,18 +49,13 @@ def leaders_and_rest(rows: DataFrame, name: str, amount: str, size: int, rest_na
     )
 
 
-def tally(parts: Mapping[str, Iterable[DataFrame]], label: str) -> DataFrame:
-    """One row per name, as ``label``, with the sum of each count column over the frames listed under it.
-
-    The frames may have different columns and any number of rows. All are added up in a single aggregation.
-    """
+def side_by_side(figures: Mapping[str, Iterable[DataFrame]], label: str) -> DataFrame:
+    """One row per name, as ``label``, with the columns of all the one-row frames listed under it. Null is 0."""
     rows = union_all(
-        (part.selectExpr(f"{literal(name)} AS {quoted(label)}", "*") for name in parts for part in parts[name]),
+        (part.selectExpr(f"{literal(name)} AS {quoted(label)}", "*") for name in figures for part in figures[name]),
         fill=True,
     )
-    every_name = literal_table(rows.sparkSession, [(name,) for name in parts], f"{quoted(label)} string")
-    sums = {column: f"zeroifnull(sum({quoted(column)}))" for column in rows.columns[1:]}
-    return aggregated(union_all([rows, every_name], fill=True), [label], **sums)
+    return aggregated(rows, [label], **{column: f"zeroifnull(max({quoted(column)}))" for column in rows.columns[1:]})
 
 
 def row_shares(column: str, cells: Mapping[str, object]) -> list[Column]:

@@ -11,7 +11,7 @@ from marketlens.functions.numbers import exact_mean
 from marketlens.functions.sql_text import all_present, one_of
 from marketlens.functions.text import or_unknown, pad_zip, strip
 from marketlens.operators.frames import aggregated, named
-from marketlens.operators.keys import attach, with_details
+from marketlens.operators.keys import attach, with_placeholders
 from marketlens.plans.facts import CATEGORY, DELIVERED, HANDED_OVER, PROMISED, PURCHASED, delivered_orders
 from marketlens.schema import ITEMS
 from marketlens.sources.scratch import materialize
@@ -64,20 +64,20 @@ def _with_party(rows: DataFrame, role: str, parties: DataFrame, centroids: DataF
     return rows.join(parties.withColumn(prefix, _zip_prefix(prefix)), f"{role}_id", "left").join(places, prefix, "left")
 
 
-def _both_ends(tables: Tables, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All items with their product and seller, and the given orders with their customer.
+def _both_ends(tables: Tables, items: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Items with their product and seller, and orders with their customer.
 
     What is unknown is null. The two are built apart so that the wide item rows meet the orders only once.
     """
     centroids = materialize(_centroids(tables))
     products = tables.products.withColumn(CATEGORY, or_unknown(CATEGORY))
-    items = _with_party(tables.items, "seller", tables.sellers, centroids).join(products, "product_id", "left")
+    items = _with_party(items, "seller", tables.sellers, centroids).join(products, "product_id", "left")
     return items, _with_party(orders, "customer", tables.customers, centroids)
 
 
 def _shipments(tables: Tables) -> DataFrame:
-    items, orders = _both_ends(tables, delivered_orders(tables))
-    return with_details(orders, items, ["order_id"])
+    orders = delivered_orders(tables)
+    return attach(*_both_ends(tables, with_placeholders(tables.items, orders, ["order_id"]), orders), ["order_id"])
 
 
 def shipment_facts(spark: SparkSession, source: Source) -> DataFrame:
@@ -138,7 +138,8 @@ def labelled_rows(tables: Tables) -> DataFrame:
     A null anywhere in an item, its order, product, seller or customer disqualifies it, even in a column
     that feeds no feature.
     """
-    items, orders = (end.where(all_present(end.columns)) for end in _both_ends(tables, delivered_orders(tables)))
+    ends = _both_ends(tables, tables.items, delivered_orders(tables))
+    items, orders = (end.where(all_present(end.columns)) for end in ends)
     return _with_orders(items, orders, counted=items).select(
         *KEY,
         *_feature_columns(),
@@ -149,7 +150,7 @@ def labelled_rows(tables: Tables) -> DataFrame:
 
 def in_transit_rows(tables: Tables) -> DataFrame:
     """Key and features of every item of a shipped order. A feature that cannot be derived is null."""
-    items, orders = _both_ends(tables, tables.orders.where(F.col("order_status") == "shipped"))
+    items, orders = _both_ends(tables, tables.items, tables.orders.where(F.col("order_status") == "shipped"))
     return _with_orders(items, orders, counted=tables.items).select(*KEY, *_feature_columns())
 
 

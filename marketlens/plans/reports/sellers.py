@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import SECONDS_PER_DAY, seconds_between
-from marketlens.functions.numbers import decimal_quotient, money_sum, quotient, rounded_quotient
+from marketlens.functions.numbers import money_sum, quotient, rounded_quotient
 from marketlens.operators import distribution
 from marketlens.operators.distribution import Distribution, quantile
 from marketlens.operators.frames import union_all
@@ -79,12 +79,10 @@ def seller_rank_quartiles(spark: SparkSession, source: Source) -> DataFrame:
             money_sum(F.col("revenue") * F.col("reviews")).alias("total_revenue"),
         )
     )
-    best_first = {"review_score": -decimal_quotient("points", "ratings"), "total_revenue": -F.col("total_revenue")}
-    ranked = with_dense_ranks(sellers, {f"{name}_rank": measure for name, measure in best_first.items()})
-    quartiles = with_tiles(
-        sellers, "seller_id", {f"{name}_quartile": measure for name, measure in best_first.items()}, tiles=4
-    )
-    return ranked.join(quartiles.drop("points", "ratings", "total_revenue"), "seller_id").select(
+    best_first = {"review_score": -quotient("points", "ratings"), "total_revenue": -F.col("total_revenue")}
+    quartiles = {f"{name}_quartile": measure for name, measure in best_first.items()}
+    ranks = {f"{name}_rank": measure for name, measure in best_first.items()}
+    return with_dense_ranks(with_tiles(sellers, "seller_id", quartiles, tiles=4), ranks).select(
         "seller_id",
         quotient("points", "ratings").alias("average_review_score"),
         "review_score_rank",

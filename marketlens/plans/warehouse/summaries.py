@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import date_of
 from marketlens.functions.numbers import MONEY, money_sum, money_total, quotient, rounded_quotient
-from marketlens.operators.keys import with_details
+from marketlens.operators.keys import attach, with_placeholders
 from marketlens.operators.ranking import with_tiles
 from marketlens.operators.report_tables import column_total
 from marketlens.plans.facts import (
@@ -29,7 +29,7 @@ from marketlens.plans.facts import (
     with_categories,
 )
 from marketlens.sources.files import join_path
-from marketlens.sources.scratch import application_folder
+from marketlens.sources.scratch import application_folder, materialize
 from marketlens.sources.snapshots import SnapshotTable
 from marketlens.sources.tables import Source, Tables
 
@@ -101,9 +101,10 @@ def refresh_seller_performance(
     items go to a null seller. An order's reviews are added up, or averaged with ``mean_per_order``.
     """
     tables = Tables(spark, source)
-    orders = delivered_orders(tables, drop_missing=True).join(review_totals(tables), "order_id", "left")
+    orders = delivered_orders(tables, drop_missing=True)
+    entries = with_placeholders(item_totals(tables.items, "order_id", "seller_id"), orders, ["order_id"])
     summary = (
-        with_details(orders, item_totals(tables.items, "order_id", "seller_id"), ["order_id"])
+        attach(entries, orders.join(review_totals(tables), "order_id", "left"), ["order_id"])
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("total_orders_fulfilled"),
@@ -152,7 +153,7 @@ def refresh_customer_rfm(spark: SparkSession, source: Source, store_dir: str | N
     """
     tables = Tables(spark, source)
     today = tables.orders.agg(F.max(date_of(PURCHASED))).scalar()
-    people = (
+    people = materialize(
         delivered_orders(tables)
         .join(item_totals(tables.items, "order_id"), "order_id", "left")
         .join(tables.customers, "customer_id")

@@ -33,6 +33,10 @@ class Tables:
         stored = TableFolder(self.spark, folder, table)
         return stored.read() if stored.exists() else SnapshotTable(self.spark, folder, table.name).read()
 
+    def export(self) -> dict[str, DataFrame]:
+        """The shop's nine tables by name."""
+        return {table.name: self.read(table) for table in schema.EXPORT_TABLES}
+
     @property
     def orders(self) -> DataFrame:
         return self.read(schema.ORDERS)

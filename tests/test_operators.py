@@ -13,6 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.geo import great_circle_km
+from marketlens.functions.sql_text import literal
 from marketlens.operators import distribution
 from marketlens.operators.association import kruskal_wallis, linear_trend, point_biserial
 from marketlens.operators.baskets import co_occurrences
@@ -20,6 +21,7 @@ from marketlens.operators.concentration import inequality, top_shares
 from marketlens.operators.curves import density_curve, histogram
 from marketlens.operators.distribution import Distribution, count_values, quantile, quantile_bin, with_cap
 from marketlens.operators.frames import literal_table
+from marketlens.operators.profiling import copied_rows
 from marketlens.operators.ranking import SortedRows, with_dense_ranks, with_tiles
 from marketlens.operators.sampling import sample_rows
 from tests.comparing import assert_rows, rows_of
@@ -203,6 +205,17 @@ def test_a_sample_depends_on_its_seed_and_not_on_the_layout(spark):
     assert sample_rows(spark.range(7), ["id"], 100, seed=1).count() == 7
 
 
+@pytest.mark.parametrize("value", ["it's", "back\\slash\\u0041", "${java.home} ${env:HOME}", "a\nb", 0.1, math.inf, -7])
+def test_constants_survive_being_written_as_sql(spark, value):
+    assert spark.range(1).selectExpr(literal(value)).first()[0] == value
+
+
+def test_rows_that_share_a_hash_are_not_taken_for_copies(spark):
+    """Spark's hash skips nulls, so the first two rows collide."""
+    rows = literal_table(spark, [("x", None), (None, "x"), (None, None), (None, None)], "a string, b string")
+    assert rows_of(copied_rows({"rows": rows})["rows"]) == [(None, None, 2)]
+
+
 def test_great_circle_distances(spark):
     points = [(0.0, 0.0, 0.0, 1.0), (-23.5, -46.6, -23.5, -46.6), (12.0, 0.0, -12.0, 180.0), (0.0, None, 0.0, 0.0)]
     frame = literal_table(spark, points, "a double, b double, c double, d double")
