@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import re
 from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 
@@ -15,6 +16,9 @@ from tests.shops import ALL_TABLES
 
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
+# Plan nodes that pair every row with every other, or that run Python on the executors.
+UNWANTED_NODES = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
+
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of each table in a folder."""
@@ -61,9 +65,10 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
 
 
 def assert_matches_statement(spark: SparkSession, query: Callable, folder: str) -> None:
-    """A query returns the columns, types and rows that DuckDB gets from its statement."""
+    """A query returns the columns, types and rows that DuckDB gets from its statement, by a sound plan."""
     stated = duck(folder).execute(statement_for(query))
     columns = [(name, str(kind).lower()) for name, kind, *_ in stated.description]
     result = query(spark, folder)
     assert result.dtypes == [(name, SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in columns]
     assert_rows(result, stated.fetchall())
+    assert not UNWANTED_NODES.search(physical_plan(result))
