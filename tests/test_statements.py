@@ -1,5 +1,7 @@
 """Every query that SQL can state gives DuckDB's answer, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from marketlens.plans.catalog import all_queries
@@ -9,16 +11,21 @@ from tests.comparing import assert_matches_statement
 STATED = [pytest.param(query, id=name) for name, query in all_queries().items() if statement_for(query)]
 
 
-@pytest.mark.parametrize("query", STATED)
-def test_on_a_realistic_shop(spark, medium_shop, query):
-    assert_matches_statement(spark, query, medium_shop)
-
+@pytest.fixture(scope="module", params=["medium_shop", "odd_shop", "empty_shop"])
+def comparisons(request, spark):
+    """The selected comparisons on one shop, started side by side because each leaves most cores idle.
 
-@pytest.mark.parametrize("query", STATED)
-def test_on_odd_rows_spread_over_many_tasks(spark, many_slices, odd_shop, query):
-    assert_matches_statement(spark, query, odd_shop)
+    The odd rows stay spread over several tasks, as large data would be.
+    """
+    shop, session = request.getfixturevalue(request.param), spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", request.param != "odd_shop")
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    selected = [case["query"] for case in cases if case["comparisons"] == request.param]
+    with ThreadPoolExecutor(6) as pool:
+        yield {query: pool.submit(assert_matches_statement, session, query, shop) for query in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", STATED)
-def test_on_empty_tables(spark, empty_shop, query):
-    assert_matches_statement(spark, query, empty_shop)
+def test_a_query_matches_its_statement(comparisons, query):
+    comparisons[query].result()
