@@ -55,6 +55,7 @@ OPTIONS = {
     "--archive": {"required": True, "help": "folder that loaded files are moved to"},
     "--output": {"required": True, "help": "folder that the results are published in"},
     "--publish": {"help": "folder to publish the whole result in, under the query's name"},
+    "--requests": {"help": "folder that holds removal_requests.parquet (default: the source)"},
     "--model": {"required": True, "help": "folder of the stored model"},
     "--checkpoint": {"required": True, "help": "folder for the stream's progress"},
     "--interval": {"help": "keep watching at this interval, such as '5 minutes', instead of stopping when idle"},
@@ -138,7 +139,7 @@ def _clean(spark: SparkSession, given: Namespace) -> DataFrame:
 
 def _delete(spark: SparkSession, given: Namespace) -> DataFrame:
     """Apply the removal requests and publish the surviving tables."""
-    return cascade_delete(spark, _source(spark, given), given.output)
+    return cascade_delete(spark, _source(spark, given), given.output, given.requests)
 
 
 def _revenue_study(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -197,7 +198,7 @@ COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "refresh": (_refresh, ("summary", *_READS, "--output")),
     "kpis": (_kpis, (*_READS, "--output", "--date", "--first", "--last", "--run-time")),
     "clean": (_clean, (*_READS, "--output")),
-    "delete": (_delete, (*_READS, "--output")),
+    "delete": (_delete, (*_READS, "--output", "--requests")),
     "revenue-study": (_revenue_study, (*_READS, "--output")),
     "train": (_train, (*_READS, "--model", "--trees", "--depth")),
     "score": (_score, (*_READS, "--model", "--output")),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.frames import union_all
 from marketlens.operators.keys import absent_rows
+from marketlens.operators.report_tables import side_by_side
 from marketlens.schema import CUSTOMERS, ORDER_CHILD_TABLES, ORDERS, PRODUCTS, REMOVAL_REQUESTS, SELLERS, Table
 from marketlens.session import run_concurrently
 from marketlens.sources.scratch import materialize, scratch_path
@@ -48,32 +49,31 @@ def surviving_rows(tables: Tables, requests: DataFrame) -> dict[Table, DataFrame
     return survivors | {CUSTOMERS: tables.customers.join(unprotected, "customer_id", "left_anti")}
 
 
-def cascade_delete(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def cascade_delete(
+    spark: SparkSession, source: Source, output_dir: str | None = None, requests_source: Source | None = None
+) -> DataFrame:
     """Apply all removal requests, publish the seven surviving tables and count what went.
 
     An order takes its items, payments and reviews along, and a product or seller its items. A customer who
     still has an order stays and counts as blocked. Children are published before their parents, so readers
-    never meet a new orphan. Without ``output_dir`` the tables last as long as the Spark application.
+    never meet a new orphan. Without ``output_dir`` the tables last as long as the Spark application. The
+    table ``removal_requests`` is looked for in ``requests_source``, by default among the shop's tables.
     """
     tables = Tables(spark, source)
     output_dir = output_dir or scratch_path(spark, "survivors")
-    requests = known_requests(tables, tables.read(REMOVAL_REQUESTS))
+    requests = known_requests(tables, Tables(spark, requests_source or source).read(REMOVAL_REQUESTS))
     survivors = surviving_rows(tables, requests)
 
-    def publish(table: Table) -> DataFrame:
-        before = tables.read(table)
+    def publish(table: Table) -> list[DataFrame]:
         after = SnapshotTable(spark, output_dir, table.name).publish(survivors[table])
-        blocked = F.lit(0).cast("long")
+        counts = {"rows_before": tables.read(table), "rows_after": after}
         if table is CUSTOMERS:
-            blocked = after.join(_keys_of(requests, table), "customer_id", "left_semi").agg(F.count("*")).scalar()
-        counts = after.agg(F.count("*").alias("rows_after"))
-        return counts.withColumn("rows_before", before.agg(F.count("*")).scalar()).select(
-            F.lit(table.name).alias("table_name"),
-            "rows_before",
-            (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),
-            "rows_after",
-            blocked.alias("rows_blocked"),
-        )
-
-    generations = (ORDER_CHILD_TABLES, CASCADING, (CUSTOMERS,))
-    return union_all(report for group in generations for report in run_concurrently(spark, publish, group))
+            counts["rows_blocked"] = after.join(_keys_of(requests, table), "customer_id", "left_semi")
+        return [rows.selectExpr(f"count(*) AS {name}") for name, rows in counts.items()]
+
+    figures = {}
+    for group in (ORDER_CHILD_TABLES, CASCADING, (CUSTOMERS,)):
+        figures.update(zip([table.name for table in group], run_concurrently(spark, publish, group), strict=True))
+    return side_by_side(figures, "table_name").selectExpr(
+        "table_name", "rows_before", "rows_before - rows_after AS rows_removed", "rows_after", "rows_blocked"
+    )

@@ -45,6 +45,8 @@ class SnapshotTable:
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Replace the table, unless its key repeats in the new rows, and return them as stored."""
+        if self._files.exists(f"{self.path}.parquet"):
+            raise FileExistsError(f"{self.path}.parquet would hide the published table; choose another folder")
         versions = self.versions()
         number = int(posixpath.basename(versions[-1]).split("-")[0]) + 1 if versions else 1
         version = join_path(self.path, f"{number:010d}-{uuid4().hex[:8]}")

@@ -16,7 +16,7 @@ from marketlens.plans.warehouse.backlog import merge_backlog
 from marketlens.plans.warehouse.kpis import KpiRun, upsert_daily_kpis
 from marketlens.plans.warehouse.removals import cascade_delete
 from marketlens.plans.warehouse.summaries import refresh_order_status_summary
-from marketlens.schema import ITEMS, ORDERS, REMOVAL_REQUESTS
+from marketlens.schema import ITEMS, ORDERS
 from marketlens.session import run_concurrently
 from marketlens.sources.files import Files
 from marketlens.sources.scratch import materialize, scratch_scope
@@ -53,6 +53,12 @@ def test_a_failed_publication_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(table.publish(spark.range(5, 6))) == rows_of(table.read()) == [(5,)]
 
 
+def test_a_table_is_not_published_where_readers_would_miss_it(spark, tmp_path):
+    shop = write_shop(tmp_path)
+    with pytest.raises(FileExistsError, match="shop_orders.parquet"):
+        SnapshotTable(spark, shop, ORDERS.name).publish(Tables(spark, shop).orders)
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="shop_orders"):
         Tables(spark, tmp_path).read(ORDERS)
@@ -111,11 +117,10 @@ def test_the_revenue_study_stores_the_results_of_its_queries(spark, odd_shop, tm
 
 def test_deleting_leaves_no_new_orphan_and_nothing_more_to_delete(spark, odd_shop, tmp_path):
     cascade_delete(spark, odd_shop, str(tmp_path))
-    Tables(spark, odd_shop).read(REMOVAL_REQUESTS).write.parquet(str(tmp_path / "removal_requests.parquet"))
 
     before, after = (rows_of(foreign_key_orphans(spark, shop)) for shop in (odd_shop, tmp_path))
     assert all(now[4] <= then[4] for then, now in zip(before, after, strict=True))
-    assert set(rows_of(cascade_delete(spark, tmp_path), "rows_removed")) == {(0,)}
+    assert set(rows_of(cascade_delete(spark, tmp_path, requests_source=odd_shop), "rows_removed")) == {(0,)}
 
 
 def test_merging_a_backlog_again_inserts_nothing(spark, odd_shop, tmp_path):
