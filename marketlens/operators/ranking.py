@@ -90,6 +90,7 @@ def with_tiles(rows: DataFrame, key: str, measures: Mapping[str, Column], tiles:
     numbered = SortedRows(_stacked(rows, [key], measures), ["_measure", "_value", key]).numbered()
     size = f"(row_count div {len(measures)})"
     last_places = (f"{size} div {tiles} * {tile} + least({size} % {tiles}, {tile})" for tile in range(1, tiles + 1))
+    # One row per measure and tile is collected.
     ends = numbered.where(f"place - _measure * {size} IN ({', '.join(last_places)})").collect()
     for number, (name, measure) in enumerate(measures.items()):
         limits = [(literal(end["_value"]), literal(end[key])) for end in ends if end["_measure"] == number]

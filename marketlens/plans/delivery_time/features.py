@@ -77,7 +77,8 @@ def _both_ends(tables: Tables, items: DataFrame, orders: DataFrame) -> tuple[Dat
 
 def _shipments(tables: Tables) -> DataFrame:
     orders = delivered_orders(tables)
-    return attach(*_both_ends(tables, with_placeholders(tables.items, orders, ["order_id"]), orders), ["order_id"])
+    items, orders = _both_ends(tables, with_placeholders(tables.items, orders, ["order_id"]), orders)
+    return attach(items, orders, ["order_id"])
 
 
 def shipment_facts(spark: SparkSession, source: Source) -> DataFrame:
@@ -113,15 +114,16 @@ def shipment_gaps(spark: SparkSession, source: Source) -> DataFrame:
 
 def _feature_columns() -> list[Column]:
     """The features, all of which are known when the carrier takes the parcel."""
+    month = f"month(date({PURCHASED}))"
     derived = {
         **{amount: f"double({amount})" for amount in AMOUNTS},
         "distance_km": great_circle_km(*COORDINATES),
         "product_volume_cm3": " * ".join(f"double({size})" for size in SIZES),
         "seller_handling_days": whole_days_between(PURCHASED, HANDED_OVER),
         "purchase_dow": f"weekday(date({PURCHASED}))",
-        "purchase_month": f"month(date({PURCHASED}))",
+        "purchase_month": month,
         "same_state": "int(seller_state = customer_state)",
-        "is_peak_season": f"int({one_of(f'month(date({PURCHASED}))', PEAK_MONTHS)})",
+        "is_peak_season": f"int({one_of(month, PEAK_MONTHS)})",
     }
     return named({name: derived.get(name, name) for name in FEATURES})
 

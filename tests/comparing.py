@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import io
 import math
 import re
 from collections.abc import Callable, Iterable
-from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +27,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def physical_plan(frame: DataFrame) -> str:
-    """What ``explain`` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue()
+    """The text that ``explain`` would print. Capturing that output would not be safe across threads."""
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
