@@ -5,10 +5,11 @@ from uuid import uuid4
 
 import pytest
 
+from marketlens.cli import main
 from marketlens.operators.frames import literal_table
 from marketlens.plans.reports.customers import second_order_gap
-from marketlens.schema import CUSTOMERS, ORDERS, STRING, TIMESTAMP
-from marketlens.sources.database import Database, DatabaseTable
+from marketlens.schema import CUSTOMERS, EXPORT_TABLES, ORDERS, STRING, TIMESTAMP, Table
+from marketlens.sources.database import OPTION_PREFIX, Database, DatabaseTable
 from marketlens.sources.tables import Tables
 from tests.comparing import rows_of
 from tests.shops import customer, order, write_shop
@@ -24,6 +25,11 @@ def new_database(spark, *statements: str) -> str:
     return url
 
 
+def columns(table: Table) -> str:
+    declared = table.ddl.replace(STRING, "VARCHAR(60)").replace(TIMESTAMP, "TIMESTAMP")
+    return f"{declared}, PRIMARY KEY ({', '.join(table.key)})"
+
+
 @pytest.fixture
 def database_table(spark) -> DatabaseTable:
     url = new_database(spark, "CREATE TABLE stock (code VARCHAR(9) PRIMARY KEY, units INTEGER)")
@@ -55,10 +61,6 @@ def test_a_database_load_survives_a_task_that_commits_twice(spark, database_tabl
 
 
 def test_a_shop_is_copied_parents_first_and_queried_where_it_lies(spark, tmp_path):
-    def columns(table) -> str:
-        declared = table.ddl.replace(STRING, "VARCHAR(60)").replace(TIMESTAMP, "TIMESTAMP")
-        return f"{declared}, PRIMARY KEY ({table.key[0]})"
-
     url = new_database(
         spark,
         f"CREATE TABLE customers ({columns(CUSTOMERS)})",
@@ -73,3 +75,19 @@ def test_a_shop_is_copied_parents_first_and_queried_where_it_lies(spark, tmp_pat
     assert database.insert_absent(shop, [ORDERS]) == {"shop_orders": 0}
     assert rows_of(database[ORDERS.name]) == rows_of(shop.orders.where("order_status = 'delivered'"))
     assert rows_of(second_order_gap(spark, database)) == rows_of(second_order_gap(spark, shop.source))
+
+
+def test_the_command_line_fills_and_queries_a_database(spark, tmp_path, capsys):
+    url = new_database(spark, *[f"CREATE TABLE {table.name} ({columns(table)})" for table in EXPORT_TABLES])
+    shop = write_shop(tmp_path, customers=[customer("c1", state="RJ"), customer("c2", state="RJ")])
+
+    assert main(["to-database", "--source", shop, "--url", url]) == 0
+    assert "customers: 2 inserted" in capsys.readouterr().out
+    assert main(["query", "customers_by_state", "--source", url]) == 0
+    assert "RJ|2|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_connection_options_come_from_the_session(spark, settings):
+    settings({f"{OPTION_PREFIX}driver": "no.such.Connector"})
+    with pytest.raises(Exception, match="no.such.Connector"):
+        Database(spark, new_database(spark))[CUSTOMERS.name]
