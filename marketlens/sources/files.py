@@ -62,11 +62,15 @@ class Files:
         return sorted(entries, key=lambda entry: entry.path)
 
     def write_text(self, path: str, text: str = "") -> None:
+        """Create a small text file. Fails if it exists."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file. Fails if it exists."""
         system, location = self._locate(path)
         stream = system.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
