@@ -54,6 +54,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def qualified(self, path: str) -> str:
+        """The full URI of a path, which means the same to every process."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def find(self, folder: str, pattern: str) -> list[Entry]:
         """The entries below a folder that match a glob pattern, ordered by path."""
         system, location = self._locate(join_path(escape_glob(folder), pattern))
@@ -83,12 +88,16 @@ class Files:
         if not system.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
-    def _new_folder(self, parent: str) -> str:
-        path = join_path(parent, f"marketlens-{uuid4().hex}")
+    def create_folder(self, path: str) -> None:
+        """Create a folder. Fails if it exists."""
         system, location = self._locate(path)
         if system.exists(location):
             raise FileExistsError(path)
         system.mkdirs(location)
+
+    def _new_folder(self, parent: str) -> str:
+        path = join_path(parent, f"marketlens-{uuid4().hex}")
+        self.create_folder(path)
         return path
 
     def folder_until_exit(self, parent: str) -> str:
