@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain, count, pairwise
+from itertools import count
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
@@ -23,10 +22,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlens.llm.encoding import Encoder, is_plain, steps_of
-from marketlens.llm.workers import offsets_of
+from marketlens.llm.workers import cut_bytes, offsets_of
 
-_CACHED_FRAGMENTS = 1 << 15
-_LONGEST_CACHED_FRAGMENT = 8
+# Fragments up to this length are merged side by side in arrays, which takes time quadratic in their length.
+_SHORT_FRAGMENT = 48
+_GONE = -1
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -51,6 +51,78 @@ def _require_supported(definition: dict) -> None:
         raise ValueError(f"the decoder {definition['decoder']['type']} is not supported")
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+class Merges:
+    """A vocabulary's merges. In a fragment the one of least rank applies first, and on a tie the leftmost."""
+
+    def __init__(self, merges: list[tuple[int, int, int]]):
+        left, right, self._results = np.array(merges, np.int64).reshape(-1, 3).T
+        self._no_rank = len(merges)
+        keys = np.append(left << 32 | right, np.iinfo(np.int64).max)
+        self._ranks = np.argsort(keys)
+        self._keys = keys[self._ranks]
+        self._rank_of_pair = {merge[:2]: rank for rank, merge in enumerate(merges)}
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left << 32 | right
+        found = np.searchsorted(self._keys, keys)
+        return np.where(self._keys[found] == keys, self._ranks[found], self._no_rank)
+
+    def apply(self, ids: np.ndarray, offsets: np.ndarray) -> None:
+        """Merge within each fragment of ``ids``, in place. Places that a fragment no longer needs are ``_GONE``."""
+        starts, lengths = offsets[:-1], np.diff(offsets)
+        for at in np.flatnonzero(lengths > _SHORT_FRAGMENT):
+            self._merge_long(ids[offsets[at] : offsets[at + 1]])
+        self._merge_short(ids, starts, lengths)
+
+    def _merge_short(self, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
+        """Fragments of one length are the rows of a table. After a merge each, they join those of the next length."""
+        homes = rows = ranks = np.empty(0, np.int64)
+        for length in range(_SHORT_FRAGMENT, 1, -1):
+            columns, entering = np.arange(length), starts[lengths == length]
+            fresh = ids[entering[:, None] + columns]
+            ids[entering[:, None] + columns] = _GONE
+            homes, rows = np.append(homes, entering), np.append(rows, fresh).reshape(-1, length)
+            ranks = np.append(ranks, self._ranks_of(fresh[:, :-1], fresh[:, 1:])).reshape(-1, length - 1)
+
+            at = ranks.argmin(axis=1)
+            best = ranks[np.arange(len(at)), at]
+            merges = best < self._no_rank
+            ids[homes[~merges, None] + columns] = rows[~merges]
+            rows = rows[merges[:, None] & (columns != at[:, None])].reshape(-1, length - 1)
+            ranks = ranks[merges[:, None] & (columns[:-1] != at[:, None])].reshape(len(rows), length - 2)
+            homes, at = homes[merges], at[merges]
+            rows[np.arange(len(at)), at] = self._results[best[merges]]
+            for pairs in (at - 1, at):
+                row = np.flatnonzero((pairs >= 0) & (pairs < length - 2))
+                ranks[row, pairs[row]] = self._ranks_of(rows[row, pairs[row]], rows[row, pairs[row] + 1])
+        ids[homes] = rows.ravel()
+
+    def _merge_long(self, fragment: np.ndarray) -> None:
+        """A heap of the pairs in a linked list. The ``_GONE`` at its end is also what index -1 finds before it."""
+        ids = [*fragment.tolist(), _GONE]
+        ranks = [*self._ranks_of(fragment[:-1], fragment[1:]).tolist(), self._no_rank, self._no_rank]
+        waiting = [(rank, at) for at, rank in enumerate(ranks) if rank < self._no_rank]
+        heapify(waiting)
+        before, after = list(range(-1, len(ids))), list(range(1, len(ids)))
+        while waiting:
+            rank, at = heappop(waiting)
+            if ranks[at] != rank:
+                continue
+            absorbed = after[at]
+            ids[at], ids[absorbed], ranks[absorbed] = int(self._results[rank]), _GONE, self._no_rank
+            after[at] = after[absorbed]
+            before[after[at]] = at
+            for left, right in ((before[at], at), (at, after[at])):
+                ranks[left] = self._rank_of_pair.get((ids[left], ids[right]), self._no_rank)
+                if ranks[left] < self._no_rank:
+                    heappush(waiting, (ranks[left], left))
+        fragment[:] = ids[:-1]
+
+
 class ForcedBoundaryCodec(Encoder):
     """The vocabulary and merges of a byte-level BPE, with or without marked word ends, in a task."""
 
@@ -60,78 +132,64 @@ class ForcedBoundaryCodec(Encoder):
         _require_supported(parsed)
         library = Tokenizer.from_str(definition)
         self._normalize = library.normalizer.normalize_str if library.normalizer else str
-        self._words = library.pre_tokenizer.pre_tokenize_str
+        self._split = library.pre_tokenizer.pre_tokenize_str
 
         model, alphabet = parsed["model"], _byte_alphabet()
         vocabulary, suffix = model["vocab"], model["end_of_word_suffix"] or ""
-        self._inner_ids = {letter: vocabulary[letter] for letter in alphabet}
-        self._final_ids = {letter: vocabulary[letter + suffix] for letter in alphabet}
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(merges)}
-        self._merged_ids = [vocabulary[left + right] for left, right in merges]
-        self._joinable = {pair for token in vocabulary for pair in pairwise(token.removesuffix(suffix))}
-        self._merge_short = lru_cache(_CACHED_FRAGMENTS)(self._merge)
-
-        self._added = {added["content"]: added["id"] for added in parsed["added_tokens"]}
-        longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
+        merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        self._merges = Merges([tuple(vocabulary[token] for token in (*pair, "".join(pair))) for pair in merges])
+
+        # An added token goes through as a word of one letter of its own, from beyond the alphabet.
+        added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+        self._added_letters = dict(zip(added, map(chr, count(ord(max(alphabet)) + 1))))
+        longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
         self._around_added = re.compile(f"({longest_first or '(?!)'})").split
+        letters = list(map(chr, range(ord(max(alphabet)) + 1)))
+        self._inner_ids, self._final_ids = (
+            np.array([*(vocabulary.get(letter + ending, _GONE) for letter in letters), *added.values()])
+            for ending in ("", suffix)
+        )
+        # The line breaks between the tokens are no letters, so pairs with them are never asked for.
+        of_letters = (token.removesuffix(suffix) for token in vocabulary if alphabet.keys() >= set(token))
+        spelled = _code_points("\n".join(of_letters))
+        self._joinable = np.zeros((len(self._inner_ids),) * 2, bool)
+        self._joinable[spelled[:-1], spelled[1:]] = True
 
         self._writes_bytes = parsed["decoder"] is not None
-        tokens = {number: token for token, number in (vocabulary | self._added).items()}
+        tokens = {number: token for token, number in (vocabulary | added).items()}
         spellings = [None] * (max(tokens) + 1)
         for number, token in tokens.items():
             in_bytes = self._writes_bytes and alphabet.keys() >= set(token)
             spellings[number] = bytes(map(alphabet.get, token)) if in_bytes else token.encode()
         self._spellings = pa.array(spellings, pa.large_binary())
 
-    def fragments(self, word: str) -> list[str]:
-        """A word in the byte alphabet, cut between all bytes that stand side by side in no token."""
-        if self._joinable.issuperset(pairwise(word)):
-            return [word]
-        cuts = [at for at, pair in enumerate(pairwise(word), 1) if pair not in self._joinable]
-        return [word[start:end] for start, end in pairwise([0, *cuts, len(word)])]
-
-    def _merge(self, fragment: str, ends_word: bool) -> list[int]:
-        """Apply merges by rank, leftmost first. A heap over a linked list keeps long fragments from being slow."""
-        ids: list[int | None] = [*map(self._inner_ids.get, fragment), None]
-        if ends_word:
-            ids[-2] = self._final_ids[fragment[-1]]
-        rank_of, merged_ids = self._ranks.get, self._merged_ids
-        ranks = [*map(rank_of, pairwise(ids)), None]
-        waiting = [(rank, at) for at, rank in enumerate(ranks) if rank is not None]
-        heapify(waiting)
-        # The None that ends the list is also what index -1 finds before its start.
-        before, after = list(range(-1, len(ids))), list(range(1, len(ids)))
-        while waiting:
-            rank, at = heappop(waiting)
-            if ranks[at] != rank:
-                continue
-            absorbed, left = after[at], before[at]
-            right = after[at] = after[absorbed]
-            before[right] = at
-            ids[absorbed] = ranks[absorbed] = None
-            merged = ids[at] = merged_ids[rank]
-            rank = ranks[left] = rank_of((ids[left], merged))
-            if rank is not None:
-                heappush(waiting, (rank, left))
-            rank = ranks[at] = rank_of((merged, ids[right]))
-            if rank is not None:
-                heappush(waiting, (rank, at))
-        return [number for number in ids if number is not None]
-
-    def _runs_of_ids(self, piece: str) -> Iterator[list[int]]:
+    def _words(self, piece: str) -> Iterator[str]:
         for part in self._around_added(piece):
-            if part in self._added:
-                yield [self._added[part]]
-                continue
-            for word, _ in self._words(self._normalize(part)):
-                fragments = self.fragments(word)
-                for number, fragment in enumerate(fragments, 1):
-                    merge = self._merge_short if len(fragment) <= _LONGEST_CACHED_FRAGMENT else self._merge
-                    yield merge(fragment, number == len(fragments))
+            if part in self._added_letters:
+                yield self._added_letters[part]
+            else:
+                for word, _ in self._split(self._normalize(part)):
+                    yield word
+
+    def forced_boundaries(self, letters: np.ndarray) -> np.ndarray:
+        """For each place from before the first byte to after the last, whether no token can reach across it."""
+        forced = np.ones(len(letters) + 1, bool)
+        forced[1:-1] = ~self._joinable[letters[:-1], letters[1:]]
+        return forced
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        return [array("i", chain.from_iterable(self._runs_of_ids(piece))).tobytes() for piece in pieces]
+        words, first_words = [], [0]
+        for piece in pieces:
+            words += self._words(piece)
+            first_words.append(len(words))
+        letters, word_offsets = _code_points("".join(words)), offsets_of(np.fromiter(map(len, words), np.int64))
+        ids, finals = self._inner_ids[letters], word_offsets[1:] - 1
+        ids[finals] = self._final_ids[letters[finals]]
+        cuts = self.forced_boundaries(letters)
+        cuts[word_offsets] = True
+        self._merges.apply(ids, np.flatnonzero(cuts))
+        offsets = offsets_of(ids != _GONE)[word_offsets[first_words]]
+        return cut_bytes(ids[ids != _GONE].astype(np.int32), 4 * offsets).to_numpy(zero_copy_only=False).tolist()
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids. Without a decoder in the tokenizer, that is its tokens between spaces."""
