@@ -54,7 +54,8 @@ def read_warc(
         "partition_bytes": spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(),
     }
     records = spark.read.format("warc").options(**options).load(Files(spark).qualified(path))
-    return records if where is None else records.where(where)
+    # No later filter is pushed through a generator, so the frame can be used in any number of queries.
+    return (records if where is None else records.where(where)).selectExpr("inline(array(struct(*)))")
 
 
 def write_warc(records: DataFrame, path: str, compress: bool = True, file_bytes: int = FILE_BYTES) -> None:

@@ -80,7 +80,11 @@ class FileGroup(source.InputPartition):
 
 
 class WarcReader(source.DataSourceReader):
-    """Reads the columns of ``layout``. A block is touched only if its headers pass and a column comes from it."""
+    """Reads the columns of ``layout``. A block is touched only if its headers pass and a column comes from it.
+
+    Spark 4.1 keeps one reader per ``load()``, with the filters that were pushed last. So a loaded frame must always
+    be scanned with the same filters, which ``read_warc`` sees to.
+    """
 
     def __init__(self, uri: str, layout: pa.Schema, header_columns: dict[str, str], partition_bytes: int):
         self._uri, self._layout, self._partition_bytes = uri, layout, partition_bytes
