@@ -50,9 +50,8 @@ def join_groups(members: DataFrame, groups: DataFrame, key: Sequence[str], size:
     facts = [name for name in groups.columns if name not in key]
     is_hot = F.col(size) * HOT_GROUPS > groups.agg(F.sum(size)).scalar()
     hot = groups.where(is_hot).select(*key, F.struct(*facts).alias("_hot"))
-    others = groups.select(*key, F.xxhash64(*key).alias("_route"), F.struct(*facts).alias("_other"))
-    # A null adds nothing to a hash, so the other members take the route of their group.
-    route = F.xxhash64(*key, F.when(F.col("_hot").isNotNull(), F.col(spread)))
-    routed = members.join(F.broadcast(hot), key, "left").withColumn("_route", route)
+    others = groups.select(F.struct(*key, F.lit(0).alias("salt")).alias("_route"), F.struct(*facts).alias("_other"))
+    salt = F.when(F.col("_hot").isNotNull(), F.hash(spread)).otherwise(0).alias("salt")
+    routed = members.join(F.broadcast(hot), key, "left").withColumn("_route", F.struct(*key, salt))
     found = [F.coalesce("_hot", "_other")[name].alias(name) for name in facts]
-    return routed.join(others, [*key, "_route"], "left").select(*members.columns, *found)
+    return routed.join(others, "_route", "left").select(*members.columns, *found)
