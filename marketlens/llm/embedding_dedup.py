@@ -171,8 +171,8 @@ def embedding_duplicates(
     distinct vectors, but spread evenly however large a label is. No list of pairs is ever shuffled.
 
     A row links with nothing if its id or label is null, or if its vector is null, empty, zero or has a null or
-    non-finite component. Nor do vectors of different lengths link. Repeated rows link with each other, and rows
-    that share an id share their component. An empty table gives an empty result.
+    non-finite component. Nor do vectors of different lengths link. Repeated rows link with each other; rows that
+    only share an id are judged by their own vectors. An empty table gives an empty result.
     """
     prepare_workers(rows.sparkSession)
     is_single = rows.select(column(vector_column)).schema[0].dataType.elementType == FloatType()

@@ -208,6 +208,6 @@ def parse(html: str) -> tuple[list[Node], list[list[tuple[Node, str]]]]:
     builder = _Builder()
     # The space ends a character reference at the very end. What is left unread after it is an unfinished tag or
     # comment, which browsers do not show either.
-    builder.feed(_LONG_NUMBER.sub(r"&#\1", html.removeprefix("﻿")) + " ")
+    builder.feed(_LONG_NUMBER.sub(r"&#\1", html.removeprefix("\ufeff")) + " ")
     _count(builder.nodes)
     return builder.nodes, builder.blocks

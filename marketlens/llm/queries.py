@@ -33,6 +33,24 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 MIN_COSINE = 0.93
 
+# What ``warc_round_trip`` and ``exact_duplicates`` return, in DuckDB's SQL.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+           CASE WHEN strlen(payload) >= 100 THEN nullif(min(page_id) OVER (PARTITION BY payload), page_id) END AS first
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
+)
+SELECT page_id, payload_bytes, payload_digest,
+       CASE WHEN first IS NULL THEN 'response' ELSE 'revisit' END AS record_type, first AS refers_to
+FROM payloads
+"""
+EXACT_DUPLICATES_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of a folder's Parquet tables."""
