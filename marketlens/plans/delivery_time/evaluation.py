@@ -37,10 +37,10 @@ def delivery_model_run(spark: SparkSession, source: Source, settings: ForestSett
         "lasso": fit_lasso,
         "forest": lambda train: fit_forest(train, settings),
     }
-    models = run_concurrently(spark, lambda fit: fit(experiment.train), fits.values())
+    models = run_concurrently(spark, experiment.fit, fits.values())
     predicted = experiment.test.withColumn("promise", F.col(PROMISED_DAYS).cast("double"))
     for name, model in zip(fits, models, strict=True):
-        predicted = model.setPredictionCol(name).transform(predicted)
+        predicted = model.transform(predicted).withColumnRenamed("prediction", name)
     stacked = predicted.unpivot(LABEL, [*fits, "promise"], "model", "prediction")
     scores = regression_metrics(stacked, LABEL, by=["model"], within=TOLERANCES)
     feature_rows = experiment.rows.agg(F.count("*")).scalar().alias("feature_rows")
@@ -54,6 +54,6 @@ def delivery_residual_profile(spark: SparkSession, source: Source) -> DataFrame:
     Errors that drift or fan out as the prediction grows show where a straight line is the wrong shape.
     """
     experiment = Experiment.from_source(spark, source)
-    predicted = fit_linear(experiment.train).transform(experiment.test)
+    predicted = experiment.fit(fit_linear).transform(experiment.test)
     by_day = predicted.withColumn("predicted_days", F.floor("prediction"))
     return regression_metrics(by_day, LABEL, by=["predicted_days"]).drop("mse", "r2")

@@ -57,11 +57,11 @@ def zip_centroids(spark: SparkSession, source: Source) -> DataFrame:
 def _with_party(rows: DataFrame, role: str, parties: DataFrame, centroids: DataFrame) -> DataFrame:
     """Add each row's seller or customer, and the ``<role>_lat`` and ``<role>_lng`` of their zip.
 
-    The locations come last: there are few zips, so they need not travel through the join with the parties.
+    The parties are located first, so that the wide rows take part in one join only.
     """
     prefix = f"{role}_zip_code_prefix"
     places = centroids.selectExpr(f"zip_prefix AS {prefix}", f"lat AS {role}_lat", f"lng AS {role}_lng")
-    return rows.join(parties.withColumn(prefix, _zip_prefix(prefix)), f"{role}_id", "left").join(places, prefix, "left")
+    return rows.join(parties.withColumn(prefix, _zip_prefix(prefix)).join(places, prefix, "left"), f"{role}_id", "left")
 
 
 def _both_ends(tables: Tables, items: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -142,6 +142,8 @@ def labelled_rows(tables: Tables) -> DataFrame:
     """
     ends = _both_ends(tables, tables.items, delivered_orders(tables))
     items, orders = (end.where(all_present(end.columns)) for end in ends)
+    # The complete items are both counted and joined, so they are put together once and stored.
+    items = materialize(items.select(*KEY, *AMOUNTS, CATEGORY, "seller_state", "seller_lat", "seller_lng"))
     return _with_orders(items, orders, counted=items).select(
         *KEY,
         *_feature_columns(),

@@ -2,26 +2,48 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.sql_text import all_present
 from marketlens.plans.delivery_time.features import FEATURES, KEY, in_transit_rows
 from marketlens.plans.delivery_time.models import DEFAULT_FOREST, ForestSettings, fit_forest
-from marketlens.plans.delivery_time.preparation import Experiment
+from marketlens.plans.delivery_time.preparation import Encoding, Experiment
+from marketlens.sources.files import escape_glob, join_path
 from marketlens.sources.scratch import materialize, scratch_path
 from marketlens.sources.tables import Source, Tables
 
 
+@dataclass(frozen=True)
+class DeliveryModel:
+    """The table of indicators, and the pipeline from rows that have theirs to a prediction."""
+
+    encoding: Encoding
+    pipeline: PipelineModel
+
+    def save(self, folder: str) -> None:
+        self.encoding.levels.write.parquet(join_path(folder, "levels"))
+        self.pipeline.save(join_path(folder, "pipeline"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> DeliveryModel:
+        levels = spark.read.parquet(escape_glob(join_path(folder, "levels")))
+        return cls(Encoding(levels), PipelineModel.load(join_path(folder, "pipeline")))
+
+
 def train_and_store(
     spark: SparkSession, source: Source, model_dir: str, settings: ForestSettings = DEFAULT_FOREST
 ) -> None:
-    """Fit the forest and save it in a new folder, as one pipeline with its scaling and encoding."""
+    """Fit the forest and save it in a new folder, with its scaling and encoding."""
     experiment = Experiment.from_source(spark, source)
-    PipelineModel([*experiment.preprocessing.stages, fit_forest(experiment.train, settings)]).save(model_dir)
+    forest = experiment.fit(partial(fit_forest, settings=settings))
+    DeliveryModel(experiment.encoding, PipelineModel([*experiment.preprocessing.stages, forest])).save(model_dir)
 
 
-def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def score_rows(model: DeliveryModel, rows: DataFrame) -> DataFrame:
     """Each row's key, whether it is ``scorable`` and if so its ``predicted_days``.
 
     A row with a null feature gets no prediction rather than one from invented values, and a missing
@@ -30,7 +52,8 @@ def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
     if absent := [name for name in FEATURES if name not in rows.columns]:
         raise ValueError(f"cannot score without the features {', '.join(absent)}")
     marked = materialize(rows.selectExpr(*KEY, *FEATURES, f"{all_present(FEATURES)} AS scorable"))
-    scored = model.transform(marked.where("scorable")).withColumnRenamed("prediction", "predicted_days")
+    encoded = model.encoding.apply(marked.where("scorable"))
+    scored = model.pipeline.transform(encoded).withColumnRenamed("prediction", "predicted_days")
     unscored = marked.where("NOT scorable").select(*KEY, "scorable")
     return scored.select(*KEY, "scorable", "predicted_days").unionByName(unscored, allowMissingColumns=True)
 
@@ -43,4 +66,4 @@ def score_shipped_orders(spark: SparkSession, source: Source, model_dir: str | N
     if model_dir is None:
         model_dir = scratch_path(spark, "model")
         train_and_store(spark, source, model_dir)
-    return score_rows(PipelineModel.load(model_dir), in_transit_rows(Tables(spark, source)))
+    return score_rows(DeliveryModel.load(spark, model_dir), in_transit_rows(Tables(spark, source)))
