@@ -32,6 +32,8 @@ def co_occurrences(
         .select(basket, F.ceil(F.col("count") / block_size).alias("blocks"))
     )
     spread = attach(lines, blocks, [basket]).withColumn("own", F.pmod(F.xxhash64(member), "blocks"))
+    # The blocks are dealt out before they are multiplied, or one task would expand a large basket alone.
+    spread = spread.where("blocks = 1").union(spread.where("blocks > 1").repartition(basket, "own"))
     spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     def side(number: int) -> DataFrame:
