@@ -28,10 +28,19 @@ def matches(text: Sql, pattern: str) -> Sql:
     return rf"rlike({text}, r'\A(?:{pattern})\z')"
 
 
+def written_names(header_line: Sql) -> Sql:
+    """The names in a header as they are written, without quotes."""
+    return rf"""transform(split({header_line}, ','), name -> regexp_replace(name, r'\A"([^"]*)"\z', '$1'))"""
+
+
+def meant_name(name: Sql) -> Sql:
+    """The column that a header name would match. Product files spell ``length`` as ``lenght``."""
+    return f"replace({name}, 'lenght', 'length')"
+
+
 def header_names(header_line: Sql) -> Sql:
-    """The column names in a header. Product files spell ``length`` as ``lenght``."""
-    names = f"split(replace({header_line}, 'lenght', 'length'), ',')"
-    return rf"""transform({names}, name -> regexp_replace(name, r'\A"([^"]*)"\z', '$1'))"""
+    """The names in a header, spelt for matching."""
+    return written_names(meant_name(header_line))
 
 
 def split_record(record: Sql) -> Sql:

@@ -23,8 +23,10 @@ def missing_columns(columns: Sql) -> Sql:
 
 
 def extra_columns(columns: Sql) -> Sql:
-    """The distinct names, sorted, in ``header_line`` that match none of an array of columns."""
-    return f"array_sort(array_except(coalesce({HEADER_NAMES}, {columns}), {columns}))"
+    """The distinct names, sorted and as written, in ``header_line`` that match none of an array of columns."""
+    names = f"coalesce({cells.written_names('header_line')}, {columns})"
+    unmatched = f"filter({names}, name -> NOT array_contains({columns}, {cells.meant_name('name')}))"
+    return f"array_sort(array_distinct({unmatched}))"
 
 
 def _violations(table: Table) -> Sql:
