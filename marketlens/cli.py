@@ -15,14 +15,24 @@ from marketlens.plans.catalog import all_queries
 from marketlens.plans.delivery_time.models import DEFAULT_FOREST, ForestSettings
 from marketlens.plans.delivery_time.scoring import score_shipped_orders, train_and_store
 from marketlens.plans.quality.cleaning import clean_export_tables
+from marketlens.plans.quality.raw_files import clean_raw_export, profile_drop_folder
 from marketlens.plans.studies.revenue_study import revenue_study_run
 from marketlens.plans.warehouse import summaries
-from marketlens.plans.warehouse.kpis import KpiRun, upsert_daily_kpis
+from marketlens.plans.warehouse.history import partition_order_history
+from marketlens.plans.warehouse.kpi_revisions import KpiKeeper
+from marketlens.plans.warehouse.kpis import KpiRun, store_daily_kpis
 from marketlens.plans.warehouse.load_log import rejection_reasons
-from marketlens.plans.warehouse.loads import LoadResult, load_dimension_drops, load_export, load_order_drops
+from marketlens.plans.warehouse.loads import (
+    LoadResult,
+    load_all_or_nothing,
+    load_dimension_drops,
+    load_export,
+    load_order_drops,
+)
 from marketlens.plans.warehouse.nightly import run_nightly
-from marketlens.plans.warehouse.removals import cascade_delete
-from marketlens.schema import ITEMS, PAYMENTS, REVIEWS
+from marketlens.plans.warehouse.removals import cascade_delete, delete_from_warehouse
+from marketlens.plans.warehouse.retries import retry_orphans
+from marketlens.schema import ITEMS, PAYMENTS, REMOVAL_REQUESTS, REVIEWS
 from marketlens.session import build_session
 from marketlens.sources.database import Database
 from marketlens.sources.snapshots import SnapshotTable
@@ -55,7 +65,7 @@ OPTIONS = {
     "--archive": {"required": True, "help": "folder that loaded files are moved to"},
     "--output": {"required": True, "help": "folder that the results are published in"},
     "--publish": {"help": "folder to publish the whole result in, under the query's name"},
-    "--requests": {"help": "folder that holds removal_requests.parquet (default: the source)"},
+    "--requests": {"help": "folder that holds removal_requests.parquet (default: that of the tables)"},
     "--model": {"required": True, "help": "folder of the stored model"},
     "--checkpoint": {"required": True, "help": "folder for the stream's progress"},
     "--interval": {"help": "keep watching at this interval, such as '5 minutes', instead of stopping when idle"},
@@ -104,6 +114,23 @@ def _load_dimensions(spark: SparkSession, given: Namespace) -> LoadResult:
     return load_dimension_drops(_warehouse(spark, given), given.input, given.archive)
 
 
+def _load_strictly(spark: SparkSession, given: Namespace) -> LoadResult:
+    """Load each dropped file wholly or not at all."""
+    return load_all_or_nothing(_warehouse(spark, given), given.input, given.archive)
+
+
+def _retry_orphans(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Store the kept records whose parents have arrived since, and count what became of all of them."""
+    return retry_orphans(_warehouse(spark, given)).groupBy("table_name", "fate").count()
+
+
+def _revise_kpis(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Revise the KPI dates that the loads since the last revision affect, and list the revisions, latest first."""
+    keeper = KpiKeeper(_warehouse(spark, given))
+    keeper.revise(given.run_time or utc_now(), night_by_night=True)
+    return keeper.revisions().orderBy("drop_date", "kpi_date", ascending=False)
+
+
 def _nightly(spark: SparkSession, given: Namespace) -> LoadResult:
     """Load all dropped files, refresh the summaries and revise the KPIs."""
     return run_nightly(_warehouse(spark, given), given.input, given.archive, given.run_time).load
@@ -129,7 +156,7 @@ def _refresh(spark: SparkSession, given: Namespace) -> DataFrame:
 def _kpis(spark: SparkSession, given: Namespace) -> DataFrame:
     """Insert or replace one date or a range of dates in the KPI table."""
     run = KpiRun(given.run_time or utc_now(), given.date or given.first, given.date or given.last)
-    return upsert_daily_kpis(spark, _source(spark, given), given.output, [run])
+    return store_daily_kpis(Tables(spark, _source(spark, given)), given.output, run)
 
 
 def _clean(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -137,8 +164,29 @@ def _clean(spark: SparkSession, given: Namespace) -> DataFrame:
     return clean_export_tables(spark, _source(spark, given), given.output)
 
 
+def _clean_raw(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Publish profiles and cleaned tables of the nine exported CSV files."""
+    return clean_raw_export(spark, given.input, given.output)
+
+
+def _profile_drops(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Publish a profile of every column of the waiting files, without loading them."""
+    return SnapshotTable(spark, given.output, "drop_profile").publish(profile_drop_folder(spark, given.input))
+
+
+def _history(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Publish the order tables by purchase month."""
+    return partition_order_history(spark, _source(spark, given), given.output)
+
+
 def _delete(spark: SparkSession, given: Namespace) -> DataFrame:
-    """Apply the removal requests and publish the surviving tables."""
+    """Apply the removal requests to a warehouse."""
+    requests = Tables(spark, given.requests or given.warehouse).read(REMOVAL_REQUESTS)
+    return delete_from_warehouse(_warehouse(spark, given), requests)
+
+
+def _survivors(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Publish the tables that the removal requests would leave."""
     return cascade_delete(spark, _source(spark, given), given.output, given.requests)
 
 
@@ -192,13 +240,20 @@ COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "load-export": (_load_export, _LOADS),
     "load-orders": (_load_orders, _LOADS),
     "load-dimensions": (_load_dimensions, _LOADS),
+    "load-strictly": (_load_strictly, _LOADS),
+    "retry-orphans": (_retry_orphans, ("--warehouse", "--base")),
+    "revise-kpis": (_revise_kpis, ("--warehouse", "--base", "--run-time")),
     "nightly": (_nightly, (*_LOADS, "--run-time")),
     "rejects": (_rejects, ("--warehouse",)),
     "to-database": (_to_database, (*_READS, "--url")),
     "refresh": (_refresh, ("summary", *_READS, "--output")),
     "kpis": (_kpis, (*_READS, "--output", "--date", "--first", "--last", "--run-time")),
     "clean": (_clean, (*_READS, "--output")),
-    "delete": (_delete, (*_READS, "--output", "--requests")),
+    "clean-raw": (_clean_raw, ("--input", "--output")),
+    "profile-drops": (_profile_drops, ("--input", "--output")),
+    "history": (_history, (*_READS, "--output")),
+    "delete": (_delete, ("--warehouse", "--base", "--requests")),
+    "survivors": (_survivors, (*_READS, "--output", "--requests")),
     "revenue-study": (_revenue_study, (*_READS, "--output")),
     "train": (_train, (*_READS, "--model", "--trees", "--depth")),
     "score": (_score, (*_READS, "--model", "--output")),

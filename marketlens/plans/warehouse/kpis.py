@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -10,14 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import date_of, timestamp
-from marketlens.functions.numbers import money_sum, or_zero
+from marketlens.functions.numbers import MONEY, money_sum, or_zero
 from marketlens.plans.facts import PERSON, PURCHASED
-from marketlens.sources.scratch import scratch_path
+from marketlens.schema import AMOUNT, INT, PAYMENTS, TIMESTAMP, Field, Table
 from marketlens.sources.snapshots import SnapshotTable
-from marketlens.sources.tables import Source, Tables
+from marketlens.sources.tables import Tables
 
 KPI_DATE = "kpi_date"
 FIGURES = ("total_orders", "gmv", "new_customers")
+KPI_DDL = f"{KPI_DATE} date, total_orders bigint, gmv {MONEY}, new_customers bigint, updated_at {TIMESTAMP}"
+
+# Payments under the purchase date of their order.
+PAYMENT_LEDGER = Table(
+    "payment_ledger",
+    (Field("order_id"), Field("payment_sequential", INT), Field(KPI_DATE, "date"), Field("payment_value", AMOUNT)),
+    key=PAYMENTS.key,
+)
 
 
 @dataclass(frozen=True)
@@ -33,16 +40,9 @@ class KpiRun:
         return cls(run_time, day, day)
 
 
-# The runs that start the table from the export: history up to June 2018, then from that June on.
-BACKFILL = (
-    KpiRun(datetime(2018, 9, 1, 3), last=date(2018, 6, 30)),
-    KpiRun(datetime(2018, 9, 2, 3), first=date(2018, 6, 1)),
-)
-
-
-def kpi_table(spark: SparkSession, store_dir: str) -> SnapshotTable:
+def kpi_table(spark: SparkSession, store_dir: str, own_versions_kept: int | None = None) -> SnapshotTable:
     """The stored KPI table of a folder."""
-    return SnapshotTable(spark, store_dir, "daily_kpis", [KPI_DATE])
+    return SnapshotTable(spark, store_dir, "daily_kpis", [KPI_DATE], own_versions_kept)
 
 
 def paid_per_day(paid_orders: DataFrame) -> DataFrame:
@@ -50,6 +50,11 @@ def paid_per_day(paid_orders: DataFrame) -> DataFrame:
     return paid_orders.groupBy(KPI_DATE).agg(F.count("*").alias("total_orders"), money_sum("paid").alias("gmv"))
 
 
+def ledger_totals(payments: DataFrame) -> DataFrame:
+    """Sum rows of the payment ledger by date."""
+    return paid_per_day(payments.groupBy(KPI_DATE, "order_id").agg(F.sum("payment_value").alias("paid")))
+
+
 def new_customers_per_day(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The number of people whose earliest order, paid or not, falls on each date."""
     return (
@@ -70,44 +75,33 @@ def _calendar(tables: Tables, first: date | None, last: date | None) -> DataFram
 
 
 def daily_kpis(tables: Tables, first: date | None = None, last: date | None = None) -> DataFrame:
-    """The KPIs of every date in a range, in one pass however long it is. A quiet day has zeros."""
+    """The KPIs of every date in a range, in one pass however long it is. A quiet day has zeros.
+
+    With both ends given, only the payments of the range's orders and the history of its buyers are aggregated.
+    """
     history = tables.orders
     if last:
         history = history.where(F.col(PURCHASED) < timestamp(last + timedelta(days=1)))
     in_range = history.where(F.col(PURCHASED) >= timestamp(first)) if first else history
-    payments = tables.payments.groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
-    paid_orders = in_range.join(payments, "order_id").withColumn(KPI_DATE, date_of(PURCHASED))
+    payments, customers = tables.payments, tables.customers
+    if first and last:
+        payments = payments.join(in_range, "order_id", "left_semi")
+        buyers = customers.join(in_range, "customer_id", "left_semi").select(PERSON).distinct()
+        customers = customers.join(buyers, PERSON, "left_semi")
+    paid = payments.groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
+    paid_orders = in_range.join(paid, "order_id").withColumn(KPI_DATE, date_of(PURCHASED))
     return (
         _calendar(tables, first, last)
         .join(paid_per_day(paid_orders), KPI_DATE, "left")
-        .join(new_customers_per_day(history, tables.customers), KPI_DATE, "left")
+        .join(new_customers_per_day(history, customers), KPI_DATE, "left")
         .withColumns({figure: or_zero(figure) for figure in FIGURES})
     )
 
 
-def upsert_daily_kpis(
-    spark: SparkSession, source: Source, store_dir: str | None = None, runs: Sequence[KpiRun] = BACKFILL
-) -> DataFrame:
-    """Insert or replace each run's dates in the KPI table, stamped with its time, and return the table.
-
-    Other dates stay as they are, and so does the whole table if a run fails. Without ``store_dir`` a new
-    table is filled that lasts as long as the Spark application.
-    """
-    table = kpi_table(spark, store_dir or scratch_path(spark, "kpis"))
-    for run in runs:
-        figures = daily_kpis(Tables(spark, source), run.first, run.last)
-        table.upsert(figures.withColumn("updated_at", timestamp(run.run_time)))
-    return table.read()
-
-
-def revise_daily_kpis(tables: Tables, store_dir: str, run_time: datetime) -> DataFrame:
-    """Upsert the dates whose stored KPIs are missing or no longer right, and return the table.
+def store_daily_kpis(tables: Tables, store_dir: str, run: KpiRun) -> DataFrame:
+    """Insert or replace a run's dates in the KPI table, stamped with its time, and return the table.
 
-    A late order can move its buyer's first purchase away from any other date, so finding the affected dates
-    takes all orders anyway. Comparing with the stored table also repairs whatever a stopped run left undone.
+    Other dates stay as they are, and so does the whole table if the run fails.
     """
-    table = kpi_table(tables.spark, store_dir)
-    figures = daily_kpis(tables)
-    if table.exists():
-        figures = figures.join(table.read(), figures.columns, "left_anti")
-    return table.upsert(figures.withColumn("updated_at", timestamp(run_time)))
+    figures = daily_kpis(tables, run.first, run.last)
+    return kpi_table(tables.spark, store_dir).upsert(figures.withColumn("updated_at", timestamp(run.run_time)))

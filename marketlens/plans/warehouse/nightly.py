@@ -8,11 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from marketlens.functions.dates import utc_now
-from marketlens.plans.warehouse.kpis import revise_daily_kpis
+from marketlens.plans.warehouse.kpi_revisions import KpiKeeper
 from marketlens.plans.warehouse.loads import LoadResult, load_drops
 from marketlens.plans.warehouse.summaries import refresh_daily_order_summary, refresh_seller_performance
 from marketlens.session import run_concurrently
-from marketlens.sources.tables import Tables
 from marketlens.sources.warehouse import Warehouse
 
 
@@ -35,7 +34,7 @@ def run_nightly(
     spark = warehouse.spark
     load = load_drops(warehouse, drop_dir, archive_dir)
     steps = (
-        lambda: revise_daily_kpis(Tables(spark, warehouse), warehouse.folder, run_time or utc_now()),
+        lambda: KpiKeeper(warehouse).revise(run_time or utc_now()),
         lambda: refresh_daily_order_summary(spark, warehouse, warehouse.folder),
         lambda: refresh_seller_performance(spark, warehouse, warehouse.folder),
     )

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.frames import union_all
+from marketlens.operators.frames import literal_table, union_all
 from marketlens.operators.keys import absent_rows
-from marketlens.operators.report_tables import side_by_side
 from marketlens.schema import CUSTOMERS, ORDER_CHILD_TABLES, ORDERS, PRODUCTS, REMOVAL_REQUESTS, SELLERS, Table
 from marketlens.session import run_concurrently
-from marketlens.sources.scratch import materialize, scratch_path
+from marketlens.sources.scratch import materialize, scratch_path, scratch_scope
 from marketlens.sources.snapshots import SnapshotTable
 from marketlens.sources.tables import Source, Tables
+from marketlens.sources.warehouse import Warehouse
 
 # Removing a row of these tables removes the rows that refer to it. A customer's orders protect it instead.
 CASCADING = (ORDERS, PRODUCTS, SELLERS)
@@ -34,19 +36,34 @@ def known_requests(tables: Tables, requests: DataFrame) -> DataFrame:
     )
 
 
-def surviving_rows(tables: Tables, requests: DataFrame) -> dict[Table, DataFrame]:
-    """What is left of each affected table after the result of ``known_requests`` is applied."""
+def surviving_rows(read: Callable[[Table], DataFrame], requests: DataFrame, table: Table) -> DataFrame:
+    """What is left of a table, in all its columns, after the result of ``known_requests`` is applied."""
+    rows = left = read(table)
+    if table is CUSTOMERS:
+        unprotected = absent_rows(_keys_of(requests, table), surviving_rows(read, requests, ORDERS), table.key)
+        return rows.join(unprotected, "customer_id", "left_anti")
+    for cause in table.parents if table in ORDER_CHILD_TABLES else (table,):
+        left = left.join(_keys_of(requests, cause), list(cause.key), "left_anti")
+    return left.select(rows.columns)
+
+
+def _apply(
+    read: Callable[[Table], DataFrame], requests: DataFrame, store: Callable[[Table, DataFrame], DataFrame]
+) -> DataFrame:
+    """Store the survivors, children before their parents so that readers never meet a new orphan, and count them."""
 
-    def without(table: Table, causes: tuple[Table, ...]) -> DataFrame:
-        rows = tables.read(table)
-        for cause in causes:
-            rows = rows.join(_keys_of(requests, cause), list(cause.key), "left_anti")
-        return rows.select(table.columns)
+    def apply(table: Table) -> tuple:
+        before = read(table).count()
+        stored = store(table, surviving_rows(read, requests, table))
+        after = stored.count()
+        blocked = stored.join(_keys_of(requests, table), "customer_id", "semi").count() if table is CUSTOMERS else 0
+        return table.name, before, before - after, after, blocked
 
-    survivors = {table: without(table, table.parents) for table in ORDER_CHILD_TABLES}
-    survivors |= {table: without(table, (table,)) for table in CASCADING}
-    unprotected = absent_rows(_keys_of(requests, CUSTOMERS), survivors[ORDERS], CUSTOMERS.key)
-    return survivors | {CUSTOMERS: tables.customers.join(unprotected, "customer_id", "left_anti")}
+    spark = requests.sparkSession
+    groups = (ORDER_CHILD_TABLES, CASCADING, (CUSTOMERS,))
+    figures = [row for group in groups for row in run_concurrently(spark, apply, group)]
+    counts = ", ".join(f"rows_{name} bigint" for name in ("before", "removed", "after", "blocked"))
+    return literal_table(spark, figures, f"table_name string, {counts}")
 
 
 def cascade_delete(
@@ -55,25 +72,27 @@ def cascade_delete(
     """Apply all removal requests, publish the seven surviving tables and count what went.
 
     An order takes its items, payments and reviews along, and a product or seller its items. A customer who
-    still has an order stays and counts as blocked. Children are published before their parents, so readers
-    never meet a new orphan. Without ``output_dir`` the tables last as long as the Spark application. The
-    table ``removal_requests`` is looked for in ``requests_source``, by default among the shop's tables.
+    still has an order stays and counts as blocked. The source is left as it is; ``delete_from_warehouse`` is the
+    same job in place. Without ``output_dir`` the tables last as long as the Spark application. The table
+    ``removal_requests`` is looked for in ``requests_source``, by default among the shop's tables.
     """
     tables = Tables(spark, source)
     output_dir = output_dir or scratch_path(spark, "survivors")
     requests = known_requests(tables, Tables(spark, requests_source or source).read(REMOVAL_REQUESTS))
-    survivors = surviving_rows(tables, requests)
-
-    def publish(table: Table) -> list[DataFrame]:
-        after = SnapshotTable(spark, output_dir, table.name).publish(survivors[table])
-        counts = {"rows_before": tables.read(table), "rows_after": after}
-        if table is CUSTOMERS:
-            counts["rows_blocked"] = after.join(_keys_of(requests, table), "customer_id", "left_semi")
-        return [rows.selectExpr(f"count(*) AS {name}") for name, rows in counts.items()]
-
-    figures = {}
-    for group in (ORDER_CHILD_TABLES, CASCADING, (CUSTOMERS,)):
-        figures.update(zip([table.name for table in group], run_concurrently(spark, publish, group), strict=True))
-    return side_by_side(figures, "table_name").selectExpr(
-        "table_name", "rows_before", "rows_before - rows_after AS rows_removed", "rows_after", "rows_blocked"
-    )
+    return _apply(tables.read, requests, lambda table, rows: SnapshotTable(spark, output_dir, table.name).publish(rows))
+
+
+def delete_from_warehouse(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """Apply removal requests to a warehouse itself, by the rules of ``cascade_delete``, and count what went.
+
+    Only tables that lose rows are rewritten, with their lineage and buckets. A stopped deletion is finished by running
+    it again, and the next nightly run brings summaries and KPIs into line.
+    """
+
+    def rewrite(table: Table, survivors: DataFrame) -> DataFrame:
+        if survivors.count() < warehouse.read(table).count():
+            warehouse.rewrite(table, survivors)
+        return warehouse.read(table)
+
+    with scratch_scope(warehouse.spark):
+        return _apply(warehouse.read, known_requests(Tables(warehouse.spark, warehouse), requests), rewrite)

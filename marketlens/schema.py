@@ -65,6 +65,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    def without_rules(self) -> Table:
+        """The same columns with nothing but their types."""
+        return Table(self.name, tuple(Field(field.name, field.type) for field in self.fields), self.key)
+
 
 def _id(name: str) -> Field:
     return Field(name, required=True, max_length=32)

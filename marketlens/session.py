@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
@@ -45,3 +45,19 @@ def run_concurrently(
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_in_order(spark: SparkSession, action: Callable[[Item], object], needs: Mapping[Item, Sequence[Item]]) -> None:
+    """Like ``run_concurrently``, but an item starts only when the earlier items that it ``needs`` have succeeded."""
+    started = {}
+
+    def when_ready(item: Item) -> None:
+        for earlier in needs[item]:
+            started[earlier].result()
+        action(item)
+
+    with ThreadPoolExecutor(len(needs) or 1) as pool:
+        for item in needs:
+            started[item] = pool.submit(copy_context().run, inheritable_thread_target(spark)(when_ready), item)
+    for future in started.values():
+        future.result()

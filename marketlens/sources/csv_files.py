@@ -2,39 +2,29 @@
 
 Spark's CSV source reads a file with multi-line records in a single task, applies one layout to all files
 and forgets the order of records. Loads need the opposite of all three. So files are read as text, which
-Spark splits into blocks, and the few lines that belong together are joined again by number.
+Spark splits into blocks, and each line is parsed as a record in the pass that reads it. The few lines that
+belong together are then joined by number and parsed again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marketlens.functions.cells import CELL, MICROSECONDS_FORMAT, QUOTED_TEXT, WRITER_OPTIONS, matches
-from marketlens.functions.sql_text import array_of, listed
-from marketlens.operators.frames import aggregated
-from marketlens.operators.parsing import missing_columns, parse_records
+from marketlens.functions.cells import MICROSECONDS_FORMAT, WRITER_OPTIONS
+from marketlens.functions.sql_text import Sql, listed
+from marketlens.operators.frames import aggregated, literal_table
+from marketlens.operators.parsing import HEADER_NAMES, IS_VALID, parse_records
 from marketlens.schema import Table
+from marketlens.sources import csv_spans
 from marketlens.sources.files import escape_glob
 from marketlens.sources.scratch import materialize
 
 LINE_END = "\n"
 
-# A line that ends inside a quoted cell, and one that starts inside a quoted cell and finishes the record.
-OPENING_LINE = rf'(?:{CELL},)*+"{QUOTED_TEXT}'
-CLOSING_LINE = rf'{QUOTED_TEXT}"(?:,{CELL})*+\r?'
-
-_BLOCK = ["file_id", "block"]
-_IN_BLOCK = "(PARTITION BY file_id, block ORDER BY line)"
-_EARLIER_BLOCKS = "(PARTITION BY file_id ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-_ODD_QUOTES = """(octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1"""
-
-# A CRLF line end leaves its carriage return behind.
-_WITHOUT_RETURN = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
-
 
 class MissingColumnsError(ValueError):
     """A file's header lacks columns of its table."""
@@ -51,104 +41,102 @@ def located_lines(text: DataFrame) -> DataFrame:
     return text.selectExpr("_metadata.file_path AS file_id", "_metadata.file_block_start AS block", "value AS text")
 
 
+def _without_return(text: Sql) -> Sql:
+    """A CRLF line end leaves its carriage return behind."""
+    return rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
+
+
+@dataclass(frozen=True, order=True)
+class Header:
+    """A file's path, its first line, and the columns that this names."""
+
+    file_id: str
+    header_line: str
+    names: list[str]
+
+
 @dataclass(frozen=True)
 class CsvFiles:
-    """Files taken apart into headers and records.
-
-    ``headers`` has ``file_id`` (the path) and ``header_line``; a file without bytes has no row. ``records``
-    has ``file_id``, ``record_id`` (the number of the record's first line) and ``record_text``.
-    """
+    """Files, given as their ``located_lines``, which must not have been shuffled or filtered within a file."""
 
-    headers: DataFrame
-    records: DataFrame
+    lines: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, paths: Sequence[str]) -> CsvFiles:
         """Read files, or folders of part files."""
-        return cls.from_lines(located_lines(spark.read.text([escape_glob(p) for p in paths], lineSep=LINE_END)))
-
-    @classmethod
-    def from_lines(cls, lines: DataFrame) -> CsvFiles:
-        """Assemble the result of ``located_lines``, which must not have been shuffled or filtered."""
-        # Stored, because a second scan could cut the files into other blocks after the cluster changed size.
-        lines = materialize(lines.selectExpr("*", "monotonically_increasing_id() AS serial", f"{_ODD_QUOTES} AS odd"))
-        blocks = materialize(_blocks(lines))
-        numbered = lines.join(blocks, _BLOCK).selectExpr(*_BLOCK, "serial + shift AS line", "odd", "text")
-        body = numbered.where("line > 1")
-        if not blocks.where("has_odd_line").isEmpty():
-            body = _join_lines(body, materialize(_long_records(body)))
-        return cls(
-            numbered.where("block = 0 AND line = 1").selectExpr("file_id", f"{_WITHOUT_RETURN} AS header_line"),
-            body.selectExpr("file_id", "line AS record_id", f"{_WITHOUT_RETURN} AS record_text"),
+        return cls(located_lines(spark.read.text([escape_glob(path) for path in paths], lineSep=LINE_END)))
+
+    @cached_property
+    def headers(self) -> list[Header]:
+        """One for each file that has any bytes, ordered by path."""
+        firsts = aggregated(self.lines.where("block = 0"), ["file_id"], text="first(text)")
+        headers = firsts.selectExpr("file_id", f"{_without_return('text')} AS header_line")
+        return sorted(Header(*row) for row in headers.selectExpr("*", HEADER_NAMES).collect())
+
+    def listing(self) -> DataFrame:
+        """The ``file_id`` and ``header_line`` of each file, numbered as its ``part``."""
+        rows = [(part, header.file_id, header.header_line) for part, header in enumerate(self.headers)]
+        return literal_table(self.lines.sparkSession, rows, "part int, file_id string, header_line string")
+
+    def records(
+        self, table: Table, listing: DataFrame, time_format: str = MICROSECONDS_FORMAT, keep_text: bool = False
+    ) -> DataFrame:
+        """The stored result of ``parse_records`` for the files of a ``listing``, which may have further columns.
+
+        ``record_id`` is the number of a record's first line. ``record_text`` may be null for a valid record,
+        unless ``keep_text``.
+
+        A stray quote spoils only its own line. Lines are joined only if they make one record as wide as the header,
+        and not if that has a cell which its column cannot hold while a line within it is a valid record by itself.
+        """
+        each_line = self.lines.selectExpr(
+            "file_id",
+            "block",
+            "monotonically_increasing_id() AS serial",
+            r"endswith(text, '\r') AS has_return",
+            "length(text) AS characters",
+            f"{csv_spans.has_odd_quotes('text')} AS odd",
+            f"{_without_return('text')} AS record_text",
         )
+        text = f"""if({keep_text} OR NOT {IS_VALID} OR contains(record_text, '"'), record_text, NULL) AS record_text"""
+        parsed = parse_records(each_line, listing, table, time_format)
+        # Stored, because a second scan could cut the files into other blocks after the cluster changed size.
+        stored = materialize(parsed.selectExpr("* EXCEPT (file_id, record_text)", text))
+        lines, has_candidates = csv_spans.numbered(stored)
+        carried = [name for name in listing.columns if name not in ("file_id", "header_line")]
+        columns = [*carried, "record_id", "record_text", *table.columns, "malformed", "violations"]
+        if not has_candidates:
+            return lines.selectExpr(columns)
+
+        widths = listing.selectExpr("part", "file_id", f"size({HEADER_NAMES}) AS width")
+        room = sum(field.max_length or 0 for field in table.fields) or None
+        spans = csv_spans.joined_lines(lines.selectExpr("*", f"{IS_VALID} AS sound"), widths, room)
+        joined = parse_records(spans.drop("part"), listing, table, time_format)
+        joined = materialize(joined.where("NOT (hides_record AND violations RLIKE ':(type|value|length)')"))
+        lacks_text, may_overlap = joined.selectExpr("bool_or(lacks_text)", "bool_or(may_overlap)").first()
+        if lacks_text:
+            return self.records(table, listing, time_format, keep_text=True)
+        joined = csv_spans.without_overlaps(joined) if may_overlap else joined
+        covered = joined.selectExpr("part", "explode(sequence(record_id, last_line)) AS record_id")
+        # Only lines that kept their text can be among them, so the others take no part in the join.
+        uncovered = lines.where("record_text IS NOT NULL").join(covered, ["part", "record_id"], "left_anti")
+        whole, uncovered, joined = (rows.selectExpr(columns) for rows in (lines, uncovered, joined))
+        return whole.where("record_text IS NULL").union(materialize(uncovered.union(joined)))
 
 
 def read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read files by column name into a table's types, without applying its rules.
+    """Read files by column name into a table's types, without applying its rules or padding its zip prefixes.
 
     A missing column raises at once. A record that does not fit the types fails the query that reads it.
     """
     files = CsvFiles.read(spark, [path])
-    headers = materialize(files.headers)
-    lacking = headers.selectExpr("file_id", f"{missing_columns(array_of(table.columns))} AS missing")
-    if incomplete := lacking.where("size(missing) > 0").first():
-        raise MissingColumnsError(f"{incomplete.file_id} lacks {', '.join(incomplete.missing)}")
-    unreadable = "malformed OR contains(violations, ':type')"
-    complaint = "format_string('line %d of %s is unreadable: %s', record_id, file_id, violations)"
+    for header in files.headers:
+        if missing := sorted(set(table.columns) - set(header.names)):
+            raise MissingColumnsError(f"{header.file_id} lacks {', '.join(missing)}")
+    listing = files.listing().selectExpr("*", "file_id AS path")
+    complaint = "format_string('line %d of %s is unreadable: %s', record_id, path, violations)"
     return (
-        parse_records(files.records, headers, table, MICROSECONDS_FORMAT)
-        .selectExpr(f"if({unreadable}, raise_error({complaint}), struct({listed(table.columns)})) AS checked")
+        files.records(table.without_rules(), listing)
+        .selectExpr(f"if({IS_VALID}, struct({listed(table.columns)}), raise_error({complaint})) AS checked")
         .select("checked.*")
     )
-
-
-def _blocks(lines: DataFrame) -> DataFrame:
-    """Per block, the ``shift`` that turns the serial numbers of its lines into line numbers."""
-    blocks = aggregated(lines, _BLOCK, size="count(*)", serial="min(serial)", has_odd_line="max(odd)")
-    shift = f"zeroifnull(sum(size) OVER {_EARLIER_BLOCKS}) - serial + 1"
-    return blocks.selectExpr(*_BLOCK, f"{shift} AS shift", "has_odd_line")
-
-
-def _spans(lines: DataFrame) -> DataFrame:
-    """The ``first_line`` and ``last_line`` of every multi-line record.
-
-    Only a line with an odd number of quotes can open or close such a record, and most can do just one of
-    the two, which settles whether a cell is open after them. The rest flip the state before them, so it
-    follows from counting them since the last settled line. Blocks are counted apart and then chained.
-    An opening that nothing closes stays a record of its own: a stray quote spoils one line, not the file.
-    """
-    opens, closes = matches("text", OPENING_LINE), matches("text", CLOSING_LINE)
-    turns = (
-        lines.where("odd")
-        .selectExpr(*_BLOCK, "line", f"{opens} AS opens", f"{closes} AS closes")
-        .where("opens OR closes")
-        .selectExpr("*", f"row_number() OVER {_IN_BLOCK} AS turn")
-        # A cell is open after a turn if turn + phase is odd. A settled line fixes the phase.
-        .selectExpr("*", f"last(if(opens != closes, turn + int(opens), NULL)) IGNORE NULLS OVER {_IN_BLOCK} AS phase")
-    )
-    file_phase = f"zeroifnull(last(phase + earlier) IGNORE NULLS OVER {_EARLIER_BLOCKS})"
-    inherited = (
-        aggregated(turns, _BLOCK, turns="count(*)", phase="max_by(phase, turn)")
-        .selectExpr("*", f"zeroifnull(sum(turns) OVER {_EARLIER_BLOCKS}) AS earlier")
-        .selectExpr(*_BLOCK, "earlier", f"{file_phase} + earlier AS inherited")
-    )
-    left_open = "(turn + coalesce(phase, inherited)) % 2 = 1"
-    paired = turns.join(inherited, _BLOCK).selectExpr("*", f"earlier + turn - int(NOT {left_open}) AS opening_turn")
-    spans = aggregated(paired, ["file_id", "opening_turn"], first_line="min(line)", last_line="max(line)")
-    return spans.where("first_line < last_line")
-
-
-def _long_records(lines: DataFrame) -> DataFrame:
-    """Every multi-line record with its span and its whole ``text``."""
-    continued = _spans(lines).withColumn("line", F.expr("explode(sequence(first_line, last_line))"))
-    return aggregated(
-        lines.join(materialize(continued), ["file_id", "line"]),
-        ["file_id", "first_line", "last_line"],
-        text=r"array_join(sort_array(collect_list(struct(line, text))).text, '\n')",
-    )
-
-
-def _join_lines(lines: DataFrame, long_records: DataFrame) -> DataFrame:
-    continued = long_records.selectExpr("file_id", "explode(sequence(first_line, last_line)) AS line")
-    single = lines.join(continued, ["file_id", "line"], "left_anti").select("file_id", "line", "text")
-    return single.union(long_records.select("file_id", "first_line", "text"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
@@ -95,6 +95,12 @@ class Files:
             raise FileExistsError(path)
         system.mkdirs(location)
 
+    def disposable_folder(self, path: str) -> Callable[[], None]:
+        """Create a folder that did not exist before, and return the function that removes it again."""
+        self.create_folder(path)
+        system, location = self._locate(path)
+        return lambda: system.delete(location, True)
+
     def _new_folder(self, parent: str) -> str:
         path = join_path(parent, f"marketlens-{uuid4().hex}")
         self.create_folder(path)

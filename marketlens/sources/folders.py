@@ -16,11 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.sql_text import literal
 from marketlens.schema import Table
-from marketlens.sources.files import Entry, Files, escape_glob, join_path
+from marketlens.sources.files import Files, escape_glob, join_path
 
 # A bucketed folder holds an empty file of this name, followed by the number of buckets.
 BUCKETS_MARKER = "_BUCKETS_"
 
+# Likewise in a folder that has been rewritten, followed by a name of its own.
+EDITION_MARKER = "_EDITION_"
+
+# Folders beside the tables, for changes that are being written, that count but are not in place yet, and that are over.
+_DRAFTS, _COMMITTED, RETIRED = "_drafts", "_committed", "retired"
+_ADDITION, _REPLACEMENT = "addition", "replacement"
+
 # An append publishes whatever finished tasks have left in the work folder of this number. It is 0 unless
 # set, so the files of an append that was killed would come out with the next one, and their rows twice.
 _WORK_FOLDER_OPTION = "mapreduce.job.application.attempt.id"
@@ -36,20 +43,28 @@ def _unused_work_folder() -> int:
     return secrets.randbits(31)
 
 
-def _bucket_count(marker: Entry) -> int:
-    return int(marker.name.removeprefix(BUCKETS_MARKER))
+def append_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Add rows to a Parquet folder without picking up what a killed append has left there."""
+    writer = rows.write.mode("append").option(_WORK_FOLDER_OPTION, _unused_work_folder())
+    writer.partitionBy(*partition_by).parquet(path)
 
 
 class TableFolder:
-    """The table at ``<folder>/<name>.parquet``. Bucketed or not, any Parquet reader can open its files."""
+    """The table at ``<folder>/<name>.parquet``. Bucketed or not, any Parquet reader can open its files.
+
+    ``append_at_once`` and ``rewrite`` take effect by renaming one finished folder. Moving its content into place
+    takes more steps, and whoever opens the table after a stop between them completes them first.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, table: Table):
         self._spark = spark
+        self._folder = folder
         self._table = table
         self._path = join_path(folder, f"{table.name}.parquet")
         self._files = Files(spark)
 
     def exists(self) -> bool:
+        self._settle()
         return self._files.exists(self._path)
 
     def create_bucketed(self, buckets: int) -> None:
@@ -64,32 +79,74 @@ class TableFolder:
 
     def read(self) -> DataFrame:
         """The declared columns of the rows as of now; later appends do not show."""
-        if marker := self._marker():
-            with self._in_catalog(marker) as name:
+        if buckets := self._marked(BUCKETS_MARKER):
+            with self._in_catalog(self._path, buckets) as name:
                 return self._spark.table(name)
         return self._spark.read.schema(self._table.ddl).parquet(escape_glob(self._path))
 
+    def edition(self) -> str | None:
+        """A name that changes with every ``rewrite``; None if the table has only ever been appended to."""
+        return self._marked(EDITION_MARKER)
+
     def append(self, rows: DataFrame) -> None:
-        """Add rows. Declared columns that they lack read as null."""
-        if marker := self._marker():
+        """Add rows. Declared columns that they lack read as null. A stop can leave some of them stored."""
+        self._settle()
+        self._write(rows, self._path)
+
+    def append_at_once(self, rows: DataFrame) -> None:
+        """Add rows so that a stop leaves all of them stored or none."""
+        self._commit(self._draft(rows), _ADDITION)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace the rows and keep the buckets. The old files go to ``<folder>/retired``, for the owner to purge."""
+        draft, buckets = self._draft(rows), self._marked(BUCKETS_MARKER)
+        self._files.write_text(join_path(draft, EDITION_MARKER + uuid4().hex))
+        if buckets:
+            self._files.write_text(join_path(draft, BUCKETS_MARKER + buckets))
+        self._commit(draft, _REPLACEMENT)
+
+    def _draft(self, rows: DataFrame) -> str:
+        self._settle()
+        draft = join_path(self._folder, _DRAFTS, uuid4().hex)
+        self._write(rows, draft)
+        return draft
+
+    def _commit(self, draft: str, kind: str) -> None:
+        self._files.move(draft, join_path(self._folder, _COMMITTED, f"{self._table.name}.{kind}"))
+        self._settle()
+
+    def _settle(self) -> None:
+        for committed in self._files.find(self._folder, f"{_COMMITTED}/{self._table.name}.*"):
+            retired = join_path(self._folder, RETIRED, f"{self._table.name}-{uuid4().hex}")
+            if committed.name.endswith(_ADDITION):
+                for file in self._files.find(committed.path, "part-*"):
+                    self._files.move(file.path, join_path(self._path, file.name))
+                self._files.move(committed.path, retired)
+            else:
+                if self._files.exists(self._path):
+                    self._files.move(self._path, retired)
+                self._files.move(committed.path, self._path)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if buckets := self._marked(BUCKETS_MARKER):
             complete = no_rows(self._spark, self._table).unionByName(rows, allowMissingColumns=True)
-            with self._in_catalog(marker) as name:
-                complete.hint("rebalance", _bucket_count(marker), self._table.key[0]).write.insertInto(name)
+            with self._in_catalog(path, buckets) as name:
+                complete.hint("rebalance", int(buckets), self._table.key[0]).write.insertInto(name)
         else:
-            rows.write.mode("append").option(_WORK_FOLDER_OPTION, _unused_work_folder()).parquet(self._path)
+            append_parquet(rows, path)
 
-    def _marker(self) -> Entry | None:
-        return next(iter(self._files.find(self._path, f"{BUCKETS_MARKER}*")), None)
+    def _marked(self, prefix: str) -> str | None:
+        return next((marker.name.removeprefix(prefix) for marker in self._files.find(self._path, f"{prefix}*")), None)
 
     @contextmanager
-    def _in_catalog(self, marker: Entry) -> Iterator[str]:
+    def _in_catalog(self, path: str, buckets: str) -> Iterator[str]:
         """Spark knows of buckets only through its catalog. The entry is external: dropping it keeps the files."""
         name = f"{self._table.name}_{uuid4().hex}"
         self._spark.sql(
             f"CREATE TABLE {name} ({self._table.ddl}) USING parquet "
             f"OPTIONS ('{_WORK_FOLDER_OPTION}' = '{_unused_work_folder()}') "
-            f"CLUSTERED BY ({self._table.key[0]}) INTO {_bucket_count(marker)} BUCKETS "
-            f"LOCATION {literal(marker.folder)}"
+            f"CLUSTERED BY ({self._table.key[0]}) INTO {int(buckets)} BUCKETS "
+            f"LOCATION {literal(self._files.qualified(path))}"
         )
         try:
             yield name

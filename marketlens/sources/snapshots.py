@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +21,20 @@ class SnapshotTable:
     A folder counts only once it holds a marker file, which is written after the data is complete and
     checked. Readers therefore never see half a result, a failed write changes nothing, and a query that
     is already running keeps its files. There must be one writer at a time.
+
+    A writer that publishes again and again can limit how many of its own versions stay. It never removes others.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, key: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, key: Sequence[str] = (), own_versions_kept: int | None = None
+    ):
         self.spark = spark
         self.name = name
         self.key = list(key)
         self.path = join_path(folder, name)
         self._files = Files(spark)
+        self._own_versions_kept = own_versions_kept
+        self._discards: deque[Callable[[], None]] = deque()
 
     def versions(self) -> list[str]:
         """The published folders, oldest first. All but the last may be expired once nobody reads them."""
@@ -36,27 +43,36 @@ class SnapshotTable:
     def exists(self) -> bool:
         return bool(self.versions())
 
-    def read(self) -> DataFrame:
-        """The rows that were published last."""
+    def read(self, ddl: str | None = None) -> DataFrame:
+        """The rows that were published last. A partitioned table needs its columns named, in case it has no rows."""
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"no table {self.name} in {posixpath.dirname(self.path)}")
-        return self.spark.read.parquet(escape_glob(versions[-1]))
+        return (self.spark.read.schema(ddl) if ddl else self.spark.read).parquet(escape_glob(versions[-1]))
 
-    def publish(self, rows: DataFrame) -> DataFrame:
+    def publish(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Replace the table, unless its key repeats in the new rows, and return them as stored."""
+        return self._publish(rows, self.versions(), partition_by)
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert or replace rows by key and return the table. It is rewritten, which suits summaries."""
+        if versions := self.versions():
+            rows = replace_by_key(self.spark.read.parquet(escape_glob(versions[-1])), rows, self.key)
+        return self._publish(rows, versions)
+
+    def _publish(self, rows: DataFrame, versions: list[str], partition_by: Sequence[str] = ()) -> DataFrame:
         if self._files.exists(f"{self.path}.parquet"):
             raise FileExistsError(f"{self.path}.parquet would hide the published table; choose another folder")
-        versions = self.versions()
         number = int(posixpath.basename(versions[-1]).split("-")[0]) + 1 if versions else 1
         version = join_path(self.path, f"{number:010d}-{uuid4().hex[:8]}")
-        rows.write.parquet(version)
+        discard = self._files.disposable_folder(version)
+        rows.write.mode("append").partitionBy(*partition_by).parquet(version)
         stored = self.spark.read.schema(rows.schema).parquet(escape_glob(version))
         if self.key:
             require_unique(stored, self.key, self.name)
         self._files.write_text(join_path(version, PUBLISHED))
+        if self._own_versions_kept:
+            self._discards.append(discard)
+            while len(self._discards) > self._own_versions_kept:
+                self._discards.popleft()()
         return stored
-
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or replace rows by key and return the table. It is rewritten, which suits summaries."""
-        return self.publish(replace_by_key(self.read(), rows, self.key) if self.exists() else rows)

@@ -8,6 +8,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens import schema
+from marketlens.session import run_concurrently
+from marketlens.sources.csv_files import read_csv_table
+from marketlens.sources.deliveries import file_name
+from marketlens.sources.files import Files, join_path
 from marketlens.sources.folders import TableFolder
 from marketlens.sources.snapshots import SnapshotTable
 
@@ -17,13 +21,14 @@ Source = str | os.PathLike | Mapping[str, DataFrame]
 class Tables:
     """The tables of a source, each opened only when a query asks for it.
 
-    A source is a folder (an export, a warehouse or the output of a job) or a mapping from table name to
-    DataFrame, for tables that live in a catalog or a database.
+    A source is a folder (an export in Parquet or as raw ``<table>.csv`` files, a warehouse or the output of a job)
+    or a mapping from table name to DataFrame, for tables that live in a catalog or a database.
     """
 
     def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
         self.source = source
+        self._parsed: dict[schema.Table, DataFrame] = {}
 
     def read(self, table: schema.Table) -> DataFrame:
         """The declared columns of one table."""
@@ -31,11 +36,18 @@ class Tables:
             return self.source[table.name].selectExpr(table.columns)
         folder = os.fspath(self.source)
         stored = TableFolder(self.spark, folder, table)
-        return stored.read() if stored.exists() else SnapshotTable(self.spark, folder, table.name).read()
+        if stored.exists():
+            return stored.read()
+        raw = join_path(folder, file_name(table))
+        if Files(self.spark).exists(raw):
+            if table not in self._parsed:
+                self._parsed[table] = read_csv_table(self.spark, raw, table)
+            return self._parsed[table]
+        return SnapshotTable(self.spark, folder, table.name).read()
 
     def export(self) -> dict[str, DataFrame]:
         """The shop's nine tables by name."""
-        return {table.name: self.read(table) for table in schema.EXPORT_TABLES}
+        return dict(zip(schema.SHOP_TABLES, run_concurrently(self.spark, self.read, schema.EXPORT_TABLES), strict=True))
 
     @property
     def orders(self) -> DataFrame:

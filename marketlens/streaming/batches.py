@@ -25,6 +25,12 @@ def arriving_rows(spark: SparkSession, inbox_dir: str, table: Table, files_per_b
     return reader.parquet(escape_glob(inbox_dir))
 
 
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """The same rows, but with a batch at every trigger, for work that is due even when no row has arrived."""
+    beats = stream.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return stream.unionByName(beats.where("value < 0").select(), allowMissingColumns=True)
+
+
 def start(
     stream: DataFrame, handle: Callable[[DataFrame], object], checkpoint_dir: str, interval: str | None
 ) -> StreamingQuery:

@@ -1,34 +1,37 @@
 """Keeping per-day tables current as payments and items stream in.
 
 Distinct orders and buyers cannot be added up across batches. Each stream therefore keeps a narrow ledger of
-the rows it has seen, and recomputes from it just the days that a batch touches. The ledger is sorted by day
-within its files, so a batch of recent rows skips the older ones.
+the rows it has seen, stored by month, and recomputes from it just the days that a batch touches.
+
+Orders and customers are opened anew for every batch. A row whose order is not loaded yet waits, and is tried again
+whenever they have changed, so it counts once whichever of the two arrives first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.dates import date_of, timestamp, utc_now
-from marketlens.functions.sql_text import one_of
-from marketlens.operators.keys import first_per_key
+from marketlens.operators.frames import literal_table
+from marketlens.operators.keys import attach, first_per_key
 from marketlens.plans.facts import PERSON, PURCHASED, item_totals
-from marketlens.plans.warehouse.kpis import KPI_DATE, kpi_table, new_customers_per_day, paid_per_day
+from marketlens.plans.warehouse.kpis import KPI_DATE, PAYMENT_LEDGER, kpi_table, ledger_totals, new_customers_per_day
 from marketlens.plans.warehouse.summaries import DAILY_ORDER_KEY, DAILY_ORDER_SUMMARY, order_buyers, summarize_days
-from marketlens.schema import AMOUNT, INT, ITEMS, PAYMENTS, Field, Table
+from marketlens.schema import AMOUNT, CUSTOMERS, INT, ITEMS, ORDERS, Field, Table
+from marketlens.sources.ledgers import Ledger, distinct_days
 from marketlens.sources.scratch import materialize
 from marketlens.sources.snapshots import SnapshotTable
 from marketlens.sources.tables import Tables
-from marketlens.sources.warehouse import Warehouse
-from marketlens.streaming.batches import start
+from marketlens.streaming.batches import start, with_heartbeat
 
-PAYMENT_LEDGER = Table(
-    "payment_ledger",
-    (Field("order_id"), Field("payment_sequential", INT), Field(KPI_DATE, "date"), Field("payment_value", AMOUNT)),
-    key=PAYMENTS.key,
-)
+# How many of the versions that one run of a stream publishes stay, for readers that still hold them.
+VERSIONS_KEPT = 100
 
 ITEM_LEDGER = Table(
     "item_ledger",
@@ -45,14 +48,36 @@ ITEM_LEDGER = Table(
 )
 
 
-def _record(store: Warehouse, ledger: Table, batch: DataFrame, day: str) -> DataFrame:
-    """Add a batch's unseen rows to a ledger, and return all its rows of the days that the batch touches."""
-    entries = materialize(first_per_key(batch.select(ledger.columns), ledger.key, ledger.columns))
-    # The distinct days are bounded by the calendar.
-    touched = one_of(day, [row[day] for row in entries.select(day).distinct().collect()])
-    unseen = entries.join(store.read(ledger).where(touched), list(ledger.key), "left_anti")
-    store.append(ledger, unseen.sortWithinPartitions(day))
-    return store.read(ledger).where(touched)
+class _Intake:
+    """Matches a stream's rows with their orders, enters them in a ledger, and keeps those that have to wait."""
+
+    def __init__(self, tables: Tables, store_dir: str, table: Table, day: str):
+        self._tables = tables
+        self.ledger = Ledger(tables.spark, store_dir, table, day)
+        self._waiting = SnapshotTable(tables.spark, store_dir, f"{table.name}_waiting", own_versions_kept=2)
+        self._seen_files: set[str] = set()
+
+    def open(self) -> tuple[Tables, bool]:
+        """The orders and customers as they are now, and whether they may differ from those of the last batch."""
+        current = {table.name: self._tables.read(table) for table in (ORDERS, CUSTOMERS)}
+        files = [set(rows.inputFiles()) for rows in current.values()]
+        has_changed = not all(files) or set.union(*files) != self._seen_files
+        self._seen_files = set.union(*files)
+        return Tables(self._tables.spark, current), has_changed
+
+    @contextmanager
+    def entering(self, batch: DataFrame, of_orders: DataFrame) -> Iterator[set[date]]:
+        """Enter the batch and the waiting rows, and give their days. They stop waiting if the block ends well."""
+        table, day = self.ledger.table, self.ledger.day
+        rows = batch.select([name for name in table.columns if name in batch.columns])
+        rows = rows.union(self._waiting.read()) if self._waiting.exists() else rows
+        rows = materialize(first_per_key(rows, table.key, rows.columns))
+        wanted = of_orders.join(rows.select("order_id").distinct(), "order_id", "left_semi")
+        matched = materialize(attach(rows, wanted, ["order_id"], "left"))
+        days = distinct_days(matched, day) - {None}
+        self.ledger.record(matched, days)
+        yield days
+        self._waiting.publish(matched.where(F.isnull(day)).select(rows.columns))
 
 
 def maintain_daily_kpis(
@@ -60,34 +85,45 @@ def maintain_daily_kpis(
 ) -> StreamingQuery:
     """Keep the KPI table current from a stream of all payments; a late one revises its order's date.
 
-    Orders and customers are taken as they stand when the stream starts.
+    First-time buyers are counted again only when orders or customers have been loaded.
     """
-    store, kpis = Warehouse(tables.spark, store_dir), kpi_table(tables.spark, store_dir)
-    purchases = tables.orders.select("order_id", date_of(PURCHASED).alias(KPI_DATE))
-    newcomers = materialize(new_customers_per_day(tables.orders, tables.customers))
+    intake = _Intake(tables, store_dir, PAYMENT_LEDGER, KPI_DATE)
+    kpis = kpi_table(tables.spark, store_dir, VERSIONS_KEPT)
+    newcomers: dict[date, int] = {}
+
+    def recount(current: Tables) -> set[date]:
+        """The stored dates whose number of first-time buyers is no longer right. There is a row per day."""
+        newcomers.clear()
+        newcomers.update(new_customers_per_day(current.orders, current.customers).collect())
+        stored = kpis.read().select(KPI_DATE, "new_customers").collect() if kpis.exists() else []
+        return {day for day, count in stored if count != newcomers.get(day, 0)}
 
     def revise(batch: DataFrame) -> None:
-        touched = _record(store, PAYMENT_LEDGER, batch.join(purchases, "order_id"), KPI_DATE)
-        paid = paid_per_day(touched.groupBy(KPI_DATE, "order_id").agg(F.sum("payment_value").alias("paid")))
-        figures = paid.join(newcomers, KPI_DATE, "left").fillna(0, ["new_customers"])
-        kpis.upsert(figures.withColumn("updated_at", timestamp(utc_now())))
+        current, has_changed = intake.open()
+        if not has_changed and batch.isEmpty():
+            return
+        outdated = recount(current) if has_changed else set()
+        with intake.entering(batch, current.orders.select("order_id", date_of(PURCHASED).alias(KPI_DATE))) as days:
+            counts = literal_table(tables.spark, newcomers.items(), f"{KPI_DATE} date, new_customers bigint")
+            figures = ledger_totals(intake.ledger.on(days | outdated)).join(counts, KPI_DATE, "left")
+            kpis.upsert(figures.fillna(0, ["new_customers"]).withColumn("updated_at", timestamp(utc_now())))
 
-    return start(payments, revise, checkpoint_dir, interval)
+    return start(with_heartbeat(payments), revise, checkpoint_dir, interval)
 
 
 def maintain_daily_order_summary(
     items: DataFrame, tables: Tables, store_dir: str, checkpoint_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the daily order summary equal to a full refresh over all items that a stream has brought.
-
-    Orders and customers are taken as they stand when the stream starts.
-    """
-    store = Warehouse(tables.spark, store_dir)
-    summary = SnapshotTable(tables.spark, store_dir, DAILY_ORDER_SUMMARY, DAILY_ORDER_KEY)
-    buyers = materialize(order_buyers(tables))
+    """Keep the daily order summary equal to a full refresh over all items that a stream has brought."""
+    intake = _Intake(tables, store_dir, ITEM_LEDGER, "order_date")
+    summary = SnapshotTable(tables.spark, store_dir, DAILY_ORDER_SUMMARY, DAILY_ORDER_KEY, VERSIONS_KEPT)
 
     def revise(batch: DataFrame) -> None:
-        touched = _record(store, ITEM_LEDGER, batch.join(buyers, "order_id"), "order_date")
-        summary.upsert(summarize_days(item_totals(touched, *buyers.columns)))
-
-    return start(items, revise, checkpoint_dir, interval)
+        current, has_changed = intake.open()
+        if not has_changed and batch.isEmpty():
+            return
+        buyers = order_buyers(current)
+        with intake.entering(batch, buyers) as days:
+            summary.upsert(summarize_days(item_totals(intake.ledger.on(days), *buyers.columns)))
+
+    return start(with_heartbeat(items), revise, checkpoint_dir, interval)

@@ -24,9 +24,8 @@ def ingest_order_drops(
     """
 
     def load(lines: DataFrame) -> None:
-        load_drops(warehouse, drop_dir, archive_dir, [ORDERS], CsvFiles.from_lines(lines))
+        load_drops(warehouse, drop_dir, archive_dir, [ORDERS], CsvFiles(lines))
 
-    # A batch that is repeated after a stop may name files that it has loaded and archived already.
-    reader = file_stream(warehouse.spark).option("ignoreMissingFiles", True)
-    text = reader.text(join_path(escape_glob(drop_dir), DATE_FOLDER, file_name(ORDERS)), lineSep=LINE_END)
+    pattern = join_path(escape_glob(drop_dir), DATE_FOLDER, file_name(ORDERS))
+    text = file_stream(warehouse.spark).text(pattern, lineSep=LINE_END)
     return start(located_lines(text), load, checkpoint_dir, interval)

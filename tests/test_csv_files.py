@@ -20,10 +20,14 @@ def troublesome_text(draw: random.Random) -> str:
     return "".join(draw.choices(['"', ",", "\n", "\n", "\r\n", "\r", "\\", " ", "a", "#"], k=draw.randrange(6)))
 
 
+def framed(files: CsvFiles) -> list[tuple]:
+    return rows_of(files.records(TRANSLATIONS, files.listing(), keep_text=True), "record_id", "record_text")
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("block_bytes", [61, 1 << 20])
 def test_records_are_found_wherever_the_blocks_cut_a_file(spark, settings, tmp_path, line_end, block_bytes):
-    settings({"spark.sql.files.maxPartitionBytes": str(block_bytes)})
+    settings({"spark.sql.files.maxPartitionBytes": str(block_bytes), "spark.sql.files.maxPartitionNum": "16"})
     draw = random.Random(block_bytes)
     records = [csv_record([troublesome_text(draw), troublesome_text(draw)]) for _ in range(300)]
     records.insert(100, csv_record(["spans many blocks", "line\n" * 80]))
@@ -31,19 +35,26 @@ def test_records_are_found_wherever_the_blocks_cut_a_file(spark, settings, tmp_p
 
     files = CsvFiles.read(spark, [str(tmp_path / "names.csv")])
 
-    assert rows_of(files.headers, "header_line") == [(",".join(TRANSLATIONS.columns),)]
-    assert [text for _, text in rows_of(files.records, "record_id", "record_text")] == records
+    assert [header.header_line for header in files.headers] == [",".join(TRANSLATIONS.columns)]
+    assert [text for _, text in framed(files)] == records
 
 
 def test_a_stray_quote_spoils_only_its_own_line(spark, tmp_path):
     records = ['a,5" nail', 'b,"never closed', "c,fine", 'd,"two\nlines"', 'e,never opened"', 'f,"x\ny"', 'g,"last']
     write_csv_file(tmp_path / "names.csv", TRANSLATIONS, records)
 
-    found = rows_of(CsvFiles.read(spark, [str(tmp_path)]).records, "record_id", "record_text")
+    found = framed(CsvFiles.read(spark, [str(tmp_path)]))
 
     assert found == list(zip([2, 3, 4, 5, 7, 8, 10], records, strict=True))
 
 
+def test_a_valid_record_stays_whole_though_a_line_in_it_looks_like_another(spark, tmp_path):
+    rows = [("a", "first\nlooks,like one\nlast"), ("\n", "\n"), ("\n", "\n"), ("b", "c")]
+    write_csv_file(tmp_path / "names.csv", TRANSLATIONS, rows)
+    files = CsvFiles.read(spark, [str(tmp_path)])
+    assert_rows(files.records(TRANSLATIONS, files.listing()).select(TRANSLATIONS.columns), rows)
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     local, english = TRANSLATIONS.columns
     write_csv_file(tmp_path / "1.csv", TRANSLATIONS, ["bola,ball"], header=f'\N{BOM}"{local}","{english}"')

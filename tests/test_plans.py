@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.keys import attach, first_per_key, matching_keys
 from marketlens.operators.ranking import SortedRows
-from marketlens.plans.delivery_time.features import delivery_features
+from marketlens.plans.delivery_time import features
 from marketlens.plans.quality.dropped_files import parse_dropped_orders
 from marketlens.plans.reports.sales import gmv_running_growth
 from marketlens.plans.warehouse.kpis import daily_kpis
@@ -83,13 +83,21 @@ def test_a_report_reads_only_its_columns_and_rows(spark, small_shop, scans):
 
 def test_the_kpis_of_one_day_filter_the_orders_at_the_scan(spark, small_shop, scans):
     day = date(2018, 6, 30)
-    orders = scans(daily_kpis(Tables(spark, small_shop), day, day), "shop_orders")
-    assert len(orders) == 2 and all("< 2018-07-01" in scan for scan in orders)
-
-
-def test_incomplete_products_are_dropped_at_their_scan(spark, small_shop, scans):
-    products = scans(delivery_features(spark, small_shop), "products")
-    assert products and all("IsNotNull(product_photos_qty)" in scan for scan in products)
+    figures = daily_kpis(Tables(spark, small_shop), day, day)
+    orders = scans(figures, "shop_orders")
+    assert all("< 2018-07-01" in scan for scan in orders)
+    assert sum(">= 2018-06-30" not in scan for scan in orders) == 1
+    above_payments = physical_plan(figures).split("order_payments.parquet")[0]
+    assert above_payments.rindex("LeftSemi") > above_payments.rindex("HashAggregate")
+
+
+def test_items_are_enriched_once_and_incomplete_products_dropped_at_their_scan(spark, small_shop, scans, monkeypatch):
+    frames, store = [], features.materialize
+    monkeypatch.setattr(features, "materialize", lambda rows: frames.append(rows) or store(rows))
+    frames.append(features.delivery_features(spark, small_shop))
+    for table in ("order_items", "sellers", "products"):
+        (scan,) = (scan for frame in frames for scan in scans(frame, table))
+    assert "IsNotNull(product_photos_qty)" in scan
 
 
 def test_a_parser_reads_only_its_files_and_splits_each_record_once(spark, settings, small_shop, scans):

@@ -13,7 +13,7 @@ from marketlens.plans.quality.profiles import duplicate_row_report
 from marketlens.plans.statements import statement_for
 from marketlens.plans.studies.revenue_study import revenue_study_run
 from marketlens.plans.warehouse.backlog import merge_backlog
-from marketlens.plans.warehouse.kpis import KpiRun, upsert_daily_kpis
+from marketlens.plans.warehouse.kpis import KpiRun, store_daily_kpis
 from marketlens.plans.warehouse.removals import cascade_delete
 from marketlens.plans.warehouse.summaries import refresh_order_status_summary
 from marketlens.schema import ITEMS, ORDERS
@@ -59,6 +59,14 @@ def test_a_table_is_not_published_where_readers_would_miss_it(spark, tmp_path):
         SnapshotTable(spark, shop, ORDERS.name).publish(Tables(spark, shop).orders)
 
 
+def test_a_writer_expires_only_its_own_versions(spark, tmp_path):
+    SnapshotTable(spark, str(tmp_path), "totals").publish(spark.range(1))
+    table = SnapshotTable(spark, str(tmp_path), "totals", own_versions_kept=2)
+    for size in (2, 3, 4):
+        table.publish(spark.range(size))
+    assert [spark.read.parquet(version).count() for version in table.versions()] == [1, 3, 4]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="shop_orders"):
         Tables(spark, tmp_path).read(ORDERS)
@@ -70,9 +78,10 @@ def test_a_kpi_run_touches_only_its_own_dates(spark, tmp_path):
     unpaid = write_shop(tmp_path / "unpaid", shop_orders=orders, customers=[customer("c1")])
     payments = [payment("o1"), payment("o2"), payment("o2", 2)]
     paid = write_shop(tmp_path / "paid", shop_orders=orders, customers=[customer("c1")], order_payments=payments)
-    upsert_daily_kpis(spark, unpaid, store, [KpiRun(monday)])
+    store_daily_kpis(Tables(spark, unpaid), store, KpiRun(monday))
 
-    table = upsert_daily_kpis(spark, paid, store, [KpiRun.for_day(tuesday, date(2018, 1, 3))] * 2)
+    for _ in range(2):
+        table = store_daily_kpis(Tables(spark, paid), store, KpiRun.for_day(tuesday, date(2018, 1, 3)))
 
     assert rows_of(table) == [
         (date(2018, 1, 1), 0, 0, 1, monday),

@@ -1,5 +1,6 @@
 """The streams give the batch jobs' results, however their input is batched, repeated or interrupted."""
 
+import time
 from datetime import date, datetime
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from marketlens.plans.warehouse.kpis import daily_kpis, kpi_table
 from marketlens.plans.warehouse.summaries import DAILY_ORDER_SUMMARY, refresh_daily_order_summary
 from marketlens.schema import ITEMS, ORDERS, PAYMENTS, REVIEWS
+from marketlens.sources.ledgers import Ledger
 from marketlens.sources.snapshots import SnapshotTable
 from marketlens.sources.tables import Tables
 from marketlens.sources.warehouse import Warehouse
@@ -17,7 +19,7 @@ from marketlens.streaming.daily_totals import maintain_daily_kpis, maintain_dail
 from marketlens.streaming.reviews import store_first_reviews
 from tests.comparing import rows_of
 from tests.load_by_hand import read_shop
-from tests.shops import customer, order, review, write_csv_file, write_shop, write_table
+from tests.shops import customer, item, order, payment, review, write_csv_file, write_shop, write_table
 
 
 def failing_after(function):
@@ -90,7 +92,7 @@ def feed_with_mishaps(spark, monkeypatch, folder, shop, table, maintain) -> str:
 
     write_table(folder / "inbox/1.parquet", table, rows[::2])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(Warehouse, "append", failing_after(Warehouse.append))
+        patch.setattr(Ledger, "record", failing_after(Ledger.record))
         run()
     write_table(folder / "inbox/2.parquet", table, rows[1::2] + rows[:50])
     run()
@@ -107,3 +109,36 @@ def test_the_streamed_summary_equals_a_full_refresh(spark, monkeypatch, odd_shop
     store = feed_with_mishaps(spark, monkeypatch, tmp_path, odd_shop, ITEMS, maintain_daily_order_summary)
     streamed = SnapshotTable(spark, store, DAILY_ORDER_SUMMARY).read()
     assert rows_of(streamed) == rows_of(refresh_daily_order_summary(spark, odd_shop))
+
+
+@pytest.mark.parametrize(
+    ("table", "detail", "maintain", "result"),
+    [
+        (PAYMENTS, payment, maintain_daily_kpis, "daily_kpis"),
+        (ITEMS, item, maintain_daily_order_summary, DAILY_ORDER_SUMMARY),
+    ],
+    ids=["payments", "items"],
+)
+def test_a_row_counts_once_whether_it_comes_before_or_after_its_order(spark, tmp_path, table, detail, maintain, result):
+    base = write_shop(tmp_path / "base", shop_orders=[order("o1")], customers=[customer("c1")])
+    warehouse, store = Warehouse(spark, str(tmp_path / "warehouse"), base), str(tmp_path / "store")
+    totals = SnapshotTable(spark, store, result)
+    write_table(tmp_path / "inbox/1.parquet", table, [detail("o1"), detail("early")])
+    rows = arriving_rows(spark, str(tmp_path / "inbox"), table)
+    stream = maintain(rows, Tables(spark, warehouse), store, str(tmp_path / "progress"), "1 second")
+
+    def wait_for(gmv: int) -> None:
+        deadline = time.monotonic() + 90
+        while not totals.exists() or rows_of(totals.read(), "gmv") != [(gmv,)]:
+            assert not stream.awaitTermination(1) and time.monotonic() < deadline
+
+    try:
+        wait_for(110)
+        later = write_shop(tmp_path / "later", shop_orders=[order("early"), order("late")])
+        warehouse.append(ORDERS, Tables(spark, later).orders)
+        wait_for(220)
+        write_table(tmp_path / "2.parquet", table, [detail("late"), detail("early")])
+        (tmp_path / "2.parquet").rename(tmp_path / "inbox/2.parquet")
+        wait_for(330)
+    finally:
+        stream.stop()
