@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from marketlens.llm.html_tree import HEADINGS, Node, parse
 from marketlens.llm.rows import column
 from marketlens.llm.workers import as_bytes, prepare_workers
 
-# A subtree beside the best one is content only if its density sum is at least this share of the best.
+# A subtree beside the best one is content only if its density and density sum reach this share of the best's.
 _SIDE_SHARE = 0.25
 
 # A block within the content is a menu if it has several links, and they hold this share of its text.
@@ -56,30 +57,45 @@ def _container(node: Node) -> Node:
     return next(above for above in node.path() if above.is_container)
 
 
+def _compares_with(side: Node, best: Node) -> bool:
+    return side.density >= _SIDE_SHARE * best.density and side.best.density_sum >= _SIDE_SHARE * best.best.density_sum
+
+
+def _goes_on(sibling: Node, step: Node) -> bool:
+    """Whether the page's structure shows a sibling to be the title, or another part, of the same text."""
+    if sibling.number < step.number and (sibling.tag in HEADINGS or sibling.holds_title) or sibling.is_like(step):
+        return True
+    if step.parent.tag == "body":
+        return False
+    return sibling.is_paragraph or step.parent.holds_title and all(child.is_paragraph for child in sibling.children)
+
+
 def _beside(best: Node, threshold: float) -> Iterator[Node]:
-    """The content that branches off the path from the best subtree to the body."""
-    for step in list(best.path())[:-1]:
+    """The content that branches off the path from the best subtree to the body, until that takes in the title."""
+    for step in takewhile(lambda node: node.parent and not node.holds_title, best.path()):
         for sibling in step.parent.children:
             if sibling is step or sibling.is_furniture:
                 continue
-            is_title = sibling.number < step.number and (sibling.tag in HEADINGS or sibling.holds_title)
-            goes_on = sibling.is_like(step) or sibling.is_paragraph and step.parent.parent is not None
-            is_dense = sibling.density >= threshold and sibling.best.density_sum >= _SIDE_SHARE * best.best.density_sum
-            if goes_on or is_title and not sibling.links:
+            is_dense = sibling.density >= threshold
+            if _goes_on(sibling, step) and (is_dense or sibling.is_paragraph or not sibling.links):
                 yield sibling
-            elif is_dense:
+            elif is_dense and _compares_with(sibling, best):
                 yield max(sibling, _container(sibling.best), key=lambda node: node.number)
 
 
 def _content(nodes: list[Node]) -> tuple[list[Node], float]:
-    """The subtrees that hold the main text, and the threshold that found them."""
-    best = _container(nodes[0].best)
+    """The subtrees that hold the main text, and the threshold that found them.
+
+    A page may mark one element as its article: the only one, or the only one with the title. Then the greatest sum
+    is sought in there, and the page is believed about how far the text reaches.
+    """
+    body, articles = nodes[0], [node for node in nodes if node.tag == "article" and node.density]
+    has_title = any(node.tag == "h1" and node.density for node in nodes)
+    marked = [article for article in articles if article.holds_title or not has_title]
+    best = _container((marked[0] if len(marked) == 1 else body).best)
     threshold = min(node.density for node in best.path())
-    # Where the page says how far the chosen article reaches, it is believed.
-    around = [node for node in best.path() if node.tag == "article"]
-    within = [child for child in best.children if child.tag in ("article", "main") and child.density]
-    if around or within and not any(child.is_paragraph and child.density >= threshold for child in best.children):
-        return around[-1:] or within, threshold
+    if around := [node for node in best.path() if node.tag == "article"]:
+        return [around[-1], *(node for node in _beside(around[-1], threshold) if node.tag in HEADINGS)], threshold
     return [best, *_beside(best, threshold)], threshold
 
 

@@ -40,9 +40,9 @@ _IMPLIED_ENDS = {
 _FURNITURE_TAGS = _names("aside button dialog footer menu nav")
 _FURNITURE_ROLES = _names("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search")
 _FURNITURE_WORDS = _names(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie"
-    " cookies footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related"
-    " replies share sharing sidebar signup social sponsor sponsored subscribe"
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist comments consent"
+    " cookie cookies copyright footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination"
+    " popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar"
 )
 _STATE_WORDS = _names("category has no tag with without")
 

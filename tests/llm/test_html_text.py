@@ -36,6 +36,8 @@ LAYOUTS = {
     "two columns": "{links}<div><div>{h1}{p[0]}{p[1]}</div>{links}<div>{p[2]}{p[3]}</div></div><div>{note}</div>",
     "table": "<table><tr><td>{links}<td>{h1}{all}<td>{links}<tr><td>{note}</table>",
     "menu inside": "{links}<div>{h1}{p[0]}{p[1]}{links}{p[2]}{p[3]}</div>",
+    "marked but outweighed": "<div>{note}</div><article>{h1}{all}</article><div>{essay}{essay}</div>",
+    "title before the article": "{links}{h1}<article>{all}</article><div><p>{note}</p></div>",
     "one form": "<form><div>{links}</div><div>{h1}{all}</div></form>",
     "bare": "{h1}{all}",
 }
