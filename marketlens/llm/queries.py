@@ -14,7 +14,7 @@ from marketlens.llm.exact_dedup import TextIndex
 from marketlens.llm.html_text import extract_main_text
 from marketlens.llm.mixing import Mix, Weights
 from marketlens.llm.quality import QualityRanking
-from marketlens.llm.rows import text_of
+from marketlens.llm.rows import packed, text_of, unpacked
 from marketlens.llm.sharding import Sharding
 from marketlens.llm.simhash import SimHashGroups
 from marketlens.llm.token_files import TokenFiles
@@ -62,16 +62,23 @@ def repeating_weights(sources: list[str | None]) -> Weights:
     return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
 
 
-def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
-    """Encode and decode every document: its number of tokens, and digests of its ids and of the decoded text."""
-    codec = BytePairCodec(spark, tokenizer_file(WORD_VOCABULARY, tokenizer_folder))
-    coded = read_table(spark, folder, "documents").select("doc_id", codec.round_trip("text").alias("coded"))
-    return coded.selectExpr(
-        "doc_id",
+def with_tokens(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Add each text's ``token_ids``, their number, and digests of the ids and of the text that they decode to."""
+    codec = BytePairCodec(docs.sparkSession, tokenizer_file(WORD_VOCABULARY, tokenizer_folder))
+    coded = packed(docs, coded=codec.round_trip("text")).selectExpr(
+        "row",
+        "coded.token_ids",
         "bigint(size(coded.token_ids)) AS n_tokens",
         "sha2(array_join(CAST(coded.token_ids AS array<string>), ' '), 256) AS ids_sha256",
         "sha2(coded.decoded, 256) AS decoded_sha256",
     )
+    return unpacked(coded, *coded.columns[1:])
+
+
+def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Encode and decode every document: its number of tokens, and digests of its ids and of the decoded text."""
+    coded = with_tokens(read_table(spark, folder, "documents"), tokenizer_folder)
+    return coded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def _held_out() -> Column:
