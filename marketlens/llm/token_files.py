@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from marketlens.llm import dac
 from marketlens.llm.encoding import LibraryEncoder
 from marketlens.llm.rows import column
-from marketlens.llm.workers import cut_bytes, locate, offsets_of, prepare_workers
+from marketlens.llm.workers import cut_bytes, locate, offsets_of, prepare_workers, shuffle_tasks
 from marketlens.sources.files import Files, escape_glob, join_path
 
 MAGIC = int.from_bytes(b"DACTOK01", "little")
@@ -144,7 +144,8 @@ class TokenFiles:
 
         content = column(content_column) if encoder else F.array_compact(column(content_column)).cast("array<long>")
         rows = docs.select(column(id_column).cast("long").alias("id"), content.alias("tokens"))
-        ordered = rows.repartitionByRange("id").sortWithinPartitions("id", F.xxhash64("tokens"))
+        order = "id", F.xxhash64("tokens")
+        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         files = ordered.mapInArrow(write_part, from_arrow_schema(_FILE_ENTRY))
         # The window sees one row per task.
         manifest = files.selectExpr("file", "sum(tokens) OVER (ORDER BY part) - tokens AS start", "tokens", "segments")
@@ -176,8 +177,7 @@ class TokenFiles:
 
         layout = f"doc_id long, start long, n_tokens long, token_ids {'binary' if as_bytes else 'array<long>'}"
         # A row stands for megabytes, so the number of tasks must not be left to the size of the rows.
-        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        return self.segments().repartition(tasks).mapInArrow(read, layout)
+        return self.segments().repartition(shuffle_tasks(self._spark)).mapInArrow(read, layout)
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
         """The ``token`` at each distinct ``position`` of a one-column table that lies in the stream.
