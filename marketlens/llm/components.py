@@ -42,7 +42,7 @@ def _as_stars(links: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 
 def _contracted(links: DataFrame, at_once: int) -> DataFrame:
-    """Bring each node's links together, and replace what a task can hold of them by stars."""
+    """Replace as many links as a task can hold by stars. Consecutive links of one node always end up as one."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -56,8 +56,7 @@ def _contracted(links: DataFrame, at_once: int) -> DataFrame:
         if held:
             yield _as_stars(held)
 
-    by_node = links.repartition("node").sortWithinPartitions("node")
-    return materialize(by_node.mapInArrow(contract, "node long, root long"))
+    return links.mapInArrow(contract, "node long, root long")
 
 
 def connected_components(links: DataFrame, at_once: int = LINKS_AT_ONCE) -> DataFrame:
@@ -70,10 +69,11 @@ def connected_components(links: DataFrame, at_once: int = LINKS_AT_ONCE) -> Data
     are counted before they are shuffled and are never brought to one task.
     """
     prepare_workers(links.sparkSession)
-    ends = "bigint(greatest(`left`, `right`)) AS node", "bigint(least(`left`, `right`)) AS root"
-    links = links.where("`left` <> `right`").selectExpr(*ends)
+    ends = "bigint(`left`) AS node", "bigint(`right`) AS root"
+    # Stars are made before the first shuffle too, so that no node brings more than a link per task into it.
+    links = _contracted(links.where("`left` <> `right`").selectExpr(*ends), at_once)
     while True:
-        links = _contracted(links, at_once)
+        links = materialize(_contracted(links.repartition("node").sortWithinPartitions("node"), at_once))
         mentions = links.unionByName(links.selectExpr("root AS node", "bigint(NULL) AS root"))
         nodes = aggregated(mentions, ["node"], onward="min(root)", mentions="count(*)")
         unsettled = materialize(nodes.where("onward IS NOT NULL AND mentions > 1").selectExpr("node AS root", "onward"))
