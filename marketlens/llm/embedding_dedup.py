@@ -8,25 +8,32 @@ so the links are exactly those of comparing all pairs in double precision.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, fields
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, nullcontext
+from functools import cached_property
+from itertools import chain
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType
 
 from marketlens.llm.components import duplicate_groups, merge_sets
 from marketlens.llm.rows import column, join_groups
-from marketlens.llm.workers import prepare_workers
+from marketlens.llm.workers import locate, prepare_workers, shuffle_tasks
 from marketlens.operators.frames import aggregated
-from marketlens.sources.scratch import materialize
+from marketlens.sources.files import Files, join_path
+from marketlens.sources.scratch import materialize, scratch_path
 
-TILE_VECTORS = 2048
+MIN_TILE_VECTORS = 2048
+
+# A large label gets larger tiles rather than more than this many, until a tile has as many numbers as a task may hold.
+_ENOUGH_TILES = 64
+_MAX_TILE_COMPONENTS = 1 << 22
 
 _LEVELS = 127
-_ROWS_AT_ONCE = 256
+_BLOCK_ROWS, _BLOCK_COLUMNS = 256, 2048
 _COMPONENTS_AT_ONCE = 1 << 21
 
 # Added to every error, far above what scaling and comparing the products in single precision can lose.
@@ -45,56 +52,62 @@ def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left * right).sum(axis=1) / np.sqrt((left * left).sum(axis=1) * (right * right).sum(axis=1))
 
 
-@dataclass(frozen=True)
+def quantise(vectors: np.ndarray) -> dict[str, np.ndarray]:
+    """Per vector the int8 ``codes`` and ``scales`` of its direction, and the ``errors`` by which they miss it."""
+    units = _in_double(vectors)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    scales = (np.abs(units).max(axis=1) / _LEVELS).astype(np.float32)
+    codes = np.rint(units / scales[:, None])
+    errors = np.linalg.norm(units - codes * scales[:, None], axis=1) + _ROUNDING
+    return {"codes": codes.astype(np.int8), "scales": scales, "errors": errors.astype(np.float32)}
+
+
 class Tile:
-    """Distinct vectors of one length with their int8 form. Each has a serial and a number of copies."""
+    """Distinct vectors of one length, each with a serial and a number of copies, as ``quantise`` gives them."""
 
-    serials: np.ndarray
-    copies: np.ndarray
-    scales: np.ndarray
-    errors: np.ndarray
-    codes: np.ndarray
-    vectors: np.ndarray
+    def __init__(self, arrays: Mapping[str, np.ndarray]):
+        self._arrays = arrays
+        self.serials, self.copies = arrays["serials"], arrays["copies"]
+        self.scales, self.errors, codes = arrays["scales"], arrays["errors"], arrays["codes"]
+        # NumPy has no fast product of integers, but sums of code products are exact in a wide enough float.
+        self.codes = codes.astype(np.float32 if codes.shape[1] * _LEVELS**2 < 1 << 24 else np.float64)
 
     @classmethod
-    def quantise(cls, serials: np.ndarray, copies: np.ndarray, vectors: np.ndarray) -> Tile:
-        units = _in_double(vectors)
-        units /= np.linalg.norm(units, axis=1, keepdims=True)
-        scales = (np.abs(units).max(axis=1) / _LEVELS).astype(np.float32)
-        codes = np.rint(units / scales[:, None])
-        errors = np.linalg.norm(units - codes * scales[:, None], axis=1) + _ROUNDING
-        return cls(serials, copies, scales, errors.astype(np.float32), codes.astype(np.int8), vectors)
-
-    def to_arrow(self) -> pa.StructArray:
-        """The tile as one value, whose parts Spark moves as plain bytes."""
-        return pa.record_batch({name: [values.tobytes()] for name, values in vars(self).items()}).to_struct_array()
+    @contextmanager
+    def open(cls, uri: str) -> Iterator[Tile]:
+        system, path = locate(uri)
+        with system.open_input_file(path) as file, np.load(file) as arrays:
+            yield cls(arrays)
 
-    @classmethod
-    def from_arrow(cls, value: pa.StructScalar, precision: type) -> Tile:
-        kinds = np.int64, np.int64, np.float32, np.float32, np.int8, precision
-        *plain, codes, vectors = (np.frombuffer(value[at].as_py(), kind) for at, kind in enumerate(kinds))
-        return cls(*plain, codes.reshape(len(plain[0]), -1), vectors.reshape(len(plain[0]), -1))
+    @cached_property
+    def vectors(self) -> np.ndarray:
+        """The vectors in full, which are fetched only if some pair is in doubt."""
+        return self._arrays["vectors"]
 
     def links(self, other: Tile, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The places of the pairs that reach the threshold, a strip of rows at a time; each pair once in one tile."""
-        width = self.codes.shape[1]
-        # NumPy has no fast product of integers, but sums of code products are exact in a wide enough float.
-        exact = np.float32 if width * _LEVELS**2 < 1 << 24 else np.float64
-        other_codes = other.codes.astype(exact).T
-        for top in range(0, len(self.codes), _ROWS_AT_ONCE):
-            strip, rest = slice(top, top + _ROWS_AT_ONCE), slice(top if other is self else 0, None)
-            estimates = self.codes[strip].astype(exact) @ other_codes[:, rest]
-            estimates *= self.scales[strip, None]
-            estimates *= other.scales[rest]
-            bounds = (1 + self.errors[strip, None]) * (1 + other.errors[rest]) - 1
-            possible = estimates + bounds >= threshold
-            places = np.nonzero(np.triu(possible, 1) if other is self else possible)
-            linked = estimates[places] - bounds[places] >= threshold
-            own, others = places[0] + top, places[1] + rest.start
-            doubtful = np.flatnonzero(~linked)
-            for part in np.array_split(doubtful, len(doubtful) * width // _COMPONENTS_AT_ONCE + 1):
-                linked[part] = cosines(self.vectors[own[part]], other.vectors[others[part]]) >= threshold
-            yield own[linked], others[linked]
+        """The places of the pairs that reach the threshold, block by block. Within one tile each comes once."""
+        for top in range(0, len(self.codes), _BLOCK_ROWS):
+            for first in range(top if other is self else 0, len(other.codes), _BLOCK_COLUMNS):
+                yield self._block(other, slice(top, top + _BLOCK_ROWS), slice(first, first + _BLOCK_COLUMNS), threshold)
+
+    def _block(self, other: Tile, rows: slice, columns: slice, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        estimates = self.codes[rows] @ other.codes[columns].T
+        estimates *= self.scales[rows, None]
+        estimates *= other.scales[columns]
+        near = estimates >= threshold - _bound(self.errors[rows, None], other.errors[columns].max())
+        places = np.flatnonzero(np.triu(near, rows.start - columns.start + 1) if other is self else near)
+        own, others = np.divmod(places, near.shape[1]) + np.array([[rows.start], [columns.start]])
+        margins, bounds = estimates.ravel()[places] - threshold, _bound(self.errors[own], other.errors[others])
+        linked, doubtful = margins > bounds, np.flatnonzero(np.abs(margins) <= bounds)
+        pairs_at_once = max(1, _COMPONENTS_AT_ONCE // self.codes.shape[1])
+        for at in range(0, len(doubtful), pairs_at_once):
+            part = doubtful[at : at + pairs_at_once]
+            linked[part] = cosines(self.vectors[own[part]], other.vectors[others[part]]) >= threshold
+        return own[linked], others[linked]
+
+
+def _bound(errors: np.ndarray, other_errors: np.ndarray) -> np.ndarray:
+    return errors + other_errors + errors * other_errors
 
 
 def _summary(one: Tile, other: Tile, threshold: float) -> pa.RecordBatch:
@@ -118,45 +131,51 @@ def _is_usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
-def _tiles(distinct: DataFrame, tile_vectors: int) -> DataFrame:
-    """The vectors of each ``space``, which is a label and a length, dealt by hash into its number of ``tiles``."""
-    sized = distinct.withColumn("width", F.size("vector"))
-    spaces = aggregated(sized, ["label", "width"], space="min(serial)", size="count(*)")
-    placed = join_groups(sized, materialize(spaces), ["label", "width"], "size", "serial")
-    placed = placed.withColumn("tiles", F.ceil(F.col("size") / tile_vectors))
-    placed = placed.withColumn("number", F.pmod(F.xxhash64("serial"), "tiles")).drop("label", "width", "size")
+def _write_tiles(distinct: DataFrame, min_tile_vectors: int) -> DataFrame:
+    """Deal the vectors of each ``space``, which is a label and a length, into files by hash, and list those."""
+    spark = distinct.sparkSession
+    folder = Files(spark).qualified(scratch_path(spark, "tiles"))
+    Files(spark).create_folder(folder)
 
-    def quantise(members: pa.Table) -> pa.Table:
+    def write(members: pa.Table) -> pa.Table:
         vectors = members["vector"].combine_chunks().flatten().to_numpy().reshape(len(members), -1)
-        tile = Tile.quantise(*(members[name].to_numpy() for name in ("serial", "copies")), vectors)
-        return members.select(["space", "tiles", "number"])[:1].append_column("tile", tile.to_arrow())
-
-    parts = ", ".join(f"{field.name}: binary" for field in fields(Tile))
-    layout = f"space long, tiles long, number long, tile struct<{parts}>"
-    return materialize(placed.groupBy("space", "tiles", "number").applyInArrow(quantise, layout))
+        serials, copies = members["serial"].to_numpy(), members["copies"].to_numpy()
+        # Each attempt has a file of its own, and only that of the one which Spark accepts is listed.
+        uri = join_path(folder, f"{uuid4().hex}.npz")
+        system, path = locate(uri)
+        with system.open_output_stream(path) as file:
+            np.savez(file, serials=serials, copies=copies, vectors=vectors, **quantise(vectors))
+        return members.select(["space", "tiles", "number"])[:1].append_column("file", pa.array([uri]))
+
+    sized = distinct.selectExpr("label", "size(vector) AS width", "serial", "copies", "vector")
+    spaces = aggregated(sized, ["label", "width"], space="min(serial)", size="count(*)")
+    tiles = f"ceil(greatest(least(size / {min_tile_vectors}, {_ENOUGH_TILES}), size * width / {_MAX_TILE_COMPONENTS}))"
+    placed = join_groups(sized, materialize(spaces), ["label", "width"], "size", "serial").selectExpr(
+        "space", f"{tiles} AS tiles", "pmod(xxhash64(serial), tiles) AS number", "serial", "copies", "vector"
+    )
+    by_tile = placed.groupBy("space", "tiles", "number")
+    return materialize(by_tile.applyInArrow(write, "space long, tiles long, number long, file string"))
 
 
-def _compare(tiles: DataFrame, threshold: float, precision: type) -> DataFrame:
-    """Let each tile meet itself and the half of its space's tiles that follow it in a ring: all have equal work."""
-    steps = tiles.selectExpr("*", "explode(sequence(0, tiles div 2)) AS step")
-    steps = steps.where("2 * step <> tiles OR number < step")
-    visits = steps.selectExpr("space", "(number + step) % tiles AS number", "if(step = 0, NULL, tile) AS visitor")
-    meetings = visits.join(tiles, ["space", "number"]).select("tile", "visitor")
+def _compare(tiles: DataFrame, threshold: float) -> DataFrame:
+    """Let each tile meet itself and the later ones of its space. Only the names of their files are dealt out."""
+    later = tiles.selectExpr("space", "file AS earlier_file", "explode(sequence(number, tiles - 1)) AS number")
+    meetings = later.join(tiles, ["space", "number"]).select("earlier_file", "file")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for host, visitor in zip(*batch.columns, strict=True):
-                tile = Tile.from_arrow(host, precision)
-                yield _summary(tile, Tile.from_arrow(visitor, precision) if visitor.is_valid else tile, threshold)
+        for earlier, file in chain.from_iterable(zip(*batch.to_pydict().values(), strict=True) for batch in batches):
+            with Tile.open(earlier) as one, nullcontext(one) if file == earlier else Tile.open(file) as other:
+                yield _summary(one, other, threshold)
 
-    return materialize(meetings.mapInArrow(compare, "left long, right long, links long"))
+    dealt = meetings.repartition(shuffle_tasks(tiles.sparkSession))
+    return materialize(dealt.mapInArrow(compare, "left long, right long, links long"))
 
 
 def embedding_duplicates(
     rows: DataFrame,
     threshold: float,
     *,
-    tile_vectors: int = TILE_VECTORS,
+    min_tile_vectors: int = MIN_TILE_VECTORS,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     label_column: str | None = None,
@@ -166,30 +185,31 @@ def embedding_duplicates(
     Returns per row: its integer id, ``n_links`` (other rows linked directly), ``component_id`` (the least id that
     links reach, its own included) and ``kept`` (that id is its own). Without a label column all rows are compared.
 
-    Identical vectors are counted down to one first, and always link. The others are dealt into tiles of about
-    ``tile_vectors``, and a task holds two tiles at a time. The work is exact and therefore quadratic in a label's
-    distinct vectors, but spread evenly however large a label is. No list of pairs is ever shuffled.
+    Identical vectors are counted down to one first, and always link. The others are stored once, in tiles of bounded
+    size on the shared folder, and a task reads the codes of two tiles at a time. The products are exact and therefore
+    quadratic in a label's distinct vectors, but spread evenly however large a label is. No vector is copied for them,
+    and no list of pairs leaves a task.
 
     A row links with nothing if its id or label is null, or if its vector is null, empty, zero or has a null or
     non-finite component. Nor do vectors of different lengths link. Repeated rows link with each other; rows that
     only share an id are judged by their own vectors. An empty table gives an empty result.
     """
     prepare_workers(rows.sparkSession)
-    is_single = rows.select(column(vector_column)).schema[0].dataType.elementType == FloatType()
     given = rows.select(
         column(id_column).cast("long").alias("id"),
         (column(label_column) if label_column else F.lit(0)).alias("label"),
-        column(vector_column).cast("array<float>" if is_single else "array<double>").alias("vector"),
+        column(vector_column).alias("vector"),
+        F.unhex(F.sha2(column(vector_column).cast("string"), 256)).alias("digest"),
     )
     usable = F.expr("id IS NOT NULL AND label IS NOT NULL AND vector IS NOT NULL") & _is_usable(F.col("vector"))
-    distinct = aggregated(given.where(usable), ["label", "vector"], least="min(id)", copies="count(*)")
+    copies = {"vector": "any_value(vector)", "least": "min(id)", "copies": "count(*)"}
+    distinct = aggregated(given.where(usable), ["label", "digest"], **copies)
     distinct = materialize(distinct.withColumn("serial", F.monotonically_increasing_id()))
 
-    summaries = _compare(_tiles(distinct, tile_vectors), threshold, np.float32 if is_single else np.float64)
+    summaries = _compare(_write_tiles(distinct, min_tile_vectors), threshold)
     counts = aggregated(summaries, [F.col("left").alias("serial")], links="sum(links)")
-    groups = duplicate_groups(distinct.select("serial", "least", "copies"), summaries, "serial")
-    groups = groups.join(counts, "serial", "left").join(distinct.select("serial", "label", "vector"), "serial")
-    found = join_groups(given.where(usable), materialize(groups), ["label", "vector"], "copies", "id")
+    groups = materialize(duplicate_groups(distinct.drop("vector"), summaries, "serial").join(counts, "serial", "left"))
+    found = join_groups(given.where(usable).drop("vector"), groups, ["label", "digest"], "copies", "id")
     return found.unionByName(given.where(~usable), allowMissingColumns=True).select(
         F.col("id").alias(id_column),
         F.expr("zeroifnull(links) + zeroifnull(copies - 1) AS n_links"),

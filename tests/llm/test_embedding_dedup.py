@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from marketlens.llm import embedding_dedup, queries
-from marketlens.llm.embedding_dedup import Tile, cosines, embedding_duplicates
+from marketlens.llm.embedding_dedup import Tile, cosines, embedding_duplicates, quantise
 from tests.comparing import assert_rows
 from tests.llm.corpora import components, table, with_clashes
 
@@ -24,7 +24,7 @@ def close_pairs(vectors: np.ndarray, threshold: float) -> set[tuple[int, int]]:
 
 
 def tile_links(vectors: np.ndarray, threshold: float) -> set[tuple[int, int]]:
-    tile = Tile.quantise(np.arange(len(vectors)), np.ones(len(vectors), int), vectors)
+    tile = Tile({"serials": None, "copies": None, "vectors": vectors, **quantise(vectors)})
     return {pair for own, others in tile.links(tile, threshold) for pair in zip(own, others, strict=True)}
 
 
@@ -58,7 +58,8 @@ def test_many_tiles_with_a_large_label_and_many_copies(spark, many_slices):
     vectors[200:] = vectors[0]
     labels = [int(at % 5 == 1) for at in range(300)]
     rows = table(spark, zip(range(300), vectors.tolist(), labels, strict=True), VECTORS.format("float"))
-    assert_rows(embedding_duplicates(rows, 0.93, tile_vectors=20, label_column="label"), expected_rows(vectors, labels))
+    found = embedding_duplicates(rows, 0.93, min_tile_vectors=20, label_column="label")
+    assert_rows(found, expected_rows(vectors, labels))
 
 
 def test_odd_rows(spark):
