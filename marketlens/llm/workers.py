@@ -55,6 +55,11 @@ def prepare_workers(spark: SparkSession) -> None:
         _supplied_applications.add(context.applicationId)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session deals a shuffle out to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a location as Spark names it. Tasks cannot call Hadoop's."""
     if local := re.fullmatch(r"(?:file:(?://)?)?(/.*)", uri, re.DOTALL):
