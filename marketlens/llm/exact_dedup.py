@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.rows import column, content_hash, join_groups, packed, text_of, unpacked
-from marketlens.llm.workers import BATCH_BYTES, as_bytes, offsets_of, prepare_workers
+from marketlens.llm.workers import BATCH_BYTES, as_bytes, offsets_of, prepare_workers, shuffle_tasks
 from marketlens.operators.frames import aggregated
 from marketlens.sources.files import escape_glob, join_path
 from marketlens.sources.scratch import materialize
@@ -179,7 +179,7 @@ class TextIndex:
         They go to a new folder, which counts once the new directory is published. A stopped run changes nothing.
         """
         spark, chains = self._spark, _Chains(self._text_column, "descending" if self._keep_largest else "ascending")
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(spark)
         size = F.octet_length(self._text()).alias("bytes")
         arriving = self._keyed(docs).withColumns({"tie": content_hash(F.col("row")), "copies": F.lit(1).cast("long")})
         sizes = materialize(arriving.select("key", size))
@@ -239,7 +239,8 @@ class TextIndex:
         """
         entries = self._entries(self.directory())
         collided = materialize(entries.where("chain_length > 1").select("key", "chain_length").distinct())
-        proof = F.when(F.col("chain_length") > 1, self._text()).otherwise("").cast("binary").alias("proof")
+        collides = F.lit(False) if collided.isEmpty() else F.col("chain_length") > 1
+        proof = F.when(collides, self._text()).otherwise("").cast("binary").alias("proof")
         groups = entries.where("copies > 1").select("key", proof, F.col("id").alias("keep_id"), "copies")
         members = self._keyed(docs).join(collided, "key", "left").select("row", "key", "id", proof)
         found = join_groups(members, materialize(groups), ["key", "proof"], "copies", "id").withColumns(
