@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from marketlens.functions.cells import MICROSECONDS_FORMAT
 from marketlens.functions.sql_text import listed
 from marketlens.operators.frames import literal_table, union_all
-from marketlens.operators.keys import attach, matching_keys
 from marketlens.operators.parsing import IS_VALID, parse_records
-from marketlens.plans.warehouse.fates import INSERTED, ORPHAN, PRESENT, with_parents_checked
+from marketlens.plans.warehouse.fates import INSERTED, ORPHAN, PRESENT, screened, with_parents_checked
 from marketlens.plans.warehouse.load_log import LOAD_LOG, LOADED, REJECTED_RECORDS
 from marketlens.schema import GENERATIONS, ORDERS, Table
 from marketlens.session import run_concurrently
@@ -37,10 +36,7 @@ def _judged(warehouse: Warehouse, table: Table, orphans: DataFrame) -> DataFrame
     layout = literal_table(warehouse.spark, [(table.name, header)], "file_id string, header_line string")
     texts = orphans.selectExpr("table_name AS file_id", "drop_date", kept, "record_text")
     records = parse_records(texts, layout, table, MICROSECONDS_FORMAT).select(*table.columns, "drop_date", "kept")
-    records = materialize(records)
-    parents = {each: warehouse.read(each).selectExpr(*each.key, "date(NULL) AS drop_date") for each in table.parents}
-    stored = matching_keys(warehouse.read(table), records.select(*table.key).distinct(), table.key)
-    checked = with_parents_checked(records, records, parents)
+    checked = with_parents_checked(screened(materialize(records), table, warehouse.read), table, new_parents={})
     in_turn = f"PARTITION BY {listed(table.key)} ORDER BY drop_date, kept"
     earlier = f"{in_turn} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     fate = f"""CASE
@@ -48,8 +44,7 @@ def _judged(warehouse: Warehouse, table: Table, orphans: DataFrame) -> DataFrame
         WHEN {IS_VALID} THEN '{INSERTED}'
         ELSE '{ORPHAN}'
     END"""
-    marked = attach(checked, stored.selectExpr("*", "true AS known"), table.key, "left")
-    return materialize(marked.selectExpr(*table.columns, "drop_date", "kept.*", f"{fate} AS fate"))
+    return materialize(checked.selectExpr(*table.columns, "drop_date", "kept.*", f"{fate} AS fate"))
 
 
 def retry_orphans(warehouse: Warehouse) -> DataFrame:
