@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Memory: every sort, hash table and broadcast takes at least one page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
     # Planning: reuse generated code, also across streams, and skip descriptions that nothing displays.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
