@@ -32,7 +32,7 @@ from marketlens.plans.warehouse.loads import (
 from marketlens.plans.warehouse.nightly import run_nightly
 from marketlens.plans.warehouse.removals import cascade_delete, delete_from_warehouse
 from marketlens.plans.warehouse.retries import retry_orphans
-from marketlens.schema import ITEMS, PAYMENTS, REMOVAL_REQUESTS, REVIEWS
+from marketlens.schema import ITEMS, PAYMENTS, REMOVAL_REQUESTS, REVIEWS, SHOP_TABLES
 from marketlens.session import build_session
 from marketlens.sources.database import Database
 from marketlens.sources.snapshots import SnapshotTable
@@ -56,6 +56,7 @@ SUMMARIES = {
 OPTIONS = {
     "query": {"choices": all_queries(), "metavar": "QUERY", "help": "a name from the list command"},
     "summary": {"choices": SUMMARIES},
+    "table": {"choices": SHOP_TABLES},
     "--source": {"required": True, "help": "folder of tables (an export, a warehouse, a job's output) or JDBC URL"},
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
     "--base": {"help": "folder of existing tables that the warehouse adopts without copying"},
@@ -99,6 +100,11 @@ def _create_warehouse(spark: SparkSession, given: Namespace) -> None:
     Warehouse.create_bucketed(spark, given.warehouse, given.buckets)
 
 
+def _compact(spark: SparkSession, given: Namespace) -> None:
+    """Merge the small files of a warehouse table."""
+    _warehouse(spark, given).compact(SHOP_TABLES[given.table])
+
+
 def _load_export(spark: SparkSession, given: Namespace) -> LoadResult:
     """Fill a warehouse from the nine exported CSV files."""
     return load_export(_warehouse(spark, given), given.input, given.archive)
@@ -237,6 +243,7 @@ _STREAMS = ("--checkpoint", "--interval")
 COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "query": (_query, ("query", *_READS, "--publish")),
     "create-warehouse": (_create_warehouse, ("--warehouse", "--buckets")),
+    "compact": (_compact, ("table", "--warehouse", "--base")),
     "load-export": (_load_export, _LOADS),
     "load-orders": (_load_orders, _LOADS),
     "load-dimensions": (_load_dimensions, _LOADS),

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from marketlens.functions.sql_text import literal
 from marketlens.schema import Table
@@ -43,10 +43,14 @@ def _unused_work_folder() -> int:
     return secrets.randbits(31)
 
 
-def append_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Add rows to a Parquet folder without picking up what a killed append has left there."""
-    writer = rows.write.mode("append").option(_WORK_FOLDER_OPTION, _unused_work_folder())
-    writer.partitionBy(*partition_by).parquet(path)
+def appender(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds rows to a folder without picking up what a killed append has left there."""
+    return rows.write.mode("append").option(_WORK_FOLDER_OPTION, _unused_work_folder())
+
+
+def _bloom_filter(column: str) -> dict[str, bool]:
+    """Options by which a search for a few values of a column can pass over the row groups that lack them."""
+    return {f"parquet.bloom.filter.enabled#{column}": True, "parquet.bloom.filter.adaptive.enabled": True}
 
 
 class TableFolder:
@@ -133,7 +137,7 @@ class TableFolder:
             with self._in_catalog(path, buckets) as name:
                 complete.hint("rebalance", int(buckets), self._table.key[0]).write.insertInto(name)
         else:
-            append_parquet(rows, path)
+            appender(rows).options(**_bloom_filter(self._table.key[0])).parquet(path)
 
     def _marked(self, prefix: str) -> str | None:
         return next((marker.name.removeprefix(prefix) for marker in self._files.find(self._path, f"{prefix}*")), None)

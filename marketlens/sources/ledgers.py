@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.sql_text import literal, one_of
 from marketlens.schema import Table
 from marketlens.sources.files import Files, escape_glob, join_path
-from marketlens.sources.folders import append_parquet, no_rows
+from marketlens.sources.folders import appender, no_rows
 
 MONTH = "month"
 
@@ -54,4 +54,5 @@ class Ledger:
             wanted = rows.where(one_of(self.day, sorted(days)))
             unseen = self._with_month(wanted.join(self.on(days), list(self.table.key), "left_anti"))
             # Rebalancing writes few files per month, and still splits a month that is too large for one task.
-            append_parquet(unseen.hint("rebalance", MONTH).sortWithinPartitions(MONTH, self.day), self._path, MONTH)
+            by_month = unseen.hint("rebalance", MONTH).sortWithinPartitions(MONTH, self.day)
+            appender(by_month).partitionBy(MONTH).parquet(self._path)

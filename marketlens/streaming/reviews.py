@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlens.operators.keys import absent_rows, first_per_key
+from marketlens.operators.keys import first_per_key
 from marketlens.schema import REVIEWS
 from marketlens.sources.scratch import materialize
 from marketlens.sources.warehouse import Warehouse
@@ -22,6 +22,6 @@ def store_first_reviews(
 
     def store(batch: DataFrame) -> None:
         firsts = materialize(first_per_key(batch, REVIEWS.key, ARRIVAL_ORDER))
-        warehouse.append(REVIEWS, absent_rows(firsts, warehouse.read(REVIEWS), REVIEWS.key))
+        warehouse.append(REVIEWS, warehouse.absent(REVIEWS, firsts))
 
     return start(reviews, store, checkpoint_dir, interval)
