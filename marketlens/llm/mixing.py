@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.permutation import Permutation
 from marketlens.llm.rows import column, packed, text_of, unpacked
-from marketlens.llm.workers import prepare_workers
+from marketlens.llm.workers import prepare_workers, shuffle_tasks
 from marketlens.operators.frames import aggregated, literal_table
 from marketlens.operators.keys import attach
 from marketlens.operators.ranking import SortedRows
@@ -188,7 +188,7 @@ class Mix:
         return spans.withColumnsRenamed(self._names)
 
     def documents(self, with_places: bool = True) -> DataFrame:
-        """The mix as whole rows: a partition per shard, in reading order. Places are as in ``spans``.
+        """The mix as whole rows in reading order, with one or more partitions per shard. Places are as in ``spans``.
 
         A document stands wherever its middle word does, so a source misses its target by half a document at most.
         """
@@ -197,7 +197,10 @@ class Mix:
         placed = middles.selectExpr("*", f"middle div {width} AS block", f"middle % {width} AS offset")
         places = placed.join(self._blocks(), ["stream", "block"]).select("id", "source", "shard", "slot", "offset")
         taken = attach(self._docs, materialize(places), ["id", "source"])
-        ordered = taken.repartitionById(self.shards, "shard").sortWithinPartitions("shard", "slot", "offset")
+        parts = math.ceil(shuffle_tasks(self._spark) / self.shards)
+        slots = max(1, math.ceil(self._quotas.sum() / self.shards))
+        part = F.expr(f"int(shard * {parts} + slot * {parts} div {slots})")
+        ordered = taken.repartitionById(self.shards * parts, part).sortWithinPartitions("shard", "slot", "offset")
         return unpacked(ordered, "shard", "slot", "offset") if with_places else unpacked(ordered)
 
     def usage(self) -> DataFrame:
