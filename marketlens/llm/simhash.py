@@ -104,7 +104,10 @@ class SimHashGroups:
         in_groups = self._grouped.where("group_size > 1")
         verdicts = aggregated(in_groups, ["identity"], copies="count(*)", leads="bool_or(identity = leader)")
         doubtful = materialize(verdicts.where("copies > 1 OR NOT leads").select("identity", "leads"))
-        docs = self._docs.select("row", "identity")
-        repeated_leaders = docs.join(doubtful.where("leads"), "identity", "left_semi")
-        once = first_per_key(repeated_leaders.withColumn("tie", content_hash(F.col("row"))), ["identity"], ["tie"])
-        return unpacked(docs.join(doubtful, "identity", "left_anti").unionByName(once.drop("tie")))
+        docs, repeated_leaders = self._docs.select("row", "identity"), doubtful.where("leads")
+        kept = docs.join(doubtful, "identity", "left_anti")
+        if not repeated_leaders.isEmpty():
+            repeated = docs.join(repeated_leaders, "identity", "left_semi")
+            repeated = repeated.withColumn("tie", content_hash(F.col("row")))
+            kept = kept.unionByName(first_per_key(repeated, ["identity"], ["tie"]).drop("tie"))
+        return unpacked(kept)
