@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlens.llm.encoding import Encoder, is_plain, steps_of
-from marketlens.llm.workers import cut_bytes, offsets_of
+from marketlens.llm.workers import offsets_of
 
 # Fragments up to this length are merged side by side in arrays, which takes time quadratic in their length.
 _SHORT_FRAGMENT = 48
 _GONE = -1
+_NO_VOCABULARY = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -130,7 +131,7 @@ class ForcedBoundaryCodec(Encoder):
         super().__init__(definition)
         parsed = json.loads(definition)
         _require_supported(parsed)
-        library = Tokenizer.from_str(definition)
+        library = Tokenizer.from_str(json.dumps(parsed | _NO_VOCABULARY))
         self._normalize = library.normalizer.normalize_str if library.normalizer else str
         self._split = library.pre_tokenizer.pre_tokenize_str
 
@@ -177,7 +178,7 @@ class ForcedBoundaryCodec(Encoder):
         forced[1:-1] = ~self._joinable[letters[:-1], letters[1:]]
         return forced
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+    def _encode_pieces(self, pieces: list[str]) -> pa.LargeListArray:
         words, first_words = [], [0]
         for piece in pieces:
             words += self._words(piece)
@@ -189,7 +190,7 @@ class ForcedBoundaryCodec(Encoder):
         cuts[word_offsets] = True
         self._merges.apply(ids, np.flatnonzero(cuts))
         offsets = offsets_of(ids != _GONE)[word_offsets[first_words]]
-        return cut_bytes(ids[ids != _GONE].astype(np.int32), 4 * offsets).to_numpy(zero_copy_only=False).tolist()
+        return pa.LargeListArray.from_arrays(offsets, ids[ids != _GONE].astype(np.int32))
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids. Without a decoder in the tokenizer, that is its tokens between spaces."""

@@ -13,6 +13,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
@@ -20,6 +21,7 @@ from marketlens.llm.workers import as_bytes, cut_bytes, offsets_of, prepare_work
 
 CACHED_PIECES = 1 << 19
 _LONGEST_CACHED_PIECE = 64
+_KNOWN = pa.schema({"piece": pa.large_binary(), "ids": pa.large_list(pa.int32())})
 
 # Steps of a tokenizer file that never look across the end of a word, and the split patterns that do not.
 _WORDWISE_NORMALIZERS = (
@@ -117,7 +119,7 @@ class Encoder(ABC):
 
     def __init__(self, definition: str):
         self._wordwise = _is_wordwise(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._known = _KNOWN.empty_table()
 
     @classmethod
     def distribute(cls, spark: SparkSession, path: str) -> Callable[[], Self]:
@@ -127,30 +129,33 @@ class Encoder(ABC):
         return lambda: _loaded(cls, definition.value)
 
     @abstractmethod
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+    def _encode_pieces(self, pieces: list[str]) -> pa.LargeListArray:
         """The ids of each piece, as 32-bit integers."""
 
-    def _ids_of(self, pieces: list[bytes]) -> pa.LargeListArray:
-        known = self._known
-        found = list(map(known.get, pieces))
-        missing = [at for at, ids in enumerate(found) if ids is None]
+    def _ids_of(self, pieces: pa.LargeBinaryArray) -> pa.LargeListArray:
+        """The ids of distinct pieces. What is remembered is kept in Arrow, which is far smaller than a dict."""
+        places = pc.index_in(self._known["piece"], pieces)
+        found, is_missing = places.drop_null().to_numpy(), np.ones(len(pieces), bool)
+        is_missing[found] = False
+        missing = pieces.filter(is_missing)
+        encoded = self._encode_pieces([piece.decode(errors="replace") for piece in missing.to_numpy(False)])
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, encoded])
+
+        learned = pa.table([missing, encoded], schema=_KNOWN)
+        learned = learned.filter(pc.less_equal(pc.binary_length(missing), _LONGEST_CACHED_PIECE))
         # Frequent words come early, so the latest ones make room.
-        while known and len(known) + len(missing) > CACHED_PIECES:
-            known.popitem()
-        encoded = self._encode_pieces([pieces[at].decode(errors="replace") for at in missing])
-        for at, ids in zip(missing, encoded, strict=True):
-            found[at] = ids
-            if len(pieces[at]) <= _LONGEST_CACHED_PIECE:
-                known[pieces[at]] = ids
-        offsets = offsets_of(np.fromiter(map(len, found), np.int64, len(found))) // 4
-        return pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(found), np.int32))
+        kept = self._known.to_batches()
+        while kept and sum(map(len, kept)) + len(learned) > CACHED_PIECES:
+            kept.pop()
+        self._known = pa.Table.from_batches(filter(len, kept + learned.to_batches()), _KNOWN)
+        return ids.take(np.argsort(np.concatenate([found, np.flatnonzero(is_missing)])))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         texts = as_bytes(texts)
         pieces, firsts = cut_at_word_ends(texts) if self._wordwise else (texts, np.arange(len(texts) + 1))
         distinct = pieces.dictionary_encode()
-        ids = self._ids_of(distinct.dictionary.to_numpy(zero_copy_only=False).tolist()).take(distinct.indices)
+        ids = self._ids_of(distinct.dictionary).take(distinct.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(firsts).cast(pa.int32()), ids.values)
 
 
@@ -174,11 +179,11 @@ class LibraryEncoder(Encoder):
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+    def _encode_pieces(self, pieces: list[str]) -> pa.LargeListArray:
         if not self._wordwise or not pieces:
-            return [self._encode(piece).tobytes() for piece in pieces]
+            return pa.array(map(self._encode, pieces), pa.large_list(pa.int32()))
         runs = (pieces[at : at + self._PIECES_AT_ONCE] for at in range(0, len(pieces), self._PIECES_AT_ONCE))
         ids = np.concatenate([self._encode(self._SEPARATOR.join([*run, ""])) for run in runs])
         separates = ids == self._tokenizer.token_to_id(self._SEPARATOR)
         lengths = np.diff(np.flatnonzero(separates), prepend=-1) - 1
-        return cut_bytes(ids[~separates], 4 * offsets_of(lengths)).to_numpy(zero_copy_only=False).tolist()
+        return pa.LargeListArray.from_arrays(offsets_of(lengths), ids[~separates])

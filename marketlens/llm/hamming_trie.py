@@ -122,7 +122,7 @@ def hamming_pairs(values: DataFrame, budget: int, capacity: int = SUBTREE_VALUES
 
     The table has one column, without nulls or repeats, and is read twice. No task holds more than two subtrees of
     ``capacity`` values. A value has a fixed number of possible partners (2,080 within two bits), so the result
-    grows in step with the input however the values cluster.
+    grows in step with the input however the values cluster. It is stored.
     """
     if capacity < _BRANCHES:
         raise ValueError(f"a subtree must be able to hold {_BRANCHES} values")
@@ -136,4 +136,4 @@ def hamming_pairs(values: DataFrame, budget: int, capacity: int = SUBTREE_VALUES
             for one, other in zip(*batch.columns, strict=True):
                 yield from _links(one.values.to_numpy(), other.values.to_numpy(), budget)
 
-    return pairs.select("one_members", "other_members").mapInArrow(finish, "left long, right long")
+    return materialize(pairs.select("one_members", "other_members").mapInArrow(finish, "left long, right long"))

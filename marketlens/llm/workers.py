@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from marketlens.sources.files import Files, join_path
 from marketlens.sources.scratch import application_folder
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = "marketlens"
 
