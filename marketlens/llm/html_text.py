@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -61,38 +60,56 @@ def _compares_with(side: Node, best: Node) -> bool:
     return side.density >= _SIDE_SHARE * best.density and side.best.density_sum >= _SIDE_SHARE * best.best.density_sum
 
 
+def _is_prose(node: Node) -> bool:
+    return all(child.is_paragraph for child in node.children)
+
+
 def _goes_on(sibling: Node, step: Node) -> bool:
     """Whether the page's structure shows a sibling to be the title, or another part, of the same text."""
     if sibling.number < step.number and (sibling.tag in HEADINGS or sibling.holds_title) or sibling.is_like(step):
         return True
-    if step.parent.tag == "body":
-        return False
-    return sibling.is_paragraph or step.parent.holds_title and all(child.is_paragraph for child in sibling.children)
+    return step.parent.tag != "body" and (sibling.is_paragraph or step.parent.holds_title and _is_prose(sibling))
 
 
 def _beside(best: Node, threshold: float) -> Iterator[Node]:
-    """The content that branches off the path from the best subtree to the body, until that takes in the title."""
-    for step in takewhile(lambda node: node.parent and not node.holds_title, best.path()):
+    """The content that branches off the path from the best subtree to the body.
+
+    The search ends where the path takes in the title. Only a later run of paragraphs can go on from there.
+    """
+    for step in list(best.path())[:-1]:
         for sibling in step.parent.children:
             if sibling is step or sibling.is_furniture:
                 continue
             is_dense = sibling.density >= threshold
-            if _goes_on(sibling, step) and (is_dense or sibling.is_paragraph or not sibling.links):
+            is_rival = is_dense and _compares_with(sibling, best)
+            if step.holds_title:
+                if is_rival and sibling.number > step.number and len(sibling.children) > 1 and _is_prose(sibling):
+                    yield sibling
+            elif _goes_on(sibling, step) and (is_dense or sibling.is_paragraph or not sibling.links):
                 yield sibling
-            elif is_dense and _compares_with(sibling, best):
+            elif is_rival:
                 yield max(sibling, _container(sibling.best), key=lambda node: node.number)
+        if step.holds_title:
+            return
 
 
-def _content(nodes: list[Node]) -> tuple[list[Node], float]:
-    """The subtrees that hold the main text, and the threshold that found them.
+def _scope(nodes: list[Node]) -> Node:
+    """Where the greatest sum is sought: in the whole body, unless the page points to a part of it.
 
-    A page may mark one element as its article: the only one, or the only one with the title. Then the greatest sum
-    is sought in there, and the page is believed about how far the text reaches.
+    It does so by having a single article, or a single one with the title; or by a title amid text that is not far
+    from the best.
     """
-    body, articles = nodes[0], [node for node in nodes if node.tag == "article" and node.density]
-    has_title = any(node.tag == "h1" and node.density for node in nodes)
-    marked = [article for article in articles if article.holds_title or not has_title]
-    best = _container((marked[0] if len(marked) == 1 else body).best)
+    body, titles = nodes[0], [node for node in nodes if node.tag == "h1" and node.density]
+    articles = [node for node in nodes if node.tag == "article" and node.density and (node.holds_title or not titles)]
+    if len(articles) == 1:
+        return articles[0]
+    around_title = (node for node in titles[0].path() if node.chars > 3 * titles[0].chars) if len(titles) == 1 else ()
+    return next((node for node in around_title if node.best.density_sum >= _SIDE_SHARE * body.best.density_sum), body)
+
+
+def _content(nodes: list[Node]) -> tuple[list[Node], float]:
+    """The subtrees that hold the main text, and the threshold that found them."""
+    best = _container(_scope(nodes).best)
     threshold = min(node.density for node in best.path())
     if around := [node for node in best.path() if node.tag == "article"]:
         return [around[-1], *(node for node in _beside(around[-1], threshold) if node.tag in HEADINGS)], threshold

@@ -22,6 +22,7 @@ PARTS = {
     "links": "<ul>" + "".join(f"<li><a href='/{at}'>{prose(at, 3)}</a>" for at in range(8)) + "</ul>",
     "note": prose(4, 12),
     "talk": "".join(f"<div><a href='/u'>user</a> <span>today</span><p>{prose(at, 14)}</p></div>" for at in range(3)),
+    "rant": f"<p>{prose(6, 400)}</p>",
     "essay": f"<p>{prose(5, 900)}</p>",
 }
 LAYOUTS = {
@@ -37,6 +38,7 @@ LAYOUTS = {
     "table": "<table><tr><td>{links}<td>{h1}{all}<td>{links}<tr><td>{note}</table>",
     "menu inside": "{links}<div>{h1}{p[0]}{p[1]}{links}{p[2]}{p[3]}</div>",
     "marked but outweighed": "<div>{note}</div><article>{h1}{all}</article><div>{essay}{essay}</div>",
+    "nameless with a long comment": "{links}<div>{h1}{all}</div><div>{talk}<div><b>user</b>{rant}</div></div>",
     "title before the article": "{links}{h1}<article>{all}</article><div><p>{note}</p></div>",
     "one form": "<form><div>{links}</div><div>{h1}{all}</div></form>",
     "bare": "{h1}{all}",
