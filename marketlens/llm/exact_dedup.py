@@ -124,8 +124,8 @@ class TextIndex:
     and empty texts are equal. A row without an id stays only if none of its copies has one. Repeated rows are copies
     like any other, and rows that tie are decided by a hash of their content. An empty table gives an empty index.
 
-    An index must always be opened with the same arguments and given the same columns, by one writer at a time.
-    ``key_bits`` shortens the keys, which only lengthens the chains.
+    An index must always be opened with the same arguments and given the same columns, of types that Arrow can carry,
+    by one writer at a time. ``key_bits`` shortens the keys, which only lengthens the chains.
     """
 
     def __init__(

@@ -57,7 +57,8 @@ def test_an_index_grows_batch_by_batch(spark, tmp_path):
 
 def test_odd_rows(spark, tmp_path):
     rows = [*odd_documents(), (7, prose(1).upper(), "a"), (8, prose(1) + " ", "a")]
-    docs = with_clashes(table(spark, rows)).withColumn("kept", F.create_map(F.lit("a"), F.current_date()))
+    extras = {"kept": F.create_map(F.lit("a"), F.current_date()), "untyped": F.lit(None)}
+    docs = with_clashes(table(spark, rows)).withColumns(extras)
     index = TextIndex(spark, str(tmp_path)).add(docs)
     assert_rows(verdicts(index, docs), grouped(rows, max))
     assert index.survivors().dtypes == docs.dtypes
