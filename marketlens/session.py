@@ -38,13 +38,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def run_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int | None = None
 ) -> list[Result]:
     """Run one Spark action per item side by side, so that small tables do not queue behind large ones.
 
     The actions inherit the caller's scratch scope, job group and tags, and so are cancelled with it.
     """
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
 
