@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
 
 from marketlens import schema
 from marketlens.plans.warehouse.fates import FATES
@@ -77,7 +78,7 @@ def _pick(table: schema.Table, row: tuple, columns) -> tuple:
     return tuple(values[name].rjust(5, "0") if name in table.zip_columns else values[name] for name in columns)
 
 
-def _load_file(stored: dict[str, list], table: schema.Table, rows: list[tuple | None], day=None) -> Counter:
+def _load_file(stored: dict[str, list], table: schema.Table, rows: list, set_aside=lambda orphan: None) -> Counter:
     presence = table.loaded_once_per or table.key
     known = {_pick(table, row, presence) for row in stored[table.name]}
     parents = {parent: {_pick(parent, row, parent.key) for row in stored[parent.name]} for parent in table.parents}
@@ -92,7 +93,7 @@ def _load_file(stored: dict[str, list], table: schema.Table, rows: list[tuple |
             fates["present"] += 1
         elif any(_pick(table, row, parent.key) not in keys for parent, keys in parents.items()):
             fates["orphan"] += 1
-            stored.setdefault(f"orphan {table.name}", []).append((day, row))
+            set_aside(row)
         else:
             fates["inserted"] += 1
             stored[table.name].append(row)
@@ -114,7 +115,9 @@ def load_export_by_hand(shop: dict[str, list]) -> tuple[list[tuple], dict[str, l
     return audit, stored
 
 
-def load_drops_by_hand(shop: dict[str, list], tables, strict: bool = False) -> tuple[list[tuple], dict[str, list]]:
+def load_drops_by_hand(
+    shop: dict[str, list], tables, strict: bool = False, set_aside=lambda table, day, orphan: None
+) -> tuple[list[tuple], dict[str, list]]:
     """The audit rows and stored tables after loading a shop's dropped files on top of its export."""
     stored, audit = {table.name: list(shop[table.name]) for table in schema.EXPORT_TABLES}, []
     files = {(day, name): (file_id, header) for file_id, day, name, header in shop["drop_files"]}
@@ -129,7 +132,8 @@ def load_drops_by_hand(shop: dict[str, list], tables, strict: bool = False) -> t
             accepted = set(table.columns) <= set(names) and (has_orders or table not in schema.ORDER_CHILD_TABLES)
             if accepted:
                 before = len(stored[table.name])
-                fates = _load_file(stored, table, [_record(table, names, text) for text in texts[file_id]], day)
+                rows = [_record(table, names, text) for text in texts[file_id]]
+                fates = _load_file(stored, table, rows, partial(set_aside, table, day))
                 if strict and fates["invalid"] + fates["orphan"]:
                     del stored[table.name][before:]
                     accepted, fates["refused"] = False, fates.pop("inserted", 0)
@@ -140,12 +144,12 @@ def load_drops_by_hand(shop: dict[str, list], tables, strict: bool = False) -> t
     return audit, stored
 
 
-def retry_by_hand(stored: dict[str, list]) -> list[tuple]:
-    """The new fate of each orphan that ``load_drops_by_hand`` has set aside. The inserted ones are stored."""
-    retried = []
-    for table in schema.ORDER_TABLES:
-        for day, row in stored.pop(f"orphan {table.name}", []):
-            (fate,) = _load_file(stored, table, [row], day)
-            order_id, child_key = _pick(table, row, ["order_id", table.key[-1]])
-            retried.append((day, table.name, order_id, "" if table is schema.ORDERS else str(child_key), fate))
-    return retried
+def retry_by_hand(shop: dict[str, list]) -> tuple[list[tuple], dict[str, list]]:
+    """The new fate of each orphan of a shop's dropped files when it is offered again, and the tables after that."""
+    orphans, retried = [], []
+    _, stored = load_drops_by_hand(shop, schema.EXPORT_TABLES, set_aside=lambda *orphan: orphans.append(orphan))
+    for table, day, row in sorted(orphans, key=lambda orphan: schema.ORDER_TABLES.index(orphan[0])):
+        (fate,) = _load_file(stored, table, [row])
+        order_id, child_key = _pick(table, row, ["order_id", table.key[-1]])
+        retried.append((day, table.name, order_id, "" if table is schema.ORDERS else str(child_key), fate))
+    return retried, stored
