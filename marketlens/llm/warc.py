@@ -46,6 +46,8 @@ def read_warc(
     from the block. Spark does not tell a Python source which of them a query uses, so name them in ``columns``:
     without the last three no block is read. The parts of ``where`` that test a header column are decided from the
     headers, and the blocks of other records are passed over. A damaged file fails the read, with its name.
+
+    Files that are gzipped record by record, as is customary, are split at ``spark.sql.files.maxPartitionBytes``.
     """
     _register(spark)
     options = {

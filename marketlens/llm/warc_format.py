@@ -12,13 +12,17 @@ from urllib.parse import quote
 
 VERSION = b"WARC/1.1"
 
+_RECORD_START = b"WARC/"
 _LINE_END = b"\r\n"
-_GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_LEVEL = 3
 
+# The longest run of bytes that deflate stores as they are (RFC 1951).
+_STORED_BLOCK = 65_535
+
 # A gzip header whose only extra field is the customary "sl": the member's stored length, then its inflated length.
 _MEMBER_HEAD = struct.Struct("<4s6x6sII")
-_WITH_EXTRA_FIELD = _GZIP_MAGIC + b"\x08\x04"
+_WITH_EXTRA_FIELD = _GZIP_MAGIC + b"\x04"
 _SKIP_LENGTHS = b"\x0c\x00sl\x08\x00"
 
 _HEADER_BUFFER = 1 << 10
@@ -51,18 +55,22 @@ def gzip_member(record: bytes) -> bytes:
 
 
 class _Inflater(io.RawIOBase):
-    """The content of the gzip members in the next ``size`` bytes, inflated no further than it is read."""
+    """The content of the gzip members in the next ``size`` bytes, inflated no further than it is read.
+
+    ``verified`` is the stored size of the members that have ended with the right checksum.
+    """
 
     def __init__(self, source: io.BufferedReader, size: float = math.inf):
-        self._source, self._left = source, size
+        self._source, self._size, self._taken = source, size, 0
         self._pending, self._member = b"", None
+        self.verified = 0
 
     def readable(self) -> bool:
         return True
 
     def _next_input(self) -> bytes:
-        data = self._source.read(min(_INPUT_CHUNK, self._left))
-        self._left -= len(data)
+        data = self._source.read(min(_INPUT_CHUNK, self._size - self._taken))
+        self._taken += len(data)
         return data
 
     def readinto(self, target: memoryview) -> int:
@@ -70,6 +78,8 @@ class _Inflater(io.RawIOBase):
             member = self._member or zlib.decompressobj(16 + zlib.MAX_WBITS)
             data = member.decompress(given, len(target))
             self._pending, self._member = (member.unused_data, None) if member.eof else (member.unconsumed_tail, member)
+            if member.eof:
+                self.verified = self._taken - len(self._pending)
             if data:
                 target[: len(data)] = data
                 return len(data)
@@ -129,7 +139,7 @@ class Record:
 
 def _consecutive_records(stream: io.BufferedReader, is_member: bool = False) -> Iterator[Record]:
     while line := stream.readline(_HEADER_BUFFER):
-        if line.startswith(b"WARC/"):
+        if line.startswith(_RECORD_START):
             yield (record := Record(stream))
             if is_member and record.is_unread:
                 return
@@ -147,22 +157,64 @@ def _stated_length(file: io.BufferedReader) -> int | None:
     return length if (start, extra) == (_WITH_EXTRA_FIELD, _SKIP_LENGTHS) else None
 
 
-def read_records(file: io.BufferedReader) -> Iterator[Record]:
-    """The records of a file that can seek.
+def _is_cut(file: io.BufferedReader, offset: int) -> bool:
+    """Whether a record and its gzip member begin at an offset.
+
+    A payload can itself be a gzipped archive, and then shows through. But that lasts for one stored block at most, so
+    sound members must follow each other for longer than that, or up to the end of the file.
+    """
+    file.seek(offset)
+    members = _Inflater(file)
+    try:
+        if members.read(len(_RECORD_START)) != _RECORD_START:
+            return False
+        while members.verified <= _STORED_BLOCK and members.read(_STORED_BLOCK):
+            pass
+    except (WarcError, zlib.error):
+        return False
+    return True
+
+
+def _next_cut(file: io.BufferedReader, start: int, end: int) -> int:
+    """The first offset from ``start`` on at which reading can begin, or ``end`` if there is none before it."""
+    for offset in range(start, end, _SKIP_CHUNK):
+        file.seek(offset)
+        chunk = file.read(min(_SKIP_CHUNK, end - offset) + len(_GZIP_MAGIC) - 1)
+        for magic in re.finditer(_GZIP_MAGIC, chunk):
+            if _is_cut(file, offset + magic.start()):
+                return offset + magic.start()
+    return end
+
+
+def _gzipped_records(file: io.BufferedReader, start: int, end: int) -> Iterator[Record]:
+    file.seek(start)
+    while start < end and (length := _stated_length(file)):
+        if start + length > end:
+            raise WarcError("the file ends inside a gzip member")
+        yield from _consecutive_records(io.BufferedReader(_Inflater(file, length), _HEADER_BUFFER), is_member=True)
+        start = file.seek(start + length)
+    yield from _consecutive_records(io.BufferedReader(_Inflater(file, end - start)))
+
+
+def read_records(file: io.BufferedReader, start: int = 0, end: int | None = None) -> Iterator[Record]:
+    """The records of a file that can seek, or those that belong to a range of its bytes.
+
+    A range runs from the first cut within it to the first cut after it, so ranges that cover a file give each record
+    once. Files that are plain, or gzipped as a whole, have no cut and belong to their first range. A false cut would
+    leave the range before it inside a member or record, which fails the read.
 
     Blocks that nobody reads are jumped over if the file is plain or their gzip members state their lengths.
     Otherwise they have to be inflated, but are not kept or parsed.
     """
-    if not file.peek(2).startswith(_GZIP_MAGIC):
-        yield from _consecutive_records(file)
+    if not file.peek(len(_GZIP_MAGIC)).startswith(_GZIP_MAGIC):
+        if not start:
+            yield from _consecutive_records(file)
         return
-    while length := _stated_length(file):
-        end = file.tell() + length
-        yield from _consecutive_records(io.BufferedReader(_Inflater(file, length), _HEADER_BUFFER), is_member=True)
-        file.seek(end - 1)
-        if not file.read(1):
-            raise WarcError("the file ends inside a gzip member")
-    yield from _consecutive_records(io.BufferedReader(_Inflater(file)))
+    size = file.seek(0, io.SEEK_END)
+    end = size if end is None else min(end, size)
+    first = _next_cut(file, start, end) if start else 0
+    if first < end:
+        yield from _gzipped_records(file, first, _next_cut(file, end, size))
 
 
 def _unchunked(body: bytes) -> bytes:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import operator
 import posixpath
 import zlib
@@ -72,11 +73,37 @@ def _holds(condition: source.Filter, row: dict) -> bool | None:
     return _COMPARISONS[type(condition)](value, condition.value)
 
 
+@dataclass(frozen=True)
+class FileRange:
+    """The bytes of a file from ``start`` up to ``end``."""
+
+    path: str
+    start: int
+    end: int
+
+
 @dataclass
 class FileGroup(source.InputPartition):
-    """Files that one task reads."""
+    """What one task reads."""
 
-    paths: list[str]
+    ranges: list[FileRange]
+
+
+def _archives(uri: str) -> list[fs.FileInfo]:
+    """A file, or the archives below a folder in order."""
+    system, root = locate(uri)
+    if (found := system.get_file_info(root)).is_file:
+        return [found]
+    files = (file for file in system.get_file_info(fs.FileSelector(root, recursive=True)) if file.is_file)
+    archives = (file for file in files if file.base_name.removesuffix(".gz").endswith((".warc", ".wet", ".wat")))
+    return sorted(archives, key=lambda file: file.path)
+
+
+def _ranges(file: fs.FileInfo, most_bytes: int) -> Iterator[FileRange]:
+    """A gzipped file in equal parts of bounded size. Nothing marks where the records of a plain one begin."""
+    parts = math.ceil(file.size / most_bytes) if file.extension == "gz" else 1
+    for part in range(parts):
+        yield FileRange(file.path, file.size * part // parts, file.size * (part + 1) // parts)
 
 
 class WarcReader(source.DataSourceReader):
@@ -102,19 +129,14 @@ class WarcReader(source.DataSourceReader):
         return [condition for condition in filters if not self._can_decide(condition)]
 
     def partitions(self) -> list[FileGroup]:
-        """The files in order, packed into groups of bounded size. None is split: nothing marks where records begin."""
-        system, root = locate(self._uri)
-        found = system.get_file_info(root)
-        if found.is_file:
-            return [FileGroup([root])]
+        """Groups of bounded size, planned from the listing alone: large files are split and small ones packed."""
         groups, room = [FileGroup([])], self._partition_bytes
-        for file in sorted(system.get_file_info(fs.FileSelector(root, recursive=True)), key=lambda file: file.path):
-            if file.is_file and file.base_name.removesuffix(".gz").endswith((".warc", ".wet", ".wat")):
-                if file.size > room and groups[-1].paths:
-                    groups.append(FileGroup([]))
-                    room = self._partition_bytes
-                groups[-1].paths.append(file.path)
-                room -= file.size
+        for part in chain.from_iterable(_ranges(file, self._partition_bytes) for file in _archives(self._uri)):
+            if part.end - part.start > room and groups[-1].ranges:
+                groups.append(FileGroup([]))
+                room = self._partition_bytes
+            groups[-1].ranges.append(part)
+            room -= part.end - part.start
         return groups
 
     def _row(self, path: str, record: Record, with_block: bool) -> dict | None:
@@ -129,19 +151,20 @@ class WarcReader(source.DataSourceReader):
             row.update(zip(_BLOCK_TYPES, parts, strict=True))
         return row
 
-    def _rows(self, paths: list[str]) -> Iterator[dict]:
+    def _rows(self, ranges: list[FileRange]) -> Iterator[dict]:
         system, _ = locate(self._uri)
         with_block = any(name in _BLOCK_TYPES for name in self._layout.names)
-        for path in paths:
-            with io.BufferedReader(system.open_input_file(path), BATCH_BYTES) as file:
+        for part in ranges:
+            with io.BufferedReader(system.open_input_file(part.path), BATCH_BYTES) as file:
+                records = read_records(file, part.start, part.end)
                 try:
-                    yield from filter(None, (self._row(path, record, with_block) for record in read_records(file)))
+                    yield from filter(None, (self._row(part.path, record, with_block) for record in records))
                 except (WarcError, zlib.error) as error:
-                    raise WarcError(f"{path}: {error}") from error
+                    raise WarcError(f"{part.path}: {error}") from error
 
     def read(self, partition: FileGroup) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for row in self._rows(partition.paths):
+        for row in self._rows(partition.ranges):
             rows.append(row)
             size += _HEAD_BYTES + len(row.get("payload", b""))
             if size >= BATCH_BYTES:

@@ -2,6 +2,9 @@
 
 import gzip
 import io
+import random
+import zlib
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -25,8 +28,12 @@ LAYOUTS = {
 }
 
 
-def records_of(content: bytes):
-    return read_records(io.BufferedReader(io.BytesIO(content)))
+def records_of(content: bytes, *byte_range: int):
+    return read_records(io.BufferedReader(io.BytesIO(content)), *byte_range)
+
+
+def blocks_by_range(content: bytes, width: int) -> list[list[bytes]]:
+    return [[record.block() for record in records_of(content, at, at + width)] for at in range(0, len(content), width)]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -41,6 +48,31 @@ def test_a_file_that_is_cut_short_fails_even_if_no_block_is_read(layout):
         list(records_of(LAYOUTS[layout][: len(LAYOUTS[layout]) // 2]))
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+@pytest.mark.parametrize("width", [1, 2, 97, 5000])
+def test_ranges_that_cover_a_file_give_each_record_once(layout, width):
+    assert sum(blocks_by_range(LAYOUTS[layout], width), []) == BLOCKS
+
+
+@pytest.mark.parametrize("compress", [gzip_member, gzip.compress, partial(gzip.compress, compresslevel=0)])
+def test_an_archive_within_a_payload_is_no_place_to_cut(compress):
+    noise = random.Random(1)
+    inner = [gzip_member(record_bytes({}, noise.randbytes(3000))) for _ in range(60)]
+    blocks = [b"first", b"".join(inner), inner[0], b"between", b"".join(inner[:5])]
+    ranges = blocks_by_range(b"".join(compress(record_bytes({}, block)) for block in blocks), 2000)
+    assert sum(ranges, []) == blocks
+    assert sum(map(bool, ranges)) >= 3
+
+
+@pytest.mark.parametrize("compress", [gzip_member, gzip.compress])
+def test_no_range_passes_over_a_damaged_member_in_silence(compress):
+    members = [compress(record) for record in RECORDS]
+    # The third member's magic number is deliberately corrupted, so that no search for a cut can find it.
+    members[2] = b"??" + members[2][2:]
+    with pytest.raises(zlib.error):
+        blocks_by_range(b"".join(members), 50)
+
+
 def test_our_members_are_ordinary_gzip():
     assert gzip.decompress(LAYOUTS["members with lengths"]) == LAYOUTS["plain"]
 
@@ -99,6 +131,16 @@ def test_files_roll_over_and_are_packed_into_partitions(spark, settings, tmp_pat
     assert_rows(read.selectExpr("int(n)", "spark_partition_id()"), [(number, number // 4) for number in range(12)])
 
 
+def test_a_large_file_is_shared_by_many_tasks(spark, settings, tmp_path):
+    blocks = [random.Random(number).randbytes(2000) for number in range(400)]
+    (tmp_path / "large.warc.gz").write_bytes(b"".join(gzip.compress(record_bytes({}, block)) for block in blocks))
+    settings({"spark.sql.files.maxPartitionBytes": "110000"})
+    read = read_warc(spark, f"{tmp_path}/large.warc.gz", columns=["payload"])
+    payloads, tasks = zip(*read.selectExpr("payload", "spark_partition_id()").collect(), strict=True)
+    assert list(payloads) == blocks
+    assert [tasks.count(task) for task in range(8)] == [50] * 8
+
+
 def test_odd_pages_make_the_round_trip(spark, tmp_path):
     at_limit, small, long = "é" * 50, "x" * 99, prose(2, 200_000)
     rows = [(5, "u5", at_limit), (2, "u2", at_limit), (2, "u2", at_limit), (None, "u", at_limit), (9, None, at_limit)]
