@@ -8,7 +8,9 @@ is the threshold that other subtrees must reach to be content as well.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +26,11 @@ _SIDE_SHARE = 0.25
 # A block within the content is a menu if it has several links, and they hold this share of its text.
 _MENU_SHARE = 0.8
 
+_DECLARED_CHARSET = re.compile(rb"""<meta\s[^<>]*?charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
+
+# Labels that browsers read as Windows-1252, whatever they say.
+_WINDOWS_LABELS = ("ascii", "iso-8859-1", "latin1", "us-ascii")
+
 
 def composite_density(chars: int, tags: int, link_chars: int, links: int, page_link_share: float) -> float:
     """Characters per tag, raised where links hold few of them and lowered where they hold many."""
@@ -132,17 +139,31 @@ def main_text(html: str) -> str:
     return "\n\n".join(filter(None, texts))
 
 
+def decoded(page: bytes) -> str:
+    """A page's characters: by UTF-8 if it is that, else by its byte order mark or the charset that it declares."""
+    with suppress(UnicodeError):
+        return page.decode("utf-16" if page.startswith((b"\xff\xfe", b"\xfe\xff")) else "utf-8")
+    if declared := _DECLARED_CHARSET.search(page):
+        label = declared[1].decode().lower()
+        with suppress(LookupError, UnicodeError):
+            # A true charset reads the declaration as ASCII does, and gives only characters that UTF-8 can hold.
+            if declared[1].decode(label).lower() == label:
+                return page.decode("cp1252" if label in _WINDOWS_LABELS else label, "replace").encode().decode()
+    return page.decode(errors="replace")
+
+
 def extract_main_text(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:
     """The pages with their main text, without menus, headers, footers, sidebars, notices, adverts, forms and comments.
 
     It works row by row without a shuffle, so ids, other columns and repeated rows do not matter. Null or empty html,
     or a page that is all furniture, gives an empty text. Broken markup is mended much as a browser would, at any
-    length and depth. Of subtrees with equal sums the first on the page wins.
+    length and depth. Of subtrees with equal sums the first on the page wins. The html may be text, or bytes as they
+    were crawled; those that have no meaning in the page's charset become U+FFFD.
     """
     prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extracted(htmls: pa.Array) -> pa.Array:
-        return pa.array([main_text(html.decode(errors="replace")) for html in as_bytes(htmls).to_pylist()], pa.string())
+        return pa.array([main_text(decoded(html)) for html in as_bytes(htmls).to_pylist()], pa.string())
 
     return pages.withColumn(text_column, extracted(column(html_column)))

@@ -45,6 +45,16 @@ _FURNITURE_WORDS = _names(
     " popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar"
 )
 _STATE_WORDS = _names("category has no tag with without")
+_NAMING_ATTRIBUTES = ("class", "id", "itemprop")
+
+# Captions that announce what follows them as reader comments, an advert or teasers.
+_FURNITURE_CAPTION = re.compile(
+    r"\W*(?:\d+ (?:comments?|repl(?:y|ies)|responses?)|(?:readers?\W* |user )?comments(?: \(\d+)?"
+    r"|(?:leave|post|add) a (?:comment|reply)|advertisement|sponsored(?: content| links)?"
+    r"|related (?:articles|posts|stories))\W*",
+    re.IGNORECASE,
+)
+_CAPTION_CHARS = 40
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -144,7 +154,7 @@ class _Builder(HTMLParser):
         in_article = bool(self._depths["article"] or self._depths["main"])
         is_page_header = tag == "header" and not in_article
         node.is_furniture = tag in _FURNITURE_TAGS or is_page_header or attributes.get("role") in _FURNITURE_ROLES
-        names = node.classes if tag in HEADINGS else f"{node.classes} {attributes.get('id') or ''}"
+        names = node.classes if tag in HEADINGS else " ".join(filter(None, map(attributes.get, _NAMING_ATTRIBUTES)))
         in_code = self._depths["pre"] or self._depths["code"]
         node.is_suspect = tag == "form" or not in_code and _is_named_furniture(names, in_article)
         parent.children.append(node)
@@ -184,10 +194,7 @@ class _Builder(HTMLParser):
 
 
 def _count(nodes: list[Node]) -> None:
-    """Sum the counts up the tree, and pass down it what is furniture.
-
-    A form or a suggestive name is not believed of an element that wraps the page's title and most of its text.
-    """
+    """Sum the counts up the tree."""
     for node in reversed(nodes):
         node.chars += node.own_chars
         node.link_chars += node.own_chars * node.in_link
@@ -198,9 +205,36 @@ def _count(nodes: list[Node]) -> None:
             parent.tags += node.tags + 1
             parent.links += node.links
             parent.holds_title |= node.holds_title and not node.is_furniture
+
+
+def _captioned_boxes(body: Node, blocks: list[list[tuple[Node, str]]]) -> Iterator[Node]:
+    """The containers whose first text is a caption such as "3 comments", and which do not hold the page's title.
+
+    An article's own text can begin with such a label too, so only a heading is believed of a large container.
+    """
+    previous = body
+    for block in blocks:
+        if not (speakers := [node for node, text in block if text.strip()]):
+            continue
+        caption = "".join(text for _, text in block).strip()
+        if len(caption) <= _CAPTION_CHARS and _FURNITURE_CAPTION.fullmatch(caption) and not speakers[0].in_link:
+            line = next(node for node in speakers[0].path() if node.is_block)
+            box = next(node for node in line.path() if node.is_container)
+            is_credible = line.tag in HEADINGS or box.chars < (1 - _WRAPPER_SHARE) * body.chars
+            if box.tag in ("div", "section") and box.number > previous.number and is_credible and not box.holds_title:
+                yield box
+        previous = speakers[-1]
+
+
+def _mark_furniture(nodes: list[Node], blocks: list[list[tuple[Node, str]]]) -> None:
+    """Pass down the tree what is furniture.
+
+    A form or a suggestive name is not believed of an element that wraps the page's title and most of its text.
+    """
+    captioned = set(_captioned_boxes(nodes[0], blocks))
     for node in nodes[1:]:
         wraps_page = node.holds_title and node.chars > _WRAPPER_SHARE * nodes[0].chars
-        node.is_furniture |= node.parent.is_furniture or node.is_suspect and not wraps_page
+        node.is_furniture |= node.parent.is_furniture or node in captioned or node.is_suspect and not wraps_page
 
 
 def parse(html: str) -> tuple[list[Node], list[list[tuple[Node, str]]]]:
@@ -210,4 +244,5 @@ def parse(html: str) -> tuple[list[Node], list[list[tuple[Node, str]]]]:
     # comment, which browsers do not show either.
     builder.feed(_LONG_NUMBER.sub(r"&#\1", html.removeprefix("\ufeff")) + " ")
     _count(builder.nodes)
+    _mark_furniture(builder.nodes, builder.blocks)
     return builder.nodes, builder.blocks

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from marketlens.llm import queries
-from marketlens.llm.html_text import composite_density, extract_main_text, main_text
+from marketlens.llm.html_text import composite_density, decoded, extract_main_text, main_text
 from tests.comparing import assert_rows
 from tests.llm.corpora import prose, stored_rows, table, with_clashes
 
@@ -39,6 +39,9 @@ LAYOUTS = {
     "menu inside": "{links}<div>{h1}{p[0]}{p[1]}{links}{p[2]}{p[3]}</div>",
     "marked but outweighed": "<div>{note}</div><article>{h1}{all}</article><div>{essay}{essay}</div>",
     "nameless with a long comment": "{links}<div>{h1}{all}</div><div>{talk}<div><b>user</b>{rant}</div></div>",
+    "captioned comments": "{links}<div>{h1}{all}</div><div><h3>3 Comments</h3>{essay}{essay}{essay}{rant}</div>",
+    "captions inside": "<article>{h1}{p[0]}<div><small>- Advertisement -</small><p>{note}</div>{p[1]}{p[2]}{p[3]}"
+    "<section>\n<h2><b>Comments</b> (1)</h2>{rant}</section><div itemprop=comment>{rant}</div></article>",
     "title before the article": "{links}{h1}<article>{all}</article><div><p>{note}</p></div>",
     "one form": "<form><div>{links}</div><div>{h1}{all}</div></form>",
     "bare": "{h1}{all}",
@@ -69,6 +72,40 @@ def test_markup(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div><h1>Comments</h1><p>b<p>c</div>",
+        "<div><p>a<h2>Comments</h2><p>c</div>",
+        "<div>a<h2>Comments</h2>c</div>",
+        "<div><p>a</p>Advertisement<p>c</div>",
+        f"<div><p>Advertisement<p>{prose(1)}</div>",
+        "<div><h2>Comments on style</h2><p>b<p>c</div>",
+    ],
+)
+def test_an_article_may_speak_of_comments(page):
+    assert main_text(page).split() == re.sub("<.*?>", " ", page).split()
+
+
+@pytest.mark.parametrize(
+    ("head", "text", "charset"),
+    [
+        ("<meta charset=koi8-r>", "Привет", "koi8-r"),
+        ("<META http-equiv=Content-Type content='text/html; charset=Shift_JIS'>", "日本語", "shift_jis"),
+        ('<meta charset="ISO-8859-1">', "“café”", "cp1252"),
+        ("<meta charset=latin1>", "café", "utf-8"),
+        ("", "café", "utf-16"),
+    ],
+)
+def test_crawled_bytes_are_read_in_their_charset(head, text, charset):
+    assert main_text(decoded(f"{head}<p>{text}".encode(charset))) == text
+
+
+@pytest.mark.parametrize("label", ["utf-8", "utf-16", "unheard-of", "hex", "idna", "unicode_escape"])
+def test_a_useless_declaration_costs_only_the_bytes_that_are_no_utf8(label):
+    assert main_text(decoded(f"<meta charset={label}><p>é\\ud800".encode() + b"\xff")) == "é\\ud800\ufffd"
+
+
 @given(st.lists(st.sampled_from([*"<>/&;# a!-[?", "<p>", "</p>", "<a href>", "<li>", "<div>", "</div>", "<script>"])))
 def test_no_markup_fails(parts):
     text = main_text("".join(parts))
