@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.sources.scratch import materialize
+
 _DOUBLE_BITS = 53
+_WIDENING = 16
 
 
 def uniform_draw(key: Sequence[str], seed: int, purpose: str) -> Column:
@@ -27,3 +30,18 @@ def sample_rows(rows: DataFrame, key: Sequence[str], size: int, seed: int) -> Da
     cutoff = rows.agg(F.try_divide(F.lit(expected), F.count("*"))).scalar()
     drawn = rows.withColumn("_draw", uniform_draw(key, seed, "sample")).where(F.col("_draw") < cutoff)
     return drawn.orderBy("_draw", *key).limit(size).drop("_draw")
+
+
+def sample_eligible(
+    rows: DataFrame, eligible: Callable[[DataFrame], DataFrame], key: Sequence[str], size: int, seed: int
+) -> DataFrame:
+    """The same rows as ``sample_rows(eligible(rows), ...)``, for a costly test of each row such as a join.
+
+    Only the rows with the least draws are tested: twice ``size`` at first, and more until enough pass or none is left.
+    """
+    cutoff = 2 * size / max(rows.count(), 1)
+    while True:
+        passed = materialize(eligible(materialize(rows.where(uniform_draw(key, seed, "sample") < cutoff))))
+        if cutoff >= 1 or passed.count() >= size:
+            return passed.orderBy(uniform_draw(key, seed, "sample"), *key).limit(size)
+        cutoff *= _WIDENING

@@ -13,7 +13,7 @@ from marketlens.operators.curves import density_curve
 from marketlens.operators.distribution import Distribution, count_values, quantile_bin
 from marketlens.operators.frames import literal_table
 from marketlens.operators.report_tables import column_total
-from marketlens.operators.sampling import sample_rows
+from marketlens.operators.sampling import sample_eligible
 from marketlens.plans.facts import CATEGORY
 from marketlens.schema import ITEMS
 from marketlens.sources.scratch import materialize
@@ -128,9 +128,18 @@ def freight_ratio_top_categories(
 
 
 def item_sample(spark: SparkSession, source: Source, size: int = 5000, seed: int = 42) -> DataFrame:
-    """A repeatable uniform sample of sold items, small enough to plot freight against price."""
-    items = sold_items(Tables(spark, source)).select(*ITEMS.key, "seller_id", "price", "freight_value")
-    return sample_rows(items, ITEMS.key, size, seed)
+    """A repeatable uniform sample of sold items, small enough to plot freight against price.
+
+    Items are drawn before their orders and customers are looked up, so those tables are only scanned.
+    """
+    tables = Tables(spark, source)
+    items = tables.items.select(*ITEMS.key, "seller_id", "price", "freight_value")
+
+    def sold(drawn: DataFrame) -> DataFrame:
+        ordered = materialize(drawn.join(tables.orders.select("order_id", "customer_id"), "order_id"))
+        return ordered.join(tables.customers, "customer_id").select(items.columns)
+
+    return sample_eligible(items, sold, ITEMS.key, size, seed)
 
 
 def freight_price_trend(spark: SparkSession, source: Source) -> DataFrame:

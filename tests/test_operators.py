@@ -23,7 +23,7 @@ from marketlens.operators.distribution import Distribution, count_values, quanti
 from marketlens.operators.frames import literal_table
 from marketlens.operators.profiling import copied_rows
 from marketlens.operators.ranking import SortedRows, with_dense_ranks, with_tiles
-from marketlens.operators.sampling import sample_rows
+from marketlens.operators.sampling import sample_eligible, sample_rows
 from tests.comparing import assert_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_slices")
@@ -205,6 +205,13 @@ def test_a_sample_depends_on_its_seed_and_not_on_the_layout(spark):
     assert sample_rows(spark.range(7), ["id"], 100, seed=1).count() == 7
 
 
+@pytest.mark.parametrize("condition", ["id % 10 > 0", "id % 40 = 0", "id < 3", "false"])
+def test_testing_only_the_drawn_rows_gives_the_sample_of_all_eligible_ones(spark, condition):
+    rows = spark.range(20_000)
+    drawn = sample_eligible(rows, lambda offered: offered.where(condition), ["id"], 100, seed=1)
+    assert rows_of(drawn) == rows_of(sample_rows(rows.where(condition), ["id"], 100, seed=1))
+
+
 @pytest.mark.parametrize("value", ["it's", "back\\slash\\u0041", "${java.home} ${env:HOME}", "a\nb", 0.1, math.inf, -7])
 def test_constants_survive_being_written_as_sql(spark, value):
     assert spark.range(1).selectExpr(literal(value)).first()[0] == value
