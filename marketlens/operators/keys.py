@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.sql_text import Sql, listed, quoted
+from marketlens.functions.sql_text import Sql, listed, one_of, quoted
 from marketlens.operators.frames import aggregated
 
+# Up to this many ids are looked up one by one. More would be found in nearly every row group anyway.
+FEW_IDS = 500
+
 
 class DuplicateKeyError(ValueError):
     """Rows share a key that must be unique."""
@@ -52,6 +55,15 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Sql], kee
     return rows.selectExpr("*", f"{position} AS _position").where(f"_position <= {keep}").drop("_position")
 
 
+def narrowed(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """At least those stored rows that share an id with a batch, for joining the two.
+
+    The ids of a small batch go into the scan, which then reads only the row groups that may hold them.
+    """
+    ids = [value for (value,) in batch.select(column).dropna().take(FEW_IDS + 1)]
+    return stored.where(one_of(column, ids)) if len(ids) <= FEW_IDS else stored
+
+
 def matching_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct keys of a stored table that also occur in a batch, which should not repeat them.
 

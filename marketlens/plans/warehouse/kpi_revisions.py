@@ -121,6 +121,8 @@ class KpiKeeper:
         self._purchases.record(orders, bought_on)
         paid_on, moved = run_concurrently(self._spark, lambda step: step(), steps)
         self._publish(bought_on | paid_on | moved, nights[-1], run_time, from_scratch=due is None)
+        for ledger, days in ((self._purchases, bought_on), (self._payments, paid_on), (self._firsts, moved)):
+            ledger.compact(days)
 
     def _record_payments(self, orders: DataFrame, payments: DataFrame, today: date) -> set[date]:
         """Enter payments under the purchase dates of their orders, and return those dates."""

@@ -2,39 +2,64 @@
 
 from __future__ import annotations
 
+import posixpath
+from collections import Counter
 from collections.abc import Collection
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.sql_text import literal, one_of
 from marketlens.schema import Table
-from marketlens.sources.files import Files, escape_glob, join_path
-from marketlens.sources.folders import appender, no_rows
+from marketlens.sources.files import Entry, Files, escape_glob, join_path
+from marketlens.sources.folders import RETIRED, appender, no_rows
 
 MONTH = "month"
 
+# A month's files below this size are merged once there are this many of them. Larger ones are never written again.
+SMALL_FILE_BYTES = 16 << 20
+SMALL_FILES = 32
+
+# Beside merged files lies an empty one of this name for each that they replace, followed by that file's name.
+_REPLACES = "_REPLACES_"
+
 
 def distinct_days(rows: DataFrame, day: str) -> set[date | None]:
     """The values of a date column. The calendar bounds their number."""
     return {value for (value,) in rows.select(day).distinct().collect()}
 
 
+def _in_month(folder: str, file: Entry, name: str) -> str:
+    """The path of a name below a folder, in the month that a file lies in."""
+    return join_path(folder, posixpath.basename(file.folder), name)
+
+
 class Ledger:
-    """Rows at ``<folder>/<table>``, divided by the month of their ``day``. A key always has the same day."""
+    """Rows at ``<folder>/<table>``, divided by the month of their ``day``. A key always has the same day.
+
+    It belongs to one job at a time, which is also its only reader.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, table: Table, day: str):
         self._spark = spark
+        self._files = Files(spark)
+        self._folder = folder
         self._path = join_path(folder, table.name)
+        self._merged = join_path(folder, "_merged", table.name)
         self.table = table
         self.day = day
 
-    def _with_month(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.table.columns, F.trunc(self.day, "month").alias(MONTH))
+    def _write(self, rows: DataFrame, path: str) -> None:
+        dated = rows.select(*self.table.columns, F.trunc(self.day, "month").alias(MONTH))
+        # Rebalancing writes few files per month, and still splits a month that is too large for one task.
+        by_month = dated.hint("rebalance", MONTH).sortWithinPartitions(MONTH, self.day)
+        appender(by_month).partitionBy(MONTH).parquet(path)
 
     def _where(self, condition: str) -> DataFrame:
-        if not Files(self._spark).exists(self._path):
+        self._settle()
+        if not self._files.exists(self._path):
             return no_rows(self._spark, self.table)
         stored = self._spark.read.schema(f"{self.table.ddl}, {MONTH} date").parquet(escape_glob(self._path))
         return stored.where(condition).drop(MONTH)
@@ -52,7 +77,36 @@ class Ledger:
         """Add those rows of the given days whose key is not there yet. They must not repeat a key."""
         if days:
             wanted = rows.where(one_of(self.day, sorted(days)))
-            unseen = self._with_month(wanted.join(self.on(days), list(self.table.key), "left_anti"))
-            # Rebalancing writes few files per month, and still splits a month that is too large for one task.
-            by_month = unseen.hint("rebalance", MONTH).sortWithinPartitions(MONTH, self.day)
-            appender(by_month).partitionBy(MONTH).parquet(self._path)
+            self._write(wanted.join(self.on(days), list(self.table.key), "left_anti"), self._path)
+
+    def compact(self, days: Collection[date]) -> None:
+        """Merge the small files of some days' months where they have piled up. Rows must be opened anew afterwards.
+
+        The merge takes effect by renaming one finished folder, so a stop loses and repeats nothing. The replaced files
+        go to ``<folder>/retired``, for the owner to purge.
+        """
+        self._settle()
+        months = {day.replace(day=1) for day in days}
+        files = (file for month in months for file in self._files.find(self._path, f"{MONTH}={month}/part-*"))
+        small = [file for file in files if file.size < SMALL_FILE_BYTES]
+        per_month = Counter(file.folder for file in small)
+        if piled := [file for file in small if per_month[file.folder] >= SMALL_FILES]:
+            draft, paths = f"{self._merged}-draft-{uuid4().hex}", [escape_glob(file.path) for file in piled]
+            self._write(self._spark.read.schema(self.table.ddl).parquet(*paths), draft)
+            for file in piled:
+                self._files.write_text(_in_month(draft, file, _REPLACES + file.name))
+            self._files.move(draft, self._merged)
+            self._settle()
+
+    def _settle(self) -> None:
+        """Put the files of a finished merge in place, or those that a stop has left over."""
+        if not self._files.exists(self._merged):
+            return
+        retired = join_path(self._folder, RETIRED, f"{self.table.name}-{uuid4().hex}")
+        for marker in self._files.find(self._merged, f"*/{_REPLACES}*"):
+            name = marker.name.removeprefix(_REPLACES)
+            if self._files.exists(replaced := _in_month(self._path, marker, name)):
+                self._files.move(replaced, _in_month(retired, marker, name))
+        for file in self._files.find(self._merged, "*/part-*"):
+            self._files.move(file.path, _in_month(self._path, file, file.name))
+        self._files.move(self._merged, join_path(retired, "_markers"))

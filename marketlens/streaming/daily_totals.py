@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.dates import date_of, timestamp, utc_now
 from marketlens.operators.frames import literal_table
-from marketlens.operators.keys import attach, first_per_key
+from marketlens.operators.keys import attach, first_per_key, narrowed
 from marketlens.plans.facts import PERSON, PURCHASED, item_totals
 from marketlens.plans.warehouse.kpis import KPI_DATE, PAYMENT_LEDGER, kpi_table, ledger_totals, new_customers_per_day
 from marketlens.plans.warehouse.summaries import DAILY_ORDER_KEY, DAILY_ORDER_SUMMARY, order_buyers, summarize_days
@@ -72,12 +72,13 @@ class _Intake:
         rows = batch.select([name for name in table.columns if name in batch.columns])
         rows = rows.union(self._waiting.read()) if self._waiting.exists() else rows
         rows = materialize(first_per_key(rows, table.key, rows.columns))
-        wanted = of_orders.join(rows.select("order_id").distinct(), "order_id", "left_semi")
+        wanted = narrowed(of_orders, rows, "order_id").join(rows.select("order_id").distinct(), "order_id", "left_semi")
         matched = materialize(attach(rows, wanted, ["order_id"], "left"))
         days = distinct_days(matched, day) - {None}
         self.ledger.record(matched, days)
         yield days
         self._waiting.publish(matched.where(F.isnull(day)).select(rows.columns))
+        self.ledger.compact(days)
 
 
 def maintain_daily_kpis(

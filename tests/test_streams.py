@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from marketlens.plans.warehouse.kpis import daily_kpis, kpi_table
 from marketlens.plans.warehouse.summaries import DAILY_ORDER_SUMMARY, refresh_daily_order_summary
 from marketlens.schema import ITEMS, ORDERS, PAYMENTS, REVIEWS
+from marketlens.sources import ledgers
 from marketlens.sources.ledgers import Ledger
 from marketlens.sources.snapshots import SnapshotTable
 from marketlens.sources.tables import Tables
@@ -85,6 +86,7 @@ def test_the_first_review_of_an_id_stays_for_good(spark, tmp_path, monkeypatch):
 def feed_with_mishaps(spark, monkeypatch, folder, shop, table, maintain) -> str:
     """Stream a table in two overlapping files, crashing once between the ledger and the totals."""
     rows, store = read_shop(shop)[table.name], str(folder / "store")
+    monkeypatch.setattr(ledgers, "SMALL_FILES", 2)
 
     def run():
         stream = arriving_rows(spark, str(folder / "inbox"), table, files_per_batch=1)
@@ -96,6 +98,7 @@ def feed_with_mishaps(spark, monkeypatch, folder, shop, table, maintain) -> str:
         run()
     write_table(folder / "inbox/2.parquet", table, rows[1::2] + rows[:50])
     run()
+    assert {len(list(month.glob("part-*"))) for month in folder.glob("store/*_ledger/month=*")} == {1}
     return store
 
 
