@@ -8,6 +8,7 @@ import operator
 import posixpath
 import zlib
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import chain
 from uuid import uuid4
@@ -185,6 +186,7 @@ class WarcWriter(source.DataSourceArrowWriter):
     """Writes rows of ``headers`` and ``block``. Files get names that readers look for only when the job commits."""
 
     _PENDING = ".pending"
+    _RENAMES_AT_ONCE = 64
 
     def __init__(self, uri: str, compress: bool, file_bytes: int):
         self._uri, self._compress, self._file_bytes = uri, compress, file_bytes
@@ -211,8 +213,10 @@ class WarcWriter(source.DataSourceArrowWriter):
 
     def commit(self, messages: list[WrittenFiles]) -> None:
         system, _ = locate(self._uri)
-        for path in chain.from_iterable(message.paths for message in messages):
-            system.move(path + self._PENDING, path)
+        paths = [path for message in messages for path in message.paths]
+        # An object store renames by copying, which is too slow for one file at a time.
+        with ThreadPoolExecutor(self._RENAMES_AT_ONCE) as pool:
+            list(pool.map(system.move, [path + self._PENDING for path in paths], paths))
 
 
 class WarcDataSource(source.DataSource):
