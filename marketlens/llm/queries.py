@@ -115,12 +115,20 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's shard and slot. The ``law`` is that row counts are equal, so there is no ``grown_shard``."""
-    text = text_of("text")
-    size, checksum = F.octet_length(text).cast("long") + 1, F.crc32(text)
-    docs = read_table(spark, folder, "documents").select("doc_id", size.alias("size"), checksum.alias("text_crc32"))
-    placed = Sharding(docs, SHARDS).rows()
-    return placed.selectExpr(*docs.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    """Write the documents as shards and read them back: each one's shard and slot, and its text's size and checksum.
+
+    The ``law`` is that row counts are equal, so there is no ``grown_shard``.
+    """
+    stored = Sharding(read_table(spark, folder, "documents"), SHARDS).write(scratch_path(spark, "shards"))
+    return stored.select(
+        "doc_id",
+        (F.octet_length(text_of("text")).cast("long") + 1).alias("size"),
+        F.crc32(text_of("text")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
 
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:

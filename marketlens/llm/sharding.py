@@ -10,17 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.permutation import Permutation
-from marketlens.llm.rows import column, content_hash, packed, unpacked
-from marketlens.llm.workers import prepare_workers
+from marketlens.llm.rows import column, content_hash, join_groups, packed, unpacked
+from marketlens.llm.workers import prepare_workers, shuffle_tasks
+from marketlens.operators.frames import aggregated
 from marketlens.operators.ranking import SortedRows
+from marketlens.sources.files import escape_glob
+from marketlens.sources.scratch import materialize
 
 
 class Sharding:
     """Rows dealt into ``shards`` shards, whose lengths differ by at most one, in an order that the seed decides.
 
-    The rows are numbered from 0 by id, with a range sort. A Feistel permutation of those numbers is the shuffled
-    order, and place ``p`` in it is slot ``p div shards`` of shard ``p mod shards``. Reading the shards in turns
-    thus gives the same order for any number of them, and how the input was partitioned does not matter.
+    The rows are numbered from 0 by id, with a range sort of the ids alone. A Feistel permutation of those numbers is
+    the shuffled order, and place ``p`` in it is slot ``p div shards`` of shard ``p mod shards``. Reading the shards in
+    turns thus gives the same order for any number of them, and how the input was partitioned does not matter. The
+    input is read more than once, and must give the same rows each time.
 
     Every row gets a slot of its own. Null ids are numbered first, rows that share an id are ordered by a hash of
     their content, and wholly repeated rows are interchangeable. An empty table gives empty shards.
@@ -29,35 +33,58 @@ class Sharding:
     def __init__(self, rows: DataFrame, shards: int, id_column: str = "doc_id", seed: int = 0):
         if shards < 1:
             raise ValueError("there must be at least one shard")
-        prepare_workers(rows.sparkSession)
-        keyed = packed(rows, id=column(id_column)).withColumn("tie", content_hash(F.col("row")))
+        self._spark = rows.sparkSession
+        prepare_workers(self._spark)
         self.shards = shards
-        self._sorted = SortedRows(keyed, ["id", "tie"])
-        self._order = Permutation(self._sorted.rows.count(), seed)
+        # Within a struct, null ids are equal in a join.
+        self._rows = packed(rows, id=F.struct(column(id_column).alias("value")))
+        counted = aggregated(self._rows, ["id"], copies="count(*)", singles="bigint(count(*) = 1)")
+        ids = SortedRows(counted, ["id"])
+        size, singles = ids.rows.selectExpr("zeroifnull(sum(copies))", "zeroifnull(sum(singles))").first()
+        self._order, self._ids_repeat = Permutation(size, seed), singles < size
+        numbered = ids.accumulated("copies", "singles").withColumn("row_number", F.col("running_copies") - 1)
+        self._ids = materialize(self._with_places(numbered.select("id", "copies", "running_singles", "row_number")))
 
-    def rows(self) -> DataFrame:
-        """The rows with their ``row_number``, their ``shard`` and their ``slot`` in it, all gapless from 0."""
+    def _with_places(self, numbered: DataFrame) -> DataFrame:
         order = self._order
 
         @F.arrow_udf("long")
         def shuffled(numbers: pa.Array) -> pa.Array:
             return pa.array(order(numbers.to_numpy()))
 
-        numbered = self._sorted.numbered().selectExpr("row", "place - 1 AS row_number")
-        placed = numbered.withColumn("place", shuffled("row_number"))
-        dealt = placed.selectExpr("*", f"int(place % {self.shards}) AS shard", f"place div {self.shards} AS slot")
-        return unpacked(dealt, "row_number", "shard", "slot")
+        return numbered.withColumn("place", shuffled("row_number"))
+
+    def _placed(self) -> DataFrame:
+        """A row takes the place of its id. Only rows that share one have to be sorted themselves."""
+        columns = "row", "row_number", "place"
+        if not self._ids_repeat:
+            return self._rows.join(self._ids, "id").select(*columns)
+        tied = self._rows.withColumn("tie", content_hash(F.col("row")))
+        known = join_groups(tied, self._ids, ["id"], "copies", "tie")
+        sharing = SortedRows(known.where("copies > 1").drop("row_number", "place"), ["id", "tie"]).numbered()
+        sharing = self._with_places(sharing.selectExpr("row", "running_singles + place - 1 AS row_number"))
+        return known.where("copies = 1").select(*columns).unionByName(sharing)
+
+    def rows(self) -> DataFrame:
+        """The rows with their ``row_number``, their ``shard`` and their ``slot`` in it, all gapless from 0."""
+        shard, slot = f"int(place % {self.shards}) AS shard", f"place div {self.shards} AS slot"
+        return unpacked(self._placed().selectExpr("*", shard, slot), "row_number", "shard", "slot")
 
     def row_numbers(self, shard: int, slots: np.ndarray) -> np.ndarray:
         """Which rows stand in some slots of a shard, computed without reading any."""
         return self._order.inverse(np.asarray(slots) * self.shards + shard)
 
-    def write(self, path: str, rows_per_file: int = 100_000) -> None:
-        """Write the new folder ``<path>/shard=<n>``. Its files in name order hold the shard in slot order.
+    def write(self, path: str, rows_per_file: int = 100_000) -> DataFrame:
+        """Write the new folders ``<path>/shard=<n>``, and return the rows as stored.
 
-        Each file is written by a task of its own, so a shard may be far larger than a task.
+        A shard's files in name order hold it in slot order. Each has at most ``rows_per_file`` rows and is written by a
+        task of its own, so a few large shards still keep all of the session's tasks busy.
         """
-        files = max(1, math.ceil(self._order.size / (self.shards * rows_per_file)))
+        slots = max(1, math.ceil(self._order.size / self.shards))
+        rows_per_file = min(rows_per_file, math.ceil(slots / math.ceil(shuffle_tasks(self._spark) / self.shards)))
+        files = math.ceil(slots / rows_per_file)
         file = F.expr(f"int(shard * {files} + slot div {rows_per_file})")
         by_file = self.rows().repartitionById(self.shards * files, file).sortWithinPartitions("shard", "slot")
-        by_file.write.partitionBy("shard").parquet(path)
+        by_file.write.partitionBy("shard").parquet(path, compression="zstd")
+        stored = self._spark.read.schema(by_file.schema).parquet(escape_glob(path))
+        return stored.select(*map(column, by_file.columns))

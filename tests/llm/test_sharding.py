@@ -48,8 +48,17 @@ def test_the_files_of_a_shard_hold_it_in_order(spark, tmp_path):
         assert len(files) == 4
 
 
-def test_an_empty_table_gives_empty_shards(spark):
-    assert Sharding(table(spark, []), 8).rows().collect() == []
+def test_rows_are_numbered_by_id_when_a_third_share_one_and_a_third_have_none(spark, many_slices, tmp_path):
+    rows = spark.range(3000).selectExpr("id AS serial", "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 1000 END AS doc_id")
+    stored = Sharding(rows, 4).write(f"{tmp_path}/shards")
+    numbers, ids, serials = zip(*rows_of(stored, "row_number", "doc_id", "serial"), strict=True)
+    assert list(numbers) == sorted(serials) == list(range(3000))
+    assert [(doc_id,) for doc_id in ids] == rows_of(rows, "doc_id")
+
+
+def test_an_empty_table_gives_empty_shards(spark, tmp_path):
+    sharding = Sharding(table(spark, []), 8)
+    assert sharding.rows().collect() == sharding.write(f"{tmp_path}/shards").collect() == []
 
 
 def test_the_query_places_every_document(spark, small_shop):
