@@ -36,7 +36,8 @@ def _judged(warehouse: Warehouse, table: Table, orphans: DataFrame) -> DataFrame
     layout = literal_table(warehouse.spark, [(table.name, header)], "file_id string, header_line string")
     texts = orphans.selectExpr("table_name AS file_id", "drop_date", kept, "record_text")
     records = parse_records(texts, layout, table, MICROSECONDS_FORMAT).select(*table.columns, "drop_date", "kept")
-    checked = with_parents_checked(screened(materialize(records), table, warehouse.read), table, new_parents={})
+    marked = screened(materialize(records), table, warehouse.read)
+    checked = with_parents_checked(marked, table, warehouse.read, new_parents={})
     in_turn = f"PARTITION BY {listed(table.key)} ORDER BY drop_date, kept"
     earlier = f"{in_turn} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     fate = f"""CASE
