@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.dates import date_of, month_of
 from marketlens.functions.numbers import money_sum, money_total
 from marketlens.operators.frames import aggregated
+from marketlens.operators.ids import pack_ids, packed
 from marketlens.operators.keys import first_per_key
 from marketlens.sources.tables import Tables
 
@@ -65,12 +66,14 @@ def order_values(tables: Tables) -> DataFrame:
     return tables.items.groupBy("order_id").agg(money_total(item_value()).alias("order_gmv"))
 
 
-def review_totals(tables: Tables) -> DataFrame:
-    """Per order its number of ``reviews`` and their ``score_sum``.
+def review_totals(tables: Tables, pack: bool = False) -> DataFrame:
+    """Per order its number of ``reviews`` and their ``score_sum``; with ``pack``, under its packed id.
 
     Review ids repeat in the export. Each counts once, for its least order id and then its least score.
     """
-    reviews = first_per_key(tables.reviews, ["review_id"], ["order_id", "review_score"])
+    reviews = tables.reviews.withColumn("review_id", F.expr(packed("review_id")))
+    reviews = first_per_key(reviews, ["review_id"], ["order_id", "review_score"])
+    reviews = pack_ids(reviews) if pack else reviews
     return aggregated(reviews, ["order_id"], reviews="count(*)", score_sum="sum(review_score)")
 
 

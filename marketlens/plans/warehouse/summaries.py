@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import date_of
 from marketlens.functions.numbers import MONEY, money_sum, money_total, quotient, rounded_quotient
+from marketlens.operators.ids import pack_ids, unpack_ids
 from marketlens.operators.keys import attach, with_placeholders
 from marketlens.operators.ranking import with_tiles
 from marketlens.operators.report_tables import column_total
@@ -68,10 +69,9 @@ def refresh_order_status_summary(spark: SparkSession, source: Source, store_dir:
 
 
 def order_buyers(tables: Tables) -> DataFrame:
-    """Each order of a known customer with its ``order_date``, status and person."""
-    return tables.orders.join(tables.customers, "customer_id").select(
-        "order_id", date_of(PURCHASED).alias("order_date"), "order_status", PERSON
-    )
+    """Each order of a known customer with its ``order_date``, status and person. The ids are packed."""
+    bought = pack_ids(tables.orders).join(pack_ids(tables.customers), "customer_id")
+    return bought.select("order_id", date_of(PURCHASED).alias("order_date"), "order_status", PERSON)
 
 
 def summarize_days(orders: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def summarize_days(orders: DataFrame) -> DataFrame:
 def refresh_daily_order_summary(spark: SparkSession, source: Source, store_dir: str | None = None) -> DataFrame:
     """Orders, buyers and revenue per purchase date and status, over orders with items and a known customer."""
     tables = Tables(spark, source)
-    summary = summarize_days(order_buyers(tables).join(item_totals(tables.items, "order_id"), "order_id"))
+    summary = summarize_days(order_buyers(tables).join(item_totals(pack_ids(tables.items), "order_id"), "order_id"))
     return refresh(summary, DAILY_ORDER_SUMMARY, DAILY_ORDER_KEY, store_dir)
 
 
@@ -101,10 +101,10 @@ def refresh_seller_performance(
     items go to a null seller. An order's reviews are added up, or averaged with ``mean_per_order``.
     """
     tables = Tables(spark, source)
-    orders = delivered_orders(tables, drop_missing=True)
-    entries = with_placeholders(item_totals(tables.items, "order_id", "seller_id"), orders, ["order_id"])
+    orders = pack_ids(delivered_orders(tables, drop_missing=True))
+    entries = with_placeholders(item_totals(pack_ids(tables.items), "order_id", "seller_id"), orders, ["order_id"])
     summary = (
-        attach(entries, orders.join(review_totals(tables), "order_id", "left"), ["order_id"])
+        attach(entries, orders.join(review_totals(tables, pack=True), "order_id", "left"), ["order_id"])
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("total_orders_fulfilled"),
@@ -115,7 +115,7 @@ def refresh_seller_performance(
             F.count_if(days_early() == 0).alias("count_of_on_time_deliveries"),
         )
     )
-    return refresh(summary, "seller_performance", ["seller_id"], store_dir)
+    return refresh(unpack_ids(summary), "seller_performance", ["seller_id"], store_dir)
 
 
 def refresh_category_monthly_revenue(

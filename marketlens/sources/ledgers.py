@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.sql_text import literal, one_of
+from marketlens.operators.ids import pack_ids, unpack_ids
+from marketlens.operators.keys import sieved
 from marketlens.schema import Table
 from marketlens.sources.files import Entry, Files, escape_glob, join_path
 from marketlens.sources.folders import RETIRED, appender, no_rows
@@ -54,8 +56,8 @@ class Ledger:
     def _write(self, rows: DataFrame, path: str) -> None:
         dated = rows.select(*self.table.columns, F.trunc(self.day, "month").alias(MONTH))
         # Rebalancing writes few files per month, and still splits a month that is too large for one task.
-        by_month = dated.hint("rebalance", MONTH).sortWithinPartitions(MONTH, self.day)
-        appender(by_month).partitionBy(MONTH).parquet(path)
+        by_month = pack_ids(dated).hint("rebalance", MONTH).sortWithinPartitions(MONTH, self.day)
+        appender(unpack_ids(by_month)).partitionBy(MONTH).parquet(path)
 
     def _where(self, condition: str) -> DataFrame:
         self._settle()
@@ -76,8 +78,9 @@ class Ledger:
     def record(self, rows: DataFrame, days: Collection[date]) -> None:
         """Add those rows of the given days whose key is not there yet. They must not repeat a key."""
         if days:
-            wanted = rows.where(one_of(self.day, sorted(days)))
-            self._write(wanted.join(self.on(days), list(self.table.key), "left_anti"), self._path)
+            wanted, key = rows.where(one_of(self.day, sorted(days))), list(self.table.key)
+            entered = sieved(self.on(days), wanted, key)
+            self._write(pack_ids(wanted).join(pack_ids(entered), key, "left_anti"), self._path)
 
     def compact(self, days: Collection[date]) -> None:
         """Merge the small files of some days' months where they have piled up. Rows must be opened anew afterwards.
