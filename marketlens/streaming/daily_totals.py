@@ -9,9 +9,10 @@ whenever they have changed, so it counts once whichever of the two arrives first
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.dates import date_of, timestamp, utc_now
 from marketlens.operators.frames import literal_table
-from marketlens.operators.keys import attach, first_per_key, narrowed
+from marketlens.operators.ids import pack_ids, unpack_ids
+from marketlens.operators.keys import first_per_key, looked_up, narrowed
 from marketlens.plans.facts import PERSON, PURCHASED, item_totals
 from marketlens.plans.warehouse.kpis import KPI_DATE, PAYMENT_LEDGER, kpi_table, ledger_totals, new_customers_per_day
 from marketlens.plans.warehouse.summaries import DAILY_ORDER_KEY, DAILY_ORDER_SUMMARY, order_buyers, summarize_days
@@ -48,6 +50,18 @@ ITEM_LEDGER = Table(
 )
 
 
+def _purchase_dates(tables: Tables, rows: DataFrame) -> DataFrame:
+    """At least the orders of some rows, with their ``kpi_date``."""
+    return narrowed(tables.orders, rows, "order_id").select("order_id", date_of(PURCHASED).alias(KPI_DATE))
+
+
+def _buyers(tables: Tables, rows: DataFrame) -> DataFrame:
+    """The ``order_buyers`` of at least the orders of some rows. Both tables are narrowed before they meet."""
+    orders = narrowed(tables.orders, rows, "order_id")
+    customers = narrowed(tables.customers, orders, "customer_id")
+    return order_buyers(Tables(tables.spark, {ORDERS.name: orders, CUSTOMERS.name: customers}))
+
+
 class _Intake:
     """Matches a stream's rows with their orders, enters them in a ledger, and keeps those that have to wait."""
 
@@ -66,14 +80,13 @@ class _Intake:
         return Tables(self._tables.spark, current), has_changed
 
     @contextmanager
-    def entering(self, batch: DataFrame, of_orders: DataFrame) -> Iterator[set[date]]:
+    def entering(self, batch: DataFrame, orders_of: Callable[[DataFrame], DataFrame]) -> Iterator[set[date]]:
         """Enter the batch and the waiting rows, and give their days. They stop waiting if the block ends well."""
         table, day = self.ledger.table, self.ledger.day
         rows = batch.select([name for name in table.columns if name in batch.columns])
         rows = rows.union(self._waiting.read()) if self._waiting.exists() else rows
-        rows = materialize(first_per_key(rows, table.key, rows.columns))
-        wanted = narrowed(of_orders, rows, "order_id").join(rows.select("order_id").distinct(), "order_id", "left_semi")
-        matched = materialize(attach(rows, wanted, ["order_id"], "left"))
+        rows = materialize(unpack_ids(first_per_key(pack_ids(rows), table.key, rows.columns)))
+        matched = materialize(looked_up(rows, orders_of(rows), "order_id"))
         days = distinct_days(matched, day) - {None}
         self.ledger.record(matched, days)
         yield days
@@ -104,7 +117,7 @@ def maintain_daily_kpis(
         if not has_changed and batch.isEmpty():
             return
         outdated = recount(current) if has_changed else set()
-        with intake.entering(batch, current.orders.select("order_id", date_of(PURCHASED).alias(KPI_DATE))) as days:
+        with intake.entering(batch, partial(_purchase_dates, current)) as days:
             counts = literal_table(tables.spark, newcomers.items(), f"{KPI_DATE} date, new_customers bigint")
             figures = ledger_totals(intake.ledger.on(days | outdated)).join(counts, KPI_DATE, "left")
             kpis.upsert(figures.fillna(0, ["new_customers"]).withColumn("updated_at", timestamp(utc_now())))
@@ -123,8 +136,8 @@ def maintain_daily_order_summary(
         current, has_changed = intake.open()
         if not has_changed and batch.isEmpty():
             return
-        buyers = order_buyers(current)
-        with intake.entering(batch, buyers) as days:
-            summary.upsert(summarize_days(item_totals(intake.ledger.on(days), *buyers.columns)))
+        with intake.entering(batch, partial(_buyers, current)) as days:
+            entered = pack_ids(intake.ledger.on(days))
+            summary.upsert(summarize_days(item_totals(entered, "order_id", *DAILY_ORDER_KEY, PERSON)))
 
     return start(with_heartbeat(items), revise, checkpoint_dir, interval)
