@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import date_of, timestamp
 from marketlens.functions.numbers import MONEY, money_sum, or_zero
+from marketlens.operators.ids import pack_ids
 from marketlens.plans.facts import PERSON, PURCHASED
 from marketlens.schema import AMOUNT, INT, PAYMENTS, TIMESTAMP, Field, Table
 from marketlens.sources.snapshots import SnapshotTable
@@ -52,13 +53,14 @@ def paid_per_day(paid_orders: DataFrame) -> DataFrame:
 
 def ledger_totals(payments: DataFrame) -> DataFrame:
     """Sum rows of the payment ledger by date."""
-    return paid_per_day(payments.groupBy(KPI_DATE, "order_id").agg(F.sum("payment_value").alias("paid")))
+    return paid_per_day(pack_ids(payments).groupBy(KPI_DATE, "order_id").agg(F.sum("payment_value").alias("paid")))
 
 
 def new_customers_per_day(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The number of people whose earliest order, paid or not, falls on each date."""
     return (
-        orders.join(customers, "customer_id")
+        pack_ids(orders)
+        .join(pack_ids(customers), "customer_id")
         .groupBy(PERSON)
         .agg(F.min(date_of(PURCHASED)).alias(KPI_DATE))
         .groupBy(KPI_DATE)
