@@ -17,7 +17,8 @@ from marketlens.functions.dates import date_of
 from marketlens.functions.numbers import MONEY, or_zero
 from marketlens.functions.sql_text import literal, one_of
 from marketlens.operators.frames import aggregated, literal_table, union_all
-from marketlens.operators.keys import attach
+from marketlens.operators.ids import pack_ids, unpack_ids
+from marketlens.operators.keys import looked_up, narrowed
 from marketlens.plans.facts import PERSON, PURCHASED
 from marketlens.plans.warehouse.kpis import FIGURES, KPI_DATE, KPI_DDL, PAYMENT_LEDGER, kpi_table, ledger_totals
 from marketlens.schema import CUSTOMERS, ORDERS, PAYMENTS, Field, Table
@@ -113,25 +114,26 @@ class KpiKeeper:
 
         orders = materialize(arrived(ORDERS).select("order_id", "customer_id", date_of(PURCHASED).alias(KPI_DATE)))
         bought_on = distinct_days(orders, KPI_DATE)
-        customers = arrived(CUSTOMERS) if due is None else self._warehouse.read(CUSTOMERS)
+        is_first = due is None
+        buyers = arrived(CUSTOMERS) if is_first else narrowed(self._warehouse.read(CUSTOMERS), orders, "customer_id")
         steps: list[Callable[[], set[date]]] = [
-            lambda: self._record_payments(orders, arrived(PAYMENTS), max([nights[-1], *bought_on])),
-            lambda: self._record_buyers(orders, arrived(CUSTOMERS), customers),
+            lambda: self._record_payments(orders, arrived(PAYMENTS), max([nights[-1], *bought_on]), is_first),
+            lambda: self._record_buyers(orders, arrived(CUSTOMERS), buyers),
         ]
         self._purchases.record(orders, bought_on)
         paid_on, moved = run_concurrently(self._spark, lambda step: step(), steps)
-        self._publish(bought_on | paid_on | moved, nights[-1], run_time, from_scratch=due is None)
+        self._publish(bought_on | paid_on | moved, nights[-1], run_time, from_scratch=is_first)
         for ledger, days in ((self._purchases, bought_on), (self._payments, paid_on), (self._firsts, moved)):
             ledger.compact(days)
 
-    def _record_payments(self, orders: DataFrame, payments: DataFrame, today: date) -> set[date]:
+    def _record_payments(self, orders: DataFrame, payments: DataFrame, today: date, from_scratch: bool) -> set[date]:
         """Enter payments under the purchase dates of their orders, and return those dates."""
         claimed = self._unclaimed.read(_UNCLAIMED_PAYMENTS).drop(KPI_DATE).join(orders, "order_id", "left_semi")
         undated, days = payments.select(claimed.columns).union(claimed), set()
         recent = (max(today, _BEFORE_ALL + RECENT) - RECENT).replace(day=1)
         for purchases in (self._purchases.between(first_month=recent), self._purchases.between(end_month=recent)):
-            wanted = purchases.join(undated.select("order_id").distinct(), "order_id", "left_semi")
-            dated = materialize(attach(undated, wanted, ["order_id"], "left"))
+            wanted = purchases if from_scratch else narrowed(purchases, undated, "order_id")
+            dated = materialize(looked_up(undated, wanted, "order_id"))
             found = distinct_days(dated, KPI_DATE)
             self._payments.record(dated, found - {None})
             days |= found - {None}
@@ -141,28 +143,27 @@ class KpiKeeper:
         self._unclaimed.insert_absent(_UNCLAIMED_PAYMENTS, dated.where(F.isnull(KPI_DATE)))
         return days
 
-    def _record_buyers(self, orders: DataFrame, new_customers: DataFrame, customers: DataFrame) -> set[date]:
+    def _record_buyers(self, orders: DataFrame, new_customers: DataFrame, buyers: DataFrame) -> set[date]:
         """Enter purchases that are now a person's first, and return their dates and those that they replace."""
-        buyers = customers.join(orders.select("customer_id").distinct(), "customer_id", "left_semi")
         claimed = self._unclaimed.read(_UNCLAIMED_ORDERS).join(new_customers, "customer_id")
         columns = [*_UNCLAIMED_ORDERS.columns, PERSON]
-        bought = union_all(rows.select(columns) for rows in (attach(orders, buyers, ["customer_id"], "left"), claimed))
+        bought = union_all(rows.select(columns) for rows in (looked_up(orders, buyers, "customer_id"), claimed))
         bought = materialize(bought)
         if not (unclaimed := bought.where(F.isnull(PERSON))).isEmpty():
             self._unclaimed.insert_absent(_UNCLAIMED_ORDERS, unclaimed)
 
-        earliest = aggregated(bought.where(F.isnotnull(PERSON)), [PERSON], earliest=f"min({KPI_DATE})")
-        before = self._firsts.between().join(bought.select(PERSON).distinct(), PERSON, "left_semi")
+        earliest = aggregated(pack_ids(bought.where(F.isnotnull(PERSON))), [PERSON], earliest=f"min({KPI_DATE})")
+        before = pack_ids(narrowed(self._firsts.between(), bought, PERSON))
         # On a repeated attempt a person's entry is there already; the date that it replaced is still due.
-        known = attach(earliest, aggregated(before, [PERSON], entered=f"collect_list({KPI_DATE})"), [PERSON], "left")
-        moved = materialize(known.where("entered IS NULL OR earliest <= array_min(entered)"))
+        known = earliest.join(aggregated(before, [PERSON], entered=f"collect_list({KPI_DATE})"), PERSON, "left")
+        moved = materialize(unpack_ids(known.where("entered IS NULL OR earliest <= array_min(entered)")))
         days = distinct_days(moved.selectExpr("explode(array_append(nvl(entered, array()), earliest)) AS day"), "day")
         self._firsts.record(moved.withColumnRenamed("earliest", KPI_DATE), days)
         return days
 
     def figures(self, days: Collection[date]) -> DataFrame:
         """The KPIs of some days from the ledgers. Of the payments, only their months are read."""
-        people = self._firsts.between().join(self._firsts.on(days), PERSON, "left_semi")
+        people = pack_ids(narrowed(self._firsts.between(), self._firsts.on(days), PERSON))
         firsts = aggregated(people, [PERSON], **{KPI_DATE: f"min({KPI_DATE})"})
         return (
             literal_table(self._spark, [(day,) for day in days], f"{KPI_DATE} date")
