@@ -119,7 +119,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
     The ``law`` is that row counts are equal, so there is no ``grown_shard``.
     """
-    stored = Sharding(read_table(spark, folder, "documents"), SHARDS).write(scratch_path(spark, "shards"))
+    docs = read_table(spark, folder, "documents")
+    stored = Sharding(docs, SHARDS, in_parquet=True).write(scratch_path(spark, "shards"))
     return stored.select(
         "doc_id",
         (F.octet_length(text_of("text")).cast("long") + 1).alias("size"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.permutation import Permutation
+from marketlens.llm.positions import file_position, values_at
 from marketlens.llm.rows import column, content_hash, join_groups, packed, unpacked
 from marketlens.llm.workers import prepare_workers, shuffle_tasks
 from marketlens.operators.frames import aggregated
@@ -28,16 +29,22 @@ class Sharding:
 
     Every row gets a slot of its own. Null ids are numbered first, rows that share an id are ordered by a hash of
     their content, and wholly repeated rows are interchangeable. An empty table gives empty shards.
+
+    Set ``in_parquet`` if the rows come straight from Parquet files, at most filtered or narrowed. Their places are then
+    brought to where they lie, so they are shuffled only once, into their files. The shards are the same either way.
     """
 
-    def __init__(self, rows: DataFrame, shards: int, id_column: str = "doc_id", seed: int = 0):
+    def __init__(
+        self, rows: DataFrame, shards: int, id_column: str = "doc_id", seed: int = 0, in_parquet: bool = False
+    ):
         if shards < 1:
             raise ValueError("there must be at least one shard")
         self._spark = rows.sparkSession
         prepare_workers(self._spark)
-        self.shards = shards
+        self.shards, self._in_parquet = shards, in_parquet
+        position = file_position(rows) if in_parquet else F.lit(None)
         # Within a struct, null ids are equal in a join.
-        self._rows = packed(rows, id=F.struct(column(id_column).alias("value")))
+        self._rows = packed(rows, id=F.struct(column(id_column).alias("value")), position=position)
         counted = aggregated(self._rows, ["id"], copies="count(*)", singles="bigint(count(*) = 1)")
         ids = SortedRows(counted, ["id"])
         size, singles = ids.rows.selectExpr("zeroifnull(sum(copies))", "zeroifnull(sum(singles))").first()
@@ -55,11 +62,19 @@ class Sharding:
         return numbered.withColumn("place", shuffled("row_number"))
 
     def _placed(self) -> DataFrame:
+        """The rows with their places. Rows in files are stood in for by their positions while those are found."""
+        tied = self._rows.withColumn("tie", content_hash(F.col("row")))
+        if not self._in_parquet:
+            return self._joined(tied.drop("position"))
+        places = self._joined(tied.selectExpr("position AS row", "id", "tie"))
+        found = values_at(places.selectExpr("row AS position", "struct(row_number, place) AS value"), F.col("position"))
+        return self._rows.select("row", found.alias("found")).select("row", "found.*")
+
+    def _joined(self, tied: DataFrame) -> DataFrame:
         """A row takes the place of its id. Only rows that share one have to be sorted themselves."""
         columns = "row", "row_number", "place"
         if not self._ids_repeat:
-            return self._rows.join(self._ids, "id").select(*columns)
-        tied = self._rows.withColumn("tie", content_hash(F.col("row")))
+            return tied.join(self._ids, "id").select(*columns)
         known = join_groups(tied, self._ids, ["id"], "copies", "tie")
         sharing = SortedRows(known.where("copies > 1").drop("row_number", "place"), ["id", "tie"]).numbered()
         sharing = self._with_places(sharing.selectExpr("row", "running_singles + place - 1 AS row_number"))

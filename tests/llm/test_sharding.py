@@ -4,16 +4,18 @@ from pathlib import Path
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from marketlens.llm import queries
+from marketlens.llm import positions, queries
 from marketlens.llm.permutation import Permutation
 from marketlens.llm.sharding import Sharding
 from tests.comparing import rows_of
 from tests.llm.corpora import odd_documents, stored_rows, table, with_clashes
+from tests.measuring import task_metrics
 
 
 @given(st.integers(0, 3000), st.integers(0, 99))
@@ -67,3 +69,23 @@ def test_the_query_places_every_document(spark, small_shop):
     expected = [(doc_id, len(text.encode()) + 1, crc32(text.encode()), "rows", None) for doc_id, text in texts]
     assert rows_of(placed.drop("shard", "slot")) == sorted(expected)
     assert rows_of(placed, "slot", "shard") == [divmod(place, 8) for place in range(len(texts))]
+
+
+@pytest.mark.parametrize("kept", ["true", "doc_id % 2 = 0", "false"])
+def test_rows_in_files_get_the_same_places_as_by_a_join(spark, many_slices, tmp_path, monkeypatch, kept):
+    monkeypatch.setattr(positions, "STRETCH_ROWS", 3)
+    odd = with_clashes(table(spark, odd_documents())).selectExpr("*", "1 AS _metadata")
+    odd.repartition(2).write.parquet(f"{tmp_path}/odd docs")
+    docs = spark.read.parquet(f"{tmp_path}/odd docs").where(kept)
+    stored = Sharding(docs, 4, in_parquet=True).write(f"{tmp_path}/shards")
+    assert stored.orderBy("row_number").collect() == Sharding(docs, 4).rows().orderBy("row_number").collect()
+
+
+def test_texts_are_shuffled_once_when_their_ids_are_too_many_to_broadcast(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Random digits, made up for the test, which a shuffle cannot compress.
+    texts = [np.random.default_rng(number).bytes(2000).hex() for number in range(1000)]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        assert queries.document_shards(spark, str(tmp_path)).count() == len(texts)
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) < 1.3 * sum(map(len, texts))
