@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.components import duplicate_groups, merge_sets
 from marketlens.llm.rows import column, join_groups
-from marketlens.llm.workers import locate, prepare_workers, shuffle_tasks
+from marketlens.llm.workers import prepare_workers, shuffle_tasks
 from marketlens.operators.frames import aggregated
+from marketlens.sources.executors import locate
 from marketlens.sources.files import Files, join_path
 from marketlens.sources.scratch import materialize, scratch_path
 

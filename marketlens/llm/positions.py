@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.workers import locate, prepare_workers
+from marketlens.llm.workers import prepare_workers
+from marketlens.sources.executors import locate
 from marketlens.sources.files import PARQUET_CODEC, Files, join_path
 from marketlens.sources.scratch import scratch_path
 

@@ -27,7 +27,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from marketlens.llm import dac
 from marketlens.llm.encoding import LibraryEncoder
 from marketlens.llm.rows import column
-from marketlens.llm.workers import cut_bytes, locate, offsets_of, prepare_workers, shuffle_tasks
+from marketlens.llm.workers import cut_bytes, offsets_of, prepare_workers, shuffle_tasks
+from marketlens.sources.executors import locate
 from marketlens.sources.files import Files, escape_glob, join_path
 
 MAGIC = int.from_bytes(b"DACTOK01", "little")

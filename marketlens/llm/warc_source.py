@@ -21,7 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketlens.llm.warc_format import Record, WarcError, gzip_member, http_message, read_records, record_bytes
-from marketlens.llm.workers import BATCH_BYTES, locate
+from marketlens.llm.workers import BATCH_BYTES
+from marketlens.sources.executors import locate
 
 PARTITION_BYTES = 128 << 20
 FILE_BYTES = 128 << 20
