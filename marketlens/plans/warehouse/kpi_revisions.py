daily_kpi_revisions: match a backlog of nights once

Symptom: Catching up night by night cost three passes over history-sized tables for every waiting night.
Evidence: Spark's event log shows each night scanning all customers once and all first purchases twice, and repeating the same ledger joins.
Fix: Ledger entries name the night from which they count, so a backlog is matched in one pass; each night is still listed, published and marked done by itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2005 -> 1476 s, shuffle 3.87 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 3.57 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 7268 -> 4884 s, shuffle 24.56 -> 18.21 GB, spill 0.00 -> 0.00 GB, read 39.64 -> 22.17 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1971 -> 1492 s, shuffle 3.87 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 3.57 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -2,20 +2,23 @@
 
 The warehouse only grows by whole Parquet files, so the new rows are those of the files not seen before. Narrow ledgers
 remember what they have to be matched with: orders and payments by purchase month, and each person's first purchases.
+Each entry names the night from which it counts, so a backlog is matched once and can still be revised night by night.
 Every step can be repeated, and a night counts as done only after the table is revised, so a stop loses nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
 from datetime import date, datetime, timedelta
+from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import date_of
 from marketlens.functions.numbers import MONEY, or_zero
-from marketlens.functions.sql_text import literal, one_of
+from marketlens.functions.sql_text import all_present, listed, literal, one_of
 from marketlens.operators.frames import aggregated, literal_table, union_all
 from marketlens.operators.ids import pack_ids, unpack_ids
 from marketlens.operators.keys import looked_up, narrowed
@@ -34,8 +37,10 @@ from marketlens.sources.warehouse import Warehouse
 RECENT = timedelta(days=62)
 
 _DAY = Field(KPI_DATE, "date")
-_PURCHASES = Table("purchases", (Field("order_id"), _DAY), ORDERS.key)
-_FIRST_PURCHASES = Table("first_purchases", (Field(PERSON), _DAY), (PERSON, KPI_DATE))
+_SINCE = Field("night", "date")
+_PURCHASES = Table("purchases", (Field("order_id"), _DAY, _SINCE), ORDERS.key)
+_PAYMENTS = Table(PAYMENT_LEDGER.name, (*PAYMENT_LEDGER.fields, _SINCE), PAYMENTS.key)
+_FIRST_PURCHASES = Table("first_purchases", (Field(PERSON), _DAY, _SINCE), (PERSON, KPI_DATE, "night"))
 
 # Adopted rows can lack their parent. They are set aside in case a load brings it.
 _UNCLAIMED_ORDERS = Table("unclaimed_orders", (Field("order_id"), Field("customer_id"), _DAY), ORDERS.key)
@@ -52,6 +57,23 @@ _PROGRESS = "table_name string, file string, night date, done boolean"
 _BEFORE_ALL = date.min
 _NIGHT = f"coalesce(drop_date, {literal(_BEFORE_ALL)})"
 
+# A ledger entry that names no night has always counted.
+_ENTERED = f"coalesce(night, {literal(_BEFORE_ALL)})"
+
+_ByDay = dict[date, tuple]
+
+
+def _span(days: Collection[date]) -> set[date]:
+    """Every date from the earliest of some days to the latest."""
+    ordinals = [day.toordinal() for day in days]
+    return set(map(date.fromordinal, range(min(ordinals, default=1), max(ordinals, default=0) + 1)))
+
+
+def _first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Leave out the rows whose key an earlier night has brought. A key with a null in it matches nothing."""
+    earliest = f"min(night) OVER (PARTITION BY {listed(key)}) AS _earliest"
+    return rows.selectExpr("*", earliest).where(f"night = _earliest OR NOT ({all_present(key)})").drop("_earliest")
+
 
 class KpiKeeper:
     """Keeps the table ``daily_kpis`` of a warehouse equal to a fresh computation over it.
@@ -64,7 +86,7 @@ class KpiKeeper:
         editions = "-".join((warehouse.edition(table) or "0")[:8] for table in _SOURCES)
         folder = join_path(warehouse.folder, "kpi_ledgers", editions)
         self._purchases, self._payments, self._firsts = (
-            Ledger(self._spark, folder, table, KPI_DATE) for table in (_PURCHASES, PAYMENT_LEDGER, _FIRST_PURCHASES)
+            Ledger(self._spark, folder, table, KPI_DATE) for table in (_PURCHASES, _PAYMENTS, _FIRST_PURCHASES)
         )
         self._unclaimed = Warehouse(self._spark, folder)
         self._progress = SnapshotTable(self._spark, folder, "progress", own_versions_kept=2)
@@ -85,13 +107,20 @@ class KpiKeeper:
         progress = self._with_new_files({row[:3]: row.done for row in recorded})
         waiting = {night for (_, _, night), done in progress.items() if not done}
         nights = sorted(waiting | {_BEFORE_ALL} if is_new else waiting)
-        for taken in filter(None, [[night] for night in nights] if night_by_night else [nights]):
+        reached = max((night for (_, _, night), done in progress.items() if done), default=_BEFORE_ALL)
+        # Late files all count from the night that the table has reached, so their nights cannot share a pass.
+        late = [[night] for night in nights if night <= reached]
+        for taken in filter(None, [*late, nights[len(late) :]] if night_by_night else [nights]):
             due = [entry for entry, done in progress.items() if not done and entry[2] in taken]
+            turns = taken if night_by_night else taken[-1:]
+            start = max(turns[0], reached)
             with scratch_scope(self._spark):
-                self._take_in(taken, None if is_new else due, run_time)
-            progress, is_new = progress | dict.fromkeys(due, True), False
-            rows = [(*entry, done) for entry, done in progress.items()]
-            self._progress.publish(literal_table(self._spark, rows, _PROGRESS).coalesce(1))
+                affected, changes = self._take_in(taken, None if is_new else due, start)
+            for night in self._revise_in_turn(turns, start, affected, changes, run_time, from_scratch=is_new):
+                progress |= {entry: True for entry in due if entry[2] <= night}
+                rows = [(*entry, done) for entry, done in progress.items()]
+                self._progress.publish(literal_table(self._spark, rows, _PROGRESS).coalesce(1))
+            is_new = False
         return self._kpis.read()
 
     def _with_new_files(self, progress: dict[tuple[str, str, date], bool]) -> dict[tuple[str, str, date], bool]:
@@ -104,36 +133,53 @@ class KpiKeeper:
                 found += [(table.name, files[name], night) for name, night in nights.collect()]
         return progress | dict.fromkeys(found, False)
 
-    def _take_in(self, nights: list[date], due: list[tuple[str, str, date]] | None, run_time: datetime) -> None:
-        """Revise the table for the rows of some nights: those in the files that are ``due``, or else in all."""
+    def _take_in(
+        self, nights: list[date], due: list[tuple[str, str, date]] | None, start: date
+    ) -> tuple[set[date], dict[date, _ByDay]]:
+        """Enter the rows of some nights: those in the files that are ``due``, or else in all.
+
+        None of them counts before the night ``start``. Returns the dates that they affect and, if there are later
+        nights, what each night changes.
+        """
 
         def arrived(table: Table) -> DataFrame:
             files = sorted({file for name, file, _ in due or () if name == table.name})
             rows = self._warehouse.read(table) if due is None else self._warehouse.appended(table, files)
             return rows.where(one_of(_NIGHT, nights))
 
-        orders = materialize(arrived(ORDERS).select("order_id", "customer_id", date_of(PURCHASED).alias(KPI_DATE)))
+        is_first, is_backlog = due is None, nights[-1] > start
+        night = F.expr(f"greatest(drop_date, {literal(start)})")
+        orders, payments, customers = (arrived(table).withColumn("night", night) for table in _SOURCES)
+        orders = materialize(orders.select("order_id", "customer_id", date_of(PURCHASED).alias(KPI_DATE), "night"))
         bought_on = distinct_days(orders, KPI_DATE)
-        is_first = due is None
-        buyers = arrived(CUSTOMERS) if is_first else narrowed(self._warehouse.read(CUSTOMERS), orders, "customer_id")
-        steps: list[Callable[[], set[date]]] = [
-            lambda: self._record_payments(orders, arrived(PAYMENTS), max([nights[-1], *bought_on]), is_first),
-            lambda: self._record_buyers(orders, arrived(CUSTOMERS), buyers),
+        buyers = customers if is_first else narrowed(self._warehouse.read(CUSTOMERS), orders, "customer_id")
+        steps = [
+            lambda: self._record_payments(orders, payments, max([nights[-1], *bought_on]), is_first, is_backlog),
+            lambda: self._record_buyers(orders, customers, buyers.select("customer_id", PERSON), start, is_backlog),
         ]
-        self._purchases.record(orders, bought_on)
-        paid_on, moved = run_concurrently(self._spark, lambda step: step(), steps)
-        self._publish(bought_on | paid_on | moved, nights[-1], run_time, from_scratch=is_first)
+        self._purchases.record(_first_arrivals(orders, ["order_id", KPI_DATE]) if is_backlog else orders, bought_on)
+        paid_on, (moved, newcomers) = run_concurrently(self._spark, lambda step: step(), steps)
         for ledger, days in ((self._purchases, bought_on), (self._payments, paid_on), (self._firsts, moved)):
             ledger.compact(days)
+        changes = self._changes(orders, newcomers, bought_on | paid_on, start) if is_backlog else {}
+        return bought_on | paid_on | moved, changes
 
-    def _record_payments(self, orders: DataFrame, payments: DataFrame, today: date, from_scratch: bool) -> set[date]:
+    def _record_payments(
+        self, orders: DataFrame, payments: DataFrame, today: date, from_scratch: bool, is_backlog: bool
+    ) -> set[date]:
         """Enter payments under the purchase dates of their orders, and return those dates."""
-        claimed = self._unclaimed.read(_UNCLAIMED_PAYMENTS).drop(KPI_DATE).join(orders, "order_id", "left_semi")
+        # A payment counts once its order has come too.
+        night = F.greatest("night", "order_night")
+        ordered = aggregated(orders, ["order_id"], night="min(night)")
+        claimed = self._unclaimed.read(_UNCLAIMED_PAYMENTS).drop(KPI_DATE).join(ordered, "order_id")
         undated, days = payments.select(claimed.columns).union(claimed), set()
+        if is_backlog:
+            undated = materialize(_first_arrivals(undated, PAYMENTS.key))
         recent = (max(today, _BEFORE_ALL + RECENT) - RECENT).replace(day=1)
         for purchases in (self._purchases.between(first_month=recent), self._purchases.between(end_month=recent)):
             wanted = purchases if from_scratch else narrowed(purchases, undated, "order_id")
-            dated = materialize(looked_up(undated, wanted, "order_id"))
+            dated = looked_up(undated, wanted.withColumnRenamed("night", "order_night"), "order_id")
+            dated = materialize(dated.withColumn("night", night).drop("order_night"))
             found = distinct_days(dated, KPI_DATE)
             self._payments.record(dated, found - {None})
             days |= found - {None}
@@ -143,47 +189,105 @@ class KpiKeeper:
         self._unclaimed.insert_absent(_UNCLAIMED_PAYMENTS, dated.where(F.isnull(KPI_DATE)))
         return days
 
-    def _record_buyers(self, orders: DataFrame, new_customers: DataFrame, buyers: DataFrame) -> set[date]:
-        """Enter purchases that are now a person's first, and return their dates and those that they replace."""
+    def _record_buyers(
+        self, orders: DataFrame, new_customers: DataFrame, buyers: DataFrame, start: date, is_backlog: bool
+    ) -> tuple[set[date], DataFrame]:
+        """Enter purchases that become a person's first, and return their dates and those that they replace.
+
+        With these come the ``new_customers`` that each such purchase adds to a date or takes from it, by ``night``.
+        """
         claimed = self._unclaimed.read(_UNCLAIMED_ORDERS).join(new_customers, "customer_id")
-        columns = [*_UNCLAIMED_ORDERS.columns, PERSON]
+        columns = [*_UNCLAIMED_ORDERS.columns, PERSON, "night"]
         bought = union_all(rows.select(columns) for rows in (looked_up(orders, buyers, "customer_id"), claimed))
         bought = materialize(bought)
         if not (unclaimed := bought.where(F.isnull(PERSON))).isEmpty():
             self._unclaimed.insert_absent(_UNCLAIMED_ORDERS, unclaimed)
 
-        earliest = aggregated(pack_ids(bought.where(F.isnotnull(PERSON))), [PERSON], earliest=f"min({KPI_DATE})")
-        before = pack_ids(narrowed(self._firsts.between(), bought, PERSON))
+        people = pack_ids(bought.where(F.isnotnull(PERSON)))
+        before = pack_ids(narrowed(self._firsts.between().where(f"{_ENTERED} <= {literal(start)}"), bought, PERSON))
+        if is_backlog:
+            earlier = f"PARTITION BY {PERSON} ORDER BY night ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+            earliest = aggregated(people, [PERSON, "night"], earliest=f"min({KPI_DATE})")
+            replaced = f"least(array_min(entered), min(earliest) OVER ({earlier}))"
+        else:
+            earliest = aggregated(people, [PERSON], earliest=f"min({KPI_DATE})", night=literal(start))
+            replaced = "array_min(entered)"
         # On a repeated attempt a person's entry is there already; the date that it replaced is still due.
         known = earliest.join(aggregated(before, [PERSON], entered=f"collect_list({KPI_DATE})"), PERSON, "left")
-        moved = materialize(unpack_ids(known.where("entered IS NULL OR earliest <= array_min(entered)")))
-        days = distinct_days(moved.selectExpr("explode(array_append(nvl(entered, array()), earliest)) AS day"), "day")
+        known = known.withColumn("replaced", F.expr(replaced))
+        moved = materialize(unpack_ids(known.where("replaced IS NULL OR earliest <= replaced")))
+        dates = "array_union(nvl(entered, array()), array(earliest, nvl(replaced, earliest)))"
+        gain = F.expr(f"int({KPI_DATE} = earliest) - int({KPI_DATE} <=> replaced)")
+        newcomers = moved.selectExpr("*", f"explode({dates}) AS {KPI_DATE}").withColumn("new_customers", gain)
+        days = distinct_days(newcomers, KPI_DATE)
         self._firsts.record(moved.withColumnRenamed("earliest", KPI_DATE), days)
-        return days
+        return days, newcomers
 
-    def figures(self, days: Collection[date]) -> DataFrame:
-        """The KPIs of some days from the ledgers. Of the payments, only their months are read."""
-        people = pack_ids(narrowed(self._firsts.between(), self._firsts.on(days), PERSON))
+    def _changes(self, orders: DataFrame, newcomers: DataFrame, days: set[date], start: date) -> dict[date, _ByDay]:
+        """What each night from ``start`` on adds to the figures of the dates it affects. The calendar bounds both."""
+        payments = self._payments.on(days)
+        paid_orders = aggregated(pack_ids(payments), [KPI_DATE, "order_id"], night=f"min({_ENTERED})")
+        additions = (
+            orders.select("night", KPI_DATE),
+            paid_orders.selectExpr("night", KPI_DATE, "1 AS total_orders"),
+            payments.selectExpr("night", KPI_DATE, "payment_value AS gmv"),
+            newcomers.select("night", KPI_DATE, "new_customers"),
+        )
+        added = union_all(additions, fill=True).where(f"night >= {literal(start)}")
+        totals = aggregated(added, ["night", KPI_DATE], **{name: f"zeroifnull(sum({name}))" for name in FIGURES})
+        changes = defaultdict(dict)
+        for row in totals.collect():
+            changes[row.night][row[KPI_DATE]] = row[2:]
+        return changes
+
+    def figures(self, days: Collection[date], night: date = date.max) -> DataFrame:
+        """The KPIs of some days after a night, from the ledgers. Of the payments, only their months are read."""
+        counts = f"{_ENTERED} <= {literal(night)}"
+        people = pack_ids(narrowed(self._firsts.between().where(counts), self._firsts.on(days), PERSON))
         firsts = aggregated(people, [PERSON], **{KPI_DATE: f"min({KPI_DATE})"})
         return (
             literal_table(self._spark, [(day,) for day in days], f"{KPI_DATE} date")
-            .join(ledger_totals(self._payments.on(days)), KPI_DATE, "left")
+            .join(ledger_totals(self._payments.on(days).where(counts)), KPI_DATE, "left")
             .join(aggregated(firsts, [KPI_DATE], new_customers="count(*)"), KPI_DATE, "left")
             .withColumns({figure: or_zero(figure) for figure in FIGURES})
         )
 
-    def _publish(self, affected: set[date], night: date, run_time: datetime, from_scratch: bool) -> None:
-        """Store what differs on the affected dates and on new quiet ones. The table has only a row per day."""
+    def _revise_in_turn(
+        self,
+        nights: list[date],
+        start: date,
+        affected: set[date],
+        changes: dict[date, _ByDay],
+        run_time: datetime,
+        from_scratch: bool,
+    ) -> Iterator[date]:
+        """Revise the affected dates and new quiet ones, and yield each night once it is stored.
+
+        The dates are computed as of ``start``, and later nights add their ``changes``. There is only a row per day.
+        """
         stored = {row[KPI_DATE]: row for row in self._kpis.read().collect()} if self._kpis.exists() else {}
-        known = affected if from_scratch else affected | stored.keys()
-        ordinals = [day.toordinal() for day in known]
-        span = set(map(date.fromordinal, range(min(ordinals, default=1), max(ordinals, default=0) + 1)))
-        fresh = self.figures(span if from_scratch else affected | span - stored.keys()).collect()
-        before = {day: tuple(row[figure] for figure in FIGURES) for day, row in stored.items()}
-        changed = [row for row in fresh if row[1:] != before.get(row[KPI_DATE])]
+
+        def due(days: set[date]) -> set[date]:
+            return _span(days) if from_scratch else days | _span(days | stored.keys()) - stored.keys()
+
+        figures = {row[KPI_DATE]: row[1:] for row in self.figures(due(affected), start).collect()}
+        for night in nights:
+            tonight = changes.get(night, {})
+            if night > start:
+                figures |= {day: tuple(map(add, figures[day], change)) for day, change in tonight.items()}
+            days = due(affected if night == nights[-1] else set(tonight))
+            stored = self._publish(stored, {day: figures[day] for day in days}, night, run_time, from_scratch)
+            yield night
+
+    def _publish(self, stored: _ByDay, fresh: _ByDay, night: date, run_time: datetime, from_scratch: bool) -> _ByDay:
+        """List and store the fresh figures that differ from the stored rows, and return the table's new rows."""
+        before = {day: row[1:-1] for day, row in stored.items()}
+        changed = {day: figures for day, figures in fresh.items() if figures != before.get(day)}
         if changed and night != _BEFORE_ALL:
-            revisions = [(night, *row, *before.get(row[KPI_DATE], [None] * len(FIGURES))) for row in changed]
+            revisions = [(night, day, *changed[day], *before.get(day, [None] * len(FIGURES))) for day in changed]
             self._revisions.upsert(literal_table(self._spark, revisions, REVISIONS.ddl))
+        rows = stored | {day: (day, *figures, run_time) for day, figures in changed.items()}
+        rows = {day: rows[day] for day in sorted(fresh if from_scratch else rows)}
         if changed or from_scratch:
-            rows = stored | {row[KPI_DATE]: (*row, run_time) for row in changed}
-            self._kpis.publish(literal_table(self._spark, [rows[day] for day in sorted(span)], KPI_DDL).coalesce(1))
+            self._kpis.publish(literal_table(self._spark, rows.values(), KPI_DDL).coalesce(1))
+        return rows
