@@ -150,7 +150,9 @@ class KpiKeeper:
         is_first, is_backlog = due is None, nights[-1] > start
         night = F.expr(f"greatest(drop_date, {literal(start)})")
         orders, payments, customers = (arrived(table).withColumn("night", night) for table in _SOURCES)
-        orders = materialize(orders.select("order_id", "customer_id", date_of(PURCHASED).alias(KPI_DATE), "night"))
+        orders = orders.select("order_id", "customer_id", date_of(PURCHASED).alias(KPI_DATE), "night")
+        # A copy of all orders would be no cheaper to read than the table itself.
+        orders = orders if is_first else materialize(orders)
         bought_on = distinct_days(orders, KPI_DATE)
         buyers = customers if is_first else narrowed(self._warehouse.read(CUSTOMERS), orders, "customer_id")
         steps = [
@@ -176,7 +178,9 @@ class KpiKeeper:
         if is_backlog:
             undated = materialize(_first_arrivals(undated, PAYMENTS.key))
         recent = (max(today, _BEFORE_ALL + RECENT) - RECENT).replace(day=1)
-        for purchases in (self._purchases.between(first_month=recent), self._purchases.between(end_month=recent)):
+        # Of all payments ever made few are recent, so looking there first would only match the others twice.
+        for months in [(date.min, date.max)] if from_scratch else [(recent, date.max), (date.min, recent)]:
+            purchases = self._purchases.between(*months)
             wanted = purchases if from_scratch else narrowed(purchases, undated, "order_id")
             dated = looked_up(undated, wanted.withColumnRenamed("night", "order_night"), "order_id")
             dated = materialize(dated.withColumn("night", night).drop("order_night"))
@@ -240,10 +244,14 @@ class KpiKeeper:
             changes[row.night][row[KPI_DATE]] = row[2:]
         return changes
 
-    def figures(self, days: Collection[date], night: date = date.max) -> DataFrame:
-        """The KPIs of some days after a night, from the ledgers. Of the payments, only their months are read."""
+    def figures(self, days: Collection[date], night: date = date.max, all_buyers: bool = False) -> DataFrame:
+        """The KPIs of some days after a night, from the ledgers. Of the payments, only their months are read.
+
+        The buyers of these days are picked out first, unless the days are known to hold ``all_buyers``.
+        """
         counts = f"{_ENTERED} <= {literal(night)}"
-        people = pack_ids(narrowed(self._firsts.between().where(counts), self._firsts.on(days), PERSON))
+        people = self._firsts.between().where(counts)
+        people = pack_ids(people if all_buyers else narrowed(people, self._firsts.on(days), PERSON))
         firsts = aggregated(people, [PERSON], **{KPI_DATE: f"min({KPI_DATE})"})
         return (
             literal_table(self._spark, [(day,) for day in days], f"{KPI_DATE} date")
@@ -270,7 +278,7 @@ class KpiKeeper:
         def due(days: set[date]) -> set[date]:
             return _span(days) if from_scratch else days | _span(days | stored.keys()) - stored.keys()
 
-        figures = {row[KPI_DATE]: row[1:] for row in self.figures(due(affected), start).collect()}
+        figures = {row[0]: row[1:] for row in self.figures(due(affected), start, all_buyers=from_scratch).collect()}
         for night in nights:
             tonight = changes.get(night, {})
             if night > start:

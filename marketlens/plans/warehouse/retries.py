@@ -8,7 +8,7 @@ from marketlens.functions.cells import MICROSECONDS_FORMAT
 from marketlens.functions.sql_text import listed
 from marketlens.operators.frames import literal_table, union_all
 from marketlens.operators.parsing import IS_VALID, parse_records
-from marketlens.plans.warehouse.fates import INSERTED, ORPHAN, PRESENT, screened, with_parents_checked
+from marketlens.plans.warehouse.fates import INSERTED, ORPHAN, PRESENT, mentioned_keys, screened, with_parents_checked
 from marketlens.plans.warehouse.load_log import LOAD_LOG, LOADED, REJECTED_RECORDS
 from marketlens.schema import GENERATIONS, ORDERS, Table
 from marketlens.session import run_concurrently
@@ -36,8 +36,10 @@ def _judged(warehouse: Warehouse, table: Table, orphans: DataFrame) -> DataFrame
     layout = literal_table(warehouse.spark, [(table.name, header)], "file_id string, header_line string")
     texts = orphans.selectExpr("table_name AS file_id", "drop_date", kept, "record_text")
     records = parse_records(texts, layout, table, MICROSECONDS_FORMAT).select(*table.columns, "drop_date", "kept")
-    marked = screened(materialize(records), table, warehouse.read)
-    checked = with_parents_checked(marked, table, warehouse.read, new_parents={})
+    records = materialize(records)
+    stored = {each: mentioned_keys(warehouse.read(each), each, [records]) for each in (table, *table.parents)}
+    marked = screened(records, records, table, stored.get)
+    checked = with_parents_checked(marked, records, table, stored.get, new_parents={})
     in_turn = f"PARTITION BY {listed(table.key)} ORDER BY drop_date, kept"
     earlier = f"{in_turn} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     fate = f"""CASE
