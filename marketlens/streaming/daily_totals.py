@@ -20,12 +20,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.dates import date_of, timestamp, utc_now
 from marketlens.operators.frames import literal_table
-from marketlens.operators.ids import pack_ids, unpack_ids
+from marketlens.operators.ids import pack_ids
 from marketlens.operators.keys import first_per_key, looked_up, narrowed
 from marketlens.plans.facts import PERSON, PURCHASED, item_totals
 from marketlens.plans.warehouse.kpis import KPI_DATE, PAYMENT_LEDGER, kpi_table, ledger_totals, new_customers_per_day
 from marketlens.plans.warehouse.summaries import DAILY_ORDER_KEY, DAILY_ORDER_SUMMARY, order_buyers, summarize_days
 from marketlens.schema import AMOUNT, CUSTOMERS, INT, ITEMS, ORDERS, Field, Table
+from marketlens.sources.folders import no_rows
 from marketlens.sources.ledgers import Ledger, distinct_days
 from marketlens.sources.scratch import materialize
 from marketlens.sources.snapshots import SnapshotTable
@@ -49,6 +50,9 @@ ITEM_LEDGER = Table(
     key=ITEMS.key,
 )
 
+# What ``order_buyers`` reads of an order.
+_BUYER_COLUMNS = ("order_id", "customer_id", "order_status", PURCHASED)
+
 
 def _purchase_dates(tables: Tables, rows: DataFrame) -> DataFrame:
     """At least the orders of some rows, with their ``kpi_date``."""
@@ -57,8 +61,10 @@ def _purchase_dates(tables: Tables, rows: DataFrame) -> DataFrame:
 
 def _buyers(tables: Tables, rows: DataFrame) -> DataFrame:
     """The ``order_buyers`` of at least the orders of some rows. Both tables are narrowed before they meet."""
-    orders = narrowed(tables.orders, rows, "order_id")
-    customers = narrowed(tables.customers, orders, "customer_id")
+    # Stored, or picking out their customers would search all orders again.
+    found = materialize(narrowed(tables.orders, rows, "order_id").select(*_BUYER_COLUMNS))
+    customers = narrowed(tables.customers, found, "customer_id")
+    orders = found.unionByName(no_rows(tables.spark, ORDERS), allowMissingColumns=True)
     return order_buyers(Tables(tables.spark, {ORDERS.name: orders, CUSTOMERS.name: customers}))
 
 
@@ -85,8 +91,8 @@ class _Intake:
         table, day = self.ledger.table, self.ledger.day
         rows = batch.select([name for name in table.columns if name in batch.columns])
         rows = rows.union(self._waiting.read()) if self._waiting.exists() else rows
-        rows = materialize(unpack_ids(first_per_key(pack_ids(rows), table.key, rows.columns)))
-        matched = materialize(looked_up(rows, orders_of(rows), "order_id"))
+        firsts = first_per_key(pack_ids(rows), table.key, rows.columns)
+        matched = materialize(looked_up(firsts, orders_of(rows), "order_id"))
         days = distinct_days(matched, day) - {None}
         self.ledger.record(matched, days)
         yield days

@@ -114,6 +114,29 @@ def test_the_streamed_summary_equals_a_full_refresh(spark, monkeypatch, odd_shop
     assert rows_of(streamed) == rows_of(refresh_daily_order_summary(spark, odd_shop))
 
 
+def test_repeated_items_count_once_and_null_ids_match_nothing(spark, tmp_path):
+    # Made up for the test: null keys and texts, items sent twice, and a last file without rows.
+    orders = [order("0a"), order("0A", status=None), order("o3", None), order(None)]
+    shop = write_shop(tmp_path / "shop", shop_orders=orders, customers=[customer("c1"), customer(None)])
+    files = [
+        [item("0a"), item("0a", price=90), item("0A", freight=None), item("o3"), item(None), item("unknown")],
+        [item("0a", price=1), item("0a", 2), item("0a", 2), item("unknown")],
+        [],
+    ]
+    store = str(tmp_path / "store")
+    for number, rows in enumerate(files):
+        write_table(tmp_path / f"inbox/{number}.parquet", ITEMS, rows)
+        items = arriving_rows(spark, str(tmp_path / "inbox"), ITEMS)
+        maintain_daily_order_summary(items, Tables(spark, shop), store, str(tmp_path / "progress")).awaitTermination()
+
+    assert set(rows_of(SnapshotTable(spark, store, DAILY_ORDER_SUMMARY).read())) == {
+        (date(2018, 1, 1), "delivered", 1, 1, 190, 20, 210),
+        (date(2018, 1, 1), None, 1, 1, 100, None, None),
+    }
+    waiting = SnapshotTable(spark, store, "item_ledger_waiting").read()
+    assert sorted((row.order_id for row in waiting.collect()), key=str) == [None, "o3", "unknown"]
+
+
 @pytest.mark.parametrize(
     ("table", "detail", "maintain", "result"),
     [
